@@ -2,7 +2,7 @@
 
 Each ``sql/<name>.sql`` file beside the code holds one SELECT over the input tables. They are written for clarity, with
 inequality joins and whole-table windows, and share no logic with the Spark plans. A first line ``-- uses: a, b`` makes
-other statements available to it as common table expressions.
+other statements available as common table expressions, and ``a as b`` there lets ``a`` stand in for ``b``.
 """
 
 import re
@@ -11,17 +11,25 @@ from pathlib import Path
 _USES = re.compile(r"-- uses: (.+)")
 
 
+def statement_files(*more_folders: Path) -> dict[str, Path]:
+    """The file of each statement in this package and in ``more_folders``, by name."""
+    return {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+
+
 def statement(name: str, *more_folders: Path) -> str:
-    """The complete statement called ``name``, looked up in this package and in ``more_folders``."""
-    paths = {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+    """The statement called ``name``, together with all that it uses."""
+    paths = statement_files(*more_folders)
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        text = paths[part].read_text(encoding="utf-8")
+    def include(entry: str) -> None:
+        source, _, alias = entry.partition(" as ")
+        if (alias or source) in parts:
+            return
+        text = paths[source].read_text(encoding="utf-8")
         if uses := _USES.match(text):
             for used in uses.group(1).split(", "):
                 include(used)
-        parts.setdefault(part, text)
+        parts[alias or source] = text
 
     include(name)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

@@ -33,6 +33,12 @@ def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFr
     return rows.join(per_key.hint("rebalance"), list(key), "left")
 
 
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies between its extremes in ``rows``. The bounds are literals, so scans skip data by them."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(low), F.lit(high))
+
+
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key of two tables, with the structs ``old`` and ``new``; null on the side that lacks the key.
 
@@ -41,3 +47,25 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], values: Seq
     return old.select(*key, F.struct(*values).alias("old")).join(
         new.select(*key, F.struct(*values).alias("new")), list(key), "full"
     )
+
+
+def changed_rows(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], resolve: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The keys that merging ``updates`` adds or changes, as ``side_by_side`` shows them. Both have one row per key.
+
+    ``resolve`` takes the stored values and the update of a key, as structs, and gives the values to keep.
+    """
+    old, new = F.col("old"), F.col("new")
+    values = [name for name in updates.columns if name not in key]
+    updated = side_by_side(stored, updates, key, values).where(new.isNotNull())
+    return updated.withColumn("new", F.when(old.isNull(), new).otherwise(resolve(old, new))).where(~old.eqNullSafe(new))
+
+
+def later_by(order: Sequence[str]) -> Callable[[Column, Column], Column]:
+    """A ``resolve`` that keeps whichever version is later in ``order``, so that merges can come in any sequence."""
+
+    def version(values: Column) -> Column:
+        return F.struct(*(values[name].alias(name) for name in order))
+
+    return lambda old, new: F.when(version(new) > version(old), new).otherwise(old)

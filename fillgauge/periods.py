@@ -7,8 +7,10 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The run that the entry points of single-day jobs perform when they are given no other.
+# The run and the range of days that entry points work on when they are given no others.
 DEFAULT_LOGICAL_TIME = datetime(2024, 3, 1, 9, 0, 0, 123456, tzinfo=UTC)
+DEFAULT_FIRST_DAY = date(2024, 2, 25)
+DEFAULT_LAST_DAY = date(2024, 3, 5)
 
 _DAY = timedelta(days=1)
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)

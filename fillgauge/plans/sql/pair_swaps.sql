@@ -1,2 +1,2 @@
--- uses: distinct_swaps
-SELECT * FROM distinct_swaps WHERE token_pair IN ('WETH-USDC', 'USDC-WETH') AND block_time IS NOT NULL
+-- uses: pair_fills
+SELECT * FROM pair_fills WHERE block_time IS NOT NULL

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -13,6 +14,8 @@ from fillgauge.operators.constraints import conform
 from fillgauge.periods import Period
 from fillgauge.schemas import Schema
 
+URL_SETTING = "spark.fillgauge.database.url"
+
 # Standard SQL types for the Spark types that can be published.
 _SQL_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "string": "VARCHAR(32000)"}
 
@@ -28,6 +31,20 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Self:
+        """A new in-memory Derby database, for trials. It lives inside Spark's JVM, so no other process can see it."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Executors cannot reach an embedded database. Set {URL_SETTING} to a JDBC URL.")
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Self:
+        """The database that the session's settings name, or else an embedded one."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(url) if url else cls.embedded(spark)
+
 
 class DatabaseTable:
     """A table with the columns of ``schema``, keyed by the epoch-millisecond column ``time``."""

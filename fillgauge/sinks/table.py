@@ -5,7 +5,7 @@ rows in place.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -55,8 +55,9 @@ class Table:
         self.name = name
         self.path = path
         self.schema = {**spec.columns, spec.partition: spec.partition_type}
-        self._pending_folder = f"{path}_pending"
-        self._pending_note = f"{self._pending_folder}/rewrite.json"
+        self._journal = f"{path}_journal"
+        self._pending_note = f"{self._journal}/pending_rewrite.json"
+        self._seeded_note = f"{self._journal}/seeded.txt"
 
     def create(self) -> Self:
         """Create the table if it is absent, adopt the files already in its folder, and finish a stopped rewrite."""
@@ -66,7 +67,7 @@ class Table:
                 f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.spec.partition}) LOCATION :path",
                 args={"path": self.path},
             )
-        if files.has_entries(self.spark, self.path) and not self._stored_labels():
+        if files.has_entries(self.spark, self.path) and not self.has_partitions():
             self.spark.catalog.recoverPartitions(self.name)
         self._finish_rewrite()
         return self
@@ -77,6 +78,10 @@ class Table:
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self._within(partitions))
 
+    def read_outside(self, partitions: Collection) -> DataFrame:
+        """The rows that would stay if ``partitions`` were replaced."""
+        return self.read().where(~self._within(partitions).eqNullSafe(True))
+
     def read_period(self, period: Period) -> DataFrame:
         """The rows whose time is in ``period``. Only the days that it touches are opened."""
         return self.read(period.days).where(self._during(period))
@@ -85,19 +90,32 @@ class Table:
         """The partitions that ``rows`` belong in. One value per partition is collected."""
         return [row[0] for row in self._placed(rows).select(self.spec.partition).distinct().collect()]
 
-    def is_empty(self) -> bool:
-        return not self._stored_labels() or self.read().isEmpty()
+    def has_partitions(self) -> bool:
+        """Whether anything was ever written. This asks the catalog and reads no file."""
+        return bool(self._stored_labels())
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
         self._write(rows, overwrite=False)
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add ``rows``, matching columns by position."""
+        self.append(rows.toDF(*self.spec.columns))
+
     def append_new(self, rows: DataFrame, key: Sequence[str], partitions: Collection | None = None) -> None:
         """Add the ``rows`` whose key is not stored yet, looking only in ``partitions`` if they are given."""
-        if self._stored_labels():
-            rows = rows.join(self.read(partitions).select(*key), list(key), "left_anti")
+        if self.has_partitions():
+            # The semi-join can broadcast a small batch, where an anti-join alone would shuffle the table.
+            known = self.read(partitions).select(*key).join(rows, list(key), "left_semi")
+            rows = rows.join(known, list(key), "left_anti")
         self.append(rows)
 
+    def seed(self, rows: DataFrame) -> None:
+        """Store the table's starting rows, unless that has been done to the end before."""
+        if not files.read_text(self.spark, self._seeded_note):
+            self.replace(rows)
+            files.write_text(self.spark, self._seeded_note, "seeded")
+
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and empty those of ``partitions`` that receive none."""
         stored = self._stored_labels() if partitions else set()
@@ -113,28 +131,31 @@ class Table:
         A stop while the files are swapped would destroy the input of a second attempt. So the rows are saved beside the
         table first, and ``create`` publishes them again if it finds that the rewrite did not finish.
         """
-        saved = OwnFolder(self.spark, self._pending_folder, "rows")
+        saved = OwnFolder(self.spark, self._journal, "rows")
         self._laid_out(rows).write.mode("append").parquet(saved.path)
         files.write_text(self.spark, self._pending_note, json.dumps([saved.path, list(partitions)], default=str))
         self._finish_rewrite()
         saved.remove()
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: Collection) -> None:
-        """Rewrite ``partitions`` as ``combine`` of their stored rows, or just write ``rows`` if nothing is stored there."""
-        self._finish_rewrite()
+    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection) -> None:
+        """Put ``rows`` in place of the stored rows with their key. Both lie within ``partitions``.
+
+        ``rows`` are read twice, so they should be cheap or materialized.
+        """
         if self._stored_labels().isdisjoint(map(_label, partitions)):
             self.replace(rows)
         else:
-            self.rewrite(combine(self.read(partitions)), partitions)
+            kept = self.read(partitions).join(rows.select(*key), list(key), "left_anti")
+            self.rewrite(kept.unionByName(self._placed(rows).select(*self.schema)), partitions)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection) -> None:
-        """Put ``rows`` in place of the stored rows with their key. Both lie within ``partitions``."""
-        rows = self._placed(rows).select(*self.schema)
-        self.merge(rows, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows), partitions)
+    def apply(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Store the materialized result of ``changed_rows``, rewriting only the partitions that rows leave or enter."""
+        old, new = (changes.where(F.isnotnull(side)).select(*key, f"{side}.*") for side in ("old", "new"))
+        if partitions := self.partitions_of(old.unionByName(new)):
+            self.upsert(new, key, partitions)
 
     def delete_period(self, period: Period) -> None:
         """Delete the rows whose time is in ``period``. Whole days are emptied unread; at most two are rewritten."""
-        self._finish_rewrite()
         stored = self._stored_labels()
         days = [day for day in period.days if _label(day) in stored]
         cut = [day for day in days if not period.covers(Period.of_days(day))]
@@ -159,7 +180,7 @@ class Table:
         return period.holds_ms(self.spec.time) if self._counts_ms() else period.holds_time(self.spec.time)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        if self.spec.time is None:
+        if self.spec.time not in rows.columns:
             return rows
         return rows.withColumn(self.spec.partition, (day_of_ms if self._counts_ms() else day_of)(self.spec.time))
 

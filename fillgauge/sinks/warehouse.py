@@ -45,7 +45,6 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.prefix = prefix
         self._layers: set[str] = set()
-        self._tables: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -54,11 +53,9 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` defines. It is created, with its layer, if it is absent."""
+        self._create_layer(spec.layer)
         name = f"{self.prefix}{spec.layer}.{spec.name}"
-        if name not in self._tables:
-            self._create_layer(spec.layer)
-            self._tables[name] = Table(self.spark, spec, name, self.folder(spec.layer, spec.name)).create()
-        return self._tables[name]
+        return Table(self.spark, spec, name, self.folder(spec.layer, spec.name)).create()
 
     def folder(self, *names: str) -> str:
         return "/".join([self.root, *names])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.operators.keyed import last_per_key
+from fillgauge.operators.keyed import in_range_of, last_per_key
 from fillgauge.periods import Period
 from fillgauge.schemas import TICK_JSON, TICK_JSON_NAMES, TICK_KEY, ddl
 
@@ -68,8 +68,7 @@ def latest_copies_in(copies: DataFrame, period: Period) -> DataFrame:
     nothing outside the range of ids seen in the period is shuffled. This reads ``copies`` twice.
     """
     inside = period.holds_ms("time_ms")
-    ids = copies.where(inside).agg(F.struct(F.min("tick_id").alias("low"), F.max("tick_id").alias("high"))).scalar()
-    return latest_copies(copies.where(F.col("tick_id").between(ids["low"], ids["high"]))).where(inside)
+    return latest_copies(copies.where(in_range_of(copies.where(inside), "tick_id"))).where(inside)
 
 
 def index_pages(parsed: DataFrame, period: Period) -> DataFrame:
