@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.columns import ColumnOrName, as_column
 from fillgauge.functions.time import parse_time
+from fillgauge.schemas import AMOUNT
 
 # How a value of each type is written. Spark's casts alone would also take padding, partial dates or "yes".
 _SPELLINGS = {
@@ -18,7 +19,6 @@ _SPELLINGS = {
 }
 
 _AMOUNT_PLACES = 18
-_AMOUNT_LAYOUT = "0" * 20 + "." + "0" * _AMOUNT_PLACES
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
@@ -42,19 +42,13 @@ def normal_symbol(symbol: ColumnOrName) -> Column:
     return F.translate(F.trim(symbol), string.ascii_lowercase, string.ascii_uppercase)
 
 
-def _scientific(digits: Column, exponent: Column) -> Column:
-    """``digits`` times ten to the ``exponent``, in a form that is equal for equal numbers; null for zero."""
-    zero = F.lit("0")
-    significant = F.trim(digits, zero)
-    trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, zero))
-    return F.when(significant != "", F.concat_ws("e", significant, (exponent + trailing_zeros).cast("string")))
-
-
 def atoms_equal_units(atoms: ColumnOrName, units: ColumnOrName, decimals: ColumnOrName) -> Column:
     """Whether the digits in ``atoms`` are exactly ``units`` times ten to the ``decimals``.
 
-    Atoms run to 78 digits, beyond every numeric type, so the two are compared as text.
+    Atoms run to 78 digits, beyond every numeric type. So they are scaled down as text, and then either fit the type of
+    the units without losing a digit or cannot be equal to them.
     """
-    unit_digits = F.translate(F.to_char(units, F.lit(_AMOUNT_LAYOUT)), ".", "")
-    expected = _scientific(unit_digits, as_column(decimals).cast("bigint") - _AMOUNT_PLACES)
-    return (as_column(units) >= 0) & _scientific(as_column(atoms), F.lit(0)).eqNullSafe(expected)
+    significant = F.rtrim(atoms, F.lit("0"))
+    exponent = F.length(atoms) - F.length(significant) - as_column(decimals).cast("bigint")
+    scaled = F.when(exponent >= -_AMOUNT_PLACES, F.concat_ws("e", significant, exponent).try_cast(AMOUNT))
+    return F.when(significant == "", as_column(units) == 0).otherwise(scaled.eqNullSafe(as_column(units)))

@@ -7,7 +7,6 @@ from fillgauge.concurrency import run_together
 from fillgauge.functions.time import day_of_ms
 from fillgauge.jobs.decoding import decode_lines, decode_pages
 from fillgauge.operators.keyed import changed_rows, last_per_key, later_by, side_by_side
-from fillgauge.operators.points import price_series
 from fillgauge.plans.markets import MARKET_SWAP_KEY, SCORED, score_market_swaps, score_markets
 from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY, TICK_VALUES
 from fillgauge.scratch import materialize
@@ -73,7 +72,7 @@ def restate_results(
     untouched_ticks = within_touched(tape, "time_ms").drop("day").join(repairs, TICK_KEY, "left_anti")
     repaired = untouched_ticks.unionByName(repairs.select(*TICK_KEY, "new.*"))
     trades = within_touched(market_swaps(swaps, markets), "trade_ts")
-    rescored = materialize(score_market_swaps(trades, price_series(repaired)))
+    rescored = materialize(score_market_swaps(trades, repaired))
 
     reported = {"baseline_ts": "baseline_ts", "baseline_price": "baseline_price", "improvement_bps": "bps"}
     before = results.read(days).join(touched, place, "left_semi")

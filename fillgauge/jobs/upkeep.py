@@ -10,6 +10,7 @@ from fillgauge.concurrency import run_together
 from fillgauge.functions.time import day_label, epoch_ms
 from fillgauge.operators.constraints import conform
 from fillgauge.periods import Period
+from fillgauge.plans.pair import pair_ticks
 from fillgauge.rules import WETH_USDC, Pair
 from fillgauge.schemas import INPUTS, SWAP_KEY
 from fillgauge.sinks.table import Table, TableSpec
@@ -37,7 +38,7 @@ def import_swaps(warehouse: Warehouse, swaps: DataFrame, pair: Pair = WETH_USDC)
 
 def import_ticks(warehouse: Warehouse, ticks: DataFrame, pair: Pair = WETH_USDC) -> None:
     """Append the ticks of the pair's symbol that the raw table lacks."""
-    warehouse.table(RAW_TICKS).append_new(ticks.where(F.col("symbol") == pair.symbol).distinct(), ["tick_id"])
+    warehouse.table(RAW_TICKS).append_new(pair_ticks(ticks, pair).distinct(), ["tick_id"])
 
 
 def describe(table: Table) -> DataFrame:

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from fillgauge.functions.numeric import clamp, ratio
 from fillgauge.functions.pricing import BASIS_POINTS, change_bps, improvement_bps
 from fillgauge.functions.time import MINUTE_MS
-from fillgauge.operators.asof import look_up
 from fillgauge.operators.keyed import join_back
 from fillgauge.operators.ordered import with_position
-from fillgauge.operators.points import price_series
+from fillgauge.operators.points import last_prices, sound_ticks
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import market_swaps
@@ -33,6 +32,9 @@ REASONS = {
     "move_after_bps": "move_after",
 }
 
+# How far before and after a swap the market's move is measured.
+HORIZON_MS = 5 * MINUTE_MS
+
 # Normally distributed features would reach this score less than once in a million swaps.
 UNUSUAL_FROM = 6.0
 
@@ -45,24 +47,18 @@ _POOLING_SWAPS = 20
 _SHRINKAGE = 0.05
 
 
-def describe_swaps(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, horizon_ms: int = 5 * MINUTE_MS) -> DataFrame:
+def describe_swaps(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, horizon_ms: int = HORIZON_MS) -> DataFrame:
     """Every market swap with its features. Moves are positive in the direction that the swap pushes the price."""
     trades = market_swaps(swaps, markets, ["usd_value", "fee"])
-    offset = F.col("at") - F.col("trade_ts")
-    moments = F.sequence(F.col("trade_ts") - horizon_ms, F.col("trade_ts") + horizon_ms, F.lit(horizon_ms))
-    probes = trades.select("symbol", "trade_ts").distinct().withColumn("at", F.explode(moments))
+    offsets = {"earlier": -horizon_ms, "baseline_price": 0, "later": horizon_ms}
     prices = (
-        look_up(probes, price_series(ticks), ["symbol"], within=horizon_ms - 1)
+        last_prices(trades, sound_ticks(ticks), ["symbol"], list(offsets.values()), within=horizon_ms - 1)
         .groupBy("symbol", "trade_ts")
-        .agg(
-            *(
-                F.max(F.when(offset == shift, F.col("before.price"))).alias(name)
-                for name, shift in (("earlier", -horizon_ms), ("baseline_price", 0), ("later", horizon_ms))
-            )
-        )
+        .agg(*(F.max(F.when(F.col("offset") == ms, F.col("baseline_price"))).alias(name) for name, ms in offsets.items()))
     )
     buys = F.col("side") == "buy"
-    direction, units_sold = F.when(buys, 1).otherwise(-1), F.when(buys, F.col("quote_units")).otherwise(F.col("base_units"))
+    direction = F.when(buys, 1).otherwise(-1)
+    units_sold = F.when(buys, F.col("quote_units")).otherwise(F.col("base_units"))
     return join_back(trades, prices, ["symbol", "trade_ts"]).select(
         *MARKET_SWAP_KEY,
         "trade_ts",

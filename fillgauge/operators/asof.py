@@ -96,24 +96,21 @@ def look_up(probes: DataFrame, series: DataFrame, keys: Sequence[str], **options
     return timeline(probes, series, keys, **options).where(F.isnull("point")).drop("point", "bucket")
 
 
+def probes_for(rows: DataFrame, keys: Sequence[str], time: str, offsets: Sequence[int] = ()) -> DataFrame:
+    """One probe per distinct key and ``time``; with ``offsets``, one for each ``offset``, asking about that much later."""
+    instants = rows.select(*keys, time).distinct()
+    if not offsets:
+        return instants.withColumn("at", F.col(time))
+    shifted = instants.withColumn("offset", F.explode(F.lit(list(offsets)).cast("array<bigint>")))
+    return shifted.withColumn("at", F.col(time) + F.col("offset"))
+
+
 def asof_join(
-    rows: DataFrame,
-    series: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    *,
-    offsets: Sequence[int] | None = None,
-    **options,
+    rows: DataFrame, series: DataFrame, keys: Sequence[str], time: str, offsets: Sequence[int] = (), **options
 ) -> DataFrame:
-    """Every row with the point in force at its ``time``. Takes the options of ``timeline``.
+    """Every row with the point in force at its ``time``. Each time is looked up once, however many rows share it.
 
-    Each distinct time is looked up once, so any number of rows may share one. With ``offsets``, a row comes back once
-    for each ``offset``, with the answer for that much later.
+    Takes the ``offsets`` of ``probes_for`` and the options of ``timeline``.
     """
-    instants = rows.select(*keys, time).distinct()
-    if offsets is None:
-        probes = instants.withColumn("at", F.col(time))
-    else:
-        shifts = F.explode(F.lit(list(offsets)).cast("array<bigint>"))
-        probes = instants.withColumn("offset", shifts).withColumn("at", F.col(time) + F.col("offset"))
-    return rows.join(look_up(probes, series, keys, **options).drop("at"), [*keys, time], "left")
+    answers = look_up(probes_for(rows, keys, time, offsets), series, keys, **options)
+    return rows.join(answers.drop("at"), [*keys, time], "left")

@@ -5,7 +5,7 @@ A point at ``ts`` that is followed by one at ``next_ts`` is a *candidate* for th
 consecutive run, though, so the nearest is one of the two points around the trade and the farthest is one end of the
 run. Either is found by as-of lookups, without listing the others.
 
-Trades have the column ``trade_ts``; points have ``ts`` and ``price``.
+Trades have the column ``trade_ts``, and points have ``ts``.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.time import day_of_ms, distance_ms, floor_to
 from fillgauge.operators.asof import look_up
+from fillgauge.operators.points import point_times, with_baseline_price
 from fillgauge.rules import Rules
 
 
 def candidate_points(points: DataFrame, keys: Sequence[str], last_point: str) -> DataFrame:
     """The points that can be candidates, with their ``day`` and the ``end_ts`` that applies if none follows."""
-    dated = points.select(*keys, day_of_ms("ts").alias("day"), "ts", "price")
+    dated = points.withColumn("day", day_of_ms("ts"))
     if last_point == "own_time":
         return dated.withColumn("end_ts", F.col("ts"))
     closes = dated.groupBy(*keys, "day").agg(F.max("ts").alias("end_ts"))
@@ -43,11 +44,15 @@ def candidate_after(tolerance: Column | int) -> Column:
     return F.when(F.col("after.ts") - tolerance < F.col("trade_ts"), F.col("after"))
 
 
-def nearest_candidate(tolerance: Column | int) -> Column:
-    """The nearest candidate of a row of ``surrounding_points``."""
-    before, after = candidate_before(tolerance), candidate_after(tolerance)
-    after_is_nearer = distance_ms("trade_ts", after["ts"]) < distance_ms("trade_ts", before["ts"])
-    return F.when(before.isNull() | after_is_nearer, after).otherwise(before)
+def nearer_ts(before_ts: Column, after_ts: Column) -> Column:
+    """Whichever of two times around a trade is nearer to it. The earlier wins a tie, and either may be null."""
+    after_is_nearer = distance_ms("trade_ts", after_ts) < distance_ms("trade_ts", before_ts)
+    return F.when(before_ts.isNull() | after_is_nearer, after_ts).otherwise(before_ts)
+
+
+def nearest_candidate_ts(tolerance: Column | int) -> Column:
+    """The time of the nearest candidate of a row of ``surrounding_points``."""
+    return nearer_ts(candidate_before(tolerance)["ts"], candidate_after(tolerance)["ts"])
 
 
 def surrounding_points(trades: DataFrame, points: DataFrame, keys: Sequence[str], last_point: str) -> DataFrame:
@@ -58,7 +63,7 @@ def surrounding_points(trades: DataFrame, points: DataFrame, keys: Sequence[str]
 
 def _nearest(trades: DataFrame, points: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
     around = surrounding_points(trades, points, keys, rules.last_point)
-    return around.select(*keys, "trade_ts", nearest_candidate(rules.tolerance_ms).alias("chosen"))
+    return around.select(*keys, "trade_ts", nearest_candidate_ts(rules.tolerance_ms).alias("baseline_ts"))
 
 
 def _farthest(trades: DataFrame, points: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
@@ -69,33 +74,26 @@ def _farthest(trades: DataFrame, points: DataFrame, keys: Sequence[str], rules:
         .withColumn("at", F.col("trade_ts") + F.when(opens, -tolerance).otherwise(tolerance - 1))
     )
     answers = look_up(probes, candidate_points(points, keys, rules.last_point), [*keys, "day"], ahead=True)
-    runs = answers.groupBy(*keys, "day", "trade_ts").agg(
-        F.max(F.when(opens, F.coalesce(candidate_before(tolerance), candidate_after(tolerance)))).alias("first"),
-        F.max(F.when(~opens, F.col("before"))).alias("last"),
+    first_candidate = F.coalesce(candidate_before(tolerance), candidate_after(tolerance))
+    runs = answers.groupBy(*keys, "trade_ts").agg(
+        F.max(F.when(opens, first_candidate["ts"])).alias("first"),
+        F.max(F.when(~opens, F.col("before.ts"))).alias("last"),
     )
-    last_is_farther = distance_ms("trade_ts", "last.ts") > distance_ms("trade_ts", "first.ts")
-    chosen = F.when(last_is_farther, F.col("last")).otherwise(F.col("first"))
-    return runs.select(*keys, "trade_ts", chosen.alias("chosen"))
-
-
-def baseline_columns(point: Column) -> dict[str, Column]:
-    """The columns that describe ``point`` as the baseline of a trade."""
-    return {
-        "baseline_ts": point["ts"],
-        "baseline_price": point["price"],
-        "diff_ms": distance_ms("trade_ts", point["ts"]),
-    }
+    last_is_farther = distance_ms("trade_ts", "last") > distance_ms("trade_ts", "first")
+    farther = F.when(last_is_farther, F.col("last")).otherwise(F.col("first"))
+    return runs.select(*keys, "trade_ts", farther.alias("baseline_ts"))
 
 
 def choose_baselines(trades: DataFrame, points: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:
-    """Each distinct trade time with the ``baseline_columns`` of the candidate that ``rules`` pick; null without one."""
-    pick = _nearest if rules.pick == "nearest" else _farthest
-    return pick(trades, points, keys, rules).withColumns(baseline_columns(F.col("chosen"))).drop("chosen")
+    """Each distinct trade time with ``baseline_ts``, the time of the candidate that ``rules`` pick; null without one."""
+    return (_nearest if rules.pick == "nearest" else _farthest)(trades, points, keys, rules)
 
 
-def match_prices(trades: DataFrame, points: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:
-    """Every trade with its baseline. Trades without a candidate stay, with nulls."""
-    return trades.join(choose_baselines(trades, points, rules, keys), [*keys, "trade_ts"], "left")
+def match_prices(trades: DataFrame, ticks: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:
+    """Every trade with ``baseline_ts``, ``baseline_price`` and ``diff_ms``. Without a candidate, they are null."""
+    chosen = choose_baselines(trades, point_times(ticks, keys), rules, keys)
+    matched = trades.join(with_baseline_price(chosen, ticks, keys, rules.fail_on_zero), [*keys, "trade_ts"], "left")
+    return matched.withColumn("diff_ms", distance_ms("trade_ts", "baseline_ts"))
 
 
 def list_candidates(trades: DataFrame, intervals: DataFrame, tolerance: int, keys: Sequence[str] = ()) -> DataFrame:

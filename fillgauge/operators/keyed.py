@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
@@ -33,6 +35,19 @@ def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFr
     return rows.join(per_key.hint("rebalance"), list(key), "left")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal a ``wanted`` row in its columns, and very rarely another. ``wanted`` should be materialized.
+
+    Only 64-bit hashes are compared, so their number bounds their size. Up to ``MAX_BROADCAST_HASHES`` they are broadcast
+    and ``rows`` are filtered as they are read. Beyond that, both sides are shuffled.
+    """
+    digest = F.xxhash64(*wanted.columns)
+    hashes = wanted.select(digest.alias("wanted_hash"))
+    if wanted.count() <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
+    return rows.join(hashes, digest == F.col("wanted_hash"), "left_semi")
+
+
 def in_range_of(rows: DataFrame, column: str) -> Column:
     """Whether ``column`` lies between its extremes in ``rows``. The bounds are literals, so scans skip data by them."""
     low, high = rows.agg(F.min(column), F.max(column)).first()

@@ -1,4 +1,9 @@
-"""From ticks to points: the exchange's price as a step function of time."""
+"""From ticks to points: the exchange's price as a step function of time.
+
+Pricing every point shuffles the whole tape, because copies must be found before amounts are summed. Most jobs need only
+the few points next to their swaps. They choose among ``point_times`` first, which copies cannot affect and each task
+can condense by itself, and then price just the chosen ones.
+"""
 
 from collections.abc import Sequence
 
@@ -7,9 +12,11 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import ratio
 from fillgauge.functions.time import day_of_ms
-from fillgauge.operators.asof import BUCKET_MS
+from fillgauge.operators.asof import BUCKET_MS, look_up, probes_for
+from fillgauge.operators.keyed import narrow_to
 from fillgauge.operators.successors import with_next
 from fillgauge.schemas import TICK_KEY
+from fillgauge.scratch import materialize
 
 
 def distinct_ticks(ticks: DataFrame, *columns: str) -> DataFrame:
@@ -36,10 +43,37 @@ def vwap_points(ticks: DataFrame, by: Sequence[str] = (), fail_on_zero: bool = F
 
 
 def price_series(ticks: DataFrame) -> DataFrame:
-    """The ``price`` of every symbol and ``ts``, from sound ticks only. Most baselines start from this."""
+    """The ``price`` of every symbol and ``ts``, from sound ticks only."""
     return vwap_points(sound_ticks(ticks)).select("symbol", "ts", "price")
 
 
+def point_times(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The series of points without their prices."""
+    return ticks.where(F.isnotnull("time_ms")).select(*keys, F.col("time_ms").alias("ts")).distinct()
+
+
+def with_baseline_price(
+    chosen: DataFrame, ticks: DataFrame, keys: Sequence[str], fail_on_zero: bool = False
+) -> DataFrame:
+    """Add ``baseline_price``, the price of the point at each row's ``baseline_ts``."""
+    chosen = materialize(chosen)
+    needed = narrow_to(ticks, chosen.select(*keys, F.col("baseline_ts").alias("time_ms")))
+    points = vwap_points(needed, [name for name in keys if name != "symbol"], fail_on_zero)
+    prices = points.select(*keys, F.col("ts").alias("baseline_ts"), F.col("price").alias("baseline_price"))
+    return chosen.join(prices, [*keys, "baseline_ts"], "left")
+
+
+def last_prices(
+    trades: DataFrame, ticks: DataFrame, keys: Sequence[str], offsets: Sequence[int] = (), **options
+) -> DataFrame:
+    """Each distinct ``trade_ts`` with ``baseline_ts`` and ``baseline_price`` of the last point at or before it.
+
+    Takes the ``offsets`` of ``probes_for`` and the options of ``timeline``.
+    """
+    answers = look_up(probes_for(trades, keys, "trade_ts", offsets), point_times(ticks, keys), keys, **options)
+    return with_baseline_price(answers.withColumn("baseline_ts", F.col("before.ts")).drop("at", "before"), ticks, keys)
+
+
 def with_next_ts(points: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Every point with ``next_ts``, the end of its interval; null for the last point of a day."""
     dated = points.withColumn("day", day_of_ms("ts"))

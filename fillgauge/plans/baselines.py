@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from fillgauge.functions.columns import ColumnOrName
 from fillgauge.functions.numeric import addable, as_double, ratio, weighted_mean
 from fillgauge.functions.pricing import change_bps, improvement_bps
-from fillgauge.functions.time import HOUR_MS, MINUTE_MS, day_of_ms, epoch_ms
-from fillgauge.operators.asof import asof_join
-from fillgauge.operators.band import baseline_columns
+from fillgauge.functions.time import HOUR_MS, MINUTE_MS, day_of_ms, distance_ms, epoch_ms
+from fillgauge.operators.asof import look_up, probes_for
+from fillgauge.operators.band import nearer_ts
 from fillgauge.operators.ordered import running_min, running_totals
-from fillgauge.operators.points import distinct_ticks, price_series, sound_ticks, vwap_points
+from fillgauge.operators.points import (
+    distinct_ticks,
+    last_prices,
+    point_times,
+    sound_ticks,
+    vwap_points,
+    with_baseline_price,
+)
 from fillgauge.operators.spans import span_aggregate, span_time_mean
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.rules import CORRECTED, WETH_USDC
@@ -30,11 +37,14 @@ def _scored(trades: DataFrame, *baseline: ColumnOrName) -> DataFrame:
     )
 
 
+def _with_last_price(trades: DataFrame, ticks: DataFrame, keys: Sequence[str] = ("symbol",), **options) -> DataFrame:
+    return trades.join(last_prices(trades, sound_ticks(ticks), keys, **options), [*keys, "trade_ts"], "left")
+
+
 def score_as_of(swaps: DataFrame, ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Score against the last point at or before each swap, however old it is."""
-    matched = asof_join(market_swaps(swaps, markets), price_series(ticks), ["symbol"], "trade_ts")
-    matched = matched.withColumns(baseline_columns(F.col("before")))
-    return _scored(matched, "baseline_ts", "baseline_price", F.col("diff_ms").alias("age_ms"))
+    age = distance_ms("trade_ts", "baseline_ts").alias("age_ms")
+    return _scored(_with_last_price(market_swaps(swaps, markets), ticks), "baseline_ts", "baseline_price", age)
 
 
 def score_taker_side(
@@ -43,18 +53,18 @@ def score_taker_side(
     """Score against the last price that takers on the swap's own side got, less than ``window_ms`` before it."""
     # A taker who sells hits a resting buy order, which makes the buyer the maker.
     trades = market_swaps(swaps, markets).withColumn("is_buyer_maker", F.col("side") == "sell")
-    keys = ["symbol", "is_buyer_maker"]
-    points = vwap_points(sound_ticks(ticks).where(F.isnotnull("is_buyer_maker")), by=["is_buyer_maker"])
-    matched = asof_join(trades, points.select(*keys, "ts", "price"), keys, "trade_ts", within=window_ms - 1)
-    return _scored(matched.withColumns(baseline_columns(F.col("before"))), "baseline_ts", "baseline_price")
+    matched = _with_last_price(trades, ticks, ["symbol", "is_buyer_maker"], within=window_ms - 1)
+    return _scored(matched, "baseline_ts", "baseline_price")
 
 
-def score_nearest_within(trades: DataFrame, points: DataFrame, window_ms: int = CORRECTED.tolerance_ms) -> DataFrame:
+def score_nearest_within(trades: DataFrame, ticks: DataFrame, window_ms: int = CORRECTED.tolerance_ms) -> DataFrame:
     """Score ``market_swaps`` against the nearest point less than ``window_ms`` away, also across midnight."""
-    matched = asof_join(trades, points, ["symbol"], "trade_ts", ahead=True, within=window_ms - 1)
-    after_is_nearer = F.col("after.ts") - F.col("trade_ts") < F.col("trade_ts") - F.col("before.ts")
-    nearest = F.when(F.isnull("before") | after_is_nearer, F.col("after")).otherwise(F.col("before"))
-    return _scored(matched.withColumns(baseline_columns(nearest)), "baseline_ts", "baseline_price")
+    keys, ticks = ["symbol"], sound_ticks(ticks)
+    probes = probes_for(trades, keys, "trade_ts")
+    around = look_up(probes, point_times(ticks, keys), keys, ahead=True, within=window_ms - 1)
+    chosen = around.select(*keys, "trade_ts", nearer_ts(F.col("before.ts"), F.col("after.ts")).alias("baseline_ts"))
+    matched = trades.join(with_baseline_price(chosen, ticks, keys), [*keys, "trade_ts"], "left")
+    return _scored(matched, "baseline_ts", "baseline_price")
 
 
 def score_window_vwap(
@@ -146,14 +156,14 @@ def score_cross_rates(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, vi
     )
 
     def price_of(symbol: str) -> Column:
-        return F.max(F.when(F.col("symbol") == F.col(symbol), F.col("before.price")))
+        return F.max(F.when(F.col("symbol") == F.col(symbol), F.col("baseline_price")))
 
     return (
-        asof_join(legs, price_series(ticks), ["symbol"], "trade_ts")
+        _with_last_price(legs, ticks)
         .groupBy(*SWAP_KEY, *trade)
         .agg(
             ratio(price_of("sell_symbol"), price_of("buy_symbol")).alias("baseline_rate"),
-            F.when(F.count("before") == 2, F.col("trade_ts") - F.min("before.ts")).alias("age_ms"),
+            F.when(F.count("baseline_ts") == 2, F.col("trade_ts") - F.min("baseline_ts")).alias("age_ms"),
         )
         .withColumn("improvement_bps", change_bps("trade_rate", "baseline_rate"))
     )
@@ -163,8 +173,8 @@ def measure_markouts(
     swaps: DataFrame, ticks: DataFrame, markets: DataFrame, horizons_ms: Sequence[int] = MARKOUT_HORIZONS_MS
 ) -> DataFrame:
     """Per market, side and horizon, how far the price had moved in the traders' favour that long after their swaps."""
-    later = asof_join(market_swaps(swaps, markets), price_series(ticks), ["symbol"], "trade_ts", offsets=horizons_ms)
-    rise = F.when(F.col("before.ts") > F.col("trade_ts"), change_bps("before.price", "trade_price"))
+    later = _with_last_price(market_swaps(swaps, markets), ticks, offsets=horizons_ms)
+    rise = F.when(F.col("baseline_ts") > F.col("trade_ts"), change_bps("baseline_price", "trade_price"))
     markout = F.when(F.col("side") == "buy", rise).otherwise(-rise)
     return later.groupBy("symbol", "side", F.col("offset").alias("horizon_ms")).agg(
         F.count("*").alias("swap_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import as_double, ratio
 from fillgauge.functions.time import day_of, day_of_ms
-from fillgauge.operators.points import distinct_ticks, price_series
+from fillgauge.operators.points import distinct_ticks
 from fillgauge.plans.markets import MARKET_SWAP_KEY, is_fresh, is_matched, market_improvements, score_market_swaps
 from fillgauge.plans.reports import ALL
 from fillgauge.schemas import SWAP_KEY
@@ -135,7 +135,7 @@ def draw_audit_sample(
     drawn = trades.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= size)
     sample = materialize(drawn.join(trades.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum))
     weight = ratio("stratum_size", F.least("stratum_size", F.lit(size))).alias("sample_weight")
-    scored = score_market_swaps(sample, price_series(ticks))
+    scored = score_market_swaps(sample, ticks)
     return scored.select(*stratum, "place", *SWAP_KEY, "improvement_bps", "stratum_size", weight)
 
 

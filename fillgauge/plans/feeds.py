@@ -13,7 +13,7 @@ from fillgauge.functions.pricing import BASIS_POINTS, change_bps, improvement_bp
 from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, epoch_ms, floor_to
 from fillgauge.operators.asof import asof_join, look_up
 from fillgauge.operators.keyed import join_back, last_per_key
-from fillgauge.operators.points import price_series
+from fillgauge.operators.points import last_prices, price_series, sound_ticks
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.quotes import QUOTE_ORDER, distinct_quotes, sound_quotes
@@ -39,7 +39,7 @@ def score_feed_median(
     """Score against the median of the exchange's and each feed's last price, of those at most ``max_age_ms`` old."""
     max_age = max_age_ms * MICROS_PER_MS
     trades = _trades_in_micros(swaps, markets)
-    instants = trades.select("symbol", "at").distinct()
+    instants = materialize(trades.select("symbol", "trade_ts", "at").distinct())
 
     quotes = last_per_key(sound_quotes(feed_prices).drop("received_at"), ["symbol", "feed", "quoted_at"], ["quote_id"])
     quotes = quotes.select("symbol", "feed", F.unix_micros("quoted_at").alias("ts"), as_double("price").alias("price"))
@@ -47,17 +47,15 @@ def score_feed_median(
     slot = floor_to("ts", max_age)
     active = quotes.select("symbol", "feed", F.explode(F.array(slot, slot + max_age)).alias("slot")).distinct()
     asked = instants.withColumn("slot", floor_to("at", max_age)).join(active, ["symbol", "slot"]).drop("slot")
+    answers = look_up(asked, quotes, ["symbol", "feed"], within=max_age, bucket=10 * max_age)
+    from_feeds = answers.select("symbol", "at", "before.price")
 
-    # The exchange takes part as the feed without a name.
-    exchange = price_series(ticks).withColumn("ts", F.col("ts") * MICROS_PER_MS)
-    offers = look_up(
-        asked.unionByName(instants, allowMissingColumns=True),
-        quotes.unionByName(exchange, allowMissingColumns=True),
-        ["symbol", "feed"],
-        within=max_age,
-        bucket=10 * max_age,
+    last_traded = last_prices(instants, sound_ticks(ticks), ["symbol"], within=max_age_ms)
+    is_recent = F.col("baseline_ts") * MICROS_PER_MS >= F.col("at") - max_age
+    from_exchange = instants.join(last_traded, ["symbol", "trade_ts"]).select(
+        "symbol", "at", F.when(is_recent, F.col("baseline_price")).alias("price")
     )
-    price = F.col("before.price")
+    offers, price = from_feeds.unionByName(from_exchange), F.col("price")
     consensus = offers.groupBy("symbol", "at").agg(
         F.count(price).alias("sources"),
         F.min(price).alias("low_price"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import ratio, weighted_mean
 from fillgauge.functions.pricing import improvement_bps, price_improvement
-from fillgauge.functions.time import day_of_ms
+from fillgauge.functions.time import day_of_ms, distance_ms
 from fillgauge.operators import band
 from fillgauge.operators.asof import look_up
-from fillgauge.operators.points import price_series, sound_ticks
+from fillgauge.operators.points import point_times, price_series, sound_ticks, with_baseline_price
 from fillgauge.operators.spans import span_aggregate
 from fillgauge.rules import CORRECTED, Rules
 from fillgauge.schemas import AMOUNT, SWAP_KEY
@@ -48,9 +48,9 @@ def is_fresh() -> Column:
     return F.col("diff_ms") <= CORRECTED.tolerance_ms
 
 
-def score_market_swaps(trades: DataFrame, points: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
-    """``market_swaps`` with their baseline in a ``price_series`` and their improvement over it."""
-    scored = band.match_prices(trades, points, rules, ["symbol"]).withColumns(
+def score_market_swaps(trades: DataFrame, ticks: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
+    """``market_swaps`` with their baseline among the sound ``ticks`` and their improvement over it."""
+    scored = band.match_prices(trades, sound_ticks(ticks), rules, ["symbol"]).withColumns(
         {"price_improvement": price_improvement(), "improvement_bps": improvement_bps()}
     )
     return scored.select(*SCORED, *(name for name in trades.columns if name not in SCORED))
@@ -58,22 +58,21 @@ def score_market_swaps(trades: DataFrame, points: DataFrame, rules: Rules = CORR
 
 def score_markets(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The ``SCORED`` columns for every sound swap of every market, followed by the swap columns in ``carry``."""
-    return score_market_swaps(market_swaps(swaps, markets, carry), price_series(ticks))
+    return score_market_swaps(market_swaps(swaps, markets, carry), ticks)
 
 
 def vary_tolerance(
     swaps: DataFrame, ticks: DataFrame, markets: DataFrame, tolerances_ms: Sequence[int] = TOLERANCES_MS
 ) -> DataFrame:
     """Match rate and improvement per market and tolerance. The points around a swap are looked up only once."""
-    trades = market_swaps(swaps, markets)
-    around = band.surrounding_points(trades, price_series(ticks), ["symbol"], CORRECTED.last_point)
-    tolerance = F.col("tolerance_ms")
-    scored = (
-        trades.join(around, ["symbol", "trade_ts"], "left")
+    trades, ticks, tolerance = market_swaps(swaps, markets), sound_ticks(ticks), F.col("tolerance_ms")
+    chosen = (
+        band.surrounding_points(trades, point_times(ticks, ["symbol"]), ["symbol"], CORRECTED.last_point)
         .withColumn("tolerance_ms", F.explode(F.lit(list(tolerances_ms)).cast("array<bigint>")))
-        .withColumn("chosen", band.nearest_candidate(tolerance))
-        .withColumns(band.baseline_columns(F.col("chosen")))
+        .select("symbol", "trade_ts", tolerance, band.nearest_candidate_ts(tolerance).alias("baseline_ts"))
+        .withColumn("diff_ms", distance_ms("trade_ts", "baseline_ts"))
     )
+    scored = trades.join(with_baseline_price(chosen, ticks, ["symbol"]), ["symbol", "trade_ts"], "left")
     close = F.col("diff_ms") < tolerance
     return scored.groupBy("symbol", tolerance).agg(
         F.count("*").alias("swap_count"),
@@ -98,8 +97,8 @@ def measure_coverage(swaps: DataFrame, ticks: DataFrame, markets: DataFrame) ->
             F.max("diff_ms").alias("max_diff_ms"),
         )
     )
-    instants = sound_ticks(ticks).select("symbol", "time_ms").distinct()
-    points = instants.groupBy("symbol", day_of_ms("time_ms").alias("day")).agg(F.count("*").alias("point_count"))
+    instants = point_times(sound_ticks(ticks), ["symbol"])
+    points = instants.groupBy("symbol", day_of_ms("ts").alias("day")).agg(F.count("*").alias("point_count"))
     days = matches.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
     calendar = markets.select("symbol", F.explode(days).alias("day"))
     covered = calendar.join(points, ["symbol", "day"], "left").join(matches, ["symbol", "day"], "left")

@@ -12,7 +12,7 @@ from fillgauge.functions.pricing import execution_price, pair_base_units, pair_s
 from fillgauge.functions.time import day_of_ms, epoch_ms
 from fillgauge.operators.band import choose_baselines, match_prices
 from fillgauge.operators.keyed import first_per_key
-from fillgauge.operators.points import vwap_points
+from fillgauge.operators.points import point_times, with_baseline_price
 from fillgauge.rules import CHOICES, CLASSIC, CORRECTED, WETH_USDC, Pair, Rules
 from fillgauge.schemas import PRICE_IMPROVEMENTS, SWAP_KEY
 from fillgauge.scratch import materialize
@@ -29,9 +29,9 @@ def pair_trades(swaps: DataFrame, rules: Rules = CLASSIC, pair: Pair = WETH_USDC
     return kept if rules.sides == "both" else kept.where(F.col("buy_token") == pair.base)
 
 
-def pair_points(ticks: DataFrame, rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> DataFrame:
-    """The points of the pair's symbol. A millisecond whose amounts are unusable is still a point, without a price."""
-    return vwap_points(ticks.where(F.col("symbol") == pair.symbol), fail_on_zero=rules.fail_on_zero)
+def pair_ticks(ticks: DataFrame, pair: Pair = WETH_USDC) -> DataFrame:
+    """All ticks of the pair's symbol. A millisecond whose amounts are unusable is still a point, without a price."""
+    return ticks.where(F.col("symbol") == pair.symbol)
 
 
 def _priced(matched: DataFrame, rules: Rules, pair: Pair) -> DataFrame:
@@ -39,15 +39,10 @@ def _priced(matched: DataFrame, rules: Rules, pair: Pair) -> DataFrame:
     return priced.withColumn("price_improvement", price_improvement(side=pair_side(pair)))
 
 
-def score_trades(trades: DataFrame, points: DataFrame, rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> DataFrame:
-    """``pair_trades`` with their key, their baseline among ``pair_points``, and their price improvement."""
-    scored = _priced(match_prices(trades, points, rules), rules, pair)
-    return scored.withColumn("diff_ms", as_double("diff_ms")).select(*SWAP_KEY, *PRICE_IMPROVEMENTS)
-
-
 def score_pair(swaps: DataFrame, ticks: DataFrame, rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> DataFrame:
-    """Price the pair's swaps against the tape. Days are independent, so any number of them can go in at once."""
-    return score_trades(pair_trades(swaps, rules, pair), pair_points(ticks, rules, pair), rules, pair)
+    """The pair's swaps with their key, baseline and price improvement. Days are independent; any number can go in."""
+    scored = _priced(match_prices(pair_trades(swaps, rules, pair), pair_ticks(ticks, pair), rules), rules, pair)
+    return scored.withColumn("diff_ms", as_double("diff_ms")).select(*SWAP_KEY, *PRICE_IMPROVEMENTS)
 
 
 def headline(rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> Column:
@@ -82,7 +77,8 @@ def compare_rules(swaps: DataFrame, ticks: DataFrame, pair: Pair = WETH_USDC) ->
     Only two of the five rules affect the match, so four lookups serve all 32 combinations. The other three are applied
     to subtotals.
     """
-    points = materialize(pair_points(ticks, CORRECTED, pair).select("ts", "price"))
+    ticks = pair_ticks(ticks, pair)
+    points = materialize(point_times(ticks, keys=()))
     by_grain = [
         pair_trades(swaps, replace(CORRECTED, grain=grain), pair).drop(*SWAP_KEY).withColumn("grain", F.lit(grain))
         for grain in CHOICES["grain"]
@@ -94,7 +90,8 @@ def compare_rules(swaps: DataFrame, ticks: DataFrame, pair: Pair = WETH_USDC) ->
         )
         for last_point, pick in product(CHOICES["last_point"], CHOICES["pick"])
     ]
-    scored = _priced(trades.join(reduce(DataFrame.unionByName, by_match), "trade_ts"), CORRECTED, pair)
+    baselines = with_baseline_price(reduce(DataFrame.unionByName, by_match), ticks, keys=())
+    scored = _priced(trades.join(baselines, "trade_ts"), CORRECTED, pair)
 
     weight = pair_base_units(pair)
     subtotals = scored.groupBy("last_point", "pick", "grain", (pair_side(pair) == "buy").alias("is_buy")).agg(

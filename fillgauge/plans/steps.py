@@ -14,9 +14,9 @@ from fillgauge import schemas
 from fillgauge.functions import pricing, time
 from fillgauge.operators import band
 from fillgauge.operators.constraints import conform
-from fillgauge.operators.points import with_next_ts
+from fillgauge.operators.points import vwap_points, with_next_ts
 from fillgauge.periods import DEFAULT_LOGICAL_TIME, Period
-from fillgauge.plans.pair import pair_points, pair_trades, score_pair
+from fillgauge.plans.pair import pair_ticks, pair_trades, score_pair
 from fillgauge.rules import CLASSIC, WETH_USDC
 from fillgauge.schemas import SWAP_KEY
 from fillgauge.scratch import materialize
@@ -119,7 +119,7 @@ def execution_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vwap_per_ms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ETHUSDC points."""
-    return pair_points(read_table(spark, data_dir, "ticks")).select("ts", "price")
+    return vwap_points(pair_ticks(read_table(spark, data_dir, "ticks"))).select("ts", "price")
 
 
 def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def top1_per_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline that the classic rules give each of the pair's swaps."""
     trades = project_columns(spark, data_dir).select(*SWAP_KEY, "trade_ts")
-    matched = band.match_prices(trades, vwap_per_ms(spark, data_dir), CLASSIC)
+    matched = band.match_prices(trades, pair_ticks(read_table(spark, data_dir, "ticks")), CLASSIC)
     return matched.select(*trades.columns, "baseline_ts", "baseline_price")
 
 

@@ -9,7 +9,7 @@ from fillgauge.functions.numeric import amount_or_zero, as_double, ratio
 from fillgauge.functions.pricing import change_bps
 from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, day_label, day_of_ms, epoch_ms, floor_to
 from fillgauge.operators.asof import look_up
-from fillgauge.operators.keyed import side_by_side
+from fillgauge.operators.keyed import narrow_to, side_by_side
 from fillgauge.operators.ordered import with_position
 from fillgauge.operators.points import distinct_ticks, sound_ticks, vwap_points, with_next_ts
 from fillgauge.operators.successors import with_next
@@ -28,7 +28,9 @@ PAGE_SIZE = 1_000
 
 # With these bucket widths no group exceeds 2**22 rows, however ids are spread over 64 bits.
 _ID_BUCKETS = (2**20, 2**42)
-_SPIKE_BLOCK_ROWS = 20_000
+
+# A block of this size fits into the in-memory buffer of Spark's window operator.
+_SPIKE_BLOCK_ROWS = 4_000
 
 
 def step_function(ticks: DataFrame) -> DataFrame:
@@ -66,18 +68,42 @@ def filled_bars(ticks: DataFrame, bar_ms: int = BAR_MS) -> DataFrame:
     )
 
 
+def _run_edges(ticks: DataFrame) -> DataFrame:
+    """The ids that can border a gap, and whether each ``closes`` a run of consecutive ids.
+
+    Every 64 ids are packed into one bit mask, in which copies vanish, so only a small part of the tape is shuffled.
+    """
+    mask, tick_id = F.col("mask"), F.col("tick_id")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(tick_id, F.lit(64)).cast("int"))
+    words = ticks.groupBy("symbol", floor_to(tick_id, 64).alias("base")).agg(F.bit_or(own_bit).alias("mask"))
+    opening = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    closing = mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))
+    bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    return bits.where(F.bit_get(opening.bitwiseOR(closing), "bit") == 1).select(
+        "symbol", (F.col("base") + F.col("bit")).alias("tick_id"), (F.bit_get(closing, "bit") == 1).alias("closes")
+    )
+
+
 def find_id_gaps(ticks: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each range of trade numbers that a symbol lacks, with the times around it and the pages needed to refill it."""
-    linked = with_next(distinct_ticks(ticks, "time_ms"), ["symbol"], "tick_id", _ID_BUCKETS, values=["time_ms"])
-    missing = F.col("next_tick_id") - F.col("tick_id") - 1
-    return linked.where(missing > 0).select(
-        "symbol",
-        (F.col("tick_id") + 1).alias("first_missing"),
-        (F.col("next_tick_id") - 1).alias("last_missing"),
-        missing.alias("missing_count"),
-        (F.call_function("div", missing - 1, F.lit(page_size)) + 1).alias("pages_needed"),
-        F.col("time_ms").alias("before_ms"),
-        F.col("next_time_ms").alias("after_ms"),
+    linked = with_next(materialize(_run_edges(ticks)), ["symbol"], "tick_id", _ID_BUCKETS)
+    below, above = F.col("below"), F.col("above")
+    missing = above - below - 1
+    gaps = linked.where("closes").select("symbol", "tick_id", "next_tick_id").toDF("symbol", "below", "above")
+    borders = materialize(gaps.where(missing > 0).withColumn("tick_id", F.explode(F.array(below, above))))
+    times = distinct_ticks(narrow_to(ticks, borders.select(*TICK_KEY)), "time_ms")
+    return (
+        borders.join(times, TICK_KEY)
+        .groupBy("symbol", below, above)
+        .agg(
+            (below + 1).alias("first_missing"),
+            (above - 1).alias("last_missing"),
+            missing.alias("missing_count"),
+            (F.call_function("div", missing - 1, F.lit(page_size)) + 1).alias("pages_needed"),
+            F.min_by("time_ms", "tick_id").alias("before_ms"),
+            F.max_by("time_ms", "tick_id").alias("after_ms"),
+        )
+        .drop("below", "above")
     )
 
 
@@ -115,25 +141,48 @@ def count_swaps_in_silences(swaps: DataFrame, ticks: DataFrame, markets: DataFra
     return silences.join(affected, ["symbol", "start_ms"], "left").fillna(0, ["swap_count"])
 
 
+def _possible_spikes(numbered: DataFrame, reach: int, limit_percent: int, block_rows: int) -> DataFrame:
+    """The ticks that at least half of their neighbourhood is far from, which holds for every spike.
+
+    The tape is cut into blocks of equal size, each of which borrows the ticks just beyond its ends. Prices are compared
+    as doubles, with a margin that lets borderline ticks through.
+    """
+    position, price = F.col("position"), F.col("rough_price")
+    seen_from = F.sequence(floor_to(position - reach, block_rows), position + reach, F.lit(block_rows))
+    blocks = numbered.withColumn("rough_price", as_double("price")).withColumn("block", F.explode(seen_from))
+    in_order = Window.partitionBy("symbol", "block").orderBy(position)
+    others = {f"other_{reach + step}": F.lead(price, step).over(in_order) for step in range(-reach, reach + 1) if step}
+    limit = 0.999 * limit_percent / 100
+    far = [(F.abs(price - F.col(other)) > limit * F.col(other)).cast("int") for other in others]
+    far_minus_near = sum(F.zeroifnull(2 * is_far - 1) for is_far in far)
+    own = F.col("block") == floor_to(position, block_rows)
+    return blocks.withColumns(others).where(own & (far_minus_near > 0)).select("symbol", position)
+
+
 def find_spikes(
     ticks: DataFrame, reach: int = 10, limit_percent: int = 2, block_rows: int = _SPIKE_BLOCK_ROWS
 ) -> DataFrame:
     """The ticks priced more than ``limit_percent`` off the median of themselves and ``reach`` ticks on either side.
 
-    The tape is numbered and cut into blocks of equal size, each of which borrows the ticks just beyond its ends.
+    Exact medians are costly, so they are taken only for the ticks that a cheap test cannot clear.
     """
     prints = distinct_ticks(ticks.where(F.isnotnull("time_ms") & (F.col("price") > 0)), "time_ms", "price")
     numbered = with_position(prints, ["symbol", "time_ms", "tick_id"])
-    position = F.col("position")
-    seen_from = F.sequence(floor_to(position - reach, block_rows), position + reach, F.lit(block_rows))
-    around = Window.partitionBy("symbol", "block").orderBy(position).rowsBetween(-reach, reach)
-    prices = F.col("prices")
+    centre, prices, place = F.col("centre"), F.col("prices"), ["symbol", "position"]
+    suspects = materialize(_possible_spikes(numbered, reach, limit_percent, block_rows)).toDF("symbol", "centre")
+    seats = suspects.withColumn("position", F.explode(F.sequence(centre - reach, centre + reach)))
     middles = (
-        numbered.withColumn("block", F.explode(seen_from))
-        .withColumn("prices", F.sort_array(F.collect_list("price").over(around)))
-        .where(F.col("block") == floor_to(position, block_rows))
-        .withColumns(
-            {"low": prices[F.shiftright(F.size(prices) - 1, 1)], "high": prices[F.shiftright(F.size(prices), 1)]}
+        seats.join(narrow_to(numbered, seats.select(*place)), place)
+        .groupBy("symbol", centre)
+        .agg(
+            F.sort_array(F.collect_list("price")).alias("prices"),
+            F.max(F.when(F.col("position") == centre, F.struct("tick_id", "time_ms", "price"))).alias("tick"),
+        )
+        .select(
+            "symbol",
+            "tick.*",
+            prices[F.shiftright(F.size(prices) - 1, 1)].alias("low"),
+            prices[F.shiftright(F.size(prices), 1)].alias("high"),
         )
     )
 

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fillgauge.concurrency import run_together
 from fillgauge.functions.time import floor_to
-from fillgauge.operators.points import price_series, sound_ticks
+from fillgauge.operators.points import sound_ticks
+from fillgauge.periods import Period
 from fillgauge.plans.baselines import score_nearest_within
 from fillgauge.plans.markets import MARKET_SWAP_KEY, SCORED
-from fillgauge.plans.pair import headline, pair_points, pair_trades, score_trades
+from fillgauge.plans.pair import headline, score_pair
 from fillgauge.rules import CLASSIC, CORRECTED, WETH_USDC, Pair
 from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY
 from fillgauge.scratch import materialize
@@ -33,7 +34,6 @@ MATCH_TICKS = TableSpec("live", "match_ticks", TICK_AMOUNTS, time="time_ms")
 MATCHES = TableSpec("live", "matches", {**_TRADE, **_BASELINE}, time="trade_ts")
 
 PAIR_SWAPS = TableSpec("live", "pair_swaps", _SWAP, time="block_time")
-PAIR_POINTS = TableSpec("live", "pair_points", {"ts": "bigint", "price": "double"}, time="ts")
 DAILY_FIGURES = TableSpec(
     "live", "daily_figures", {"staging_rows": "bigint", "matched": "bigint", "weighted_price_improvement": "double"}
 )
@@ -64,17 +64,19 @@ def absorb_trading(warehouse: Warehouse, markets: DataFrame, batch: DataFrame) -
     touched = _slots(trades, "trade_ts").union(_slots(ticks, "time_ms", _WINDOW_MS))
     affected = materialize(_stored_in_slots(seen_swaps, touched))
     nearby = _stored_in_slots(seen_ticks, _slots(affected, "trade_ts", _WINDOW_MS))
-    scored = materialize(score_nearest_within(affected, price_series(nearby), _WINDOW_MS))
+    scored = materialize(score_nearest_within(affected, nearby, _WINDOW_MS))
     matches.upsert(scored, MARKET_SWAP_KEY, matches.partitions_of(scored))
 
 
-def absorb_pair_swaps(warehouse: Warehouse, pair: Pair, swaps: DataFrame) -> None:
+def absorb_pair_swaps(warehouse: Warehouse, tape: DataFrame, pair: Pair, swaps: DataFrame) -> None:
     """Store a batch of the pair's swaps, and rebuild staging and the daily figures for the days that it touches."""
     seen, staging = warehouse.table(PAIR_SWAPS), warehouse.table(STAGING)
     days = seen.partitions_of(swaps)
+    if not days:
+        return
     seen.append_new(swaps.distinct(), SWAP_KEY, days)
-    trades = pair_trades(seen.read(days), CLASSIC, pair)
-    staging.replace(score_trades(trades, warehouse.table(PAIR_POINTS).read(days), CLASSIC, pair), days)
+    ticks = tape.where(Period.of_days(min(days), max(days)).holds_ms("time_ms"))
+    staging.replace(score_pair(seen.read(days), ticks, CLASSIC, pair), days)
     figures = F.count("*").alias("staging_rows"), F.count("baseline_ts").alias("matched"), headline(CLASSIC, pair)
     warehouse.table(DAILY_FIGURES).replace(staging.read(days).groupBy("day").agg(*figures), days)
 
@@ -91,10 +93,6 @@ def match_streams(
 def track_daily_improvement(
     warehouse: Warehouse, swaps: DataFrame, tape: DataFrame, every: str | None = None, pair: Pair = WETH_USDC
 ) -> StreamingQuery:
-    """Keep the staging table and ``live.daily_figures`` current for a stream of swaps.
-
-    ``tape`` is the complete table of ticks. It is reduced to points once, when the stream starts.
-    """
-    warehouse.table(PAIR_POINTS).replace(pair_points(tape, CLASSIC, pair))
+    """Keep the staging table and ``live.daily_figures`` current for a stream of swaps and the complete ``tape``."""
     rows = swaps.where(of_pair(pair) & F.isnotnull("block_time")).select(*_SWAP)
-    return start_stream(warehouse, DAILY_FIGURES.name, rows, partial(absorb_pair_swaps, warehouse, pair), every)
+    return start_stream(warehouse, DAILY_FIGURES.name, rows, partial(absorb_pair_swaps, warehouse, tape, pair), every)
