@@ -15,9 +15,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def has_entries(spark: SparkSession, folder: str) -> bool:
+def visible_entries(spark: SparkSession, folder: str) -> set[str]:
+    """The names in ``folder`` that Spark would read; none if it does not exist."""
     file_system, location = locate(spark, folder)
-    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return {name for entry in entries if not (name := entry.getPath().getName()).startswith((".", "_"))}
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -33,17 +33,6 @@ def amount_or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(amount, F.lit(0).cast(AMOUNT))
 
 
-def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
-    """Aggregate: the weighted mean of the rows that have a value."""
-    value = as_column(value)
-    return ratio(F.sum(value * as_double(weight)), F.sum(F.when(value.isNotNull(), as_column(weight))))
-
-
-def share(condition: Column) -> Column:
-    """Aggregate: the fraction of rows in which ``condition`` holds, among those where it is known."""
-    return F.avg(condition.cast("double"))
-
-
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """``value`` moved into the range from ``low`` to ``high``. Null stays null."""
     value = as_column(value)

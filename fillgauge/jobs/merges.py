@@ -19,7 +19,7 @@ from fillgauge.sources.tables import read_tables
 # A fill remembers the line that it came from, so an older extract that is merged later cannot set it back.
 _ORIGIN = {"run_id": "bigint", "line_id": "bigint"}
 
-FILLS = TableSpec("raw", "fills", {**SWAP_FIELDS, **_ORIGIN}, time="block_time", order=SWAP_ORDER)
+FILLS = TableSpec("raw", "fills", {**SWAP_FIELDS, **_ORIGIN}, time="block_time", order=SWAP_ORDER, drops_copies=True)
 MARKET_RESULTS = TableSpec(
     "staging", "market_improvements", SCORED, time="trade_ts", order=("symbol", "trade_ts", "order_uid")
 )
@@ -49,8 +49,7 @@ def find_repairs(tape: DataFrame, copies: DataFrame) -> DataFrame:
         return F.struct(*(F.coalesce(new[name], old[name]).alias(name) for name in TICK_VALUES))
 
     columns = [*TICK_KEY, *TICK_VALUES]
-    paged = tape.join(materialize(copies.select("symbol").distinct()), "symbol", "left_semi").select(*columns)
-    return materialize(changed_rows(paged, latest_copies(copies).select(*columns), TICK_KEY, patched))
+    return materialize(changed_rows(tape.select(*columns), latest_copies(copies).select(*columns), TICK_KEY, patched))
 
 
 def restate_results(
@@ -83,7 +82,7 @@ def restate_results(
         .withColumns({f"{side}_{to}": F.col(side)[name] for side in ("old", "new") for name, to in reported.items()})
         .drop("old", "new")
     )
-    results.upsert(rescored, MARKET_SWAP_KEY, days)
+    results.upsert(rescored, touched, days)
     return report
 
 
@@ -92,7 +91,7 @@ def swap_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     warehouse = warehouse or Warehouse.scratch(spark)
     swaps, lines = read_tables(spark, data_dir, "swaps", "swap_exports")
     table = warehouse.table(FILLS)
-    upstream = swaps.select(*SWAP_FIELDS).distinct().withColumns(dict.fromkeys(_ORIGIN, F.lit(None)))
+    upstream = swaps.withColumns(dict.fromkeys(_ORIGIN, F.lit(None)))
     _, good = run_together(spark, lambda: table.seed(upstream), lambda: decode_lines(warehouse, lines))
     same_values = F.col("old").dropFields(*_ORIGIN).eqNullSafe(F.col("new").dropFields(*_ORIGIN))
     changes = merge_fills(warehouse, good).where(~same_values)
@@ -105,7 +104,7 @@ def tick_repair_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     warehouse = warehouse or Warehouse.scratch(spark)
     ticks, pages = read_tables(spark, data_dir, "ticks", "tick_pages")
     tape = warehouse.table(TAPE)
-    _, copies = run_together(spark, lambda: tape.seed(ticks.distinct()), lambda: decode_pages(warehouse, pages))
+    _, copies = run_together(spark, lambda: tape.seed(ticks), lambda: decode_pages(warehouse, pages))
     repairs = find_repairs(tape.read(), copies)
     tape.apply(repairs, TICK_KEY)
     return _with_actions(tape.read().drop("day"), repairs, TICK_KEY)

@@ -20,7 +20,7 @@ def append_raw(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
 
 def insert_select(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Add the results of the swap times that staging lacks, leaving published rows as they are, and return the table."""
+    """Add the results of the swap times that staging lacks, leaving its rows as they are, and return the table."""
     staging = (warehouse or Warehouse.scratch(spark)).table(STAGING)
     scored = score_pair(*read_tables(spark, data_dir, "swaps", "ticks")).drop(*SWAP_KEY)
     staging.insert(scored.join(staging.read(), "trade_ts", "left_anti"))

@@ -68,7 +68,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 def tick_time_layout(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the tape without copies, by day and in time order, and summarise each symbol and day of it."""
     tape = (warehouse or Warehouse.scratch(spark)).table(TAPE)
-    tape.replace(read_table(spark, data_dir, "ticks").distinct())
+    tape.replace(read_table(spark, data_dir, "ticks"))
     days = tape.read().groupBy("symbol", "day").agg(
         F.count("*").alias("tick_count"),
         F.min("tick_id").alias("min_tick_id"),

@@ -12,12 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillgauge.functions.aggregates import value_where
 from fillgauge.functions.numeric import clamp, ratio
 from fillgauge.functions.pricing import BASIS_POINTS, change_bps, improvement_bps
 from fillgauge.functions.time import MINUTE_MS
-from fillgauge.operators.keyed import join_back
 from fillgauge.operators.ordered import with_position
 from fillgauge.operators.points import last_prices, sound_ticks
+from fillgauge.operators.skew import join_back
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import market_swaps
@@ -52,9 +53,9 @@ def describe_swaps(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, horiz
     trades = market_swaps(swaps, markets, ["usd_value", "fee"])
     offsets = {"earlier": -horizon_ms, "baseline_price": 0, "later": horizon_ms}
     prices = (
-        last_prices(trades, sound_ticks(ticks), ["symbol"], list(offsets.values()), within=horizon_ms - 1)
+        last_prices(trades, sound_ticks(ticks), ["symbol"], list(offsets.values()), max_age_ms=horizon_ms - 1)
         .groupBy("symbol", "trade_ts")
-        .agg(*(F.max(F.when(F.col("offset") == ms, F.col("baseline_price"))).alias(name) for name, ms in offsets.items()))
+        .agg(*(value_where(F.col("offset") == ms, "baseline_price").alias(name) for name, ms in offsets.items()))
     )
     buys = F.col("side") == "buy"
     direction = F.when(buys, 1).otherwise(-1)
@@ -90,7 +91,8 @@ def standardise(described: DataFrame) -> DataFrame:
         low, middle, high = (trust * own["at"][index] + (1 - trust) * everywhere[index] for index in range(3))
         return F.zeroifnull(ratio(F.col(name) - middle, (high - low) / _NORMAL_QUARTILE_RANGE))
 
-    return described.join(per_market, "symbol").select(*described.columns, F.array(*map(scaled, REASONS)).alias("scaled"))
+    features = F.array(*map(scaled, REASONS))
+    return described.join(per_market, "symbol").select(*described.columns, features.alias("scaled"))
 
 
 def learn_precision(standardised: DataFrame) -> np.ndarray:

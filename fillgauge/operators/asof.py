@@ -1,11 +1,8 @@
-"""As-of lookups: which point of a series came last before a given time, and which comes next.
+"""As-of lookups: what happened last before a given time, and what happens next.
 
-A *series* has key columns, an integer time ``ts`` and any value columns, with one row per key and time. A *probe* asks
-about the series of its key at the time ``at``.
-
-Probes and points are sorted together and read once, so no pairs are formed. Each key is cut into time buckets, and a
-bucket holds at most one point per instant, so its size is bounded however much data there is. To stand on its own, a
-bucket is lent the points of its neighbours that its probes can see.
+The times asked about are *probes*. They are sorted together with the events and read once, so no pairs are formed. Each
+key is cut into time buckets, and both sides are first reduced to one row per instant, so a bucket is bounded however
+much data there is and however it crowds. Keys and times are never null.
 """
 
 from collections.abc import Sequence
@@ -13,104 +10,101 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fillgauge.functions.time import HOUR_MS, floor_to
-
-BUCKET_MS = HOUR_MS
+from fillgauge.functions.time import DAY_MS, HOUR_MS, day_of_ms, floor_to
+from fillgauge.operators.beat import BLOCK_MS, Beat
+from fillgauge.operators.skew import join_back
 
 
-def _best_so_far(point: str, rank: str, window: WindowSpec, last_row: int) -> Column:
-    return F.max_by(point, F.col(point)[rank]).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+def _neighbours(in_order: WindowSpec) -> tuple[Column, Column]:
+    """The greatest value in the rows before the current one, and the first in the rows after it."""
+    before = F.max("greatest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # An aggregate over the following rows would give the same, but rescans them for every row.
+    return before, F.expr("lead(least) IGNORE NULLS").over(in_order)
 
 
-def _next_present(point: str, window: WindowSpec) -> Column:
-    # first() over the following rows gives the same, but rescans them for every row.
-    return F.expr(f"lead({point}) IGNORE NULLS").over(window)
+def _answer(timeline: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The probes of ``timeline`` with what comes ``before`` and ``after`` them within their ``group``."""
+    is_probe = F.isnotnull("offset")
+    before, after = _neighbours(Window.partitionBy(*group).orderBy("at", is_probe))
+    return timeline.withColumns({"before": before, "after": after}).where(is_probe)
 
 
-def _lend_nearest(events: DataFrame, keys: Sequence[str], ahead: bool, rank: str) -> DataFrame:
-    """For each bucket with probes, the point before it and, with ``ahead``, the one after it, however far away."""
-    point = F.col("point")
-    fields = events.schema["point"].dataType.names
-    # Aggregating field by field keeps the buffers flat, so Spark can hash the rows instead of sorting them.
-    edges = events.groupBy(*keys, "bucket").agg(
-        F.struct(*(F.max_by(point[name], point[rank]).alias(name) for name in fields)).alias("last"),
-        F.struct(*(F.min_by(point[name], point["ts"]).alias(name) for name in fields)).alias("first"),
-        F.bool_or(point.isNull()).alias("probed"),
-    )
-    edges = edges.withColumns({end: F.when(F.col(end)["ts"].isNotNull(), F.col(end)) for end in ("first", "last")})
-    # This window sees one row per bucket, so it grows with the calendar and not with the data.
-    buckets = Window.partitionBy(*keys).orderBy("bucket")
-    lent = [_best_so_far("last", rank, buckets, -1), *([_next_present("first", buckets)] if ahead else [])]
-    return (
-        edges.withColumn("lent", F.array(*lent))
-        .where("probed")
-        .select(*keys, "bucket", F.explode("lent").alias("point"))
-        .where(point.isNotNull())
-        .withColumn("at", point["ts"])
-    )
+def _answer_in_buckets(timeline: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Answer within each bucket, and complete the answers from a summary that has one row per bucket."""
+    bucket = [*keys, "bucket"]
+    timeline = timeline.withColumn("bucket", floor_to("at", width))
+    summary = timeline.groupBy(*bucket).agg(F.max("greatest").alias("greatest"), F.min("least").alias("least"))
+    earlier, later = _neighbours(Window.partitionBy(*keys).orderBy("bucket"))
+    beyond = summary.select(*bucket, earlier.alias("earlier"), later.alias("later"))
+    completed = {"before": F.greatest("before", "earlier"), "after": F.coalesce("after", "later")}
+    return _answer(timeline, bucket).join(beyond, bucket).withColumns(completed)
 
 
-def timeline(
-    probes: DataFrame,
-    series: DataFrame,
+def look_up(
+    rows: DataFrame,
+    events: DataFrame,
     keys: Sequence[str],
+    time: str,
+    offsets: Sequence[int] = (0,),
     *,
-    ahead: bool = False,
-    within: int | None = None,
-    rank: str = "ts",
-    bucket: int = BUCKET_MS,
+    value: str = "ts",
+    same_day: bool = False,
+    block_length: int = BLOCK_MS,
 ) -> DataFrame:
-    """Probes and points as one sequence of events, each with the struct ``before``: the point in force at its time.
+    """One row per distinct key and ``time`` of ``rows`` and per ``offset``, which asks about that much later.
 
-    Points have the struct ``point``, and probes have null there. Every event carries the start of its ``bucket``.
+    ``before`` is the greatest ``value`` among the key's events up to and including that moment, and ``after`` the least
+    among the next ones. By default these are the times of the two events around it.
 
     Args:
-        ahead: also add ``after``, the first point that is strictly later.
-        within: ignore points that are farther away than this.
-        rank: of the points so far, the one with the highest value in this column is in force.
-        bucket: the width of the buckets, in the unit of the times.
+        events: rows with the keys and an integer time ``ts``. Any number of them may share a time.
+        same_day: look only at the events on the day of ``time``.
+        block_length: the usual distance between the times of ``rows``, in their unit.
     """
-    at = F.col("at")
-    fields = [name for name in series.columns if name not in keys]
-    points = series.select(*keys, F.col("ts").alias("at"), F.struct(*fields).alias("point"))
-    probes = probes.withColumn("bucket", floor_to(at, bucket))
-    if within is None:
-        events = points.withColumn("bucket", floor_to(at, bucket)).unionByName(probes, allowMissingColumns=True)
-        events = events.unionByName(_lend_nearest(events, keys, ahead, rank), allowMissingColumns=True)
+    beat = Beat.of(rows, time, offsets, block_length)
+    offset = F.explode(F.lit(list(offsets)).cast("array<bigint>"))
+    probes = rows.select(*keys, time).distinct().withColumn("offset", offset)
+    probes = probes.withColumn("at", F.col(time) + F.col("offset"))
+    group = list(keys)
+    if same_day:
+        group.append("day")
+        probes, events = probes.withColumn("day", day_of_ms(time)), events.withColumn("day", day_of_ms("ts"))
+
+    cells = events.groupBy(*group, beat.cell_of("ts").alias("at")).agg(
+        F.max(value).alias("greatest"), F.min(value).alias("least")
+    )
+    timeline = cells.unionByName(probes, allowMissingColumns=True)
+    if same_day and beat.bucket_width >= DAY_MS:
+        answers = _answer(timeline, group)
     else:
-        reach = F.sequence(floor_to(at - within if ahead else at, bucket), at + within, F.lit(bucket))
-        events = points.withColumn("bucket", F.explode(reach)).unionByName(probes, allowMissingColumns=True)
-
-    in_order = Window.partitionBy(*keys, "bucket").orderBy(at, F.isnull("point"))
-    found = {"before": _best_so_far("point", rank, in_order, Window.currentRow)}
-    if ahead:
-        found["after"] = _next_present("point", in_order)
-    events = events.withColumns(found)
-    if within is None:
-        return events
-    return events.withColumns({name: F.when(F.abs(F.col(name)["ts"] - at) <= within, F.col(name)) for name in found})
+        answers = _answer_in_buckets(timeline, group, beat.bucket_width)
+    return answers.select(*group, time, "offset", "before", "after")
 
 
-def look_up(probes: DataFrame, series: DataFrame, keys: Sequence[str], **options) -> DataFrame:
-    """The probes with their answers. There must be few per key and time. Takes the options of ``timeline``."""
-    return timeline(probes, series, keys, **options).where(F.isnull("point")).drop("point", "bucket")
-
-
-def probes_for(rows: DataFrame, keys: Sequence[str], time: str, offsets: Sequence[int] = ()) -> DataFrame:
-    """One probe per distinct key and ``time``; with ``offsets``, one for each ``offset``, asking about that much later."""
-    instants = rows.select(*keys, time).distinct()
-    if not offsets:
-        return instants.withColumn("at", F.col(time))
-    shifted = instants.withColumn("offset", F.explode(F.lit(list(offsets)).cast("array<bigint>")))
-    return shifted.withColumn("at", F.col(time) + F.col("offset"))
-
-
-def asof_join(
-    rows: DataFrame, series: DataFrame, keys: Sequence[str], time: str, offsets: Sequence[int] = (), **options
+def with_lagged_values(
+    rows: DataFrame,
+    series: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    lags_ms: Sequence[int],
+    max_age_ms: int,
 ) -> DataFrame:
-    """Every row with the point in force at its ``time``. Each time is looked up once, however many rows share it.
+    """Every row with the array ``lagged``: the ``value`` in force each lag before it, or null where that was too old.
 
-    Takes the ``offsets`` of ``probes_for`` and the options of ``timeline``.
+    This suits many lags of times that keep to no beat. All lags share one sort, where ``look_up`` would multiply the
+    probes. ``series`` has one row per key and ``ts``.
     """
-    answers = look_up(probes_for(rows, keys, time, offsets), series, keys, **options)
-    return rows.join(answers.drop("at"), [*keys, time], "left")
+    ts, at = F.col("ts"), F.col("at")
+    seen_from = F.sequence(floor_to(ts + min(lags_ms), HOUR_MS), ts + max(lags_ms) + max_age_ms, F.lit(HOUR_MS))
+    points = series.select(*keys, ts, value, ts.alias("at"), F.explode(seen_from).alias("bucket"))
+    probes = rows.select(*keys, time).distinct().withColumns({"at": F.col(time), "bucket": floor_to(time, HOUR_MS)})
+
+    def in_force(lag: int) -> Column:
+        until_then = Window.partitionBy("bucket", *keys).orderBy(at).rangeBetween(Window.unboundedPreceding, -lag)
+        is_recent = F.max(ts).over(until_then) >= at - lag - max_age_ms
+        return F.when(is_recent, F.last(value, ignorenulls=True).over(until_then))
+
+    timeline = points.unionByName(probes, allowMissingColumns=True)
+    answers = timeline.select(*keys, time, F.array(*map(in_force, lags_ms)).alias("lagged"))
+    return join_back(rows, answers.where(F.isnotnull(time)), [*keys, time])

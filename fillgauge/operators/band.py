@@ -4,8 +4,6 @@ A point at ``ts`` that is followed by one at ``next_ts`` is a *candidate* for th
 ``ts - tolerance < trade_ts < next_ts + tolerance``. A busy tape has thousands of candidates per trade. They form a
 consecutive run, though, so the nearest is one of the two points around the trade and the farthest is one end of the
 run. Either is found by as-of lookups, without listing the others.
-
-Trades have the column ``trade_ts``, and points have ``ts``.
 """
 
 from collections.abc import Sequence
@@ -13,35 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillgauge.functions.aggregates import value_where
 from fillgauge.functions.time import day_of_ms, distance_ms, floor_to
 from fillgauge.operators.asof import look_up
-from fillgauge.operators.points import point_times, with_baseline_price
+from fillgauge.operators.points import tick_times, timed_ticks, with_baseline_price
 from fillgauge.rules import Rules
+from fillgauge.scratch import materialize
 
 
-def candidate_points(points: DataFrame, keys: Sequence[str], last_point: str) -> DataFrame:
-    """The points that can be candidates, with their ``day`` and the ``end_ts`` that applies if none follows."""
-    dated = points.withColumn("day", day_of_ms("ts"))
-    if last_point == "own_time":
-        return dated.withColumn("end_ts", F.col("ts"))
-    closes = dated.groupBy(*keys, "day").agg(F.max("ts").alias("end_ts"))
-    return dated.join(closes.hint("rebalance"), [*keys, "day"]).where(F.col("ts") < F.col("end_ts"))
-
-
-def trade_times(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct times of ``trades``, with their ``day``."""
-    return trades.select(*keys, "trade_ts").distinct().withColumn("day", day_of_ms("trade_ts"))
-
-
-def candidate_before(tolerance: Column | int) -> Column:
-    """The looked-up point ``before``, if its interval reaches far enough towards the trade."""
-    reaches = F.isnotnull("after") | (F.col("trade_ts") < F.col("before.end_ts") + tolerance)
-    return F.when(reaches, F.col("before"))
+def _candidate_before(tolerance: Column | int) -> Column:
+    return F.when(F.col("trade_ts") < F.col("before_until") + tolerance, F.col("before"))
 
 
-def candidate_after(tolerance: Column | int) -> Column:
-    """The looked-up point ``after``, if it comes soon enough after the trade."""
-    return F.when(F.col("after.ts") - tolerance < F.col("trade_ts"), F.col("after"))
+def _candidate_after(tolerance: Column | int) -> Column:
+    return F.when(F.col("after") - tolerance < F.col("trade_ts"), F.col("after"))
 
 
 def nearer_ts(before_ts: Column, after_ts: Column) -> Column:
@@ -51,49 +34,61 @@ def nearer_ts(before_ts: Column, after_ts: Column) -> Column:
 
 
 def nearest_candidate_ts(tolerance: Column | int) -> Column:
-    """The time of the nearest candidate of a row of ``surrounding_points``."""
-    return nearer_ts(candidate_before(tolerance)["ts"], candidate_after(tolerance)["ts"])
+    """The time of the nearest candidate of a row of ``Candidates.around``."""
+    return nearer_ts(_candidate_before(tolerance), _candidate_after(tolerance))
 
 
-def surrounding_points(trades: DataFrame, points: DataFrame, keys: Sequence[str], last_point: str) -> DataFrame:
-    """Each distinct trade time with the points of its day just ``before`` and ``after`` it."""
-    probes = trade_times(trades, keys).withColumn("at", F.col("trade_ts"))
-    return look_up(probes, candidate_points(points, keys, last_point), [*keys, "day"], ahead=True).drop("day", "at")
-
-
-def _nearest(trades: DataFrame, points: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
-    around = surrounding_points(trades, points, keys, rules.last_point)
-    return around.select(*keys, "trade_ts", nearest_candidate_ts(rules.tolerance_ms).alias("baseline_ts"))
-
-
-def _farthest(trades: DataFrame, points: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
-    tolerance, opens = rules.tolerance_ms, F.col("opens")
-    probes = (
-        trade_times(trades, keys)
-        .withColumn("opens", F.explode(F.lit([True, False])))
-        .withColumn("at", F.col("trade_ts") + F.when(opens, -tolerance).otherwise(tolerance - 1))
-    )
-    answers = look_up(probes, candidate_points(points, keys, rules.last_point), [*keys, "day"], ahead=True)
-    first_candidate = F.coalesce(candidate_before(tolerance), candidate_after(tolerance))
-    runs = answers.groupBy(*keys, "trade_ts").agg(
-        F.max(F.when(opens, first_candidate["ts"])).alias("first"),
-        F.max(F.when(~opens, F.col("before.ts"))).alias("last"),
-    )
-    last_is_farther = distance_ms("trade_ts", "last") > distance_ms("trade_ts", "first")
-    farther = F.when(last_is_farther, F.col("last")).otherwise(F.col("first"))
-    return runs.select(*keys, "trade_ts", farther.alias("baseline_ts"))
+class Candidates:
+    """The points of ``ticks`` that can be candidates under the rule ``last_point``, kept apart by ``keys``.
 
+    The methods take trades with the keys and ``trade_ts``, and give one row for each distinct combination of those.
+    """
 
-def choose_baselines(trades: DataFrame, points: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:
-    """Each distinct trade time with ``baseline_ts``, the time of the candidate that ``rules`` pick; null without one."""
-    return (_nearest if rules.pick == "nearest" else _farthest)(trades, points, keys, rules)
+    def __init__(self, ticks: DataFrame, last_point: str, keys: Sequence[str] = ()) -> None:
+        self.keys = keys
+        self.ticks = timed_ticks(ticks).withColumn("day", day_of_ms("time_ms"))
+        self._day = [*keys, "day"]
+        self._closes = None
+        if last_point == "never":
+            self._closes = materialize(self.ticks.groupBy(*self._day).agg(F.max("time_ms").alias("close_ts")))
+            self.ticks = self.ticks.join(self._closes, self._day).where(F.col("time_ms") < F.col("close_ts"))
+
+    def around(self, trades: DataFrame, offsets: Sequence[int] = (0,)) -> DataFrame:
+        """The points ``before`` and ``after`` each trade, and ``before_until``, where the former's interval ends."""
+        answers = look_up(trades, tick_times(self.ticks, self.keys), self.keys, "trade_ts", offsets, same_day=True)
+        if self._closes is None:
+            return answers.withColumn("before_until", F.coalesce("after", "before"))
+        return answers.join(self._closes, self._day, "left").withColumn("before_until", F.coalesce("after", "close_ts"))
+
+    def runs(self, trades: DataFrame, tolerance: int) -> DataFrame:
+        """``first_ts`` and ``last_ts``, the ends of each trade's run of candidates; null if it has none."""
+        opens = F.col("offset") == -tolerance
+        first = value_where(opens, F.coalesce(_candidate_before(tolerance), _candidate_after(tolerance)))
+        last = F.when(first.isNotNull(), F.max("before"))
+        ends = self.around(trades, [-tolerance, tolerance - 1])
+        return ends.groupBy(*self._day, "trade_ts").agg(first.alias("first_ts"), last.alias("last_ts")).drop("day")
+
+    def choose(self, trades: DataFrame, pick: str, tolerance: int) -> DataFrame:
+        """``baseline_ts``, the time of the ``nearest`` or ``farthest`` candidate; null without one."""
+        if pick == "nearest":
+            options, chosen = self.around(trades), nearest_candidate_ts(tolerance)
+        else:
+            options = self.runs(trades, tolerance)
+            last_is_farther = distance_ms("trade_ts", "last_ts") > distance_ms("trade_ts", "first_ts")
+            chosen = F.when(last_is_farther, F.col("last_ts")).otherwise(F.col("first_ts"))
+        return options.select(*self.keys, "trade_ts", chosen.alias("baseline_ts"))
+
+
+def find_baselines(trades: DataFrame, ticks: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:
+    """Each distinct key and ``trade_ts`` with ``baseline_ts``, ``baseline_price`` and ``diff_ms``, or nulls."""
+    chosen = Candidates(ticks, rules.last_point, keys).choose(trades, rules.pick, rules.tolerance_ms)
+    priced = with_baseline_price(chosen, ticks, keys, rules.fail_on_zero)
+    return priced.withColumn("diff_ms", distance_ms("trade_ts", "baseline_ts"))
 
 
 def match_prices(trades: DataFrame, ticks: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:
-    """Every trade with ``baseline_ts``, ``baseline_price`` and ``diff_ms``. Without a candidate, they are null."""
-    chosen = choose_baselines(trades, point_times(ticks, keys), rules, keys)
-    matched = trades.join(with_baseline_price(chosen, ticks, keys, rules.fail_on_zero), [*keys, "trade_ts"], "left")
-    return matched.withColumn("diff_ms", distance_ms("trade_ts", "baseline_ts"))
+    """Every trade with the columns of ``find_baselines``. Each time is matched once, however many trades share it."""
+    return trades.join(find_baselines(trades, ticks, rules, keys), [*keys, "trade_ts"], "left")
 
 
 def list_candidates(trades: DataFrame, intervals: DataFrame, tolerance: int, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,0 +1,48 @@
+"""Swaps happen only when a block is made, and blocks come at a steady beat.
+
+No swap can tell apart the moments between two beats. All ticks there form one *cell*, which each task sums up before
+anything is shuffled. A day has a fixed number of cells, however busy the tape is.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fillgauge.functions.time import MICROS_PER_MS
+
+BLOCK_MS = 12_000
+BLOCK_MICROS = BLOCK_MS * MICROS_PER_MS
+
+_MAX_PHASES = 60
+_CELLS_PER_BUCKET = 500_000
+
+
+@dataclass(frozen=True)
+class Beat:
+    """The instants that lie one of the ``phases`` after a multiple of ``period``; by default, every instant."""
+
+    period: int = 1
+    phases: Sequence[int] = (0,)
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, offsets: Sequence[int], period: int = BLOCK_MS) -> Self:
+        """A beat that includes every ``time`` of ``rows`` plus each offset.
+
+        The phases are measured, not assumed. Times that keep to no beat give the same results from finer cells.
+        """
+        seen = rows.select(F.pmod(time, F.lit(period))).distinct().take(_MAX_PHASES + 1)
+        phases = {(phase + offset) % period for (phase,) in seen for offset in offsets}
+        return cls(period, sorted(phases)) if 0 < len(phases) <= _MAX_PHASES else cls()
+
+    @property
+    def bucket_width(self) -> int:
+        """A length of time whose cells one task sorts with ease."""
+        return self.period * (_CELLS_PER_BUCKET // len(self.phases))
+
+    def cell_of(self, time: str) -> Column:
+        """The first beat at or after ``time``."""
+        waits = [F.pmod(phase - F.col(time), F.lit(self.period)) for phase in self.phases]
+        return F.col(time) + (F.least(*waits) if len(waits) > 1 else waits[0])

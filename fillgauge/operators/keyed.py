@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_HASHES = 4_000_000
+from fillgauge.operators.narrowing import narrow_to
 
 
 def _one_per_key(
@@ -26,34 +26,6 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max)
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give every row the columns of an aggregate over its key, as a window would, but without one task per key.
-
-    Adaptive execution splits the hot keys of a join only when both sides come straight out of a shuffle. An aggregate
-    is already partitioned by its key and would be joined in place, so it is redistributed first.
-    """
-    return rows.join(per_key.hint("rebalance"), list(key), "left")
-
-
-def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that equal a ``wanted`` row in its columns, and very rarely another. ``wanted`` should be materialized.
-
-    Only 64-bit hashes are compared, so their number bounds their size. Up to ``MAX_BROADCAST_HASHES`` they are broadcast
-    and ``rows`` are filtered as they are read. Beyond that, both sides are shuffled.
-    """
-    digest = F.xxhash64(*wanted.columns)
-    hashes = wanted.select(digest.alias("wanted_hash"))
-    if wanted.count() <= MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(hashes)
-    return rows.join(hashes, digest == F.col("wanted_hash"), "left_semi")
-
-
-def in_range_of(rows: DataFrame, column: str) -> Column:
-    """Whether ``column`` lies between its extremes in ``rows``. The bounds are literals, so scans skip data by them."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(low), F.lit(high))
-
-
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key of two tables, with the structs ``old`` and ``new``; null on the side that lacks the key.
 
@@ -73,7 +45,7 @@ def changed_rows(
     """
     old, new = F.col("old"), F.col("new")
     values = [name for name in updates.columns if name not in key]
-    updated = side_by_side(stored, updates, key, values).where(new.isNotNull())
+    updated = side_by_side(narrow_to(stored, updates.select(*key)), updates, key, values).where(new.isNotNull())
     return updated.withColumn("new", F.when(old.isNull(), new).otherwise(resolve(old, new))).where(~old.eqNullSafe(new))
 
 

@@ -1,80 +1,135 @@
 """From ticks to points: the exchange's price as a step function of time.
 
 Pricing every point shuffles the whole tape, because copies must be found before amounts are summed. Most jobs need only
-the few points next to their swaps. They choose among ``point_times`` first, which copies cannot affect and each task
+the few points next to their swaps. They choose among the ``tick_times`` first, which copies cannot affect and each task
 can condense by itself, and then price just the chosen ones.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import ratio
-from fillgauge.functions.time import day_of_ms
-from fillgauge.operators.asof import BUCKET_MS, look_up, probes_for
-from fillgauge.operators.keyed import narrow_to
-from fillgauge.operators.successors import with_next
+from fillgauge.functions.time import MINUTE_MS, day_of_ms, floor_to
+from fillgauge.operators.asof import look_up
+from fillgauge.operators.narrowing import narrow_to
+from fillgauge.operators.skew import Transform, divert_hot_keys
+from fillgauge.operators.spans import narrow_to_spans
 from fillgauge.schemas import TICK_KEY
 from fillgauge.scratch import materialize
 
+BUCKET_MS = 30 * MINUTE_MS
+
+# The groups that ``per_bucket`` partitions the tape by.
+BUCKET_KEY = ["bucket", "symbol"]
+
+AMOUNTS = ["qty", "quote_qty"]
+
 
 def distinct_ticks(ticks: DataFrame, *columns: str) -> DataFrame:
     """Each tick once, with its key and ``columns``. Copies are alike, so only these columns need to be shuffled."""
     return ticks.select(*TICK_KEY, *columns).distinct()
 
 
+def timed_ticks(ticks: DataFrame) -> DataFrame:
+    return ticks.where(F.isnotnull("time_ms"))
+
+
 def sound_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that have a time and moved a positive amount of both tokens."""
-    return ticks.where(F.isnotnull("time_ms") & (F.col("qty") > 0) & (F.col("quote_qty") > 0))
+    return timed_ticks(ticks).where((F.col("qty") > 0) & (F.col("quote_qty") > 0))
+
+
+def tick_times(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and the time ``ts`` of every tick that has one. Copies stay."""
+    return timed_ticks(ticks).select(*keys, F.col("time_ms").alias("ts"))
 
 
-def vwap_points(ticks: DataFrame, by: Sequence[str] = (), fail_on_zero: bool = False) -> DataFrame:
-    """One row per symbol and millisecond ``ts``, with its ticks' count, totals and volume-weighted ``price``.
+def tape_position() -> Column:
+    """A number that orders ticks by time and then id. Spark can hash an aggregate by it; by a struct, it must sort."""
+    return F.col("time_ms").cast("decimal(16,0)") * F.lit(Decimal(2**64)) + F.col("tick_id")
 
-    ``by`` names further tick columns to keep points apart by.
+
+def tick_totals() -> list[Column]:
+    """Aggregates over distinct ticks: their number and the exact totals of their amounts."""
+    return [F.count("*").alias("tick_count"), *(F.sum(name).alias(name) for name in AMOUNTS)]
+
+
+def per_bucket(ticks: DataFrame, columns: Sequence[str], summarise: Transform, width: int = BUCKET_MS) -> DataFrame:
+    """Apply ``summarise`` to the distinct timed ticks, with their ``columns`` and the start of their time ``bucket``.
+
+    ``summarise`` must begin with an aggregation, and have ``BUCKET_KEY`` in all its groups, windows and joins. Ordinary
+    buckets are then shuffled only once, and lose their copies in the sort. Hot ones are spread over all tasks.
     """
-    timed = distinct_ticks(ticks.where(F.isnotnull("time_ms")), *by, "time_ms", "qty", "quote_qty")
-    return (
-        timed.groupBy("symbol", *by, F.col("time_ms").alias("ts"))
-        .agg(F.count("*").alias("tick_count"), F.sum("qty").alias("qty"), F.sum("quote_qty").alias("quote_qty"))
-        .withColumn("price", ratio("quote_qty", "qty", fail_on_zero))
+
+    def without_copies(bucketed: DataFrame) -> DataFrame:
+        previous_id = F.lag("tick_id").over(Window.partitionBy(*BUCKET_KEY).orderBy("time_ms", "tick_id"))
+        return bucketed.withColumn("is_first", ~previous_id.eqNullSafe(F.col("tick_id"))).where("is_first")
+
+    return divert_hot_keys(
+        timed_ticks(ticks).select(*TICK_KEY, "time_ms", *columns, floor_to("time_ms", width).alias("bucket")),
+        BUCKET_KEY,
+        hot=lambda bucketed: summarise(bucketed.distinct()),
+        ordinary=lambda bucketed: summarise(without_copies(bucketed)),
     )
 
 
-def price_series(ticks: DataFrame) -> DataFrame:
-    """The ``price`` of every symbol and ``ts``, from sound ticks only."""
-    return vwap_points(sound_ticks(ticks)).select("symbol", "ts", "price")
+def _points(distinct: DataFrame, keys: Sequence[str] = BUCKET_KEY) -> DataFrame:
+    points = distinct.groupBy(*keys, F.col("time_ms").alias("ts")).agg(*tick_totals())
+    return points.withColumn("price", ratio("quote_qty", "qty"))
 
 
-def point_times(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The series of points without their prices."""
-    return ticks.where(F.isnotnull("time_ms")).select(*keys, F.col("time_ms").alias("ts")).distinct()
+def vwap_points(ticks: DataFrame) -> DataFrame:
+    """One row per symbol and millisecond ``ts``, with its ``tick_totals`` and their volume-weighted ``price``."""
+    return per_bucket(ticks, AMOUNTS, _points).drop("bucket")
+
+
+def vwap_intervals(ticks: DataFrame) -> DataFrame:
+    """The ``vwap_points`` with ``next_ts``, the time of the symbol's next point; null for the last one of a day."""
+    buckets = timed_ticks(ticks).withColumn("bucket", floor_to("time_ms", BUCKET_MS)).groupBy(*BUCKET_KEY)
+    same_day = Window.partitionBy("symbol", day_of_ms("bucket")).orderBy("bucket")
+    following = buckets.agg(F.lead(F.min("time_ms")).over(same_day).alias("next_opening"))
+    next_ts = F.coalesce(F.lead("ts").over(Window.partitionBy(*BUCKET_KEY).orderBy("ts")), "next_opening")
+
+    def intervals(distinct: DataFrame) -> DataFrame:
+        return _points(distinct).join(following, BUCKET_KEY, "left").withColumn("next_ts", next_ts)
+
+    return per_bucket(ticks, AMOUNTS, intervals).drop("bucket", "next_opening")
+
+
+def selected_points(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``vwap_points``, for a part of the tape that is too costly to select twice. ``keys`` keep symbols apart."""
+    return _points(ticks.select(*keys, "tick_id", "time_ms", *AMOUNTS).distinct(), keys)
+
+
+def ticks_in_spans(ticks: DataFrame, trades: DataFrame, span: range) -> DataFrame:
+    """The ticks that lie in the ``span`` around a trade of their symbol, and some more."""
+    return narrow_to_spans(ticks, "time_ms", trades.select("symbol", F.col("trade_ts").alias("ts")), span)
 
 
 def with_baseline_price(
     chosen: DataFrame, ticks: DataFrame, keys: Sequence[str], fail_on_zero: bool = False
 ) -> DataFrame:
-    """Add ``baseline_price``, the price of the point at each row's ``baseline_ts``."""
+    """Add ``baseline_price``, the price of the point at each row's ``baseline_ts``. Other points are not computed."""
     chosen = materialize(chosen)
     needed = narrow_to(ticks, chosen.select(*keys, F.col("baseline_ts").alias("time_ms")))
-    points = vwap_points(needed, [name for name in keys if name != "symbol"], fail_on_zero)
-    prices = points.select(*keys, F.col("ts").alias("baseline_ts"), F.col("price").alias("baseline_price"))
-    return chosen.join(prices, [*keys, "baseline_ts"], "left")
+    points = selected_points(needed, keys).withColumnRenamed("ts", "baseline_ts")
+    price = ratio("quote_qty", "qty", fail_on_zero).alias("baseline_price")
+    return chosen.join(points, [*keys, "baseline_ts"], "left").select(*chosen.columns, price)
 
 
 def last_prices(
-    trades: DataFrame, ticks: DataFrame, keys: Sequence[str], offsets: Sequence[int] = (), **options
+    trades: DataFrame,
+    ticks: DataFrame,
+    keys: Sequence[str],
+    offsets: Sequence[int] = (0,),
+    max_age_ms: int | None = None,
 ) -> DataFrame:
-    """Each distinct ``trade_ts`` with ``baseline_ts`` and ``baseline_price`` of the last point at or before it.
-
-    Takes the ``offsets`` of ``probes_for`` and the options of ``timeline``.
-    """
-    answers = look_up(probes_for(trades, keys, "trade_ts", offsets), point_times(ticks, keys), keys, **options)
-    return with_baseline_price(answers.withColumn("baseline_ts", F.col("before.ts")).drop("at", "before"), ticks, keys)
-
-
-def with_next_ts(points: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Every point with ``next_ts``, the end of its interval; null for the last point of a day."""
-    dated = points.withColumn("day", day_of_ms("ts"))
-    return with_next(dated, [*keys, "day"], "ts", [BUCKET_MS]).drop("day")
+    """Each distinct ``trade_ts`` and ``offset`` with ``baseline_ts`` and ``baseline_price`` of the point in force."""
+    answers = look_up(trades, tick_times(ticks, keys), keys, "trade_ts", offsets)
+    last = F.col("before")
+    if max_age_ms is not None:
+        last = F.when(F.col("trade_ts") + F.col("offset") - last <= max_age_ms, last)
+    return with_baseline_price(answers.select(*keys, "trade_ts", "offset", last.alias("baseline_ts")), ticks, keys)

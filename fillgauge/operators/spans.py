@@ -1,19 +1,32 @@
 """Aggregates of a series over a span of fixed length around given times.
 
-Joining each time to the points of its span would grow with the product of both densities. Instead time is cut into
-blocks as long as the span, so that every span is the tail of one block plus the head of the next (van Herk 1992; Gil
-and Werman 1993). Running aggregates within the blocks give all heads and tails in one pass.
+A span is a ``range`` of milliseconds relative to a row's time. Joining each time to the events of its span would grow
+with the product of both densities. Instead time is cut into blocks as long as the span, so that every span is the tail
+of one block plus the head of the next (van Herk 1992; Gil and Werman 1993). Running aggregates within the blocks give
+all heads and tails in one pass.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillgauge.functions.aggregates import Measures, combined
 from fillgauge.functions.numeric import ratio
 from fillgauge.functions.time import floor_to
-from fillgauge.operators.asof import timeline
-from fillgauge.operators.keyed import join_back
+from fillgauge.operators.beat import Beat
+from fillgauge.operators.narrowing import narrow_to
+from fillgauge.operators.skew import join_back
+
+_SLOTS_PER_SPAN = 4
+
+
+def narrow_to_spans(events: DataFrame, event_time: str, times: DataFrame, span: range) -> DataFrame:
+    """All ``events`` in the span of one of the ``times``, and some just outside. ``times`` has keys and ``ts``."""
+    width, ts = max(len(span) // _SLOTS_PER_SPAN, 1), F.col("ts")
+    reached = F.sequence(floor_to(ts + span[0], width), ts + span[-1], F.lit(width))
+    slots = times.distinct().withColumn("slot", F.explode(reached)).drop("ts")
+    return narrow_to(events.withColumn("slot", floor_to(event_time, width)), slots).drop("slot")
 
 
 def _span_edges(rows: DataFrame, keys: Sequence[str], time: str, span: range) -> DataFrame:
@@ -22,32 +35,35 @@ def _span_edges(rows: DataFrame, keys: Sequence[str], time: str, span: range) ->
     return instants.withColumn("at", F.col(time) + F.when(F.col("opens"), span.start).otherwise(span.stop))
 
 
+def _in_blocks(points: DataFrame, edges: DataFrame, span: range) -> DataFrame:
+    events = points.unionByName(edges, allowMissingColumns=True)
+    return events.withColumns({"block": floor_to("at", len(span)), "is_point": F.isnull("opens")})
+
+
 def span_aggregate(
-    rows: DataFrame,
-    series: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    span: range,
-    measures: Mapping[str, Callable[[str], Column]],
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: range, measures: Measures
 ) -> DataFrame:
-    """Every row with aggregates of the points whose ``ts`` minus the row's ``time`` lies in ``span``.
-
-    ``measures`` maps columns of the series to ``sum``, ``min`` or ``max``. An empty span gives nulls.
-    """
-    points = series.select(*keys, F.col("ts").alias("at"), *measures)
-    events = points.unionByName(_span_edges(rows, keys, time, span), allowMissingColumns=True).withColumns(
-        {"block": floor_to("at", len(span)), "is_point": F.isnull("opens")}
-    )
-    so_far = Window.partitionBy(*keys, "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Every row with the ``measures`` of the ``events`` whose ``ts`` lies in its span. An empty span gives nulls."""
+    beat = Beat.of(rows, time, [span.start - 1, span.stop - 1])
+    cells = events.groupBy(*keys, beat.cell_of("ts").alias("at")).agg(*combined(measures))
+    so_far = Window.partitionBy("block", *keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     head, tail = so_far.orderBy("at", "is_point"), so_far.orderBy(F.desc("at"), F.desc("is_point"))
-    halves = events.withColumns(
-        {
-            name: F.when(F.col("opens"), aggregate(name).over(tail)).otherwise(aggregate(name).over(head))
-            for name, aggregate in measures.items()
-        }
-    ).where(~F.col("is_point"))
-    totals = halves.groupBy(*keys, time).agg(*(aggregate(name).alias(name) for name, aggregate in measures.items()))
-    return join_back(rows, totals, [*keys, time])
+    halves = {
+        name: F.when(F.col("opens"), aggregate(name).over(tail)).otherwise(aggregate(name).over(head))
+        for name, aggregate in measures.items()
+    }
+    edges = _in_blocks(cells, _span_edges(rows, keys, time, span), span).withColumns(halves).where(~F.col("is_point"))
+    return join_back(rows, edges.groupBy(*keys, time).agg(*combined(measures)), [*keys, time])
+
+
+def _block_ends(events: DataFrame, keys: Sequence[str], span: range, value: str) -> DataFrame:
+    """Points just outside both ends of each block, with the ``value`` that is in force as it begins."""
+    # This window sees one row per block, so it grows with the calendar and not with the data.
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.max_by(value, F.when(F.col("is_point"), F.col("at")))
+    blocks = events.groupBy(*keys, "block").agg(F.last(closing, ignorenulls=True).over(earlier).alias(value))
+    ends = F.array(F.col("block") - 1, F.col("block") + len(span))
+    return blocks.withColumn("at", F.explode(ends)).withColumn("is_point", F.lit(True))
 
 
 def span_time_mean(
@@ -55,21 +71,29 @@ def span_time_mean(
 ) -> DataFrame:
     """Every row with the ``time_mean`` of a step function over its span, and the ``covered_ms`` that had a value.
 
-    Each ``value`` holds until the next point, so only the time before the first point has none.
+    ``series`` has one row per key and ``ts``, and is read twice. Each ``value`` holds until the next one, so only the
+    time before the first has none.
     """
-    events = timeline(_span_edges(rows, keys, time, span), series.select(*keys, "ts", value), keys, bucket=len(span))
-    block = Window.partitionBy(*keys, "bucket")
-    in_order = block.orderBy("at", F.isnull("point"))
-    until = F.coalesce(F.lead("at").over(in_order), F.col("bucket") + len(span))
-    held_ms = F.when(F.isnotnull("before"), until - F.greatest("at", "bucket")).otherwise(0)
-    steps = events.withColumn("ms", held_ms).withColumn("area", F.col("ms") * F.col("before")[value])
+    points = series.select(*keys, F.col("ts").alias("at"), value)
+    events = _in_blocks(points, _span_edges(rows, keys, time, span), span)
+    events = events.unionByName(_block_ends(events, keys, span, value), allowMissingColumns=True)
+
+    in_order = Window.partitionBy("block", *keys).orderBy("at", "is_point")
+    in_force = F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    since = F.greatest(F.lag("at").over(in_order), "block")
+    # Each event accounts for the time since the one before it.
+    held_ms = F.when(in_force.isNotNull(), F.col("at") - since)
+    steps = events.withColumns({"ms": held_ms, "area": held_ms * in_force})
+
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def half(name: str) -> Column:
-        head = F.sum(name).over(block.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
-        return F.when(F.col("opens"), F.sum(name).over(block) - F.zeroifnull(head)).otherwise(head)
+        head = F.zeroifnull(F.sum(name).over(so_far))
+        return F.when(F.col("opens"), F.sum(name).over(whole) - head).otherwise(head)
 
-    halves = steps.withColumns({"ms": half("ms"), "area": half("area")}).where(F.isnotnull("opens"))
-    means = halves.groupBy(*keys, time).agg(
+    edges = steps.withColumns({"ms": half("ms"), "area": half("area")}).where(~F.col("is_point"))
+    means = edges.groupBy(*keys, time).agg(
         F.sum("ms").alias("covered_ms"), ratio(F.sum("area"), F.sum("ms")).alias("time_mean")
     )
     return join_back(rows, means, [*keys, time])

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.text import atoms_equal_units, is_digits, normal_symbol
 from fillgauge.functions.time import day_of, day_of_ms, month_of
-from fillgauge.operators.keyed import narrow_to
+from fillgauge.operators.narrowing import narrow_to
 from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY
-from fillgauge.scratch import materialize
 from fillgauge.sources.exports import RUN_ORDER, good_lines, landed_runs, parse_lines
 from fillgauge.sources.swaps import distinct_swaps
 from fillgauge.sources.tables import read_tables
@@ -83,7 +82,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], day: Column) -> DataFrame
 
     The repeated keys are found first, so that only their rows are compared in full.
     """
-    suspects = materialize(rows.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    suspects = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
     versions = narrow_to(rows, suspects).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     keys = versions.groupBy(*key).agg(
         F.sum("copies").alias("row_count"),

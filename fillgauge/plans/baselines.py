@@ -5,18 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillgauge.functions.aggregates import value_where, weighted_mean
 from fillgauge.functions.columns import ColumnOrName
-from fillgauge.functions.numeric import addable, as_double, ratio, weighted_mean
+from fillgauge.functions.numeric import addable, as_double, ratio
 from fillgauge.functions.pricing import change_bps, improvement_bps
 from fillgauge.functions.time import HOUR_MS, MINUTE_MS, day_of_ms, distance_ms, epoch_ms
-from fillgauge.operators.asof import look_up, probes_for
+from fillgauge.operators.asof import look_up
 from fillgauge.operators.band import nearer_ts
 from fillgauge.operators.ordered import running_min, running_totals
 from fillgauge.operators.points import (
+    AMOUNTS,
     distinct_ticks,
     last_prices,
-    point_times,
     sound_ticks,
+    tick_times,
+    ticks_in_spans,
     vwap_points,
     with_baseline_price,
 )
@@ -24,6 +27,7 @@ from fillgauge.operators.spans import span_aggregate, span_time_mean
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.rules import CORRECTED, WETH_USDC
 from fillgauge.schemas import SWAP_KEY
+from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import TOKENS, distinct_swaps, market_directions, market_swaps, sound_swaps
 from fillgauge.sources.tables import read_trading
 
@@ -53,16 +57,16 @@ def score_taker_side(
     """Score against the last price that takers on the swap's own side got, less than ``window_ms`` before it."""
     # A taker who sells hits a resting buy order, which makes the buyer the maker.
     trades = market_swaps(swaps, markets).withColumn("is_buyer_maker", F.col("side") == "sell")
-    matched = _with_last_price(trades, ticks, ["symbol", "is_buyer_maker"], within=window_ms - 1)
+    matched = _with_last_price(trades, ticks, ["symbol", "is_buyer_maker"], max_age_ms=window_ms - 1)
     return _scored(matched, "baseline_ts", "baseline_price")
 
 
 def score_nearest_within(trades: DataFrame, ticks: DataFrame, window_ms: int = CORRECTED.tolerance_ms) -> DataFrame:
     """Score ``market_swaps`` against the nearest point less than ``window_ms`` away, also across midnight."""
     keys, ticks = ["symbol"], sound_ticks(ticks)
-    probes = probes_for(trades, keys, "trade_ts")
-    around = look_up(probes, point_times(ticks, keys), keys, ahead=True, within=window_ms - 1)
-    chosen = around.select(*keys, "trade_ts", nearer_ts(F.col("before.ts"), F.col("after.ts")).alias("baseline_ts"))
+    nearest = nearer_ts(F.col("before"), F.col("after"))
+    near_enough = F.when(distance_ms("trade_ts", nearest) < window_ms, nearest).alias("baseline_ts")
+    chosen = look_up(trades, tick_times(ticks, keys), keys, "trade_ts").select(*keys, "trade_ts", near_enough)
     matched = trades.join(with_baseline_price(chosen, ticks, keys), [*keys, "trade_ts"], "left")
     return _scored(matched, "baseline_ts", "baseline_price")
 
@@ -71,21 +75,19 @@ def score_window_vwap(
     swaps: DataFrame, ticks: DataFrame, markets: DataFrame, window_ms: int = CORRECTED.tolerance_ms
 ) -> DataFrame:
     """Score against the volume-weighted price of all ticks less than ``window_ms`` before or after each swap."""
-    totals = span_aggregate(
-        market_swaps(swaps, markets),
-        vwap_points(sound_ticks(ticks)),
-        ["symbol"],
-        "trade_ts",
-        range(1 - window_ms, window_ms),
-        {"tick_count": F.sum, "qty": F.sum, "quote_qty": F.sum},
-    )
+    trades, window = market_swaps(swaps, markets), range(1 - window_ms, window_ms)
+    nearby = distinct_ticks(ticks_in_spans(sound_ticks(ticks), trades, window), "time_ms", *AMOUNTS)
+    events = nearby.withColumns({"ts": F.col("time_ms"), "tick_count": F.lit(1)})
+    measures = dict.fromkeys(["tick_count", *AMOUNTS], F.sum)
+    totals = span_aggregate(trades, events, ["symbol"], "trade_ts", window, measures)
     priced = totals.withColumns({"tick_count": F.zeroifnull("tick_count"), "baseline_price": ratio("quote_qty", "qty")})
     return _scored(priced, "tick_count", F.col("qty").alias("window_qty"), "baseline_price")
 
 
 def score_twap(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, window_ms: int = TWAP_MS) -> DataFrame:
     """Score against the time-weighted price of the ``window_ms`` before each swap."""
-    trades, points = market_swaps(swaps, markets), price_series(ticks)
+    trades = market_swaps(swaps, markets)
+    points = materialize(vwap_points(sound_ticks(ticks)).select("symbol", "ts", "price"))
     means = span_time_mean(trades, points, ["symbol"], "trade_ts", range(-window_ms, 0), "price")
     return _scored(means.withColumnRenamed("time_mean", "baseline_price"), "covered_ms", "baseline_price")
 
@@ -156,7 +158,7 @@ def score_cross_rates(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, vi
     )
 
     def price_of(symbol: str) -> Column:
-        return F.max(F.when(F.col("symbol") == F.col(symbol), F.col("baseline_price")))
+        return value_where(F.col("symbol") == F.col(symbol), "baseline_price")
 
     return (
         _with_last_price(legs, ticks)

@@ -5,15 +5,18 @@ Quotes and swaps are both timed in microseconds, and are compared at that precis
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fillgauge.functions.aggregates import value_where
 from fillgauge.functions.numeric import as_double, clamp
 from fillgauge.functions.pricing import BASIS_POINTS, change_bps, improvement_bps
 from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, epoch_ms, floor_to
-from fillgauge.operators.asof import asof_join, look_up
-from fillgauge.operators.keyed import join_back, last_per_key
-from fillgauge.operators.points import last_prices, price_series, sound_ticks
+from fillgauge.operators.asof import look_up, with_lagged_values
+from fillgauge.operators.beat import BLOCK_MICROS
+from fillgauge.operators.keyed import last_per_key
+from fillgauge.operators.points import last_prices, sound_ticks, vwap_points
+from fillgauge.operators.skew import join_back
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.quotes import QUOTE_ORDER, distinct_quotes, sound_quotes
@@ -25,12 +28,26 @@ LAGS_MS = tuple(range(0, MINUTE_MS + 1, 5_000))
 # A wild quote counts as no more wrong than this.
 ERROR_CAP_BPS = 100
 
-_MINUTE_MICROS = MINUTE_MS * MICROS_PER_MS
 _ERROR_FLOOR = 0.000001
 
 
 def _trades_in_micros(swaps: DataFrame, markets: DataFrame) -> DataFrame:
-    return market_swaps(swaps, markets, ["block_time"]).withColumn("at", F.unix_micros("block_time"))
+    return market_swaps(swaps, markets, ["block_time"]).withColumn("trade_us", F.unix_micros("block_time"))
+
+
+def _feed_offers(instants: DataFrame, feed_prices: DataFrame, max_age: int) -> DataFrame:
+    """For each symbol and ``trade_us``, the last ``price`` of every feed, if it is at most ``max_age`` old."""
+    quotes = sound_quotes(feed_prices).withColumn("ts", F.unix_micros("quoted_at"))
+    # A time is asked about only in the feeds that quoted shortly before it.
+    slot = floor_to("ts", max_age)
+    active = quotes.select("symbol", "feed", F.explode(F.array(slot, slot + max_age)).alias("slot")).distinct()
+    asked = instants.withColumn("slot", floor_to("trade_us", max_age)).join(active, ["symbol", "slot"])
+    events = quotes.withColumn("quote", F.struct("ts", "quote_id", "price"))
+    answers = look_up(
+        materialize(asked), events, ["symbol", "feed"], "trade_us", value="quote", block_length=BLOCK_MICROS
+    )
+    recent = answers.where(F.col("before.ts") >= F.col("trade_us") - max_age)
+    return recent.select("symbol", "trade_us", as_double("before.price").alias("price"))
 
 
 def score_feed_median(
@@ -39,30 +56,22 @@ def score_feed_median(
     """Score against the median of the exchange's and each feed's last price, of those at most ``max_age_ms`` old."""
     max_age = max_age_ms * MICROS_PER_MS
     trades = _trades_in_micros(swaps, markets)
-    instants = materialize(trades.select("symbol", "trade_ts", "at").distinct())
+    instants = materialize(trades.select("symbol", "trade_ts", "trade_us").distinct())
 
-    quotes = last_per_key(sound_quotes(feed_prices).drop("received_at"), ["symbol", "feed", "quoted_at"], ["quote_id"])
-    quotes = quotes.select("symbol", "feed", F.unix_micros("quoted_at").alias("ts"), as_double("price").alias("price"))
-    # A time is asked about only in the feeds that quoted shortly before it.
-    slot = floor_to("ts", max_age)
-    active = quotes.select("symbol", "feed", F.explode(F.array(slot, slot + max_age)).alias("slot")).distinct()
-    asked = instants.withColumn("slot", floor_to("at", max_age)).join(active, ["symbol", "slot"]).drop("slot")
-    answers = look_up(asked, quotes, ["symbol", "feed"], within=max_age, bucket=10 * max_age)
-    from_feeds = answers.select("symbol", "at", "before.price")
-
-    last_traded = last_prices(instants, sound_ticks(ticks), ["symbol"], within=max_age_ms)
-    is_recent = F.col("baseline_ts") * MICROS_PER_MS >= F.col("at") - max_age
+    last_traded = last_prices(instants, sound_ticks(ticks), ["symbol"], max_age_ms=max_age_ms)
+    is_recent = F.col("baseline_ts") * MICROS_PER_MS >= F.col("trade_us") - max_age
     from_exchange = instants.join(last_traded, ["symbol", "trade_ts"]).select(
-        "symbol", "at", F.when(is_recent, F.col("baseline_price")).alias("price")
+        "symbol", "trade_us", F.when(is_recent, F.col("baseline_price")).alias("price")
     )
-    offers, price = from_feeds.unionByName(from_exchange), F.col("price")
-    consensus = offers.groupBy("symbol", "at").agg(
+    offers, price = _feed_offers(instants, feed_prices, max_age).unionByName(from_exchange), F.col("price")
+    # A group has one offer per source, so its exact median is cheap.
+    consensus = offers.groupBy("symbol", "trade_us").agg(
         F.count(price).alias("sources"),
         F.min(price).alias("low_price"),
         F.max(price).alias("high_price"),
         F.median(price).alias("baseline_price"),
     )
-    return join_back(trades, consensus, ["symbol", "at"]).select(
+    return join_back(trades, consensus, ["symbol", "trade_us"]).select(
         *MARKET_SWAP_KEY,
         "trade_price",
         "sources",
@@ -82,21 +91,15 @@ def compare_known_prices(swaps: DataFrame, markets: DataFrame, feed_prices: Data
     views = F.explode(F.lit(["known", "final"]))
     is_known = F.col("view") == "known"
     usable_from = F.when(is_known, F.greatest("quoted_at", "received_at")).otherwise(F.col("quoted_at"))
-    series = (
-        sound_quotes(feed_prices)
-        .withColumn("view", views)
-        .groupBy("symbol", "view", F.unix_micros(usable_from).alias("ts"))
-        .agg(F.max(F.struct(*QUOTE_ORDER, "price")).alias("quote"))
-    )
+    events = sound_quotes(feed_prices).withColumn("view", views)
+    events = events.withColumns({"ts": F.unix_micros(usable_from), "quote": F.struct(*QUOTE_ORDER, "price")})
     trades = _trades_in_micros(swaps, markets)
-    probes = trades.select("symbol", "at").distinct().withColumn("view", views)
-    answers = look_up(probes, series, ["symbol", "view"], rank="quote", bucket=10 * _MINUTE_MICROS)
-
-    def quote_if(condition: Column) -> Column:
-        return F.max(F.when(condition, F.col("before.quote")))
-
-    both = answers.groupBy("symbol", "at").agg(quote_if(is_known).alias("known"), quote_if(~is_known).alias("final"))
-    return join_back(trades, both, ["symbol", "at"]).select(
+    asked = trades.select("symbol", "trade_us").distinct().withColumn("view", views)
+    answers = look_up(asked, events, ["symbol", "view"], "trade_us", value="quote", block_length=BLOCK_MICROS)
+    both = answers.groupBy("symbol", "trade_us").agg(
+        value_where(is_known, "before").alias("known"), value_where(~is_known, "before").alias("final")
+    )
+    return join_back(trades, both, ["symbol", "trade_us"]).select(
         *MARKET_SWAP_KEY,
         F.col("known.quote_id").alias("known_quote_id"),
         F.col("known.price").alias("known_price"),
@@ -110,12 +113,16 @@ def profile_lags(
     feed_prices: DataFrame, ticks: DataFrame, lags_ms: Sequence[int] = LAGS_MS, window_ms: int = 10_000
 ) -> DataFrame:
     """Each feed's mean error against the exchange price of each lag earlier. The smallest error marks its delay."""
-    quotes = distinct_quotes(feed_prices).select("feed", "symbol", epoch_ms("quoted_at").alias("quote_ts"), "price")
-    offsets = [-lag for lag in lags_ms]
-    paired = asof_join(quotes, price_series(ticks), ["symbol"], "quote_ts", offsets=offsets, within=window_ms - 1)
-    error = clamp(F.abs(change_bps("price", "before.price")), 0, ERROR_CAP_BPS)
-    return paired.groupBy("feed", (-F.col("offset")).alias("lag_ms")).agg(
-        F.count("before").alias("pairs"), F.avg(error).alias("mean_error_bps")
+    quotes = distinct_quotes(feed_prices).select(
+        "feed", "symbol", epoch_ms("quoted_at").alias("quote_ts"), as_double("price").alias("quoted")
+    )
+    points = vwap_points(sound_ticks(ticks))
+    lagged = with_lagged_values(quotes, points, ["symbol"], "quote_ts", "price", lags_ms, max_age_ms=window_ms - 1)
+    paired = lagged.select("feed", "quoted", F.posexplode("lagged").alias("index", "traded"))
+    error = clamp(F.abs(change_bps("quoted", "traded")), 0, ERROR_CAP_BPS)
+    lag = F.lit(list(lags_ms)).cast("array<bigint>")[F.col("index")]
+    return paired.groupBy("feed", lag.alias("lag_ms")).agg(
+        F.count("traded").alias("pairs"), F.avg(error).alias("mean_error_bps")
     )
 
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numeric import ratio, weighted_mean
+from fillgauge.functions.aggregates import weighted_mean
+from fillgauge.functions.numeric import ratio
 from fillgauge.functions.pricing import improvement_bps, price_improvement
 from fillgauge.functions.time import day_of_ms, distance_ms
-from fillgauge.operators import band
-from fillgauge.operators.asof import look_up
-from fillgauge.operators.points import point_times, price_series, sound_ticks, with_baseline_price
+from fillgauge.operators.band import Candidates, match_prices, nearest_candidate_ts
+from fillgauge.operators.points import selected_points, sound_ticks, tick_times, ticks_in_spans, with_baseline_price
 from fillgauge.operators.spans import span_aggregate
 from fillgauge.rules import CORRECTED, Rules
 from fillgauge.schemas import AMOUNT, SWAP_KEY
@@ -50,7 +50,7 @@ def is_fresh() -> Column:
 
 def score_market_swaps(trades: DataFrame, ticks: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
     """``market_swaps`` with their baseline among the sound ``ticks`` and their improvement over it."""
-    scored = band.match_prices(trades, sound_ticks(ticks), rules, ["symbol"]).withColumns(
+    scored = match_prices(trades, sound_ticks(ticks), rules, ["symbol"]).withColumns(
         {"price_improvement": price_improvement(), "improvement_bps": improvement_bps()}
     )
     return scored.select(*SCORED, *(name for name in trades.columns if name not in SCORED))
@@ -67,9 +67,10 @@ def vary_tolerance(
     """Match rate and improvement per market and tolerance. The points around a swap are looked up only once."""
     trades, ticks, tolerance = market_swaps(swaps, markets), sound_ticks(ticks), F.col("tolerance_ms")
     chosen = (
-        band.surrounding_points(trades, point_times(ticks, ["symbol"]), ["symbol"], CORRECTED.last_point)
+        Candidates(ticks, CORRECTED.last_point, ["symbol"])
+        .around(trades)
         .withColumn("tolerance_ms", F.explode(F.lit(list(tolerances_ms)).cast("array<bigint>")))
-        .select("symbol", "trade_ts", tolerance, band.nearest_candidate_ts(tolerance).alias("baseline_ts"))
+        .select("symbol", "trade_ts", tolerance, nearest_candidate_ts(tolerance).alias("baseline_ts"))
         .withColumn("diff_ms", distance_ms("trade_ts", "baseline_ts"))
     )
     scored = trades.join(with_baseline_price(chosen, ticks, ["symbol"]), ["symbol", "trade_ts"], "left")
@@ -97,7 +98,7 @@ def measure_coverage(swaps: DataFrame, ticks: DataFrame, markets: DataFrame) ->
             F.max("diff_ms").alias("max_diff_ms"),
         )
     )
-    instants = point_times(sound_ticks(ticks), ["symbol"])
+    instants = tick_times(sound_ticks(ticks), ["symbol"]).distinct()
     points = instants.groupBy("symbol", day_of_ms("ts").alias("day")).agg(F.count("*").alias("point_count"))
     days = matches.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
     calendar = markets.select("symbol", F.explode(days).alias("day"))
@@ -112,33 +113,33 @@ def summarise_candidates(
 
     The candidates are the points inside the band, and the one whose interval runs into the band from before.
     """
-    keys = ["symbol", "day"]
-    trades = market_swaps(swaps, markets).withColumn("day", day_of_ms("trade_ts"))
-    points = band.candidate_points(price_series(ticks), ["symbol"], last_point="never")
-
-    band_starts = band.trade_times(trades, ["symbol"]).withColumn("at", F.col("trade_ts") - tolerance_ms)
-    entering = look_up(band_starts, points, keys, ahead=True).select(
-        "symbol", "trade_ts", band.candidate_before(tolerance_ms).alias("entering")
-    )
-    price, ts = F.col("price"), F.col("ts")
-    inside = span_aggregate(
-        trades,
-        points.withColumns({"number": F.lit(1), "first": ts, "last": ts, "low": price, "high": price}),
-        keys,
+    trades, ticks = market_swaps(swaps, markets), sound_ticks(ticks)
+    candidates, band = Candidates(ticks, "never", ["symbol"]), range(1 - tolerance_ms, tolerance_ms)
+
+    entering_ts = F.when(F.col("first_ts") < F.col("trade_ts") + band.start, F.col("first_ts"))
+    runs = candidates.runs(trades, tolerance_ms).withColumn("baseline_ts", entering_ts)
+    runs = materialize(with_baseline_price(runs, ticks, ["symbol"]))
+
+    price, entering_price = F.col("price"), F.col("baseline_price")
+    points = selected_points(ticks_in_spans(candidates.ticks, runs, band), ["symbol", "day"])
+    summaries = span_aggregate(
+        runs.withColumn("day", day_of_ms("trade_ts")),
+        points.withColumns({"number": F.lit(1), "low": price, "high": price}),
+        ["symbol", "day"],
         "trade_ts",
-        range(1 - tolerance_ms, tolerance_ms),
-        {"number": F.sum, "price": F.sum, "first": F.min, "last": F.max, "low": F.min, "high": F.max},
+        band,
+        {"number": F.sum, "price": F.sum, "low": F.min, "high": F.max},
     )
-    candidates = F.zeroifnull("number") + F.isnotnull("entering").cast("bigint")
-    return inside.join(entering, ["symbol", "trade_ts"], "left").select(
+    number = F.zeroifnull("number") + entering_price.isNotNull().cast("bigint")
+    return trades.join(summaries, ["symbol", "trade_ts"], "left").select(
         *MARKET_SWAP_KEY,
         "trade_ts",
-        candidates.alias("candidates"),
-        F.least("first", "entering.ts").alias("first_ts"),
-        F.greatest("last", "entering.ts").alias("last_ts"),
-        F.least("low", "entering.price").alias("low_price"),
-        F.greatest("high", "entering.price").alias("high_price"),
-        ratio(F.zeroifnull(price) + F.zeroifnull("entering.price"), candidates).alias("mean_price"),
+        number.alias("candidates"),
+        "first_ts",
+        "last_ts",
+        F.least("low", entering_price).alias("low_price"),
+        F.greatest("high", entering_price).alias("high_price"),
+        ratio(F.zeroifnull(price) + F.zeroifnull(entering_price), number).alias("mean_price"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fillgauge.functions.numeric import as_double, ratio
 from fillgauge.functions.time import day_of
 from fillgauge.operators.components import connected_components
-from fillgauge.operators.keyed import join_back
+from fillgauge.operators.skew import join_back
 from fillgauge.rules import WETH_USDC
 from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import distinct_swaps, sound_swaps

@@ -7,12 +7,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numeric import as_double, ratio, weighted_mean
+from fillgauge.functions.aggregates import weighted_mean
+from fillgauge.functions.numeric import as_double, ratio
 from fillgauge.functions.pricing import execution_price, pair_base_units, pair_side, price_improvement
 from fillgauge.functions.time import day_of_ms, epoch_ms
-from fillgauge.operators.band import choose_baselines, match_prices
+from fillgauge.operators.band import Candidates, find_baselines
 from fillgauge.operators.keyed import first_per_key
-from fillgauge.operators.points import point_times, with_baseline_price
+from fillgauge.operators.points import with_baseline_price
 from fillgauge.rules import CHOICES, CLASSIC, CORRECTED, WETH_USDC, Pair, Rules
 from fillgauge.schemas import PRICE_IMPROVEMENTS, SWAP_KEY
 from fillgauge.scratch import materialize
@@ -20,13 +21,26 @@ from fillgauge.sources.swaps import TOKENS, of_pair
 from fillgauge.sources.tables import read_tables
 
 
-def pair_trades(swaps: DataFrame, rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> DataFrame:
-    """The swaps of ``pair`` that ``rules`` keep, each once, with their ``trade_ts``."""
-    timed = swaps.where(of_pair(pair) & F.isnotnull("block_time")).select(
+def timed_swaps(swaps: DataFrame, pair: Pair = WETH_USDC) -> DataFrame:
+    """The swaps of ``pair`` that have a time, as their ``trade_ts`` and what else the transform uses. Copies stay."""
+    return swaps.where(of_pair(pair) & F.isnotnull("block_time")).select(
         *SWAP_KEY, epoch_ms("block_time").alias("trade_ts"), *TOKENS, "units_bought", "units_sold"
     )
-    kept = timed.distinct() if rules.grain == "swap" else first_per_key(timed, ["trade_ts"], ["order_uid", "tx_hash"])
-    return kept if rules.sides == "both" else kept.where(F.col("buy_token") == pair.base)
+
+
+def first_per_timestamp(timed: DataFrame) -> DataFrame:
+    """Of the ``timed_swaps`` that share a time, the one with the smallest order, and then transaction."""
+    return first_per_key(timed, ["trade_ts"], ["order_uid", "tx_hash"])
+
+
+def on_sides(trades: DataFrame, rules: Rules, pair: Pair = WETH_USDC) -> DataFrame:
+    return trades if rules.sides == "both" else trades.where(F.col("buy_token") == pair.base)
+
+
+def pair_trades(swaps: DataFrame, rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> DataFrame:
+    """The ``timed_swaps`` that ``rules`` keep, each once."""
+    timed = timed_swaps(swaps, pair)
+    return on_sides(timed.distinct() if rules.grain == "swap" else first_per_timestamp(timed), rules, pair)
 
 
 def pair_ticks(ticks: DataFrame, pair: Pair = WETH_USDC) -> DataFrame:
@@ -39,10 +53,16 @@ def _priced(matched: DataFrame, rules: Rules, pair: Pair) -> DataFrame:
     return priced.withColumn("price_improvement", price_improvement(side=pair_side(pair)))
 
 
+def score_trades(trades: DataFrame, baselines: DataFrame, rules: Rules, pair: Pair = WETH_USDC) -> DataFrame:
+    """``pair_trades`` with their price, their entry in the result of ``find_baselines``, and the difference."""
+    scored = _priced(trades.join(baselines, "trade_ts", "left"), rules, pair)
+    return scored.withColumn("diff_ms", as_double("diff_ms")).select(*SWAP_KEY, *PRICE_IMPROVEMENTS)
+
+
 def score_pair(swaps: DataFrame, ticks: DataFrame, rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> DataFrame:
     """The pair's swaps with their key, baseline and price improvement. Days are independent; any number can go in."""
-    scored = _priced(match_prices(pair_trades(swaps, rules, pair), pair_ticks(ticks, pair), rules), rules, pair)
-    return scored.withColumn("diff_ms", as_double("diff_ms")).select(*SWAP_KEY, *PRICE_IMPROVEMENTS)
+    baselines = find_baselines(timed_swaps(swaps, pair), pair_ticks(ticks, pair), rules)
+    return score_trades(pair_trades(swaps, rules, pair), baselines, rules, pair)
 
 
 def headline(rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> Column:
@@ -78,17 +98,17 @@ def compare_rules(swaps: DataFrame, ticks: DataFrame, pair: Pair = WETH_USDC) ->
     to subtotals.
     """
     ticks = pair_ticks(ticks, pair)
-    points = materialize(point_times(ticks, keys=()))
+    candidates = {last_point: Candidates(ticks, last_point) for last_point in CHOICES["last_point"]}
     by_grain = [
         pair_trades(swaps, replace(CORRECTED, grain=grain), pair).drop(*SWAP_KEY).withColumn("grain", F.lit(grain))
         for grain in CHOICES["grain"]
     ]
     trades = materialize(reduce(DataFrame.unionByName, by_grain))
     by_match = [
-        choose_baselines(trades, points, replace(CORRECTED, last_point=last_point, pick=pick)).withColumns(
-            {"last_point": F.lit(last_point), "pick": F.lit(pick)}
-        )
-        for last_point, pick in product(CHOICES["last_point"], CHOICES["pick"])
+        candidates[last_point]
+        .choose(trades, pick, CORRECTED.tolerance_ms)
+        .withColumns({"last_point": F.lit(last_point), "pick": F.lit(pick)})
+        for last_point, pick in product(candidates, CHOICES["pick"])
     ]
     baselines = with_baseline_price(reduce(DataFrame.unionByName, by_match), ticks, keys=())
     scored = _priced(trades.join(baselines, "trade_ts"), CORRECTED, pair)

@@ -5,13 +5,14 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numeric import amount_or_zero, as_double, ratio, share, weighted_mean
+from fillgauge.functions.aggregates import share, weighted_mean
+from fillgauge.functions.numeric import amount_or_zero, as_double, ratio
 from fillgauge.functions.pricing import BASIS_POINTS, improvement_bps
 from fillgauge.functions.time import HOUR_MS, MINUTE_MS, day_of_ms, floor_to
-from fillgauge.operators.keyed import join_back
 from fillgauge.operators.medians import sliced_medians
 from fillgauge.operators.ordered import sorted_slices, with_position
 from fillgauge.operators.points import distinct_ticks
+from fillgauge.operators.skew import join_back
 from fillgauge.plans.markets import is_fresh, is_matched, market_improvements
 from fillgauge.schemas import SWAP_KEY
 from fillgauge.sources.swaps import market_swaps
@@ -67,12 +68,12 @@ def break_down(scored: DataFrame) -> DataFrame:
     """Improvement by every subset of market, side, order type and size. Needs ``order_type`` and ``usd_value``."""
     dimensions = ["symbol", "side", "order_type", "size_band"]
     usd, bps = F.col("usd_value"), F.col("improvement_bps")
-    size_band = F.when(usd.isNull(), "unknown").when(usd < MEDIUM_FROM_USD, "small").when(usd < LARGE_FROM_USD, "medium")
+    size_band = F.when(usd < MEDIUM_FROM_USD, "small").when(usd < LARGE_FROM_USD, "medium").otherwise("large")
     facts = scored.where(is_matched()).select(
         "symbol",
         "side",
         F.coalesce(F.upper(F.trim("order_type")), F.lit("UNKNOWN")).alias("order_type"),
-        size_band.otherwise("large").alias("size_band"),
+        F.when(usd.isNull(), "unknown").otherwise(size_band).alias("size_band"),
         bps,
         F.xxhash64(*SWAP_KEY).alias("tie_break"),
     )

@@ -14,7 +14,7 @@ from fillgauge import schemas
 from fillgauge.functions import pricing, time
 from fillgauge.operators import band
 from fillgauge.operators.constraints import conform
-from fillgauge.operators.points import vwap_points, with_next_ts
+from fillgauge.operators.points import vwap_intervals, vwap_points
 from fillgauge.periods import DEFAULT_LOGICAL_TIME, Period
 from fillgauge.plans.pair import pair_ticks, pair_trades, score_pair
 from fillgauge.rules import CLASSIC, WETH_USDC
@@ -75,7 +75,8 @@ def epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:
 def timestamp_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each swap's time as an extract writes it, and as it is read back from there."""
     swaps = distinct_swaps(read_table(spark, data_dir, "swaps"), "block_time")
-    return swaps.withColumn("written", time.format_time("block_time")).withColumn("read_back", time.parse_time("written"))
+    written = swaps.withColumn("written", time.format_time("block_time"))
+    return written.withColumn("read_back", time.parse_time("written"))
 
 
 def previous_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def vwap_per_ms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ETHUSDC points with the time until which each holds."""
-    return with_next_ts(vwap_per_ms(spark, data_dir), keys=())
+    return vwap_intervals(pair_ticks(read_table(spark, data_dir, "ticks"))).select("ts", "price", "next_ts")
 
 
 def band_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numeric import amount_or_zero, as_double, ratio
-from fillgauge.functions.pricing import change_bps
-from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, day_label, day_of_ms, epoch_ms, floor_to
+from fillgauge.functions.bits import WORD_BITS, bit_of, word_of
+from fillgauge.functions.numeric import amount_or_zero, ratio
+from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, day_label, day_of_ms, floor_to
 from fillgauge.operators.asof import look_up
-from fillgauge.operators.keyed import narrow_to, side_by_side
-from fillgauge.operators.ordered import with_position
-from fillgauge.operators.points import distinct_ticks, sound_ticks, vwap_points, with_next_ts
+from fillgauge.operators.beat import BLOCK_MICROS
+from fillgauge.operators.keyed import side_by_side
+from fillgauge.operators.narrowing import narrow_to
+from fillgauge.operators.points import AMOUNTS, distinct_ticks, sound_ticks, tape_position, timed_ticks, vwap_intervals
+from fillgauge.operators.spikes import find_spikes
 from fillgauge.operators.successors import with_next
 from fillgauge.periods import DEFAULT_LOGICAL_TIME, Period
 from fillgauge.schemas import TICK_KEY, TICK_VALUES
@@ -29,24 +31,16 @@ PAGE_SIZE = 1_000
 # With these bucket widths no group exceeds 2**22 rows, however ids are spread over 64 bits.
 _ID_BUCKETS = (2**20, 2**42)
 
-# A block of this size fits into the in-memory buffer of Spark's window operator.
-_SPIKE_BLOCK_ROWS = 4_000
-
-
-def step_function(ticks: DataFrame) -> DataFrame:
-    """One row per symbol and millisecond with its totals, its ``vwap`` and the time of the day's next point."""
-    return with_next_ts(vwap_points(ticks)).withColumnRenamed("price", "vwap")
-
 
 def filled_bars(ticks: DataFrame, bar_ms: int = BAR_MS) -> DataFrame:
     """Price bars from each symbol's first tick to its last. A bar without ticks repeats the previous close."""
-    prints = distinct_ticks(sound_ticks(ticks).where(F.col("price") > 0), "time_ms", "price", "qty", "quote_qty")
-    in_order = F.struct("time_ms", "tick_id")
-    traded = prints.groupBy("symbol", floor_to("time_ms", bar_ms).alias("start")).agg(
-        F.min_by("price", in_order).alias("open_price"),
+    prints = distinct_ticks(sound_ticks(ticks).where(F.col("price") > 0), "time_ms", "price", *AMOUNTS)
+    placed = prints.withColumn("position", tape_position())
+    traded = placed.groupBy("symbol", floor_to("time_ms", bar_ms).alias("start")).agg(
+        F.min_by("price", "position").alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
-        F.max_by("price", in_order).alias("close_price"),
+        F.max_by("price", "position").alias("close_price"),
         F.count("*").alias("tick_count"),
         F.sum("qty").alias("qty"),
         ratio(F.sum("quote_qty"), F.sum("qty")).alias("vwap"),
@@ -73,12 +67,11 @@ def _run_edges(ticks: DataFrame) -> DataFrame:
 
     Every 64 ids are packed into one bit mask, in which copies vanish, so only a small part of the tape is shuffled.
     """
-    mask, tick_id = F.col("mask"), F.col("tick_id")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(tick_id, F.lit(64)).cast("int"))
-    words = ticks.groupBy("symbol", floor_to(tick_id, 64).alias("base")).agg(F.bit_or(own_bit).alias("mask"))
+    mask = F.col("mask")
+    words = ticks.groupBy("symbol", word_of("tick_id").alias("base")).agg(F.bit_or(bit_of("tick_id")).alias("mask"))
     opening = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
     closing = mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))
-    bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
     return bits.where(F.bit_get(opening.bitwiseOR(closing), "bit") == 1).select(
         "symbol", (F.col("base") + F.col("bit")).alias("tick_id"), (F.bit_get(closing, "bit") == 1).alias("closes")
     )
@@ -113,7 +106,7 @@ def find_silences(ticks: DataFrame, longer_than_ms: int = SILENCE_MS) -> DataFra
     No such pause fits into a slot of that length, so the first and last tick of each slot are all that is shuffled.
     """
     slots = (
-        ticks.where(F.isnotnull("time_ms"))
+        timed_ticks(ticks)
         .groupBy("symbol", floor_to("time_ms", longer_than_ms).alias("slot"))
         .agg(F.min("time_ms").alias("first_ms"), F.max("time_ms").alias("start_ms"))
     )
@@ -125,79 +118,24 @@ def count_swaps_in_silences(swaps: DataFrame, ticks: DataFrame, markets: DataFra
     """Every silence with the number and value of its market's swaps that lie strictly inside it."""
     silences = materialize(find_silences(ticks))
     listed = with_market(swaps.where(F.isnotnull("block_time")), markets)
-    moments = (
+    moments = materialize(
         distinct_swaps(listed, "symbol", "block_time", "usd_value")
-        .groupBy("symbol", "block_time")
+        .groupBy("symbol", F.unix_micros("block_time").alias("swap_us"))
         .agg(F.count("*").alias("swap_count"), F.sum("usd_value").alias("usd_value"))
-        .withColumn("at", epoch_ms("block_time"))
     )
-    after_start = F.unix_micros("block_time") > F.col("before.ts") * MICROS_PER_MS
+    onsets = silences.withColumns(
+        {"ts": F.col("start_ms") * MICROS_PER_MS + 1, "silence": F.struct("start_ms", "end_ms")}
+    )
+    latest = look_up(moments, onsets, ["symbol"], "swap_us", value="silence", block_length=BLOCK_MICROS)
     affected = (
-        look_up(moments, silences.withColumnRenamed("start_ms", "ts"), ["symbol"])
-        .where(after_start & (F.col("at") < F.col("before.end_ms")))
-        .groupBy("symbol", F.col("before.ts").alias("start_ms"))
+        latest.where(F.col("swap_us") < F.col("before.end_ms") * MICROS_PER_MS)
+        .join(moments, ["symbol", "swap_us"])
+        .groupBy("symbol", F.col("before.start_ms").alias("start_ms"))
         .agg(F.sum("swap_count").alias("swap_count"), F.sum("usd_value").alias("usd_value"))
     )
     return silences.join(affected, ["symbol", "start_ms"], "left").fillna(0, ["swap_count"])
 
 
-def _possible_spikes(numbered: DataFrame, reach: int, limit_percent: int, block_rows: int) -> DataFrame:
-    """The ticks that at least half of their neighbourhood is far from, which holds for every spike.
-
-    The tape is cut into blocks of equal size, each of which borrows the ticks just beyond its ends. Prices are compared
-    as doubles, with a margin that lets borderline ticks through.
-    """
-    position, price = F.col("position"), F.col("rough_price")
-    seen_from = F.sequence(floor_to(position - reach, block_rows), position + reach, F.lit(block_rows))
-    blocks = numbered.withColumn("rough_price", as_double("price")).withColumn("block", F.explode(seen_from))
-    in_order = Window.partitionBy("symbol", "block").orderBy(position)
-    others = {f"other_{reach + step}": F.lead(price, step).over(in_order) for step in range(-reach, reach + 1) if step}
-    limit = 0.999 * limit_percent / 100
-    far = [(F.abs(price - F.col(other)) > limit * F.col(other)).cast("int") for other in others]
-    far_minus_near = sum(F.zeroifnull(2 * is_far - 1) for is_far in far)
-    own = F.col("block") == floor_to(position, block_rows)
-    return blocks.withColumns(others).where(own & (far_minus_near > 0)).select("symbol", position)
-
-
-def find_spikes(
-    ticks: DataFrame, reach: int = 10, limit_percent: int = 2, block_rows: int = _SPIKE_BLOCK_ROWS
-) -> DataFrame:
-    """The ticks priced more than ``limit_percent`` off the median of themselves and ``reach`` ticks on either side.
-
-    Exact medians are costly, so they are taken only for the ticks that a cheap test cannot clear.
-    """
-    prints = distinct_ticks(ticks.where(F.isnotnull("time_ms") & (F.col("price") > 0)), "time_ms", "price")
-    numbered = with_position(prints, ["symbol", "time_ms", "tick_id"])
-    centre, prices, place = F.col("centre"), F.col("prices"), ["symbol", "position"]
-    suspects = materialize(_possible_spikes(numbered, reach, limit_percent, block_rows)).toDF("symbol", "centre")
-    seats = suspects.withColumn("position", F.explode(F.sequence(centre - reach, centre + reach)))
-    middles = (
-        seats.join(narrow_to(numbered, seats.select(*place)), place)
-        .groupBy("symbol", centre)
-        .agg(
-            F.sort_array(F.collect_list("price")).alias("prices"),
-            F.max(F.when(F.col("position") == centre, F.struct("tick_id", "time_ms", "price"))).alias("tick"),
-        )
-        .select(
-            "symbol",
-            "tick.*",
-            prices[F.shiftright(F.size(prices) - 1, 1)].alias("low"),
-            prices[F.shiftright(F.size(prices), 1)].alias("high"),
-        )
-    )
-
-    def too_far(kind: str) -> Column:
-        price, low, high = (F.col(name).try_cast(kind) for name in ("price", "low", "high"))
-        return F.abs(price + price - (low + high)) * 100 > (low + high) * limit_percent
-
-    # This decimal type leaves room for exact products. Only prices from 1e14 up fall back on doubles.
-    spikes = middles.where(F.coalesce(too_far("decimal(32,18)"), too_far("double")))
-    median = (as_double("low") + as_double("high")) / 2
-    return spikes.select(
-        *TICK_KEY, "time_ms", "price", median.alias("median_price"), change_bps("price", median).alias("deviation_bps")
-    )
-
-
 def reconcile_pages(ticks: DataFrame, pages: DataFrame) -> DataFrame:
     """Per symbol and day, how many ticks the tape and the pages agree on, disagree on, or hold alone."""
     paged = ticks.join(materialize(pages.select("symbol").distinct()), "symbol", "left_semi")
@@ -214,7 +152,7 @@ def reconcile_pages(ticks: DataFrame, pages: DataFrame) -> DataFrame:
 
 def vwap_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole tape as a step function of volume-weighted prices."""
-    return step_function(read_table(spark, data_dir, "ticks"))
+    return vwap_intervals(read_table(spark, data_dir, "ticks")).withColumnRenamed("price", "vwap")
 
 
 def price_bars_filled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from fillgauge import files
 from fillgauge.functions.time import day_of, day_of_ms
+from fillgauge.operators.narrowing import narrow_to, sieve
+from fillgauge.operators.ordered import sorted_distinct
 from fillgauge.periods import Period
 from fillgauge.schemas import Schema, ddl
-from fillgauge.scratch import OwnFolder, materialize
+from fillgauge.scratch import OwnFolder
 
+# What Spark calls the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,6 +34,7 @@ class TableSpec:
             the partition column themselves.
         order: the sort order within a partition. It also spreads a large partition evenly over tasks and files, so it
             should end in columns that tell rows apart.
+        drops_copies: of the rows of one write that tie in ``order``, store only one. This needs no further shuffle.
     """
 
     layer: str
@@ -38,14 +42,11 @@ class TableSpec:
     columns: Schema
     time: str | None = None
     order: Sequence[str] = ()
+    drops_copies: bool = False
     partition: str = "day"
     partition_type: str = "date"
 
 
-def _label(partition: object) -> str:
-    return _NULL_PARTITION if partition is None else str(partition)
-
-
 class Table:
     """One table. Partitions are named by their values, which are dates, integers or ``None``."""
 
@@ -67,11 +68,15 @@ class Table:
                 f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.spec.partition}) LOCATION :path",
                 args={"path": self.path},
             )
-        if files.has_entries(self.spark, self.path) and not self.has_partitions():
+        if self.was_written() and not self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             self.spark.catalog.recoverPartitions(self.name)
         self._finish_rewrite()
         return self
 
+    def was_written(self) -> bool:
+        """Whether the table ever received a row. This lists one folder and reads no file."""
+        return bool(files.visible_entries(self.spark, self.path))
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
         self.spark.catalog.refreshTable(self.name)
@@ -90,13 +95,9 @@ class Table:
         """The partitions that ``rows`` belong in. One value per partition is collected."""
         return [row[0] for row in self._placed(rows).select(self.spec.partition).distinct().collect()]
 
-    def has_partitions(self) -> bool:
-        """Whether anything was ever written. This asks the catalog and reads no file."""
-        return bool(self._stored_labels())
-
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
-        self._write(rows, overwrite=False)
+        self._write(self._laid_out(rows), overwrite=False)
 
     def insert(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by position."""
@@ -104,9 +105,9 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str], partitions: Collection | None = None) -> None:
         """Add the ``rows`` whose key is not stored yet, looking only in ``partitions`` if they are given."""
-        if self.has_partitions():
-            # The semi-join can broadcast a small batch, where an anti-join alone would shuffle the table.
-            known = self.read(partitions).select(*key).join(rows, list(key), "left_semi")
+        rows = self._typed(rows)
+        if self.was_written():
+            known = narrow_to(self.read(partitions).select(*key), rows.select(*key))
             rows = rows.join(known, list(key), "left_anti")
         self.append(rows)
 
@@ -118,55 +119,43 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and empty those of ``partitions`` that receive none."""
-        stored = self._stored_labels() if partitions else set()
-        outdated = [partition for partition in partitions if _label(partition) in stored]
-        if outdated:
-            self._publish(materialize(self._laid_out(rows)), outdated)
-        else:
-            self._write(rows, overwrite=True)
+        self._overwrite(self._laid_out(rows), partitions)
 
     def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
-        """Like ``replace``, for ``rows`` that are computed from the partitions that they replace.
-
-        A stop while the files are swapped would destroy the input of a second attempt. So the rows are saved beside the
-        table first, and ``create`` publishes them again if it finds that the rewrite did not finish.
-        """
-        saved = OwnFolder(self.spark, self._journal, "rows")
-        self._laid_out(rows).write.mode("append").parquet(saved.path)
-        files.write_text(self.spark, self._pending_note, json.dumps([saved.path, list(partitions)], default=str))
-        self._finish_rewrite()
-        saved.remove()
+        """Like ``replace``, for ``rows`` that could not be computed again if a stop left ``partitions`` half replaced."""
+        self._overwrite_with_journal(self._laid_out(rows), partitions)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection) -> None:
-        """Put ``rows`` in place of the stored rows with their key. Both lie within ``partitions``.
+    def upsert(self, rows: DataFrame, keys: DataFrame, partitions: Collection) -> None:
+        """Remove the stored rows that have one of ``keys``, and add ``rows``. Both lie within ``partitions``.
 
-        ``rows`` are read twice, so they should be cheap or materialized.
+        Stored rows that surely stay are copied without a shuffle. ``keys`` is read several times, so it should be cheap.
         """
-        if self._stored_labels().isdisjoint(map(_label, partitions)):
+        if not any(map(self._files, partitions)):
             self.replace(rows)
-        else:
-            kept = self.read(partitions).join(rows.select(*key), list(key), "left_anti")
-            self.rewrite(kept.unionByName(self._placed(rows).select(*self.schema)), partitions)
+            return
+        doubtful, untouched = sieve(self.read(partitions), keys)
+        moved = doubtful.join(keys, keys.columns, "left_anti").unionByName(self._typed(rows))
+        self._overwrite_with_journal(untouched.unionByName(moved.hint("rebalance", self.spec.partition)), partitions)
 
     def apply(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Store the materialized result of ``changed_rows``, rewriting only the partitions that rows leave or enter."""
         old, new = (changes.where(F.isnotnull(side)).select(*key, f"{side}.*") for side in ("old", "new"))
         if partitions := self.partitions_of(old.unionByName(new)):
-            self.upsert(new, key, partitions)
+            self.upsert(new, new.select(*key), partitions)
 
     def delete_period(self, period: Period) -> None:
         """Delete the rows whose time is in ``period``. Whole days are emptied unread; at most two are rewritten."""
-        stored = self._stored_labels()
-        days = [day for day in period.days if _label(day) in stored]
+        days = [day for day in period.days if self._files(day)]
         cut = [day for day in days if not period.covers(Period.of_days(day))]
         if cut:
-            self.rewrite(self.read(cut).where(~self._during(period)), cut)
+            self._overwrite_with_journal(self.read(cut).where(~self._during(period)), cut)
         for day in days:
             if day not in cut:
                 self._empty(day)
 
-    def _stored_labels(self) -> set[str]:
-        return {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+    def _files(self, partition: object) -> set[str]:
+        folder = f"{self.spec.partition}={_NULL_PARTITION if partition is None else partition}"
+        return files.visible_entries(self.spark, f"{self.path}/{folder}")
 
     def _within(self, partitions: Collection) -> Column:
         column = F.col(self.spec.partition)
@@ -184,25 +173,27 @@ class Table:
             return rows
         return rows.withColumn(self.spec.partition, (day_of_ms if self._counts_ms() else day_of)(self.spec.time))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        typed = self._placed(rows).selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()))
-        if not self.spec.order:
-            return typed.hint("rebalance", self.spec.partition)
-        return typed.repartitionByRange(self.spec.partition, *self.spec.order)
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return self._placed(rows).selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()))
 
-    def _insert(self, laid_out: DataFrame, overwrite: bool) -> None:
-        # Parquet keeps no statistics for Spark's default encoding of timestamps, and this is not a writer option.
-        laid_out.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        laid_out.sortWithinPartitions(self.spec.partition, *self.spec.order).write.insertInto(self.name, overwrite)
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        rows, order = self._typed(rows), [self.spec.partition, *self.spec.order]
+        if self.spec.drops_copies:
+            return sorted_distinct(rows, order)
+        return rows.repartitionByRange(*order) if self.spec.order else rows.hint("rebalance", self.spec.partition)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        self._insert(self._laid_out(rows), overwrite)
-
-    def _publish(self, saved: DataFrame, partitions: Collection) -> None:
-        filled = set(map(_label, self.partitions_of(saved)))
-        self._insert(saved, overwrite=True)
-        for partition in partitions:
-            if _label(partition) not in filled:
+        # Parquet keeps no statistics for Spark's default encoding of timestamps, and this is not a writer option.
+        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        in_order = rows.select(*self.schema).sortWithinPartitions(self.spec.partition, *self.spec.order)
+        in_order.write.insertInto(self.name, overwrite)
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection) -> None:
+        old_files = {partition: self._files(partition) for partition in partitions}
+        self._write(rows, overwrite=True)
+        # Every write names its files anew, so a partition that still has its old ones received no rows.
+        for partition, names in old_files.items():
+            if names and names == self._files(partition):
                 self._empty(partition)
 
     def _empty(self, partition: object) -> None:
@@ -212,8 +203,16 @@ class Table:
             f"INSERT OVERWRITE {self.name} PARTITION ({self.spec.partition} = {value}) SELECT {nulls} WHERE false"
         )
 
+    def _overwrite_with_journal(self, rows: DataFrame, partitions: Collection) -> None:
+        """Save ``rows`` beside the table first, so that ``create`` can finish the overwrite after a stop."""
+        saved = OwnFolder(self.spark, self._journal, "rows")
+        rows.write.mode("append").parquet(saved.path)
+        files.write_text(self.spark, self._pending_note, json.dumps([saved.path, list(partitions)], default=str))
+        self._finish_rewrite()
+        saved.remove()
+
     def _finish_rewrite(self) -> None:
         if note := files.read_text(self.spark, self._pending_note):
             folder, partitions = json.loads(note)
-            self._publish(self.spark.read.schema(ddl(self.schema)).parquet(folder), partitions)
+            self._overwrite(self.spark.read.schema(ddl(self.schema)).parquet(folder), partitions)
             files.write_text(self.spark, self._pending_note, "")

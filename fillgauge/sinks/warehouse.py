@@ -11,6 +11,7 @@ from fillgauge.scratch import new_folder
 from fillgauge.sinks.table import Table, TableSpec
 
 SWAP_ORDER = ("block_time", "order_uid", "tx_hash")
+TAPE_ORDER = ("time_ms", "symbol", "tick_id")
 
 # One pair's swaps and ticks, and the result of matching them.
 RAW_SWAPS = TableSpec("raw", "swaps", schemas.RAW_SWAPS, time="block_time", order=SWAP_ORDER)
@@ -18,7 +19,7 @@ RAW_TICKS = TableSpec("raw", "ticks", schemas.RAW_TICKS, time="time_ms", order=(
 STAGING = TableSpec("staging", "price_improvements", schemas.PRICE_IMPROVEMENTS, time="trade_ts", order=("trade_ts",))
 
 # The ticks of all symbols.
-TAPE = TableSpec("raw", "tape", schemas.INPUTS["ticks"], time="time_ms", order=("time_ms", "symbol", "tick_id"))
+TAPE = TableSpec("raw", "tape", schemas.INPUTS["ticks"], time="time_ms", order=TAPE_ORDER, drops_copies=True)
 
 # Input that could not be loaded, with the reason.
 REJECTED_FILLS = TableSpec("quarantine", "fills", {**schemas.SWAP_FIELDS, "reason": "string"}, time="block_time")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.operators.keyed import in_range_of, last_per_key
+from fillgauge.operators.keyed import last_per_key
+from fillgauge.operators.narrowing import in_range_of
 from fillgauge.periods import Period
 from fillgauge.schemas import TICK_JSON, TICK_JSON_NAMES, TICK_KEY, ddl
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fillgauge.functions.aggregates import combined
 from fillgauge.functions.time import day_of, epoch_ms, floor_to
 from fillgauge.operators.keyed import changed_rows, last_per_key, later_by
 from fillgauge.periods import Period
@@ -16,6 +17,7 @@ from fillgauge.sinks.table import TableSpec
 from fillgauge.sinks.warehouse import Warehouse
 from fillgauge.sources.quotes import QUOTE_ORDER, sound_quotes
 from fillgauge.streaming.runner import start_stream
+from fillgauge.streaming.tallies import COUNTED_IDS, Tallies
 
 # A longer pause ends a session.
 SESSION_GAP = timedelta(seconds=300)
@@ -33,24 +35,31 @@ _STRETCH = {
     "low_price": AMOUNT,
     "high_price": AMOUNT,
 }
+_MEASURES = {"first_at": F.min, "last_at": F.max, "quote_count": F.sum, "low_price": F.min, "high_price": F.max}
 
 LATEST_PRICES = TableSpec("live", "latest_prices", INPUTS["feed_prices"], time="quoted_at")
-QUOTES = TableSpec("live", "quotes", INPUTS["feed_prices"], time="quoted_at")
-QUOTE_SLOTS = TableSpec("live", "quote_slots", _STRETCH, time="first_at")
 FEED_SESSIONS = TableSpec("live", "feed_sessions", {**_STRETCH, "frozen": "boolean"}, time="first_at")
 
-
-def slots_of(quotes: DataFrame) -> DataFrame:
-    """Distinct quotes summed up in slots as long as the gap, so that no session can end inside one."""
-    slot = floor_to(epoch_ms("quoted_at"), SESSION_GAP // timedelta(milliseconds=1))
-    slots = quotes.groupBy(*_CHANNEL, slot).agg(
-        F.min("quoted_at").alias("first_at"),
-        F.max("quoted_at").alias("last_at"),
-        F.count("*").alias("quote_count"),
-        F.min("price").alias("low_price"),
-        F.max("price").alias("high_price"),
+# Quotes are summed up in slots as long as the gap, so that no session can end inside one.
+QUOTE_SLOTS = TableSpec("state", "quote_slots", _STRETCH, time="first_at")
+QUOTE_TALLIES = Tallies(
+    TableSpec("state", "quote_tallies", {**_STRETCH, "slot_ms": "bigint", **COUNTED_IDS}, time="slot_ms"),
+    source=_CHANNEL,
+    slot="slot_ms",
+    measures=_MEASURES,
+)
+
+
+def _as_stretches(quotes: DataFrame) -> DataFrame:
+    """Each quote as a stretch of its own, with its slot."""
+    return quotes.withColumns(
+        {
+            **dict.fromkeys(["first_at", "last_at"], F.col("quoted_at")),
+            **dict.fromkeys(["low_price", "high_price"], F.col("price")),
+            "quote_count": F.lit(1),
+            "slot_ms": floor_to(epoch_ms("quoted_at"), SESSION_GAP // timedelta(milliseconds=1)),
+        }
     )
-    return slots.select(*_STRETCH)
 
 
 def sessions_of(slots: DataFrame) -> DataFrame:
@@ -58,13 +67,7 @@ def sessions_of(slots: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*_CHANNEL).orderBy("first_at")
     starts = F.col("first_at") > F.lag("last_at").over(in_time) + SESSION_GAP
     numbered = slots.withColumn("starts", starts).withColumn("session", F.count_if("starts").over(in_time))
-    sessions = numbered.groupBy(*_CHANNEL, "session").agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("quote_count").alias("quote_count"),
-        F.min("low_price").alias("low_price"),
-        F.max("high_price").alias("high_price"),
-    )
+    sessions = numbered.groupBy(*_CHANNEL, "session").agg(*combined(_MEASURES))
     frozen = (F.col("quote_count") >= FROZEN_FROM_QUOTES) & (F.col("low_price") == F.col("high_price"))
     return sessions.select(*_STRETCH, frozen.alias("frozen"))
 
@@ -76,13 +79,12 @@ def absorb_latest(warehouse: Warehouse, latest: DataFrame) -> None:
 
 
 def absorb_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:
-    """Store a batch of sound quotes, and chain sessions again from the earliest one that it could extend."""
-    seen, slots, sessions = map(warehouse.table, (QUOTES, QUOTE_SLOTS, FEED_SESSIONS))
-    days = seen.partitions_of(quotes)
+    """Count the new ones in a batch of sound quotes, and chain sessions again from the first that they could extend."""
+    days = QUOTE_TALLIES.add(warehouse, _as_stretches(quotes), "quote_id")
     if not days:
         return
-    seen.append_new(quotes.distinct(), ["quote_id"], days)
-    slots.replace(slots_of(seen.read(days)))
+    slots, sessions = warehouse.table(QUOTE_SLOTS), warehouse.table(FEED_SESSIONS)
+    slots.replace(QUOTE_TALLIES.totals(warehouse, days))
 
     extendable = F.col("last_at") >= F.lit(Period.of_days(min(days)).start - SESSION_GAP)
     reopened = {*days, *sessions.partitions_of(sessions.read().where(extendable))}

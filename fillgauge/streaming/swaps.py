@@ -7,76 +7,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillgauge.concurrency import run_together
-from fillgauge.functions.time import floor_to
-from fillgauge.operators.points import sound_ticks
+from fillgauge.operators.band import find_baselines
+from fillgauge.operators.points import AMOUNTS, sound_ticks, tick_times
+from fillgauge.operators.spans import narrow_to_spans
 from fillgauge.periods import Period
 from fillgauge.plans.baselines import score_nearest_within
 from fillgauge.plans.markets import MARKET_SWAP_KEY, SCORED
-from fillgauge.plans.pair import headline, score_pair
+from fillgauge.plans.pair import first_per_timestamp, headline, on_sides, pair_ticks, score_trades, timed_swaps
 from fillgauge.rules import CLASSIC, CORRECTED, WETH_USDC, Pair
-from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY
+from fillgauge.schemas import INPUTS, SWAP_KEY, TICK_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sinks.table import Table, TableSpec
 from fillgauge.sinks.warehouse import STAGING, Warehouse
-from fillgauge.sources.swaps import TOKENS, market_swaps, of_pair
+from fillgauge.sources.swaps import TOKENS, market_swaps
 from fillgauge.streaming.runner import start_stream
-from fillgauge.streaming.ticks import TICK_AMOUNTS
 
-_WINDOW_MS = CORRECTED.tolerance_ms
-_SWAP = {
-    name: SWAP_FIELDS[name] for name in (*SWAP_KEY, "block_time", *TOKENS, "token_pair", "units_bought", "units_sold")
-}
+_WINDOW = range(1 - CORRECTED.tolerance_ms, CORRECTED.tolerance_ms)
+_SWAP = [*SWAP_KEY, "block_time", *TOKENS, "units_bought", "units_sold"]
+_TICK = {name: INPUTS["ticks"][name] for name in (*TICK_KEY, "time_ms", *AMOUNTS)}
 _TRADE = {name: SCORED[name] for name in (*MARKET_SWAP_KEY, "trade_ts", "trade_price")}
 _BASELINE = {name: SCORED[name] for name in ("baseline_ts", "baseline_price", "improvement_bps")}
 
-MATCH_SWAPS = TableSpec("live", "match_swaps", {**_TRADE, "side": "string"}, time="trade_ts")
-MATCH_TICKS = TableSpec("live", "match_ticks", TICK_AMOUNTS, time="time_ms")
-MATCHES = TableSpec("live", "matches", {**_TRADE, **_BASELINE}, time="trade_ts")
+# What has arrived so far, copies included. Few of these rows are ever read in full, and those lose their copies then.
+ARRIVED_SWAPS = TableSpec("state", "arrived_swaps", {**_TRADE, "side": "string"}, time="trade_ts")
+ARRIVED_TICKS = TableSpec("state", "arrived_ticks", _TICK, time="time_ms")
 
-PAIR_SWAPS = TableSpec("live", "pair_swaps", _SWAP, time="block_time")
+MATCHES = TableSpec("live", "matches", {**_TRADE, **_BASELINE}, time="trade_ts")
 DAILY_FIGURES = TableSpec(
     "live", "daily_figures", {"staging_rows": "bigint", "matched": "bigint", "weighted_price_improvement": "double"}
 )
 
 
-def _slots(rows: DataFrame, time: str, reach_ms: int = 0) -> DataFrame:
-    """The symbols and time slots that lie within ``reach_ms`` of ``rows``."""
-    slots = F.sequence(floor_to(F.col(time) - reach_ms, _WINDOW_MS), F.col(time) + reach_ms, F.lit(_WINDOW_MS))
-    return rows.select("symbol", F.explode(slots).alias("slot"))
+def _trade_times(trades: DataFrame) -> DataFrame:
+    return trades.select("symbol", F.col("trade_ts").alias("ts"))
 
 
-def _stored_in_slots(table: Table, slots: DataFrame) -> DataFrame:
-    slots = materialize(slots.distinct())
-    stored = table.read(table.partitions_of(slots.withColumnRenamed("slot", table.spec.time)))
-    return stored.withColumn("slot", floor_to(table.spec.time, _WINDOW_MS)).join(slots, ["symbol", "slot"], "left_semi")
+def _stored_near(table: Table, times: DataFrame) -> DataFrame:
+    """The stored rows within the window of one of ``times``, and some more. Only their days are opened."""
+    reach = F.explode(F.array(F.col("ts") + _WINDOW[0], F.col("ts") + _WINDOW[-1]))
+    days = table.partitions_of(times.select(reach.alias(table.spec.time)))
+    return narrow_to_spans(table.read(days), table.spec.time, times, _WINDOW)
 
 
 def absorb_trading(warehouse: Warehouse, markets: DataFrame, batch: DataFrame) -> None:
-    """Store a batch of swaps and ticks, and match its swaps as well as the stored ones that its ticks come close to."""
-    seen_swaps, seen_ticks, matches = map(warehouse.table, (MATCH_SWAPS, MATCH_TICKS, MATCHES))
-    trades = market_swaps(batch.select("swap.*"), markets)
-    ticks = sound_ticks(batch.select("tick.*"))
-    run_together(
-        warehouse.spark,
-        lambda: seen_swaps.append_new(trades, MARKET_SWAP_KEY, seen_swaps.partitions_of(trades)),
-        lambda: seen_ticks.append_new(ticks.distinct(), TICK_KEY, seen_ticks.partitions_of(ticks)),
-    )
-    touched = _slots(trades, "trade_ts").union(_slots(ticks, "time_ms", _WINDOW_MS))
-    affected = materialize(_stored_in_slots(seen_swaps, touched))
-    nearby = _stored_in_slots(seen_ticks, _slots(affected, "trade_ts", _WINDOW_MS))
-    scored = materialize(score_nearest_within(affected, nearby, _WINDOW_MS))
-    matches.upsert(scored, MARKET_SWAP_KEY, matches.partitions_of(scored))
-
-
-def absorb_pair_swaps(warehouse: Warehouse, tape: DataFrame, pair: Pair, swaps: DataFrame) -> None:
-    """Store a batch of the pair's swaps, and rebuild staging and the daily figures for the days that it touches."""
-    seen, staging = warehouse.table(PAIR_SWAPS), warehouse.table(STAGING)
-    days = seen.partitions_of(swaps)
+    """Store a batch of swaps and ticks, and match its swaps as well as the earlier ones that its ticks come close to."""
+    arrived_swaps, arrived_ticks, matches = map(warehouse.table, (ARRIVED_SWAPS, ARRIVED_TICKS, MATCHES))
+    trades, ticks = market_swaps(batch.select("swap.*"), markets), sound_ticks(batch.select("tick.*"))
+    run_together(warehouse.spark, partial(arrived_swaps.append, trades), partial(arrived_ticks.append, ticks))
+
+    arrivals = _trade_times(trades).union(tick_times(batch.select("tick.*"), ["symbol"]))
+    affected = materialize(_stored_near(arrived_swaps, arrivals).distinct())
+    scored = score_nearest_within(affected, _stored_near(arrived_ticks, _trade_times(affected)), _WINDOW.stop)
+    matches.upsert(scored, affected.select(*MARKET_SWAP_KEY), matches.partitions_of(affected))
+
+
+def absorb_first_swaps(warehouse: Warehouse, tape: DataFrame, pair: Pair, firsts: DataFrame) -> None:
+    """Give each time in ``firsts`` the staging row of its swap, or none, and update the figures of their days."""
+    staging = warehouse.table(STAGING)
+    days = staging.partitions_of(firsts)
     if not days:
         return
-    seen.append_new(swaps.distinct(), SWAP_KEY, days)
-    ticks = tape.where(Period.of_days(min(days), max(days)).holds_ms("time_ms"))
-    staging.replace(score_pair(seen.read(days), ticks, CLASSIC, pair), days)
+    buys = on_sides(firsts, CLASSIC, pair)
+    ticks = pair_ticks(tape, pair).where(Period.of_days(min(days), max(days)).holds_ms("time_ms"))
+    scored = score_trades(buys, find_baselines(buys, ticks, CLASSIC), CLASSIC, pair)
+    staging.upsert(scored, firsts.select("trade_ts"), days)
     figures = F.count("*").alias("staging_rows"), F.count("baseline_ts").alias("matched"), headline(CLASSIC, pair)
     warehouse.table(DAILY_FIGURES).replace(staging.read(days).groupBy("day").agg(*figures), days)
 
@@ -85,14 +79,17 @@ def match_streams(
     warehouse: Warehouse, swaps: DataFrame, ticks: DataFrame, markets: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep every streamed swap in ``live.matches``, scored against the nearest streamed point within ten seconds."""
-    swap_rows = swaps.select(F.struct(*_SWAP).alias("swap"))
-    both = swap_rows.unionByName(ticks.select(F.struct(*TICK_AMOUNTS).alias("tick")), allowMissingColumns=True)
+    swap_rows, tick_rows = swaps.select(F.struct(*_SWAP).alias("swap")), ticks.select(F.struct(*_TICK).alias("tick"))
+    both = swap_rows.unionByName(tick_rows, allowMissingColumns=True)
     return start_stream(warehouse, MATCHES.name, both, partial(absorb_trading, warehouse, markets), every)
 
 
 def track_daily_improvement(
     warehouse: Warehouse, swaps: DataFrame, tape: DataFrame, every: str | None = None, pair: Pair = WETH_USDC
 ) -> StreamingQuery:
-    """Keep the staging table and ``live.daily_figures`` current for a stream of swaps and the complete ``tape``."""
-    rows = swaps.where(of_pair(pair) & F.isnotnull("block_time")).select(*_SWAP)
-    return start_stream(warehouse, DAILY_FIGURES.name, rows, partial(absorb_pair_swaps, warehouse, tape, pair), every)
+    """Keep the staging table and ``live.daily_figures`` current for a stream of swaps and the complete ``tape``.
+
+    The state is the first swap of each block, so it grows with the calendar and not with the number of swaps.
+    """
+    firsts, absorb = first_per_timestamp(timed_swaps(swaps, pair)), partial(absorb_first_swaps, warehouse, tape, pair)
+    return start_stream(warehouse, DAILY_FIGURES.name, firsts, absorb, every)

@@ -9,35 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 from fillgauge.functions.numeric import ratio
 from fillgauge.functions.time import MINUTE_MS, floor_to
 from fillgauge.jobs.decoding import admit_pages
-from fillgauge.operators.keyed import changed_rows, in_range_of, later_by
-from fillgauge.operators.points import sound_ticks
+from fillgauge.operators.keyed import changed_rows, later_by
+from fillgauge.operators.narrowing import in_range_of
+from fillgauge.operators.points import AMOUNTS, sound_ticks
 from fillgauge.schemas import AMOUNT, INPUTS, TICK_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sinks.table import TableSpec
-from fillgauge.sinks.warehouse import TAPE, Warehouse
+from fillgauge.sinks.warehouse import TAPE_ORDER, Warehouse
 from fillgauge.sources.pages import COPY_ORDER, latest_copies, parse_pages
 from fillgauge.streaming.runner import start_stream
+from fillgauge.streaming.tallies import COUNTED_IDS, Tallies
 
-# What is kept of a tick to price with it, and to know it when it comes again.
-TICK_AMOUNTS = {name: INPUTS["ticks"][name] for name in (*TICK_KEY, "time_ms", "qty", "quote_qty")}
+_PAGED_TICK = {**INPUTS["ticks"], "page_id": "bigint", "position": "int"}
+_MINUTE = {"symbol": "string", "minute_ms": "bigint", "tick_count": "bigint", "qty": AMOUNT, "quote_qty": AMOUNT}
 
-PAGED_TICKS = TableSpec(
-    "live", "paged_ticks", {**TAPE.columns, "page_id": "bigint", "position": "int"}, time="time_ms", order=TAPE.order
-)
-MINUTE_TICKS = TableSpec("live", "minute_ticks", TICK_AMOUNTS, time="time_ms")
-MINUTE_VWAP = TableSpec(
-    "live",
-    "minute_vwap",
-    {
-        "symbol": "string",
-        "minute_ms": "bigint",
-        "tick_count": "bigint",
-        "qty": AMOUNT,
-        "quote_qty": AMOUNT,
-        "vwap": "double",
-        "last_ms": "bigint",
-    },
-    time="minute_ms",
+PAGED_TICKS = TableSpec("live", "paged_ticks", _PAGED_TICK, time="time_ms", order=TAPE_ORDER)
+MINUTE_VWAP = TableSpec("live", "minute_vwap", {**_MINUTE, "vwap": "double", "last_ms": "bigint"}, time="minute_ms")
+
+TICK_TALLIES = Tallies(
+    TableSpec("state", "tick_tallies", {**_MINUTE, "last_ms": "bigint", **COUNTED_IDS}, time="minute_ms"),
+    source=["symbol"],
+    slot="minute_ms",
+    measures={"tick_count": F.sum, "qty": F.sum, "quote_qty": F.sum, "last_ms": F.max},
 )
 
 
@@ -50,27 +43,13 @@ def absorb_pages(warehouse: Warehouse, parsed: DataFrame) -> None:
 
 
 def absorb_minute_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
-    """Store the new ones in a batch of sound ticks, and total the minutes that the batch touches again."""
-    seen = warehouse.table(MINUTE_TICKS)
-    days = seen.partitions_of(ticks)
-    seen.append_new(ticks.distinct(), TICK_KEY, days)
-
-    key, minute = ["symbol", "minute_ms"], floor_to("time_ms", MINUTE_MS).alias("minute_ms")
-    touched = materialize(ticks.select("symbol", minute).distinct())
-    minutes = (
-        seen.read(days)
-        .select("*", minute)
-        .join(touched, key, "left_semi")
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("tick_count"),
-            F.sum("qty").alias("qty"),
-            F.sum("quote_qty").alias("quote_qty"),
-            ratio(F.sum("quote_qty"), F.sum("qty")).alias("vwap"),
-            F.max("time_ms").alias("last_ms"),
-        )
+    """Count the new ones in a batch of sound ticks, and publish the minutes of the days that the batch touches."""
+    events = ticks.withColumns(
+        {"minute_ms": floor_to("time_ms", MINUTE_MS), "tick_count": F.lit(1), "last_ms": F.col("time_ms")}
     )
-    warehouse.table(MINUTE_VWAP).upsert(materialize(minutes), key, days)
+    days = TICK_TALLIES.add(warehouse, events, "tick_id")
+    minutes = TICK_TALLIES.totals(warehouse, days).withColumn("vwap", ratio("quote_qty", "qty"))
+    warehouse.table(MINUTE_VWAP).replace(minutes)
 
 
 def ingest_pages(warehouse: Warehouse, tick_pages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -80,5 +59,5 @@ def ingest_pages(warehouse: Warehouse, tick_pages: DataFrame, every: str | None
 
 def track_minute_vwap(warehouse: Warehouse, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each symbol's volume-weighted price per minute current in ``live.minute_vwap``."""
-    rows = sound_ticks(ticks).select(*TICK_AMOUNTS)
+    rows = sound_ticks(ticks).select(*TICK_KEY, "time_ms", *AMOUNTS)
     return start_stream(warehouse, MINUTE_VWAP.name, rows, partial(absorb_minute_ticks, warehouse), every)
