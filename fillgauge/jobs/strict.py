@@ -44,8 +44,8 @@ def inspect_batches(runs: DataFrame, lines: DataFrame, good: DataFrame, bad: Dat
 def load_strictly(warehouse: Warehouse, runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply ``runs`` in order and return the ``OUTCOME`` of each.
 
-    A batch replaces its day only if it has no bad line, no order twice, and no order that is stored on another day. That
-    last check depends on the runs before, so the list of runs is walked one by one. Their rows stay on the executors.
+    A batch replaces its day only if it has no bad line, no order twice, and no order that is stored on another day.
+    That last check depends on the runs before, so the runs are walked one by one. Their rows stay on the executors.
     """
     table, exported = warehouse.table(ORDERS), warehouse.table(EXPORTED_SWAPS)
     good = decode_lines(warehouse, lines)
@@ -58,7 +58,8 @@ def load_strictly(warehouse: Warehouse, runs: DataFrame, lines: DataFrame) -> Da
         batch = exported.read([run.run_id]).where(Period.of_days(run.day).holds_time("block_time"))
         stored_keys = 0
         if run.batch_rows and any(rows for day, rows in day_rows.items() if day != run.day):
-            stored_keys = table.read_outside([run.day]).join(batch, "order_uid", "left_semi").count()
+            orders = batch.select("order_uid").distinct()
+            stored_keys = table.read_outside([run.day]).join(orders, "order_uid").count()
         if not run.lines:
             status = "missing"
         elif run.bad_lines or run.repeated_keys or stored_keys:
@@ -67,7 +68,7 @@ def load_strictly(warehouse: Warehouse, runs: DataFrame, lines: DataFrame) -> Da
             status = "loaded"
             table.replace(batch, [run.day])
             day_rows[run.day] = run.batch_rows
-        outcomes.append(run.asDict() | {"stored_keys": stored_keys, "status": status, "table_rows": sum(day_rows.values())})
+        outcomes.append(dict(run.asDict(), stored_keys=stored_keys, status=status, table_rows=sum(day_rows.values())))
     columns = {name: [outcome[name] for outcome in outcomes] for name in OUTCOME}
     return warehouse.spark.createDataFrame(pa.table(columns), ddl(OUTCOME))
 

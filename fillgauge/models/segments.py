@@ -33,9 +33,10 @@ def profile_traders(swaps: DataFrame) -> DataFrame:
 def segment_traders(swaps: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """``profile_traders`` with a ``segment``: k-means on the standardised features, the best of several starts."""
     profiles = materialize(profile_traders(swaps))
-    if profiles.isEmpty():
+    features = profiles.drop("trader")
+    if len(features.distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
-    vectors = VectorAssembler(inputCols=profiles.drop("trader").columns, outputCol="raw").transform(profiles)
+    vectors = VectorAssembler(inputCols=features.columns, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
     fits = (
         partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.002, predictionCol="segment").fit, scaled)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fillgauge.functions.aggregates import combined
 from fillgauge.functions.time import DAY_MS, HOUR_MS, day_of_ms, floor_to
 from fillgauge.operators.beat import BLOCK_MS, Beat
 from fillgauge.operators.skew import join_back
@@ -22,22 +23,15 @@ def _neighbours(in_order: WindowSpec) -> tuple[Column, Column]:
     return before, F.expr("lead(least) IGNORE NULLS").over(in_order)
 
 
-def _answer(timeline: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The probes of ``timeline`` with what comes ``before`` and ``after`` them within their ``group``."""
-    is_probe = F.isnotnull("offset")
-    before, after = _neighbours(Window.partitionBy(*group).orderBy("at", is_probe))
-    return timeline.withColumns({"before": before, "after": after}).where(is_probe)
-
-
-def _answer_in_buckets(timeline: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Answer within each bucket, and complete the answers from a summary that has one row per bucket."""
-    bucket = [*keys, "bucket"]
+def _in_buckets(timeline: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """``timeline`` cut into buckets. At both its ends, each gets a row that stands for everything beyond."""
     timeline = timeline.withColumn("bucket", floor_to("at", width))
-    summary = timeline.groupBy(*bucket).agg(F.max("greatest").alias("greatest"), F.min("least").alias("least"))
+    buckets = timeline.groupBy(*keys, "bucket").agg(*combined({"greatest": F.max, "least": F.min}))
+    # This window sees one row per bucket, so it grows with the calendar and not with the data.
     earlier, later = _neighbours(Window.partitionBy(*keys).orderBy("bucket"))
-    beyond = summary.select(*bucket, earlier.alias("earlier"), later.alias("later"))
-    completed = {"before": F.greatest("before", "earlier"), "after": F.coalesce("after", "later")}
-    return _answer(timeline, bucket).join(beyond, bucket).withColumns(completed)
+    ends = F.explode(F.array(F.col("bucket") - 1, F.col("bucket") + width))
+    beyond = buckets.withColumns({"greatest": earlier, "least": later}).withColumn("at", ends)
+    return timeline.unionByName(beyond, allowMissingColumns=True)
 
 
 def look_up(
@@ -75,9 +69,12 @@ def look_up(
     )
     timeline = cells.unionByName(probes, allowMissingColumns=True)
     if same_day and beat.bucket_width >= DAY_MS:
-        answers = _answer(timeline, group)
+        bucket = group
     else:
-        answers = _answer_in_buckets(timeline, group, beat.bucket_width)
+        timeline, bucket = _in_buckets(timeline, group, beat.bucket_width), [*group, "bucket"]
+    is_probe = F.isnotnull("offset")
+    before, after = _neighbours(Window.partitionBy(*bucket).orderBy("at", is_probe))
+    answers = timeline.withColumns({"before": before, "after": after}).where(is_probe)
     return answers.select(*group, time, "offset", "before", "after")
 
 

@@ -47,6 +47,11 @@ def tick_times(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return timed_ticks(ticks).select(*keys, F.col("time_ms").alias("ts"))
 
 
+def trade_times(trades: DataFrame) -> DataFrame:
+    """The distinct symbols and times ``ts`` of ``trades``."""
+    return trades.select("symbol", F.col("trade_ts").alias("ts")).distinct()
+
+
 def tape_position() -> Column:
     """A number that orders ticks by time and then id. Spark can hash an aggregate by it; by a struct, it must sort."""
     return F.col("time_ms").cast("decimal(16,0)") * F.lit(Decimal(2**64)) + F.col("tick_id")
@@ -106,7 +111,7 @@ def selected_points(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def ticks_in_spans(ticks: DataFrame, trades: DataFrame, span: range) -> DataFrame:
     """The ticks that lie in the ``span`` around a trade of their symbol, and some more."""
-    return narrow_to_spans(ticks, "time_ms", trades.select("symbol", F.col("trade_ts").alias("ts")), span)
+    return narrow_to_spans(ticks, "time_ms", trade_times(trades), span)
 
 
 def with_baseline_price(

@@ -18,14 +18,14 @@ from fillgauge.operators.beat import Beat
 from fillgauge.operators.narrowing import narrow_to
 from fillgauge.operators.skew import join_back
 
-_SLOTS_PER_SPAN = 4
+_SLOTS_PER_SPAN = 2
 
 
 def narrow_to_spans(events: DataFrame, event_time: str, times: DataFrame, span: range) -> DataFrame:
     """All ``events`` in the span of one of the ``times``, and some just outside. ``times`` has keys and ``ts``."""
     width, ts = max(len(span) // _SLOTS_PER_SPAN, 1), F.col("ts")
     reached = F.sequence(floor_to(ts + span[0], width), ts + span[-1], F.lit(width))
-    slots = times.distinct().withColumn("slot", F.explode(reached)).drop("ts")
+    slots = times.withColumn("slot", F.explode(reached)).drop("ts")
     return narrow_to(events.withColumn("slot", floor_to(event_time, width)), slots).drop("slot")
 
 

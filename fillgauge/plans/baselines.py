@@ -66,7 +66,8 @@ def score_nearest_within(trades: DataFrame, ticks: DataFrame, window_ms: int = C
     keys, ticks = ["symbol"], sound_ticks(ticks)
     nearest = nearer_ts(F.col("before"), F.col("after"))
     near_enough = F.when(distance_ms("trade_ts", nearest) < window_ms, nearest).alias("baseline_ts")
-    chosen = look_up(trades, tick_times(ticks, keys), keys, "trade_ts").select(*keys, "trade_ts", near_enough)
+    nearby = tick_times(ticks_in_spans(ticks, trades, range(1 - window_ms, window_ms)), keys)
+    chosen = look_up(trades, nearby, keys, "trade_ts").select(*keys, "trade_ts", near_enough)
     matched = trades.join(with_baseline_price(chosen, ticks, keys), [*keys, "trade_ts"], "left")
     return _scored(matched, "baseline_ts", "baseline_price")
 

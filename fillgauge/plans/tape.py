@@ -12,7 +12,17 @@ from fillgauge.operators.asof import look_up
 from fillgauge.operators.beat import BLOCK_MICROS
 from fillgauge.operators.keyed import side_by_side
 from fillgauge.operators.narrowing import narrow_to
-from fillgauge.operators.points import AMOUNTS, distinct_ticks, sound_ticks, tape_position, timed_ticks, vwap_intervals
+from fillgauge.operators.points import (
+    AMOUNTS,
+    BUCKET_KEY,
+    distinct_ticks,
+    per_bucket,
+    sound_ticks,
+    tape_position,
+    tick_totals,
+    timed_ticks,
+    vwap_intervals,
+)
 from fillgauge.operators.spikes import find_spikes
 from fillgauge.operators.successors import with_next
 from fillgauge.periods import DEFAULT_LOGICAL_TIME, Period
@@ -32,19 +42,24 @@ PAGE_SIZE = 1_000
 _ID_BUCKETS = (2**20, 2**42)
 
 
+def _traded_bars(distinct: DataFrame) -> DataFrame:
+    return (
+        distinct.withColumn("position", tape_position())
+        .groupBy(*BUCKET_KEY)
+        .agg(
+            F.min_by("price", "position").alias("open_price"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.max_by("price", "position").alias("close_price"),
+            *tick_totals(),
+        )
+    )
+
+
 def filled_bars(ticks: DataFrame, bar_ms: int = BAR_MS) -> DataFrame:
     """Price bars from each symbol's first tick to its last. A bar without ticks repeats the previous close."""
-    prints = distinct_ticks(sound_ticks(ticks).where(F.col("price") > 0), "time_ms", "price", *AMOUNTS)
-    placed = prints.withColumn("position", tape_position())
-    traded = placed.groupBy("symbol", floor_to("time_ms", bar_ms).alias("start")).agg(
-        F.min_by("price", "position").alias("open_price"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.max_by("price", "position").alias("close_price"),
-        F.count("*").alias("tick_count"),
-        F.sum("qty").alias("qty"),
-        ratio(F.sum("quote_qty"), F.sum("qty")).alias("vwap"),
-    )
+    prints = sound_ticks(ticks).where(F.col("price") > 0)
+    traded = per_bucket(prints, ["price", *AMOUNTS], _traded_bars, bar_ms).withColumnRenamed("bucket", "start")
     until_next = F.sequence("start", F.coalesce(F.col("next_start") - bar_ms, "start"), F.lit(bar_ms))
     bars = with_next(traded, ["symbol"], "start", widths=()).withColumn("bar_ms", F.explode(until_next))
 
@@ -58,7 +73,7 @@ def filled_bars(ticks: DataFrame, bar_ms: int = BAR_MS) -> DataFrame:
         "close_price",
         F.zeroifnull(own("tick_count")).alias("tick_count"),
         amount_or_zero(own("qty")).alias("qty"),
-        own("vwap").alias("vwap"),
+        ratio(own("quote_qty"), "qty").alias("vwap"),
     )
 
 

@@ -122,13 +122,13 @@ class Table:
         self._overwrite(self._laid_out(rows), partitions)
 
     def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
-        """Like ``replace``, for ``rows`` that could not be computed again if a stop left ``partitions`` half replaced."""
+        """Like ``replace``, for ``rows`` that cannot be computed again from half-replaced ``partitions``."""
         self._overwrite_with_journal(self._laid_out(rows), partitions)
 
     def upsert(self, rows: DataFrame, keys: DataFrame, partitions: Collection) -> None:
         """Remove the stored rows that have one of ``keys``, and add ``rows``. Both lie within ``partitions``.
 
-        Stored rows that surely stay are copied without a shuffle. ``keys`` is read several times, so it should be cheap.
+        Stored rows that surely stay are copied without a shuffle. ``keys`` is read twice, so it should be cheap.
         """
         if not any(map(self._files, partitions)):
             self.replace(rows)

@@ -11,7 +11,7 @@ from fillgauge.schemas import TICK_JSON, TICK_JSON_NAMES, TICK_KEY, ddl
 # Of the copies of a tick, the last in this order is the one to believe.
 COPY_ORDER = ["page_id", "position"]
 
-_ENVELOPE = f"ticks array<struct<{ddl(TICK_JSON)}>>, whole boolean, corrupt string"
+_ENVELOPE = f"arrays array<array<struct<{ddl(TICK_JSON)}>>>, whole boolean, corrupt string"
 _STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark reads the quoted amount "1,5" as 15 without complaint.
@@ -26,9 +26,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     # On a bare array, from_json nulls unreadable fields, accepts a lone object and ignores trailing text. Inside an
     # object, it reports all three.
-    envelope = F.concat(F.lit('{"ticks":'), "body", F.lit(',"whole":true}'))
+    envelope = F.concat(F.lit('{"arrays":['), "body", F.lit('],"whole":true}'))
     # Passing through a generator keeps later filters from parsing the body once more.
     parsed = pages.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
+    parsed = parsed.withColumn("ticks", F.when(F.array_size("arrays") == 1, F.get("arrays", 0)))
     unreadable = F.isnotnull("corrupt") | F.isnull("whole") | F.isnull("ticks")
     reason = (
         F.when(F.isnull("body") | (F.col("body") == ""), "no_body")

@@ -1,5 +1,6 @@
 """Streams that score swaps as they arrive."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fillgauge.concurrency import run_together
 from fillgauge.operators.band import find_baselines
-from fillgauge.operators.points import AMOUNTS, sound_ticks, tick_times
+from fillgauge.operators.points import AMOUNTS, sound_ticks, tick_times, timed_ticks, trade_times
 from fillgauge.operators.spans import narrow_to_spans
 from fillgauge.periods import Period
 from fillgauge.plans.baselines import score_nearest_within
@@ -38,27 +39,24 @@ DAILY_FIGURES = TableSpec(
 )
 
 
-def _trade_times(trades: DataFrame) -> DataFrame:
-    return trades.select("symbol", F.col("trade_ts").alias("ts"))
-
-
-def _stored_near(table: Table, times: DataFrame) -> DataFrame:
-    """The stored rows within the window of one of ``times``, and some more. Only their days are opened."""
-    reach = F.explode(F.array(F.col("ts") + _WINDOW[0], F.col("ts") + _WINDOW[-1]))
-    days = table.partitions_of(times.select(reach.alias(table.spec.time)))
-    return narrow_to_spans(table.read(days), table.spec.time, times, _WINDOW)
+def _days_near(table: Table, times: DataFrame) -> list[date]:
+    """The days that the windows around ``times`` reach."""
+    ends = F.explode(F.array(F.col("ts") + _WINDOW[0], F.col("ts") + _WINDOW[-1]))
+    return table.partitions_of(times.select(ends.alias(table.spec.time)))
 
 
 def absorb_trading(warehouse: Warehouse, markets: DataFrame, batch: DataFrame) -> None:
-    """Store a batch of swaps and ticks, and match its swaps as well as the earlier ones that its ticks come close to."""
+    """Store a batch of swaps and ticks, and match its swaps and the earlier ones that its ticks come close to."""
     arrived_swaps, arrived_ticks, matches = map(warehouse.table, (ARRIVED_SWAPS, ARRIVED_TICKS, MATCHES))
-    trades, ticks = market_swaps(batch.select("swap.*"), markets), sound_ticks(batch.select("tick.*"))
+    trades, ticks = market_swaps(batch.select("swap.*"), markets), timed_ticks(batch.select("tick.*"))
     run_together(warehouse.spark, partial(arrived_swaps.append, trades), partial(arrived_ticks.append, ticks))
 
-    arrivals = _trade_times(trades).union(tick_times(batch.select("tick.*"), ["symbol"]))
-    affected = materialize(_stored_near(arrived_swaps, arrivals).distinct())
-    scored = score_nearest_within(affected, _stored_near(arrived_ticks, _trade_times(affected)), _WINDOW.stop)
-    matches.upsert(scored, affected.select(*MARKET_SWAP_KEY), matches.partitions_of(affected))
+    arrivals = trade_times(trades).union(tick_times(ticks, ["symbol"]))
+    reachable = arrived_swaps.read(_days_near(arrived_swaps, arrivals))
+    affected = materialize(narrow_to_spans(reachable, "trade_ts", arrivals, _WINDOW).distinct())
+    if days := _days_near(matches, trade_times(affected)):
+        scored = score_nearest_within(affected, arrived_ticks.read(days), _WINDOW.stop)
+        matches.upsert(scored, affected.select(*MARKET_SWAP_KEY), days)
 
 
 def absorb_first_swaps(warehouse: Warehouse, tape: DataFrame, pair: Pair, firsts: DataFrame) -> None:
@@ -79,7 +77,8 @@ def match_streams(
     warehouse: Warehouse, swaps: DataFrame, ticks: DataFrame, markets: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep every streamed swap in ``live.matches``, scored against the nearest streamed point within ten seconds."""
-    swap_rows, tick_rows = swaps.select(F.struct(*_SWAP).alias("swap")), ticks.select(F.struct(*_TICK).alias("tick"))
+    swap_rows = swaps.select(F.struct(*_SWAP).alias("swap"))
+    tick_rows = sound_ticks(ticks).select(F.struct(*_TICK).alias("tick"))
     both = swap_rows.unionByName(tick_rows, allowMissingColumns=True)
     return start_stream(warehouse, MATCHES.name, both, partial(absorb_trading, warehouse, markets), every)
 

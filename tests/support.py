@@ -1,13 +1,18 @@
 """Helpers shared by the tests."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row
 
+from fillgauge import crosscheck
 from fillgauge.schemas import INPUTS
 
 
@@ -23,9 +28,36 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def sql_records(sql: str, data_dir: str) -> list[dict]:
-    columns, rows = run_sql(sql, data_dir)
-    return [dict(zip(columns, row)) for row in rows]
+def stated_rows(name: str, data_dir: str) -> list[Row]:
+    """The result of the library's SQL statement ``name``."""
+    columns, rows = run_sql(crosscheck.statement(name), data_dir)
+    return [Row(*columns)(*row) for row in rows]
+
+
+def grouped(rows: Iterable, key: Callable[[object], Hashable]) -> dict[Hashable, list]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Raise ``Stop`` in place of the given call of a function, and expect the block to end with that."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_go_on(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop("stopped by the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, stop_or_go_on)
+        yield
 
 
 def _plain(value: object) -> object:
