@@ -3,7 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +12,23 @@ from fillgauge.catalog import entry_points
 from fillgauge.jobs.publishing import publish_days
 from fillgauge.jobs.staging import stage_landed_files
 from fillgauge.plans.pair import headline
+from fillgauge.rules import WETH_USDC, Pair
 from fillgauge.session import build_session
 from fillgauge.sinks.database import Database
 from fillgauge.sinks.warehouse import STAGING, Warehouse
 from fillgauge.sources.tables import read_tables, stream_table
 from fillgauge.streaming import quotes, swaps, ticks
 
-# The parameters of entry points that become options, and how their values are read.
+# The parameters of entry points that become options. Times without a zone are UTC.
 OPTIONS = {
-    "logical_time": datetime.fromisoformat,
-    "first_day": date.fromisoformat,
-    "last_day": date.fromisoformat,
-    "resume_as": str,
-    "start": datetime.fromisoformat,
-    "end": datetime.fromisoformat,
-    "cutoff": datetime.fromisoformat,
+    "logical_time": {"type": datetime.fromisoformat, "help": "work on the day before this time; by default, yesterday"},
+    "first_day": {"type": date.fromisoformat, "required": True},
+    "last_day": {"type": date.fromisoformat, "required": True, "help": "this day is included"},
+    "resume_as": {"help": "a name under which finished days are recorded, and skipped on the next start"},
+    "start": {"type": datetime.fromisoformat, "required": True},
+    "end": {"type": datetime.fromisoformat, "required": True, "help": "this time is excluded"},
+    "cutoff": {"type": datetime.fromisoformat, "required": True, "help": "learn before this time, and predict from it"},
+    "pair": {"type": Pair.parse, "default": WETH_USDC, "metavar": "BASE,QUOTE,SYMBOL"},
 }
 
 # Each stream with the tables that it follows and the tables that it reads whole.
@@ -40,10 +42,15 @@ STREAMS = {
 }
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.prefix) if args.warehouse else Warehouse.scratch(spark)
+
+
 def _run_entry_point(function: Callable[..., DataFrame], spark: SparkSession, args: Namespace) -> None:
-    options = {name: value for name, value in vars(args).items() if name in OPTIONS}
-    if getattr(args, "warehouse", None):
-        options["warehouse"] = Warehouse(spark, args.warehouse)
+    parameters = inspect.signature(function).parameters
+    options = {name: getattr(args, name) for name in parameters if name in OPTIONS}
+    if "warehouse" in parameters:
+        options["warehouse"] = _warehouse(spark, args)
     result = function(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -52,22 +59,38 @@ def _run_entry_point(function: Callable[..., DataFrame], spark: SparkSession, ar
 
 
 def _stage_files(spark: SparkSession, args: Namespace) -> None:
-    stage_landed_files(spark, args.swaps, args.ticks, Warehouse(spark, args.warehouse))
+    stage_landed_files(spark, args.swaps, args.ticks, _warehouse(spark, args), args.pair)
 
 
 def _show_headline(spark: SparkSession, args: Namespace) -> None:
-    Warehouse(spark, args.warehouse).table(STAGING).read().agg(headline()).show()
+    _warehouse(spark, args).table(STAGING).read().agg(headline(pair=args.pair)).show()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    publish_days(Warehouse(spark, args.warehouse), Database(args.url), args.day)
+    publish_days(_warehouse(spark, args), Database(args.url), args.day)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     start, followed, whole = STREAMS[args.name]
     streams = [stream_table(spark, f"{args.data}/{name}.parquet", name) for name in followed]
     inputs = [*streams, *read_tables(spark, args.data, *whole)]
-    start(Warehouse(spark, args.warehouse), *inputs, every=args.every).awaitTermination()
+    start(_warehouse(spark, args), *inputs, every=args.every).awaitTermination()
+
+
+def _add_warehouse_options(command: ArgumentParser, required: bool) -> None:
+    meaning = "the root folder of the warehouse" + ("" if required else "; without it, this is a dry run")
+    command.add_argument("--warehouse", required=required, help=meaning)
+    command.add_argument("--prefix", default="", help="what the names of its layers begin with in Spark's catalog")
+
+
+def _add_entry_point_options(command: ArgumentParser, function: Callable[..., DataFrame]) -> None:
+    command.add_argument("--data", required=True, help="the folder of the input tables")
+    command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
+    for name in inspect.signature(function).parameters:
+        if name in OPTIONS:
+            command.add_argument("--" + name.replace("_", "-"), **OPTIONS[name])
+        elif name == "warehouse":
+            _add_warehouse_options(command, required=False)
 
 
 def build_parser() -> ArgumentParser:
@@ -76,33 +99,32 @@ def build_parser() -> ArgumentParser:
 
     def add_command(name: str, summary: str, action: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, logical_time=datetime.now(UTC))
         return command
 
     for name, function in entry_points().items():
-        command = add_command(name, inspect.getdoc(function).splitlines()[0], partial(_run_entry_point, function))
-        command.add_argument("--data", required=True, help="the folder of the input tables")
-        command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
-        for parameter in inspect.signature(function).parameters.values():
-            flag = "--" + parameter.name.replace("_", "-")
-            if parameter.name in OPTIONS:
-                command.add_argument(flag, type=OPTIONS[parameter.name], default=parameter.default)
-            elif parameter.name == "warehouse":
-                command.add_argument(flag, help="the root folder of the warehouse; without it, this is a dry run")
+        summary = inspect.getdoc(function).splitlines()[0]
+        _add_entry_point_options(add_command(name, summary, partial(_run_entry_point, function)), function)
 
     stage = add_command("stage_files", "Fill the staging table from landed CSV and JSON files.", _stage_files)
     stage.add_argument("--swaps", required=True, help="the folder of CSV files")
     stage.add_argument("--ticks", required=True, help="the folder of JSON files, with a subfolder per symbol")
+    stage.add_argument("--pair", **OPTIONS["pair"])
+
     figure = add_command("headline", "Show the weighted improvement of the staging table as it is.", _show_headline)
+    figure.add_argument("--pair", **OPTIONS["pair"])
+
     publish = add_command("publish", "Copy days of the staging table to a SQL database.", _publish)
     publish.add_argument("--url", required=True, help="the JDBC URL of the database")
     publish.add_argument("--day", type=date.fromisoformat, action="append", help="a day to publish; by default all")
+
     stream = add_command("stream", "Keep live tables current while files land in the input tables.", _stream)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--data", required=True, help="the folder of the input tables")
+    stream.add_argument("--data", required=True, help="the folder of the input tables, which must be folders too")
     stream.add_argument("--every", help="the time between batches, such as '1 minute'; else it ends when caught up")
+
     for command in (stage, figure, publish, stream):
-        command.add_argument("--warehouse", required=True, help="the root folder of the warehouse")
+        _add_warehouse_options(command, required=True)
     return parser
 
 

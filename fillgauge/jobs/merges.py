@@ -10,7 +10,7 @@ from fillgauge.operators.keyed import changed_rows, last_per_key, later_by, side
 from fillgauge.plans.markets import MARKET_SWAP_KEY, SCORED, score_market_swaps, score_markets
 from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY, TICK_VALUES
 from fillgauge.scratch import materialize
-from fillgauge.sinks.table import TableSpec
+from fillgauge.sinks.table import Layout, TableSpec
 from fillgauge.sinks.warehouse import SWAP_ORDER, TAPE, Warehouse
 from fillgauge.sources.pages import latest_copies
 from fillgauge.sources.swaps import market_swaps
@@ -19,10 +19,8 @@ from fillgauge.sources.tables import read_tables
 # A fill remembers the line that it came from, so an older extract that is merged later cannot set it back.
 _ORIGIN = {"run_id": "bigint", "line_id": "bigint"}
 
-FILLS = TableSpec("raw", "fills", {**SWAP_FIELDS, **_ORIGIN}, time="block_time", order=SWAP_ORDER, drops_copies=True)
-MARKET_RESULTS = TableSpec(
-    "staging", "market_improvements", SCORED, time="trade_ts", order=("symbol", "trade_ts", "order_uid")
-)
+FILLS = TableSpec("raw", "fills", {**SWAP_FIELDS, **_ORIGIN}, "block_time", SWAP_ORDER, Layout.DISTINCT_RANGES)
+MARKET_RESULTS = TableSpec("staging", "market_improvements", SCORED, "trade_ts", ("symbol", "trade_ts"))
 
 # A baseline price counts as changed when it moves by more than this fraction.
 PRICE_NOISE = 1e-9

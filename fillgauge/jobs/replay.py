@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from fillgauge.concurrency import run_together
 from fillgauge.functions.time import day_of_ms
-from fillgauge.jobs.daily import pair_copies, store
-from fillgauge.jobs.decoding import decode_lines
+from fillgauge.jobs.daily import store
+from fillgauge.jobs.decoding import decode_lines, decode_pages_for
 from fillgauge.jobs.staging import stage_from_raw
 from fillgauge.operators.constraints import conform
 from fillgauge.operators.keyed import first_per_key, last_per_key
+from fillgauge.periods import Period
 from fillgauge.plans.pair import headline
 from fillgauge.rules import CLASSIC, WETH_USDC, Pair
 from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY
 from fillgauge.scratch import materialize
-from fillgauge.sinks.table import TableSpec
+from fillgauge.sinks.table import Layout, TableSpec
 from fillgauge.sinks.warehouse import RAW_SWAPS, RAW_TICKS, STAGING, SWAP_ORDER, Warehouse
-from fillgauge.sources.exports import lines_of_run_day, newest_runs
+from fillgauge.sources.exports import dated_runs, lines_of_run_day, newest_runs
 from fillgauge.sources.pages import COPY_ORDER
 from fillgauge.sources.swaps import extract_swaps, of_pair
 from fillgauge.sources.tables import read_tables
 
 APPLIED_RUNS = TableSpec("control", "applied_runs", {"run_id": "bigint"})
-PAIR_FILLS = TableSpec("raw", "pair_fills", {**SWAP_FIELDS, "run_id": "bigint"}, time="block_time", order=SWAP_ORDER)
+PAIR_FILLS = TableSpec(
+    "raw", "pair_fills", {**SWAP_FIELDS, "run_id": "bigint"}, "block_time", SWAP_ORDER, Layout.RANGES
+)
 
 
 def ticks_known_to_runs(copies: DataFrame, runs: DataFrame) -> DataFrame:
@@ -47,8 +50,12 @@ def replay_runs(
     days = applied.partitions_of(due)
     if not days:
         return days
+    runs_of_due_days = dated_runs(runs).where(F.col("day").isin(days))
+    pair_pages = pages.where(F.col("symbol") == pair.symbol)
     good, copies = run_together(
-        warehouse.spark, lambda: decode_lines(warehouse, lines), lambda: pair_copies(warehouse, pages, pair)
+        warehouse.spark,
+        lambda: decode_lines(warehouse, lines.join(runs_of_due_days, "run_id", "left_semi")),
+        lambda: decode_pages_for(warehouse, pair_pages, Period.of_days(min(days), max(days))),
     )
     swaps = first_per_key(lines_of_run_day(good.where(of_pair(pair)), due), ["day", "order_uid"], ["line_id"])
     batch = [(RAW_SWAPS, conform(swaps, RAW_SWAPS.columns)), (RAW_TICKS, ticks_known_to_runs(copies, due))]

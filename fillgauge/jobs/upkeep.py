@@ -13,14 +13,14 @@ from fillgauge.periods import Period
 from fillgauge.plans.pair import pair_ticks
 from fillgauge.rules import WETH_USDC, Pair
 from fillgauge.schemas import INPUTS, SWAP_KEY
-from fillgauge.sinks.table import Table, TableSpec
+from fillgauge.sinks.table import Layout, Table, TableSpec
 from fillgauge.sinks.warehouse import RAW_SWAPS, RAW_TICKS, STAGING, TAPE, Warehouse
 from fillgauge.sources.swaps import extract_swaps
 from fillgauge.sources.tables import read_table, read_tables
 
-# The inputs as they came, copies included. Copies tie in every sort order, so these tables declare none.
-ARCHIVED_SWAPS = TableSpec("archive", "swaps", INPUTS["swaps"], time="block_time")
-ARCHIVED_TICKS = TableSpec("archive", "ticks", INPUTS["ticks"], time="time_ms")
+# The inputs as they came, copies included.
+ARCHIVED_SWAPS = TableSpec("archive", "swaps", INPUTS["swaps"], time="block_time", layout=Layout.AS_ARRIVED)
+ARCHIVED_TICKS = TableSpec("archive", "ticks", INPUTS["ticks"], time="time_ms", layout=Layout.AS_ARRIVED)
 
 DEFAULT_DELETE_START = datetime(2024, 2, 28, 18, 30, tzinfo=UTC)
 DEFAULT_DELETE_END = datetime(2024, 3, 1, tzinfo=UTC)

@@ -5,7 +5,7 @@ train in a few passes whatever the number of rows, and their coefficients can be
 """
 
 import math
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import as_double, clamp
-from fillgauge.functions.time import DAY_MS, epoch_ms
+from fillgauge.functions.time import DAY_MS
+from fillgauge.periods import DEFAULT_CUTOFF, first_ms_from
 from fillgauge.plans.markets import MARKET_SWAP_KEY, is_fresh, market_improvements
 from fillgauge.scratch import materialize
 
-DEFAULT_CUTOFF = datetime(2024, 3, 3, tzinfo=UTC)
-
 # The swap columns that scored swaps must carry.
 ORDER_FIELDS = ["order_type", "partial_fill", "usd_value"]
 
@@ -55,7 +54,7 @@ def _split(scored: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     inputs = {"market": F.concat(F.lit("market "), "symbol"), **_features()}
     examples = scored.where(is_fresh()).withColumns(inputs)
     examples = materialize(examples.select(*MARKET_SWAP_KEY, "trade_ts", "improvement_bps", *inputs))
-    earlier = F.col("trade_ts") < epoch_ms(F.lit(cutoff))
+    earlier = F.col("trade_ts") < first_ms_from(cutoff)
     return examples.where(earlier), examples.where(~earlier)
 
 

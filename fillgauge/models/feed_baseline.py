@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import as_double, ratio
 from fillgauge.functions.time import MINUTE_MS, epoch_ms, floor_to
-from fillgauge.models.execution import DEFAULT_CUTOFF
 from fillgauge.operators.points import distinct_ticks, sound_ticks
+from fillgauge.periods import DEFAULT_CUTOFF, first_ms_from
 from fillgauge.scratch import materialize
 from fillgauge.sources.quotes import distinct_quotes
 from fillgauge.sources.tables import read_tables
@@ -113,7 +113,7 @@ def estimate_prices(values: DataFrame, feeds: DataFrame, drift: float) -> DataFr
 def estimate_exchange(feed_prices: DataFrame, ticks: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the minutes before ``cutoff``, and set the estimates of later ones beside the true price, if any."""
     values, exchange = materialize(feed_minutes(feed_prices)), materialize(exchange_minutes(ticks))
-    earlier = F.col("minute_ms") + MINUTE_MS <= epoch_ms(F.lit(cutoff))
+    earlier = F.col("minute_ms") + MINUTE_MS <= first_ms_from(cutoff)
     known = exchange.where(earlier)
     estimates = estimate_prices(values, materialize(learn_feeds(values, known)), learn_drift(known))
     later = estimates.where(~earlier).join(exchange, _CELL, "left")

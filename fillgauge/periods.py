@@ -7,10 +7,11 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The run and the range of days that entry points work on when they are given no others.
+# The run, the range of days and the end of training that entry points use when they are given no others.
 DEFAULT_LOGICAL_TIME = datetime(2024, 3, 1, 9, 0, 0, 123456, tzinfo=UTC)
 DEFAULT_FIRST_DAY = date(2024, 2, 25)
 DEFAULT_LAST_DAY = date(2024, 3, 5)
+DEFAULT_CUTOFF = datetime(2024, 3, 3, tzinfo=UTC)
 
 _DAY = timedelta(days=1)
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -20,8 +21,9 @@ def _in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _first_ms_from(moment: datetime) -> int:
-    return -((_EPOCH - moment) // timedelta(milliseconds=1))
+def first_ms_from(moment: datetime) -> int:
+    """The first whole millisecond since the epoch that is not before ``moment``."""
+    return -((_EPOCH - _in_utc(moment)) // timedelta(milliseconds=1))
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,11 @@ class Period:
 
     @property
     def start_ms(self) -> int:
-        return _first_ms_from(self.start)
+        return first_ms_from(self.start)
 
     @property
     def end_ms(self) -> int:
-        return _first_ms_from(self.end)
+        return first_ms_from(self.end)
 
     @property
     def days(self) -> list[date]:

@@ -9,7 +9,8 @@ from fillgauge.functions.text import atoms_equal_units, is_digits, normal_symbol
 from fillgauge.functions.time import day_of, day_of_ms, month_of
 from fillgauge.operators.narrowing import narrow_to
 from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY
-from fillgauge.sources.exports import RUN_ORDER, good_lines, landed_runs, parse_lines
+from fillgauge.sources.exports import RUN_ORDER, good_lines, landed_runs, newest_runs, parse_lines
+from fillgauge.sources.pages import page_ticks, parse_pages
 from fillgauge.sources.swaps import distinct_swaps
 from fillgauge.sources.tables import read_tables
 
@@ -127,6 +128,28 @@ def diff_extracts(lines: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def find_late_ticks(pages: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per symbol and day, how many ticks first arrived after the day's last successful run; all, if it had none."""
+    arrivals = (
+        page_ticks(parse_pages(pages))
+        .groupBy(*TICK_KEY, day_of_ms("time_ms").alias("day"))
+        .agg(F.min("fetched_at").alias("arrived_at"))
+        .groupBy("symbol", "day", "arrived_at")
+        .count()
+    )
+    late = F.when(F.col("arrived_at") <= F.col("ran_at"), 0).otherwise(F.col("count"))
+    return (
+        arrivals.join(newest_runs(runs, lines), "day", "left")
+        .groupBy("symbol", "day", "run_id")
+        .agg(
+            F.sum("count").alias("tick_count"),
+            F.sum(late).alias("late_ticks"),
+            F.max("arrived_at").alias("complete_at"),
+        )
+        .withColumn("reload", F.col("late_ticks") > 0)
+    )
+
+
 def swap_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swaps whose fields are missing or contradict each other."""
     return audit_fields(*read_tables(spark, data_dir, "swaps", "tokens"))
@@ -145,3 +168,8 @@ def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the upstream source restated between two extracts of a day."""
     return diff_extracts(*read_tables(spark, data_dir, "swap_exports", "load_runs"))
+
+
+def days_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days need another run, because pages brought further ticks after the last one."""
+    return find_late_ticks(*read_tables(spark, data_dir, "tick_pages", "load_runs", "swap_exports"))

@@ -15,6 +15,7 @@ from fillgauge.operators.points import distinct_ticks
 from fillgauge.operators.skew import join_back
 from fillgauge.plans.markets import is_fresh, is_matched, market_improvements
 from fillgauge.schemas import SWAP_KEY
+from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import market_swaps
 from fillgauge.sources.tables import read_table, read_trading
 
@@ -64,6 +65,36 @@ def daily_trend(scored: DataFrame, trailing_days: int = 7) -> DataFrame:
     return days.withColumns(trends).drop("gain", "weight")
 
 
+def explain_daily_change(scored: DataFrame) -> DataFrame:
+    """Split each day's change in the dollar-weighted improvement of all markets among them. Needs ``usd_value``.
+
+    A market's ``rate_effect_bps`` comes from executing better or worse than the day before, and its ``mix_effect_bps``
+    from gaining or losing volume while above or below the average. Together they add up to the day's change. Days that
+    do not follow another day with valued swaps are left out.
+    """
+    markets = (
+        scored.where(is_matched() & (F.col("usd_value") > 0))
+        .groupBy("symbol", _trade_day())
+        .agg(F.sum("usd_value").alias("usd"), weighted_mean("improvement_bps", "usd_value").alias("bps"))
+    )
+    # This window sees one row per market.
+    whole_day = Window.partitionBy("day")
+    volume_share = ratio("usd", F.sum("usd").over(whole_day))
+    today = materialize(markets.select("symbol", "day", volume_share.alias("share"), "bps"))
+    yesterday = today.withColumn("day", F.date_add("day", 1)).toDF("symbol", "day", "previous_share", "previous_bps")
+    both = today.join(yesterday, ["symbol", "day"], "full").fillna(0, ["share", "previous_share"])
+
+    now, before = F.col("share"), F.col("previous_share")
+    overall, previous_overall = F.sum(now * F.col("bps")), F.sum(before * F.col("previous_bps"))
+    totals = {"overall_bps": overall.over(whole_day), "previous_overall_bps": previous_overall.over(whole_day)}
+    usual_lead = F.coalesce("previous_bps", "bps") - F.col("previous_overall_bps")
+    effects = {
+        "rate_effect_bps": F.zeroifnull(now * (F.col("bps") - F.col("previous_bps"))),
+        "mix_effect_bps": (now - before) * usual_lead,
+    }
+    return both.withColumns(totals).dropna(subset=list(totals)).withColumns(effects)
+
+
 def break_down(scored: DataFrame) -> DataFrame:
     """Improvement by every subset of market, side, order type and size. Needs ``order_type`` and ``usd_value``."""
     dimensions = ["symbol", "side", "order_type", "size_band"]
@@ -252,6 +283,11 @@ def improvement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return break_down(market_improvements(spark, data_dir, ["order_type", "usd_value"]))
 
 
+def improvement_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the overall improvement moved since the day before: which markets, and by execution or by volume."""
+    return explain_daily_change(market_improvements(spark, data_dir, ["usd_value"]))
+
+
 def trader_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each trader gained or lost against the exchange."""
     return score_traders(market_improvements(spark, data_dir, ["trader", "usd_value"]))

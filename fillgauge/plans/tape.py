@@ -28,16 +28,13 @@ from fillgauge.operators.successors import with_next
 from fillgauge.periods import DEFAULT_LOGICAL_TIME, Period
 from fillgauge.schemas import TICK_KEY, TICK_VALUES
 from fillgauge.scratch import materialize
-from fillgauge.sources.pages import index_pages, latest_copies, page_ticks, parse_pages
+from fillgauge.sources.pages import PAGE_SIZE, index_pages, latest_copies, page_ticks, parse_pages
 from fillgauge.sources.swaps import distinct_swaps, with_market
 from fillgauge.sources.tables import read_table, read_tables, read_trading
 
 BAR_MS = 5 * MINUTE_MS
 SILENCE_MS = 10 * MINUTE_MS
 
-# The most ticks that the exchange's history service returns for one request.
-PAGE_SIZE = 1_000
-
 # With these bucket widths no group exceeds 2**22 rows, however ids are spread over 64 bits.
 _ID_BUCKETS = (2**20, 2**42)
 

@@ -1,6 +1,7 @@
 """What is measured, and by which rules."""
 
 from dataclasses import dataclass
+from typing import Self
 
 # The values that each rule can take.
 CHOICES = {
@@ -20,6 +21,12 @@ class Pair:
     quote: str
     symbol: str
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read a pair that is written like ``WETH,USDC,ETHUSDC``."""
+        base, quote, symbol = text.split(",")
+        return cls(base, quote, symbol)
+
     @property
     def spellings(self) -> list[str]:
         return [f"{self.base}-{self.quote}", f"{self.quote}-{self.base}"]

@@ -7,6 +7,7 @@ rows in place.
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,19 @@ from fillgauge.scratch import OwnFolder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Layout(Enum):
+    """How the rows of a write are spread over tasks and files."""
+
+    # Each partition gets as few files as its size allows.
+    COMPACT = auto()
+    # Files cover disjoint ranges of the table's order, which should end in columns that tell rows apart.
+    RANGES = auto()
+    # The same, and rows that tie in the order are copies, of which one is kept.
+    DISTINCT_RANGES = auto()
+    # No shuffle, for rows that already come roughly in time order.
+    AS_ARRIVED = auto()
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The definition of a table.
@@ -32,9 +46,7 @@ class TableSpec:
         columns: all columns but the partition column.
         time: the timestamp or epoch-millisecond column that ``day`` follows from. Without one, written rows must bring
             the partition column themselves.
-        order: the sort order within a partition. It also spreads a large partition evenly over tasks and files, so it
-            should end in columns that tell rows apart.
-        drops_copies: of the rows of one write that tie in ``order``, store only one. This needs no further shuffle.
+        order: the sort order within a file, by which readers can skip parts of it.
     """
 
     layer: str
@@ -42,13 +54,13 @@ class TableSpec:
     columns: Schema
     time: str | None = None
     order: Sequence[str] = ()
-    drops_copies: bool = False
+    layout: Layout = Layout.COMPACT
     partition: str = "day"
     partition_type: str = "date"
 
 
 class Table:
-    """One table. Partitions are named by their values, which are dates, integers or ``None``."""
+    """One table. Partitions are named by their values, such as dates, integers or ``None``."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, path: str) -> None:
         self.spark = spark
@@ -103,11 +115,11 @@ class Table:
         """Add ``rows``, matching columns by position."""
         self.append(rows.toDF(*self.spec.columns))
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], partitions: Collection | None = None) -> None:
-        """Add the ``rows`` whose key is not stored yet, looking only in ``partitions`` if they are given."""
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the ``rows`` whose key is not stored yet."""
         rows = self._typed(rows)
         if self.was_written():
-            known = narrow_to(self.read(partitions).select(*key), rows.select(*key))
+            known = narrow_to(self.read().select(*key), rows.select(*key))
             rows = rows.join(known, list(key), "left_anti")
         self.append(rows)
 
@@ -178,9 +190,15 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows, order = self._typed(rows), [self.spec.partition, *self.spec.order]
-        if self.spec.drops_copies:
-            return sorted_distinct(rows, order)
-        return rows.repartitionByRange(*order) if self.spec.order else rows.hint("rebalance", self.spec.partition)
+        match self.spec.layout:
+            case Layout.COMPACT:
+                return rows.hint("rebalance", self.spec.partition)
+            case Layout.RANGES:
+                return rows.repartitionByRange(*order)
+            case Layout.DISTINCT_RANGES:
+                return sorted_distinct(rows, order)
+            case Layout.AS_ARRIVED:
+                return rows
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         # Parquet keeps no statistics for Spark's default encoding of timestamps, and this is not a writer option.

@@ -8,18 +8,18 @@ from pyspark.sql import SparkSession
 
 from fillgauge import files, schemas
 from fillgauge.scratch import new_folder
-from fillgauge.sinks.table import Table, TableSpec
+from fillgauge.sinks.table import Layout, Table, TableSpec
 
 SWAP_ORDER = ("block_time", "order_uid", "tx_hash")
 TAPE_ORDER = ("time_ms", "symbol", "tick_id")
 
 # One pair's swaps and ticks, and the result of matching them.
-RAW_SWAPS = TableSpec("raw", "swaps", schemas.RAW_SWAPS, time="block_time", order=SWAP_ORDER)
-RAW_TICKS = TableSpec("raw", "ticks", schemas.RAW_TICKS, time="time_ms", order=("time_ms", "tick_id"))
-STAGING = TableSpec("staging", "price_improvements", schemas.PRICE_IMPROVEMENTS, time="trade_ts", order=("trade_ts",))
+RAW_SWAPS = TableSpec("raw", "swaps", schemas.RAW_SWAPS, "block_time", SWAP_ORDER, Layout.RANGES)
+RAW_TICKS = TableSpec("raw", "ticks", schemas.RAW_TICKS, "time_ms", ("time_ms", "tick_id"), Layout.RANGES)
+STAGING = TableSpec("staging", "price_improvements", schemas.PRICE_IMPROVEMENTS, "trade_ts", ("trade_ts",))
 
 # The ticks of all symbols.
-TAPE = TableSpec("raw", "tape", schemas.INPUTS["ticks"], time="time_ms", order=TAPE_ORDER, drops_copies=True)
+TAPE = TableSpec("raw", "tape", schemas.INPUTS["ticks"], "time_ms", TAPE_ORDER, Layout.DISTINCT_RANGES)
 
 # Input that could not be loaded, with the reason.
 REJECTED_FILLS = TableSpec("quarantine", "fills", {**schemas.SWAP_FIELDS, "reason": "string"}, time="block_time")

@@ -26,7 +26,8 @@ def read_swap_files(spark: SparkSession, folder: str, schema: Schema = INPUTS["s
     return materialize(reader.csv(folder))
 
 
-def read_tick_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Check and load the JSON files in the subfolders ``symbol=<symbol>``. A line holds a tick or an array of ticks."""
+def read_tick_files(spark: SparkSession, folder: str, symbol: str) -> DataFrame:
+    """Check and load the JSON files in the subfolder ``symbol=<symbol>``. A line holds a tick or an array of ticks."""
     records = spark.read.schema(ddl({**TICK_JSON, "symbol": "string"})).json(folder, mode="FAILFAST")
-    return materialize(records.select("symbol", *(F.col(field).alias(name) for name, field in TICK_JSON_NAMES.items())))
+    fields = (F.col(field).alias(name) for name, field in TICK_JSON_NAMES.items())
+    return materialize(records.where(F.col("symbol") == symbol).select("symbol", *fields))

@@ -1,13 +1,18 @@
 """Landed responses of the exchange's history service. The body of each page should be a JSON array of ticks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillgauge.functions.columns import ColumnOrName
+from fillgauge.functions.time import day_of_ms, floor_to
 from fillgauge.operators.keyed import last_per_key
-from fillgauge.operators.narrowing import in_range_of
+from fillgauge.operators.narrowing import narrow_to
 from fillgauge.periods import Period
 from fillgauge.schemas import TICK_JSON, TICK_JSON_NAMES, TICK_KEY, ddl
 
+# The most ticks that the history service returns for one request.
+PAGE_SIZE = 1_000
+
 # Of the copies of a tick, the last in this order is the one to believe.
 COPY_ORDER = ["page_id", "position"]
 
@@ -63,14 +68,34 @@ def latest_copies(copies: DataFrame) -> DataFrame:
     return last_per_key(copies, TICK_KEY, COPY_ORDER)
 
 
+def _id_block(tick_id: ColumnOrName) -> Column:
+    """Which run of ``PAGE_SIZE`` ids a tick is in. All its copies agree in this, even if they disagree in its time."""
+    return floor_to(tick_id, PAGE_SIZE)
+
+
 def latest_copies_in(copies: DataFrame, period: Period) -> DataFrame:
     """The ``latest_copies`` whose time is in ``period``.
 
-    A newer copy may move a tick out of the period, so pages cannot be skipped by their times. They can by their ids:
-    nothing outside the range of ids seen in the period is shuffled. This reads ``copies`` twice.
+    A newer copy may move a tick out of the period, so copies cannot be skipped by their times. They can by their ids:
+    only those near an id that is seen in the period are shuffled. This reads ``copies`` twice.
     """
-    inside = period.holds_ms("time_ms")
-    return latest_copies(copies.where(in_range_of(copies.where(inside), "tick_id"))).where(inside)
+    inside, blocked = period.holds_ms("time_ms"), copies.withColumn("id_block", _id_block("tick_id"))
+    rivals = narrow_to(blocked, blocked.where(inside).select("symbol", "id_block")).drop("id_block")
+    return latest_copies(rivals).where(inside)
+
+
+def page_contents(parsed: DataFrame) -> DataFrame:
+    """One row per page with the ``days`` and the ``id_blocks`` of its ticks; usually one or two of each."""
+    days = F.array_distinct(F.transform("ticks.time", day_of_ms))
+    id_blocks = F.array_distinct(F.transform("ticks.id", _id_block))
+    return parsed.select("page_id", "symbol", days.alias("days"), id_blocks.alias("id_blocks"))
+
+
+def pages_bearing_on(contents: DataFrame, period: Period) -> DataFrame:
+    """The ``page_id`` of each of the ``page_contents`` that may hold a tick of ``period`` or another copy of one."""
+    blocks = contents.withColumn("id_block", F.explode("id_blocks"))
+    wanted = blocks.where(F.arrays_overlap("days", F.lit(period.days))).select("symbol", "id_block")
+    return narrow_to(blocks, wanted).select("page_id")
 
 
 def index_pages(parsed: DataFrame, period: Period) -> DataFrame:

@@ -18,7 +18,7 @@ from fillgauge.plans.pair import first_per_timestamp, headline, on_sides, pair_t
 from fillgauge.rules import CLASSIC, CORRECTED, WETH_USDC, Pair
 from fillgauge.schemas import INPUTS, SWAP_KEY, TICK_KEY
 from fillgauge.scratch import materialize
-from fillgauge.sinks.table import Table, TableSpec
+from fillgauge.sinks.table import Layout, Table, TableSpec
 from fillgauge.sinks.warehouse import STAGING, Warehouse
 from fillgauge.sources.swaps import TOKENS, market_swaps
 from fillgauge.streaming.runner import start_stream
@@ -31,7 +31,7 @@ _BASELINE = {name: SCORED[name] for name in ("baseline_ts", "baseline_price", "i
 
 # What has arrived so far, copies included. Few of these rows are ever read in full, and those lose their copies then.
 ARRIVED_SWAPS = TableSpec("state", "arrived_swaps", {**_TRADE, "side": "string"}, time="trade_ts")
-ARRIVED_TICKS = TableSpec("state", "arrived_ticks", _TICK, time="time_ms")
+ARRIVED_TICKS = TableSpec("state", "arrived_ticks", _TICK, time="time_ms", layout=Layout.AS_ARRIVED)
 
 MATCHES = TableSpec("live", "matches", {**_TRADE, **_BASELINE}, time="trade_ts")
 DAILY_FIGURES = TableSpec(

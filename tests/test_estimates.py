@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.time import DAY_MS
 from fillgauge.plans import estimates
+from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.sources.tables import read_trading
 from tests.rows import frame, frames, market, swap
 from tests.support import grouped, stated_rows
@@ -101,7 +102,7 @@ def test_bundling_many_swaps_keeps_the_interval(spark):
     random = np.random.default_rng(1)
     bps, units = random.standard_t(3, 3_000), random.lognormal(size=3_000)
     rows = [("A", "tx", str(number), 1, *pair) for number, pair in enumerate(zip(bps.tolist(), units.tolist()))]
-    scored = spark.createDataFrame(rows, ["symbol", "tx_hash", "order_uid", "baseline_ts", "improvement_bps", "base_units"])
+    scored = spark.createDataFrame(rows, [*MARKET_SWAP_KEY, "baseline_ts", "improvement_bps", "base_units"])
     assert_like_plain_bootstrap(estimates.bootstrap_intervals(scored, bundles=500).first(), bps, units)
 
 

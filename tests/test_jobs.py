@@ -23,7 +23,7 @@ from fillgauge.sinks.warehouse import (
     Warehouse,
 )
 from fillgauge.sources.tables import read_table, read_tables
-from tests.rows import DAY, extract, frames, moment, page, run, swap, tick, write_tables
+from tests.rows import DAY, extract, frame, frames, moment, page, run, swap, tick, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, stated_rows, stopping_at
 
 NEXT_DAY = DAY + timedelta(days=1)
@@ -78,7 +78,7 @@ def test_reloading_a_day_without_rows_empties_it_and_no_other(spark, warehouse,
     assert contents(warehouse) == after_one_run
 
 
-def test_a_tick_stored_on_another_day_fails_the_run_before_it_writes(spark, warehouse, data_dir, after_one_run, tmp_path):
+def test_a_tick_stored_on_another_day_fails_the_run_in_time(spark, warehouse, data_dir, after_one_run, tmp_path):
     load_day(spark, warehouse, data_dir)
     clashing = write_tables(tmp_path, swaps=SWAPS, tick_pages=[page(3, [tick(2, DAY_MS)])])
     with pytest.raises(KeyViolation):
@@ -86,6 +86,24 @@ def test_a_tick_stored_on_another_day_fails_the_run_before_it_writes(spark, ware
     assert contents(warehouse) == after_one_run
 
 
+def test_later_loads_decode_only_new_pages_and_those_that_bear_on_their_day(spark, warehouse):
+    history = [
+        page(1, [tick(1_000, -DAY_MS)]),
+        page(2, [tick(5_000, 0)]),
+        page(3, [tick(5_000, 9 * DAY_MS)]),
+        page(4, [tick(7_000, 9 * DAY_MS)]),
+        page(5, [tick(9_000, 9 * DAY_MS)]),
+    ]
+
+    def decoded(pages) -> list[int]:
+        copies = decoding.decode_pages_for(warehouse, frame(spark, "tick_pages", pages), Period.of_days(DAY))
+        return sorted(row.page_id for row in copies.collect())
+
+    assert decoded(history) == [1, 2, 3, 4, 5]
+    assert decoded(history) == [2, 3]
+    assert decoded([*history, page(0, [tick(7_000, 0)])]) == [0, 2, 3, 4]
+
+
 def test_a_resumed_backfill_of_single_days_equals_one_plan_for_all(spark, warehouse, odd_dir):
     inputs, at_once = read_tables(spark, odd_dir, "swaps", "tick_pages"), Warehouse.scratch(spark)
     daily.backfill(at_once, *inputs, THREE_DAYS)
@@ -155,7 +173,8 @@ def test_a_strict_load_takes_each_batch_whole_or_not_at_all(spark, warehouse):
 
 
 def test_extracts_can_be_merged_in_any_order(spark, warehouse, odd_dir):
-    good, at_once = decoding.decode_lines(warehouse, read_table(spark, odd_dir, "swap_exports")), Warehouse.scratch(spark)
+    good = decoding.decode_lines(warehouse, read_table(spark, odd_dir, "swap_exports"))
+    at_once = Warehouse.scratch(spark)
     merges.merge_fills(at_once, good.where("run_id <= 3"))
     for run_id in (2, 3, 1):
         merges.merge_fills(warehouse, good.where(F.col("run_id") == run_id))

@@ -44,7 +44,8 @@ def series(events) -> list[tuple[str, int, float]]:
 
 
 def as_frames(spark, times, events):
-    return spark.createDataFrame(times, "k string, t long"), spark.createDataFrame(events, "k string, ts long, v double")
+    rows = spark.createDataFrame(times, "k string, t long")
+    return rows, spark.createDataFrame(events, "k string, ts long, v double")
 
 
 def test_the_beat_is_measured(spark):
@@ -130,7 +131,8 @@ def every_trade_and(spark, points: set[int]):
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(points=st.sets(around_midnight, min_size=3, max_size=12), tolerance=st.integers(1, 8))
 def test_the_chosen_point_is_the_best_of_all_candidates(spark, pick, last_point, points, tolerance):
-    rules, sign = replace(CLASSIC, pick=pick, last_point=last_point, tolerance_ms=tolerance), (-1) ** (pick != "nearest")
+    rules = replace(CLASSIC, pick=pick, last_point=last_point, tolerance_ms=tolerance)
+    sign = 1 if pick == "nearest" else -1
     for row in find_baselines(*every_trade_and(spark, points), rules).collect():
         candidates = plain_candidates(row.trade_ts, points, tolerance, last_point)
         best = min(candidates, key=lambda ts: (sign * abs(row.trade_ts - ts), ts), default=None)
@@ -143,6 +145,8 @@ def test_listed_candidates_equal_the_plain_inequality_join(spark, points, tolera
     trades, ticks = every_trade_and(spark, points)
     listed = list_candidates(trades, vwap_intervals(ticks), tolerance).select("trade_ts", "ts")
     expected = [
-        (trade, ts) for (trade,) in trades.collect() for ts in plain_candidates(trade, points, tolerance, "never") or [None]
+        (trade, ts)
+        for (trade,) in trades.collect()
+        for ts in plain_candidates(trade, points, tolerance, "never") or [None]
     ]
     assert_same_rows(listed.collect(), expected)

@@ -4,7 +4,6 @@ import math
 from operator import attrgetter
 from random import Random
 
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -24,14 +23,15 @@ def made_up_trading(random: Random, minutes: range) -> dict[str, list[dict]]:
     """A wandering price, swaps that do worse the larger they are, and three feeds of which one is biased and wild."""
     tables, price = {"swaps": [], "ticks": [], "markets": [market()], "feed_prices": []}, 2000
     for number, minute in enumerate(minutes):
-        ms, price, usd = minute * MINUTE_MS, round(price * random.gauss(1, 0.0002), 4), round(10 ** random.uniform(1, 5))
-        bps = random.gauss(12 - 4 * math.log10(usd), 2)
+        ms, usd = minute * MINUTE_MS, round(10 ** random.uniform(1, 5))
+        price = round(price * random.gauss(1, 0.0002), 4)
+        paid = round(price * (1 - random.gauss(12 - 4 * math.log10(usd), 2) / 10_000), 6)
         fields = {"usd_value": amount(usd) if number % 50 else None, "fee": amount(round(random.uniform(1, 2), 4))}
-        tables["swaps"].append(swap(str(minute), ms, 1, round(price * (1 - bps / 10_000), 6), **fields))
+        tables["swaps"].append(swap(str(minute), ms, 1, paid, **fields))
         tables["ticks"].append(tick(number, ms, price))
-        errors = {"north": random.gauss(1, 0.0001), "south": random.gauss(1, 0.001), "east": 1.003 if number % 40 else 9}
-        for place, (feed, error) in enumerate(errors.items()):
-            tables["feed_prices"].append(quote(3 * number + place, ms, round(price * error, 4), feed))
+        errors = [random.gauss(1, 0.0001), random.gauss(1, 0.001), 1.003 if number % 40 else 9]
+        for feed, error in enumerate(errors):
+            tables["feed_prices"].append(quote(3 * number + feed, ms, round(price * error, 4), f"feed {feed}"))
     return tables
 
 
@@ -105,7 +105,7 @@ def test_segments_are_compact_and_hold_the_traders_nearest_to_them(spark, sample
 
 
 def test_four_plain_kinds_of_trader_are_found(spark):
-    kinds = {"small": (9, "SELL", None), "large": (10**6, None, False), "buyer": (9, "buy", False), "slow": (9, "", True)}
+    kinds = {"small": (9, "SELL", None), "big": (10**6, None, False), "buyer": (9, "buy", False), "slow": (9, "", True)}
     swaps = [
         swap(f"{kind} {n}", 0, trader=f"{kind} {n}", usd_value=amount(usd + n), order_type=order, partial_fill=partial)
         for kind, (usd, order, partial) in kinds.items()
@@ -113,12 +113,14 @@ def test_four_plain_kinds_of_trader_are_found(spark):
     ]
     traders = segments.segment_traders(frame(spark, "swaps", [*swaps, *swaps, swap("nobody's", 0)])).collect()
     members = grouped(traders, attrgetter("segment")).values()
-    assert sorted([row.trader.split()[0] for row in group] for group in members) == [[kind] * 10 for kind in sorted(kinds)]
+    found = sorted([row.trader.split()[0] for row in group] for group in members)
+    assert found == [[kind] * 10 for kind in sorted(kinds)]
 
 
 def test_a_single_trader_gets_a_profile_and_a_segment(spark):
     swaps = [swap("a", 0, trader="X", usd_value=amount(50), order_type="Buy"), swap("b", 0, trader="x", usd_value=150)]
-    assert_same_rows(segments.segment_traders(frame(spark, "swaps", swaps)).collect(), [("x", math.log10(2), 2, 0.5, 0, 0)])
+    traders = segments.segment_traders(frame(spark, "swaps", swaps))
+    assert_same_rows(traders.collect(), [("x", math.log10(2), 2, 0.5, 0, 0)])
 
 
 def test_planted_oddities_rank_first_and_for_the_right_reason(spark):

@@ -54,8 +54,8 @@ def test_a_page_with_any_flaw_is_malformed_as_a_whole(spark):
 
 
 def test_amounts_keep_their_exact_value_whether_quoted_or_not(spark):
-    body = """ [ {"id": 7, "price": 12345678901234567.123456789012345678, "qty": "1E-18", "time": 5, "other": {"id": []}},
-                 {"time": 6, "id": 8, "price": null, "isBestMatch": false} ]\n"""
+    body = """ [ {"id": 7, "price": 12345678901234567.123456789012345678, "qty": "1E-18", "time": 5},
+                 {"time": 6, "id": 8, "price": null, "isBestMatch": false, "other": {"id": []}} ]\n"""
     decoded = page_ticks(parse_pages(frame(spark, "tick_pages", [page(1, body), page(2, "[]")])))
     assert decoded.select("position", "tick_id", "price", "qty", "is_best_match").collect() == [
         (1, 7, Decimal("12345678901234567.123456789012345678"), Decimal("1e-18"), None),

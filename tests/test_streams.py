@@ -65,7 +65,7 @@ def test_minutes_count_late_and_repeated_ticks_once_across_a_stop(warehouse, lan
 def test_late_ticks_correct_stored_matches_also_across_midnight(spark, warehouse, landing):
     trades, tape, markets = landing("swaps"), landing("ticks"), frame(spark, "markets", [market()])
 
-    def catch_up() -> dict:
+    def catch_up() -> list:
         swaps.match_streams(warehouse, trades.stream, tape.stream, markets).awaitTermination()
         return sorted(stored(warehouse, swaps.MATCHES, "order_uid", "baseline_price"))
 
@@ -106,7 +106,8 @@ def test_the_board_takes_revisions_but_is_never_set_back(warehouse, landing):
     ):
         feed.deliver(*arrivals)
         quotes.track_latest_prices(warehouse, feed.stream).awaitTermination()
-    assert sorted(stored(warehouse, quotes.LATEST_PRICES, "feed", "quote_id")) == [("east", 1), ("north", 5), ("south", 10)]
+    board = stored(warehouse, quotes.LATEST_PRICES, "feed", "quote_id")
+    assert sorted(board) == [("east", 1), ("north", 5), ("south", 10)]
 
 
 def test_a_late_quote_joins_two_sessions_across_midnight(warehouse, landing):
