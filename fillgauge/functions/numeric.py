@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fillgauge.functions.columns import ColumnOrName, as_column
 from fillgauge.schemas import AMOUNT
 
+# An amount with a digit to spare for the carry, without which + and - drop the last decimal place.
+ADDABLE = "decimal(37,18)"
+
 
 def as_double(value: ColumnOrName) -> Column:
     return as_column(value).cast("double")
@@ -25,8 +28,7 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName, fail_on_zero: bool = Fa
 
 
 def addable(amount: ColumnOrName) -> Column:
-    """An amount with a digit to spare for the carry, without which ``+`` and ``-`` drop the last decimal place."""
-    return as_column(amount).cast("decimal(37,18)")
+    return as_column(amount).cast(ADDABLE)
 
 
 def amount_or_zero(amount: ColumnOrName) -> Column:

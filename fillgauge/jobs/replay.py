@@ -20,7 +20,7 @@ from fillgauge.scratch import materialize
 from fillgauge.sinks.table import Layout, TableSpec
 from fillgauge.sinks.warehouse import RAW_SWAPS, RAW_TICKS, STAGING, SWAP_ORDER, Warehouse
 from fillgauge.sources.exports import dated_runs, lines_of_run_day, newest_runs
-from fillgauge.sources.pages import COPY_ORDER
+from fillgauge.sources.pages import COPY_ORDER, id_block
 from fillgauge.sources.swaps import extract_swaps, of_pair
 from fillgauge.sources.tables import read_tables
 
@@ -32,8 +32,9 @@ PAIR_FILLS = TableSpec(
 
 def ticks_known_to_runs(copies: DataFrame, runs: DataFrame) -> DataFrame:
     """For each of the dated ``runs``, the ticks of its day according to the pages fetched by the time it ran."""
-    wanted = copies.select("tick_id", day_of_ms("time_ms").alias("day")).distinct().join(runs, "day")
-    known = copies.join(wanted, "tick_id").where(F.col("fetched_at") <= F.col("ran_at"))
+    blocked = copies.withColumn("id_block", id_block("tick_id"))
+    wanted = materialize(blocked.select("id_block", day_of_ms("time_ms").alias("day")).distinct().join(runs, "day"))
+    known = blocked.join(wanted, "id_block").where(F.col("fetched_at") <= F.col("ran_at"))
     return last_per_key(known, ["day", "tick_id"], COPY_ORDER).where(day_of_ms("time_ms") == F.col("day"))
 
 

@@ -8,7 +8,7 @@ end in columns that tell rows apart.
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -21,6 +21,12 @@ from fillgauge.scratch import materialize
 _ROW_BITS = 2**33 - 1
 
 
+def without_adjacent_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: str) -> DataFrame:
+    """Drop the rows that repeat the ``identity`` of the one before. For small keys that must be sorted anyway."""
+    repeats = F.lag(identity).over(Window.partitionBy(*keys).orderBy(*order)) == F.col(identity)
+    return rows.withColumn("is_copy", repeats.eqNullSafe(True)).where(~F.col("is_copy")).drop("is_copy")
+
+
 def sorted_distinct(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each row once, range-partitioned and sorted, in a single shuffle. Rows that tie in ``order`` must be copies."""
     thinned = divert_hot_keys(rows, order, hot=lambda copies: copies.distinct(), ordinary=lambda others: others)
@@ -45,7 +51,11 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return sliced.withColumn("position", F.col("position") + F.lit(starts)[F.col("slice")]).drop("slice")
 
 
-def _running(
+def _so_far(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _running_in_slices(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
@@ -60,27 +70,37 @@ def _running(
         .agg(*(aggregate(source).alias(name) for name, source in columns.items()))
         .select(*keys, "slice", *(aggregate(name).over(earlier).alias(f"{name}_earlier") for name in columns))
     )
-    so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _so_far([*keys, "slice"], order)
     within = sliced.withColumns({name: aggregate(source).over(so_far) for name, source in columns.items()})
-    return within.join(carried, [*keys, "slice"])
+    return within.join(carried, [*keys, "slice"]).drop("slice")
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], totals: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], totals: Mapping[str, str], sliced: bool = True
 ) -> DataFrame:
-    """Every row with exact totals up to and including it. ``totals`` maps new names to columns; keys are not null."""
+    """Every row with exact totals up to and including it, starting from 0. Keys are not null.
+
+    ``totals`` maps new names to columns. Keys that are known to be small need not be ``sliced``.
+    """
     decimals = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
 
-    def total(name: str, source: str) -> Column:
-        here, earlier = F.zeroifnull(name), F.zeroifnull(f"{name}_earlier")
-        return addable(here) + addable(earlier) if source in decimals else here + earlier
+    def term(value: Column, source: str) -> Column:
+        return addable(F.zeroifnull(value)) if source in decimals else F.zeroifnull(value)
 
-    parts = _running(rows, keys, order, totals, F.sum)
-    summed = parts.withColumns({name: total(name, source) for name, source in totals.items()})
+    if not sliced:
+        so_far = _so_far(keys, order)
+        return rows.withColumns({name: F.zeroifnull(F.sum(source).over(so_far)) for name, source in totals.items()})
+    summed = _running_in_slices(rows, keys, order, totals, F.sum).withColumns(
+        {name: term(F.col(name), source) + term(F.col(f"{name}_earlier"), source) for name, source in totals.items()}
+    )
     return summed.drop(*(f"{name}_earlier" for name in totals))
 
 
-def running_min(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], column: str) -> DataFrame:
-    """Replace ``column`` by its smallest value up to and including each row. Keys are not null."""
-    parts = _running(rows, keys, order, {column: column}, F.min)
+def running_min(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], column: str, sliced: bool = True
+) -> DataFrame:
+    """Replace ``column`` by its smallest value up to and including each row. Otherwise like ``running_totals``."""
+    if not sliced:
+        return rows.withColumn(column, F.min(column).over(_so_far(keys, order)))
+    parts = _running_in_slices(rows, keys, order, {column: column}, F.min)
     return parts.withColumn(column, F.least(column, f"{column}_earlier")).drop(f"{column}_earlier")

@@ -15,6 +15,7 @@ from fillgauge.functions.numeric import ratio
 from fillgauge.functions.time import MINUTE_MS, day_of_ms, floor_to
 from fillgauge.operators.asof import look_up
 from fillgauge.operators.narrowing import narrow_to
+from fillgauge.operators.ordered import without_adjacent_copies
 from fillgauge.operators.skew import Transform, divert_hot_keys
 from fillgauge.operators.spans import narrow_to_spans
 from fillgauge.schemas import TICK_KEY
@@ -68,16 +69,12 @@ def per_bucket(ticks: DataFrame, columns: Sequence[str], summarise: Transform, w
     ``summarise`` must begin with an aggregation, and have ``BUCKET_KEY`` in all its groups, windows and joins. Ordinary
     buckets are then shuffled only once, and lose their copies in the sort. Hot ones are spread over all tasks.
     """
-
-    def without_copies(bucketed: DataFrame) -> DataFrame:
-        previous_id = F.lag("tick_id").over(Window.partitionBy(*BUCKET_KEY).orderBy("time_ms", "tick_id"))
-        return bucketed.withColumn("is_first", ~previous_id.eqNullSafe(F.col("tick_id"))).where("is_first")
-
+    in_time = ["time_ms", "tick_id"]
     return divert_hot_keys(
         timed_ticks(ticks).select(*TICK_KEY, "time_ms", *columns, floor_to("time_ms", width).alias("bucket")),
         BUCKET_KEY,
         hot=lambda bucketed: summarise(bucketed.distinct()),
-        ordinary=lambda bucketed: summarise(without_copies(bucketed)),
+        ordinary=lambda bucketed: summarise(without_adjacent_copies(bucketed, BUCKET_KEY, in_time, "tick_id")),
     )
 
 

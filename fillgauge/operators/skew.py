@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 Transform = Callable[[DataFrame], DataFrame]
 
 # A key is hot from this share of all rows on, but never below the first number of rows and always above the second.
-HOT_SHARE = 0.02
+HOT_SHARE = 0.05
 HOT_ROWS = (10_000, 2_000_000)
 
 # Keys are counted in this many lanes, by their hash.
@@ -37,6 +37,6 @@ def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFr
     """Give every row the columns of an aggregate over its key, as a window would, but without one task per key.
 
     Adaptive execution splits the hot keys of a join only when both sides come straight out of a shuffle. An aggregate
-    is already partitioned by its key and would be joined in place, so it is redistributed first.
+    is already partitioned by its key and would be joined in place, so the key is computed anew to force a shuffle.
     """
-    return rows.join(per_key.hint("rebalance"), list(key), "left")
+    return rows.join(per_key.withColumns({name: F.greatest(name, name) for name in key}), list(key), "left")

@@ -8,27 +8,20 @@ from pyspark.sql import functions as F
 from fillgauge.functions.time import floor_to
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: str, widths: Sequence[int], values: Sequence[str] = ()
-) -> DataFrame:
-    """Every row with ``next_<column>``: ``order`` and ``values`` of the row that follows it within its key.
+def with_next(rows: DataFrame, keys: Sequence[str], column: str, widths: Sequence[int] = ()) -> DataFrame:
+    """Every row with ``next_<column>``, the next larger value within its key.
 
-    ``order`` is an integer column that is unique within a key, so a bucket of the first of ``widths`` holds at most
-    that many rows. The last row of a bucket gets its answer from the first rows of all buckets. Those are solved the
-    same way with the next width, a multiple of the first, and in one window per key when no width is left.
+    ``column`` holds integers that are unique within a key, so a bucket of the first of ``widths`` holds at most that
+    many rows. The last row of a bucket gets its answer from the first rows of all buckets. Those are solved the same
+    way with the next width, a multiple of the first, and in one window per key when no width is left.
     """
-    carried = [order, *values]
+    following = f"next_{column}"
     if not widths:
-        following = Window.partitionBy(*keys).orderBy(order)
-        return rows.withColumns({f"next_{name}": F.lead(name).over(following) for name in carried})
+        return rows.withColumn(following, F.lead(column).over(Window.partitionBy(*keys).orderBy(column)))
 
-    bucketed = rows.withColumn("bucket", floor_to(order, widths[0]))
-    firsts = bucketed.groupBy(*keys, "bucket").agg(*(F.min_by(name, order).alias(name) for name in carried))
-    lent = (
-        with_next(firsts.drop("bucket"), keys, order, widths[1:], values)
-        .where(F.isnotnull(f"next_{order}"))
-        .select(*keys, floor_to(order, widths[0]), *(f"next_{name}" for name in carried))
-        .toDF(*keys, "bucket", *carried)
-    )
-    linked = with_next(bucketed.unionByName(lent, allowMissingColumns=True), [*keys, "bucket"], order, (), values)
-    return linked.where(floor_to(order, widths[0]) == F.col("bucket")).drop("bucket")
+    bucket = floor_to(column, widths[0])
+    bucketed = rows.withColumn("bucket", bucket)
+    firsts = bucketed.groupBy(*keys, "bucket").agg(F.min(column).alias(column)).drop("bucket")
+    lent = with_next(firsts, keys, column, widths[1:]).select(*keys, bucket, following).toDF(*keys, "bucket", column)
+    together = bucketed.unionByName(lent.where(F.isnotnull(column)), allowMissingColumns=True)
+    return with_next(together, [*keys, "bucket"], column).where(bucket == F.col("bucket")).drop("bucket")

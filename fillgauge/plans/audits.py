@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.text import atoms_equal_units, is_digits, normal_symbol
 from fillgauge.functions.time import day_of, day_of_ms, month_of
+from fillgauge.operators.ids import possibly_repeated_ids
 from fillgauge.operators.narrowing import narrow_to
 from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY
 from fillgauge.sources.exports import RUN_ORDER, good_lines, landed_runs, newest_runs, parse_lines
@@ -78,12 +79,12 @@ def find_impostors(swaps: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], day: Column) -> DataFrame:
+def repeated_keys(rows: DataFrame, suspects: DataFrame, day: Column) -> DataFrame:
     """Each key that several rows hold, with how many different rows and days these are.
 
-    The repeated keys are found first, so that only their rows are compared in full.
+    ``suspects`` has the columns of the key and includes all repeated ones. Only their rows are compared in full.
     """
-    suspects = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    key = suspects.columns
     versions = narrow_to(rows, suspects).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     keys = versions.groupBy(*key).agg(
         F.sum("copies").alias("row_count"),
@@ -96,8 +97,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], day: Column) -> DataFrame
 
 def check_raw_keys(swaps: DataFrame, ticks: DataFrame) -> DataFrame:
     """The ``repeated_keys`` of both sources, under the keys of the raw tables."""
-    in_swaps = repeated_keys(swaps, ["order_uid"], day_of("block_time"))
-    in_ticks = repeated_keys(ticks, TICK_KEY, day_of_ms("time_ms"))
+    orders = swaps.groupBy("order_uid").count().where(F.col("count") > 1).select("order_uid")
+    in_swaps = repeated_keys(swaps, orders, day_of("block_time"))
+    in_ticks = repeated_keys(ticks, possibly_repeated_ids(ticks, ["symbol"], "tick_id"), day_of_ms("time_ms"))
     return in_swaps.select(F.lit("swaps").alias("table_name"), "*").union(in_ticks.select(F.lit("ticks"), "*"))
 
 

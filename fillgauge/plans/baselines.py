@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.aggregates import value_where, weighted_mean
 from fillgauge.functions.columns import ColumnOrName
-from fillgauge.functions.numeric import addable, as_double, ratio
+from fillgauge.functions.numeric import ratio
 from fillgauge.functions.pricing import change_bps, improvement_bps
-from fillgauge.functions.time import HOUR_MS, MINUTE_MS, day_of_ms, distance_ms, epoch_ms
+from fillgauge.functions.time import HOUR_MS, MINUTE_MS, distance_ms, epoch_ms
 from fillgauge.operators.asof import look_up
 from fillgauge.operators.band import nearer_ts
-from fillgauge.operators.ordered import running_min, running_totals
+from fillgauge.operators.depth import with_fill_cost
 from fillgauge.operators.points import (
     AMOUNTS,
     distinct_ticks,
@@ -94,51 +94,10 @@ def score_twap(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, window_ms
 
 
 def score_size_matched(swaps: DataFrame, ticks: DataFrame, markets: DataFrame) -> DataFrame:
-    """Score against the cost of taking each swap's amount from the ticks that follow it on its day.
-
-    Running totals turn the walk along the tape into two sorts. In time order, a swap learns how much had traded before
-    it, and so at which total it is filled. In the order of those totals, it then meets the tick that gets there.
-    """
-    keys = ["symbol", "day"]
-    prints = distinct_ticks(sound_ticks(ticks), "time_ms", "qty", "quote_qty").withColumn("ticks", F.lit(1))
-    trades = market_swaps(swaps, markets).select(
-        "symbol",
-        F.col("trade_ts").alias("time_ms"),
-        F.xxhash64(*SWAP_KEY).alias("tick_id"),
-        F.lit(0).alias("ticks"),
-        F.struct(*SWAP_KEY, "trade_ts", "side", "base_units", "trade_price").alias("swap"),
-    )
-    events = prints.unionByName(trades, allowMissingColumns=True).withColumn("day", day_of_ms("time_ms"))
-    totals = {"qty_so_far": "qty", "quote_so_far": "quote_qty", "ticks_so_far": "ticks"}
-    in_time = running_totals(events, keys, ["time_ms", "ticks", "tick_id"], totals)
-
-    is_tick = F.isnull("swap")
-    filled_at = F.try_add(addable("qty_so_far"), F.col("swap.base_units").try_cast("decimal(37,18)"))
-    levels = in_time.select(
-        *keys,
-        "ticks",
-        "tick_id",
-        F.when(is_tick, F.col("qty_so_far")).otherwise(filled_at).alias("level"),
-        F.when(is_tick, F.struct("ticks_so_far", "qty_so_far", "quote_so_far", "time_ms", "qty", "quote_qty")).alias(
-            "last"
-        ),
-        F.when(~is_tick, F.struct("swap.*", "ticks_so_far", "quote_so_far")).alias("swap"),
-    )
-    downwards = [F.desc_nulls_first("level"), F.desc("ticks"), "tick_id"]
-    fills = running_min(levels, keys, downwards, "last").where(~is_tick).select("symbol", "swap.*", "level", "last")
-
-    def less(amount: ColumnOrName, other: ColumnOrName) -> Column:
-        return addable(amount) - addable(other)
-
-    from_whole_ticks = less(less("last.quote_so_far", "last.quote_qty"), "quote_so_far")
-    part_of_last = ratio(less("level", less("last.qty_so_far", "last.qty")), "last.qty")
-    cost = as_double(from_whole_ticks) + part_of_last * as_double("last.quote_qty")
-    return _scored(
-        fills.withColumn("baseline_price", ratio(cost, "base_units")),
-        "baseline_price",
-        (F.col("last.ticks_so_far") - F.col("ticks_so_far")).alias("ticks_used"),
-        (F.col("last.time_ms") - F.col("trade_ts")).alias("fill_ms"),
-    )
+    """Score against the cost of taking each swap's amount from the ticks that follow it on its day."""
+    fills = with_fill_cost(market_swaps(swaps, markets), sound_ticks(ticks))
+    priced = fills.withColumn("baseline_price", ratio("cost", "base_units"))
+    return _scored(priced, "baseline_price", "ticks_used", "fill_ms")
 
 
 def score_cross_rates(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, via: str = WETH_USDC.quote) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.functions.bits import WORD_BITS, bit_of, word_of
 from fillgauge.functions.numeric import amount_or_zero, ratio
 from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, day_label, day_of_ms, floor_to
 from fillgauge.operators.asof import look_up
 from fillgauge.operators.beat import BLOCK_MICROS
+from fillgauge.operators.ids import id_gaps
 from fillgauge.operators.keyed import side_by_side
 from fillgauge.operators.narrowing import narrow_to
 from fillgauge.operators.points import (
@@ -35,9 +35,6 @@ from fillgauge.sources.tables import read_table, read_tables, read_trading
 BAR_MS = 5 * MINUTE_MS
 SILENCE_MS = 10 * MINUTE_MS
 
-# With these bucket widths no group exceeds 2**22 rows, however ids are spread over 64 bits.
-_ID_BUCKETS = (2**20, 2**42)
-
 
 def _traded_bars(distinct: DataFrame) -> DataFrame:
     return (
@@ -58,7 +55,7 @@ def filled_bars(ticks: DataFrame, bar_ms: int = BAR_MS) -> DataFrame:
     prints = sound_ticks(ticks).where(F.col("price") > 0)
     traded = per_bucket(prints, ["price", *AMOUNTS], _traded_bars, bar_ms).withColumnRenamed("bucket", "start")
     until_next = F.sequence("start", F.coalesce(F.col("next_start") - bar_ms, "start"), F.lit(bar_ms))
-    bars = with_next(traded, ["symbol"], "start", widths=()).withColumn("bar_ms", F.explode(until_next))
+    bars = with_next(traded, ["symbol"], "start").withColumn("bar_ms", F.explode(until_next))
 
     def own(name: str) -> Column:
         return F.when(F.col("bar_ms") == F.col("start"), F.col(name))
@@ -74,28 +71,11 @@ def filled_bars(ticks: DataFrame, bar_ms: int = BAR_MS) -> DataFrame:
     )
 
 
-def _run_edges(ticks: DataFrame) -> DataFrame:
-    """The ids that can border a gap, and whether each ``closes`` a run of consecutive ids.
-
-    Every 64 ids are packed into one bit mask, in which copies vanish, so only a small part of the tape is shuffled.
-    """
-    mask = F.col("mask")
-    words = ticks.groupBy("symbol", word_of("tick_id").alias("base")).agg(F.bit_or(bit_of("tick_id")).alias("mask"))
-    opening = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
-    closing = mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))
-    bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-    return bits.where(F.bit_get(opening.bitwiseOR(closing), "bit") == 1).select(
-        "symbol", (F.col("base") + F.col("bit")).alias("tick_id"), (F.bit_get(closing, "bit") == 1).alias("closes")
-    )
-
-
 def find_id_gaps(ticks: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each range of trade numbers that a symbol lacks, with the times around it and the pages needed to refill it."""
-    linked = with_next(materialize(_run_edges(ticks)), ["symbol"], "tick_id", _ID_BUCKETS)
     below, above = F.col("below"), F.col("above")
     missing = above - below - 1
-    gaps = linked.where("closes").select("symbol", "tick_id", "next_tick_id").toDF("symbol", "below", "above")
-    borders = materialize(gaps.where(missing > 0).withColumn("tick_id", F.explode(F.array(below, above))))
+    borders = materialize(id_gaps(ticks, ["symbol"], "tick_id").withColumn("tick_id", F.explode(F.array(below, above))))
     times = distinct_ticks(narrow_to(ticks, borders.select(*TICK_KEY)), "time_ms")
     return (
         borders.join(times, TICK_KEY)
@@ -122,7 +102,7 @@ def find_silences(ticks: DataFrame, longer_than_ms: int = SILENCE_MS) -> DataFra
         .groupBy("symbol", floor_to("time_ms", longer_than_ms).alias("slot"))
         .agg(F.min("time_ms").alias("first_ms"), F.max("time_ms").alias("start_ms"))
     )
-    pauses = with_next(slots, ["symbol"], "first_ms", widths=()).withColumnRenamed("next_first_ms", "end_ms")
+    pauses = with_next(slots, ["symbol"], "first_ms").withColumnRenamed("next_first_ms", "end_ms")
     return pauses.where(F.col("end_ms") - F.col("start_ms") > longer_than_ms).select("symbol", "start_ms", "end_ms")
 
 

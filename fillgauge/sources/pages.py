@@ -68,7 +68,7 @@ def latest_copies(copies: DataFrame) -> DataFrame:
     return last_per_key(copies, TICK_KEY, COPY_ORDER)
 
 
-def _id_block(tick_id: ColumnOrName) -> Column:
+def id_block(tick_id: ColumnOrName) -> Column:
     """Which run of ``PAGE_SIZE`` ids a tick is in. All its copies agree in this, even if they disagree in its time."""
     return floor_to(tick_id, PAGE_SIZE)
 
@@ -79,7 +79,7 @@ def latest_copies_in(copies: DataFrame, period: Period) -> DataFrame:
     A newer copy may move a tick out of the period, so copies cannot be skipped by their times. They can by their ids:
     only those near an id that is seen in the period are shuffled. This reads ``copies`` twice.
     """
-    inside, blocked = period.holds_ms("time_ms"), copies.withColumn("id_block", _id_block("tick_id"))
+    inside, blocked = period.holds_ms("time_ms"), copies.withColumn("id_block", id_block("tick_id"))
     rivals = narrow_to(blocked, blocked.where(inside).select("symbol", "id_block")).drop("id_block")
     return latest_copies(rivals).where(inside)
 
@@ -87,7 +87,7 @@ def latest_copies_in(copies: DataFrame, period: Period) -> DataFrame:
 def page_contents(parsed: DataFrame) -> DataFrame:
     """One row per page with the ``days`` and the ``id_blocks`` of its ticks; usually one or two of each."""
     days = F.array_distinct(F.transform("ticks.time", day_of_ms))
-    id_blocks = F.array_distinct(F.transform("ticks.id", _id_block))
+    id_blocks = F.array_distinct(F.transform("ticks.id", id_block))
     return parsed.select("page_id", "symbol", days.alias("days"), id_blocks.alias("id_blocks"))
 
 

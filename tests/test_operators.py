@@ -13,6 +13,7 @@ from fillgauge.catalog import entry_points
 from fillgauge.operators import narrowing, skew
 from fillgauge.operators.components import connected_components
 from fillgauge.operators.constraints import KeyViolation, conform, key_violations, require_unique_key
+from fillgauge.operators.ids import id_gaps, possibly_repeated_ids
 from fillgauge.operators.medians import sliced_medians
 from fillgauge.operators.ordered import running_min, running_totals, sorted_distinct, sorted_slices, with_position
 from fillgauge.operators.spikes import find_spikes
@@ -43,15 +44,17 @@ def test_with_position(spark, rows):
     assert_same_rows(placed.collect(), [(*row, place) for place, row in enumerate(rows, start=1)])
 
 
-def test_running_totals_are_exact(spark, rows):
-    totals = running_totals(spark.createDataFrame(rows, SCHEMA), ["k"], ["n"], {"total": "v"})
+@pytest.mark.parametrize("sliced", [True, False])
+def test_running_totals_are_exact(spark, rows, sliced):
+    totals = running_totals(spark.createDataFrame(rows, SCHEMA), ["k"], ["n"], {"total": "v"}, sliced)
     groups = grouped(rows, lambda row: row[0]).values()
     expected = [(*row, total) for group in groups for row, total in zip(group, accumulate(v for *_, v in group))]
     assert_same_rows(totals.select("k", "n", "v", "total").collect(), expected)
 
 
-def test_running_min(spark, rows):
-    lows = running_min(spark.createDataFrame(rows, SCHEMA), ["k"], [F.desc("n")], "v")
+@pytest.mark.parametrize("sliced", [True, False])
+def test_running_min(spark, rows, sliced):
+    lows = running_min(spark.createDataFrame(rows, SCHEMA), ["k"], [F.desc("n")], "v", sliced)
     expected = [(k, n, min(v for other, m, v in rows if other == k and m >= n)) for k, n, _ in rows]
     assert_same_rows(lows.select("k", "n", "v").collect(), expected)
 
@@ -64,6 +67,19 @@ def test_with_next(spark, rows, widths):
     assert_same_rows(linked.collect(), expected)
 
 
+def test_id_gaps_at_the_edges_of_words_and_buckets(spark):
+    ids = [-(2**62), *range(-130, 63), *range(64, 128), 129, 2**20 - 1, 2**20, 2**42 + 1, 2**63 - 1]
+    gaps = id_gaps(spark.createDataFrame([("a", n) for n in ids + ids[::3]] + [("b", 63)], ["k", "n"]), ["k"], "n")
+    assert_same_rows(gaps.collect(), [("a", below, above) for below, above in pairwise(ids) if above - below > 1])
+
+
+def test_possibly_repeated_ids(spark):
+    ids = [*range(-64, 128), -1, 0, 63, 1_000, 1_000, 1_000, 1_001]
+    rows = spark.createDataFrame([("a", n) for n in ids] + [("b", 5)], ["k", "n"])
+    suspects = possibly_repeated_ids(rows, ["k"], "n")
+    assert sorted(row.n for row in suspects.collect()) == [-1, 0, 63, 1_000, 1_001]
+
+
 def test_medians_of_overlapping_groups_with_ties(spark, rows):
     values = [(k, n, float(n % 7 if k == "a" else n)) for k, n, _ in rows]
     sliced = sorted_slices(spark.createDataFrame(values, "k string, n long, v double"), ["v", "n"])
@@ -108,8 +124,8 @@ def test_sorted_distinct_with_a_flood_of_copies(spark, rows):
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")
-@pytest.mark.parametrize("name", ["vwap_price_intervals", "price_bars_filled", "twap_baseline"])
-def test_hot_and_ordinary_buckets_together_give_the_stated_result(spark, odd_dir, name):
+@pytest.mark.parametrize("name", ["vwap_price_intervals", "price_bars_filled", "size_matched_baseline"])
+def test_hot_and_ordinary_keys_together_give_the_stated_result(spark, odd_dir, name):
     assert_matches_sql(entry_points()[name](spark, odd_dir), crosscheck.statement(name), odd_dir)
 
 

@@ -10,10 +10,10 @@ from fillgauge.operators.band import Candidates, list_candidates
 from fillgauge.operators.ordered import sorted_distinct
 from fillgauge.operators.points import tick_times, vwap_intervals, vwap_points
 from fillgauge.periods import Period
-from fillgauge.plans import markets, reports, steps
+from fillgauge.plans import baselines, markets, reports, steps
 from fillgauge.sinks.warehouse import TAPE, TAPE_ORDER
-from fillgauge.sources.tables import read_table
-from tests.rows import DAY
+from fillgauge.sources.tables import read_table, read_trading
+from tests.rows import DAY, market, swap, tick, write_tables
 
 
 def final_plan(rows) -> str:
@@ -60,14 +60,27 @@ def test_only_the_chosen_points_are_priced(spark, odd_dir):
     assert re.search(r"BroadcastHashJoin .*filter_word.*LeftSemi", plan)
 
 
+@pytest.mark.parametrize("score", [markets.score_markets, baselines.score_window_vwap, baselines.score_twap])
+def test_a_block_with_most_of_the_swaps_is_split_between_tasks(spark, configure, many_partitions, tmp_path, score):
+    crowd = [swap(f"{number:x}", 0 if number % 9 else 12_000 * number) for number in range(9_000)]
+    data_dir = write_tables(tmp_path, swaps=crowd, ticks=[tick(1, 0)], markets=[market()])
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    assert "skew=true" in final_plan(score(*read_trading(spark, data_dir)))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(reports.best_and_worst_swaps(spark, odd_dir)))
 
 
-def test_the_extract_pushes_its_filters_into_the_scan(spark, odd_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1_000)
+def test_the_extract_pushes_its_filters_into_the_scan(spark, configure, odd_dir):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", final_plan(steps.swap_extract(spark, odd_dir)))
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert all(part in pushed for part in ("GreaterThanOrEqual(block_month", "LessThan(block_time", "In(token_pair"))
 
 
