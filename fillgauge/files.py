@@ -15,6 +15,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def visible_entries(spark: SparkSession, folder: str) -> set[str]:
     """The names in ``folder`` that Spark would read; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -10,13 +10,13 @@ from fillgauge.concurrency import run_together
 from fillgauge.functions.time import day_label, epoch_ms
 from fillgauge.operators.constraints import conform
 from fillgauge.periods import Period
-from fillgauge.plans.pair import pair_ticks
 from fillgauge.rules import WETH_USDC, Pair
 from fillgauge.schemas import INPUTS, SWAP_KEY
 from fillgauge.sinks.table import Layout, Table, TableSpec
 from fillgauge.sinks.warehouse import RAW_SWAPS, RAW_TICKS, STAGING, TAPE, Warehouse
 from fillgauge.sources.swaps import extract_swaps
 from fillgauge.sources.tables import read_table, read_tables
+from fillgauge.sources.ticks import pair_ticks
 
 # The inputs as they came, copies included.
 ARCHIVED_SWAPS = TableSpec("archive", "swaps", INPUTS["swaps"], time="block_time", layout=Layout.AS_ARRIVED)

@@ -17,12 +17,13 @@ from fillgauge.functions.numeric import clamp, ratio
 from fillgauge.functions.pricing import BASIS_POINTS, change_bps, improvement_bps
 from fillgauge.functions.time import MINUTE_MS
 from fillgauge.operators.ordered import with_position
-from fillgauge.operators.points import last_prices, sound_ticks
+from fillgauge.operators.points import last_prices
 from fillgauge.operators.skew import join_back
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import market_swaps
 from fillgauge.sources.tables import read_trading
+from fillgauge.sources.ticks import sound_ticks
 
 # Each feature, and the reason given when it is the most unusual one of a swap.
 REASONS = {

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import as_double, ratio
 from fillgauge.functions.time import MINUTE_MS, epoch_ms, floor_to
-from fillgauge.operators.points import distinct_ticks, sound_ticks
 from fillgauge.periods import DEFAULT_CUTOFF, first_ms_from
 from fillgauge.scratch import materialize
 from fillgauge.sources.quotes import distinct_quotes
 from fillgauge.sources.tables import read_tables
+from fillgauge.sources.ticks import distinct_ticks, sound_ticks
 
 _CELL = ["symbol", "minute_ms"]
 

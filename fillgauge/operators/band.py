@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from fillgauge.functions.aggregates import value_where
 from fillgauge.functions.time import day_of_ms, distance_ms, floor_to
 from fillgauge.operators.asof import look_up
-from fillgauge.operators.points import tick_times, timed_ticks, with_baseline_price
+from fillgauge.operators.points import with_baseline_price
 from fillgauge.rules import Rules
 from fillgauge.scratch import materialize
+from fillgauge.sources.ticks import tick_times, timed_ticks
 
 
 def _candidate_before(tolerance: Column | int) -> Column:

@@ -14,9 +14,9 @@ from fillgauge.functions.columns import ColumnOrName
 from fillgauge.functions.numeric import ADDABLE, addable, as_double, ratio
 from fillgauge.functions.time import day_of_ms
 from fillgauge.operators.ordered import running_min, running_totals, without_adjacent_copies
-from fillgauge.operators.points import AMOUNTS
 from fillgauge.operators.skew import divert_hot_keys
 from fillgauge.schemas import SWAP_KEY, TICK_KEY
+from fillgauge.sources.ticks import AMOUNTS
 
 _DAY = ["day", "symbol"]
 

@@ -6,7 +6,6 @@ can condense by itself, and then price just the chosen ones.
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,44 +19,19 @@ from fillgauge.operators.skew import Transform, divert_hot_keys
 from fillgauge.operators.spans import narrow_to_spans
 from fillgauge.schemas import TICK_KEY
 from fillgauge.scratch import materialize
+from fillgauge.sources.ticks import AMOUNTS, tick_times, timed_ticks
 
 BUCKET_MS = 30 * MINUTE_MS
 
 # The groups that ``per_bucket`` partitions the tape by.
 BUCKET_KEY = ["bucket", "symbol"]
 
-AMOUNTS = ["qty", "quote_qty"]
-
-
-def distinct_ticks(ticks: DataFrame, *columns: str) -> DataFrame:
-    """Each tick once, with its key and ``columns``. Copies are alike, so only these columns need to be shuffled."""
-    return ticks.select(*TICK_KEY, *columns).distinct()
-
-
-def timed_ticks(ticks: DataFrame) -> DataFrame:
-    return ticks.where(F.isnotnull("time_ms"))
-
-
-def sound_ticks(ticks: DataFrame) -> DataFrame:
-    """The ticks that have a time and moved a positive amount of both tokens."""
-    return timed_ticks(ticks).where((F.col("qty") > 0) & (F.col("quote_qty") > 0))
-
-
-def tick_times(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys and the time ``ts`` of every tick that has one. Copies stay."""
-    return timed_ticks(ticks).select(*keys, F.col("time_ms").alias("ts"))
-
 
 def trade_times(trades: DataFrame) -> DataFrame:
     """The distinct symbols and times ``ts`` of ``trades``."""
     return trades.select("symbol", F.col("trade_ts").alias("ts")).distinct()
 
 
-def tape_position() -> Column:
-    """A number that orders ticks by time and then id. Spark can hash an aggregate by it; by a struct, it must sort."""
-    return F.col("time_ms").cast("decimal(16,0)") * F.lit(Decimal(2**64)) + F.col("tick_id")
-
-
 def tick_totals() -> list[Column]:
     """Aggregates over distinct ticks: their number and the exact totals of their amounts."""
     return [F.count("*").alias("tick_count"), *(F.sum(name).alias(name) for name in AMOUNTS)]

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from fillgauge.functions.numeric import as_double
 from fillgauge.functions.pricing import change_bps
 from fillgauge.operators.ordered import sorted_distinct
-from fillgauge.operators.points import timed_ticks
 from fillgauge.schemas import AMOUNT, INPUTS, TICK_KEY, ddl
 from fillgauge.scratch import materialize
+from fillgauge.sources.ticks import priced_ticks
 
 # Tasks get the screening functions themselves, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,7 +83,7 @@ def _neighbourhoods(prints: DataFrame, reach: int, limit: float) -> DataFrame:
 
 def find_spikes(ticks: DataFrame, reach: int = 10, limit_percent: int = 2) -> DataFrame:
     """The ticks priced more than ``limit_percent`` off the median of themselves and ``reach`` ticks on either side."""
-    prints, prices = timed_ticks(ticks).where(F.col("price") > 0).select(*_TICK), F.col("prices")
+    prints, prices = priced_ticks(ticks).select(*_TICK), F.col("prices")
     middles = (
         _neighbourhoods(prints, reach, limit_percent / 100)
         .withColumn("prices", F.sort_array(prices))

@@ -13,16 +13,7 @@ from fillgauge.functions.time import HOUR_MS, MINUTE_MS, distance_ms, epoch_ms
 from fillgauge.operators.asof import look_up
 from fillgauge.operators.band import nearer_ts
 from fillgauge.operators.depth import with_fill_cost
-from fillgauge.operators.points import (
-    AMOUNTS,
-    distinct_ticks,
-    last_prices,
-    sound_ticks,
-    tick_times,
-    ticks_in_spans,
-    vwap_points,
-    with_baseline_price,
-)
+from fillgauge.operators.points import last_prices, ticks_in_spans, vwap_points, with_baseline_price
 from fillgauge.operators.spans import span_aggregate, span_time_mean
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.rules import CORRECTED, WETH_USDC
@@ -30,6 +21,7 @@ from fillgauge.schemas import SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import TOKENS, distinct_swaps, market_directions, market_swaps, sound_swaps
 from fillgauge.sources.tables import read_trading
+from fillgauge.sources.ticks import AMOUNTS, distinct_ticks, sound_ticks, tick_times
 
 TWAP_MS = 5 * MINUTE_MS
 MARKOUT_HORIZONS_MS = (10_000, MINUTE_MS, 5 * MINUTE_MS, HOUR_MS)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import as_double, ratio
 from fillgauge.functions.time import day_of, day_of_ms
-from fillgauge.operators.points import distinct_ticks
 from fillgauge.plans.markets import MARKET_SWAP_KEY, is_fresh, is_matched, market_improvements, score_market_swaps
 from fillgauge.plans.reports import ALL
 from fillgauge.schemas import SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import TOKENS, distinct_swaps, market_swaps, with_market
 from fillgauge.sources.tables import read_tables, read_trading
+from fillgauge.sources.ticks import distinct_ticks
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 

@@ -15,13 +15,14 @@ from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, epoch_ms, floor_t
 from fillgauge.operators.asof import look_up, with_lagged_values
 from fillgauge.operators.beat import BLOCK_MICROS
 from fillgauge.operators.keyed import last_per_key
-from fillgauge.operators.points import last_prices, sound_ticks, vwap_points
+from fillgauge.operators.points import last_prices, vwap_points
 from fillgauge.operators.skew import join_back
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.quotes import QUOTE_ORDER, distinct_quotes, sound_quotes
 from fillgauge.sources.swaps import market_swaps
 from fillgauge.sources.tables import read_table, read_tables
+from fillgauge.sources.ticks import sound_ticks
 
 LAGS_MS = tuple(range(0, MINUTE_MS + 1, 5_000))
 

@@ -10,13 +10,14 @@ from fillgauge.functions.numeric import ratio
 from fillgauge.functions.pricing import improvement_bps, price_improvement
 from fillgauge.functions.time import day_of_ms, distance_ms
 from fillgauge.operators.band import Candidates, match_prices, nearest_candidate_ts
-from fillgauge.operators.points import selected_points, sound_ticks, tick_times, ticks_in_spans, with_baseline_price
+from fillgauge.operators.points import selected_points, ticks_in_spans, with_baseline_price
 from fillgauge.operators.spans import span_aggregate
 from fillgauge.rules import CORRECTED, Rules
 from fillgauge.schemas import AMOUNT, SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import market_swaps
 from fillgauge.sources.tables import read_trading
+from fillgauge.sources.ticks import sound_ticks, tick_times
 
 MARKET_SWAP_KEY = ["symbol", *SWAP_KEY]
 

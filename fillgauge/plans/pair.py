@@ -19,6 +19,7 @@ from fillgauge.schemas import PRICE_IMPROVEMENTS, SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import TOKENS, of_pair
 from fillgauge.sources.tables import read_tables
+from fillgauge.sources.ticks import pair_ticks
 
 
 def timed_swaps(swaps: DataFrame, pair: Pair = WETH_USDC) -> DataFrame:
@@ -43,11 +44,6 @@ def pair_trades(swaps: DataFrame, rules: Rules = CLASSIC, pair: Pair = WETH_USDC
     return on_sides(timed.distinct() if rules.grain == "swap" else first_per_timestamp(timed), rules, pair)
 
 
-def pair_ticks(ticks: DataFrame, pair: Pair = WETH_USDC) -> DataFrame:
-    """All ticks of the pair's symbol. A millisecond whose amounts are unusable is still a point, without a price."""
-    return ticks.where(F.col("symbol") == pair.symbol)
-
-
 def _priced(matched: DataFrame, rules: Rules, pair: Pair) -> DataFrame:
     priced = matched.withColumn("trade_price", execution_price(pair, rules.fail_on_zero))
     return priced.withColumn("price_improvement", price_improvement(side=pair_side(pair)))

@@ -11,13 +11,13 @@ from fillgauge.functions.pricing import BASIS_POINTS, improvement_bps
 from fillgauge.functions.time import HOUR_MS, MINUTE_MS, day_of_ms, floor_to
 from fillgauge.operators.medians import sliced_medians
 from fillgauge.operators.ordered import sorted_slices, with_position
-from fillgauge.operators.points import distinct_ticks
 from fillgauge.operators.skew import join_back
 from fillgauge.plans.markets import is_fresh, is_matched, market_improvements
 from fillgauge.schemas import SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.swaps import market_swaps
 from fillgauge.sources.tables import read_table, read_trading
+from fillgauge.sources.ticks import distinct_ticks, priced_ticks, tape_position, timed_ticks
 
 # Stands for a dimension that has been summed over.
 ALL = "all"
@@ -229,9 +229,9 @@ def deduct_fees(scored: DataFrame) -> DataFrame:
 def hourly_volatility(ticks: DataFrame) -> DataFrame:
     """The realised volatility of each symbol and hour, from the returns between its minutes' last prices."""
     closes = (
-        ticks.where(F.isnotnull("time_ms") & (F.col("price") > 0))
+        priced_ticks(ticks)
         .groupBy("symbol", floor_to("time_ms", MINUTE_MS).alias("minute_ms"))
-        .agg(as_double(F.max_by("price", F.struct("time_ms", "tick_id"))).alias("close"))
+        .agg(as_double(F.max_by("price", tape_position())).alias("close"))
         .withColumn("hour_ms", floor_to("minute_ms", HOUR_MS))
     )
     previous = F.lag("close").over(Window.partitionBy("symbol", "hour_ms").orderBy("minute_ms"))
@@ -258,7 +258,7 @@ def relate_to_volatility(scored: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def compare_volumes(swaps: DataFrame, ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Per market and hour, the number and amount of swaps and of ticks, and the swaps' share of both amounts."""
-    prints = ticks.where(F.isnotnull("time_ms") & (F.col("qty") > 0)).join(markets, "symbol", "left_semi")
+    prints = timed_ticks(ticks).where(F.col("qty") > 0).join(markets, "symbol", "left_semi")
     on_exchange = (
         distinct_ticks(prints, "time_ms", "qty")
         .groupBy("symbol", floor_to("time_ms", HOUR_MS).alias("hour_ms"))

@@ -16,13 +16,14 @@ from fillgauge.operators import band
 from fillgauge.operators.constraints import conform
 from fillgauge.operators.points import vwap_intervals, vwap_points
 from fillgauge.periods import DEFAULT_LOGICAL_TIME, Period
-from fillgauge.plans.pair import pair_ticks, pair_trades, score_pair
+from fillgauge.plans.pair import pair_trades, score_pair
 from fillgauge.rules import CLASSIC, WETH_USDC
 from fillgauge.schemas import SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.pages import index_pages, latest_copies_in, page_ticks, parse_pages
 from fillgauge.sources.swaps import TOKENS, distinct_swaps, extract_swaps, of_pair
 from fillgauge.sources.tables import read_table, read_tables
+from fillgauge.sources.ticks import pair_ticks
 
 # The classic match, before any swap is dropped for its timestamp or its side.
 _EVERY_SWAP = replace(CLASSIC, grain="swap", sides="both")

@@ -12,17 +12,7 @@ from fillgauge.operators.beat import BLOCK_MICROS
 from fillgauge.operators.ids import id_gaps
 from fillgauge.operators.keyed import side_by_side
 from fillgauge.operators.narrowing import narrow_to
-from fillgauge.operators.points import (
-    AMOUNTS,
-    BUCKET_KEY,
-    distinct_ticks,
-    per_bucket,
-    sound_ticks,
-    tape_position,
-    tick_totals,
-    timed_ticks,
-    vwap_intervals,
-)
+from fillgauge.operators.points import BUCKET_KEY, per_bucket, tick_totals, vwap_intervals
 from fillgauge.operators.spikes import find_spikes
 from fillgauge.operators.successors import with_next
 from fillgauge.periods import DEFAULT_LOGICAL_TIME, Period
@@ -31,6 +21,7 @@ from fillgauge.scratch import materialize
 from fillgauge.sources.pages import PAGE_SIZE, index_pages, latest_copies, page_ticks, parse_pages
 from fillgauge.sources.swaps import distinct_swaps, with_market
 from fillgauge.sources.tables import read_table, read_tables, read_trading
+from fillgauge.sources.ticks import AMOUNTS, distinct_ticks, priced_ticks, sound_ticks, tape_position, timed_ticks
 
 BAR_MS = 5 * MINUTE_MS
 SILENCE_MS = 10 * MINUTE_MS
@@ -52,7 +43,7 @@ def _traded_bars(distinct: DataFrame) -> DataFrame:
 
 def filled_bars(ticks: DataFrame, bar_ms: int = BAR_MS) -> DataFrame:
     """Price bars from each symbol's first tick to its last. A bar without ticks repeats the previous close."""
-    prints = sound_ticks(ticks).where(F.col("price") > 0)
+    prints = sound_ticks(priced_ticks(ticks))
     traded = per_bucket(prints, ["price", *AMOUNTS], _traded_bars, bar_ms).withColumnRenamed("bucket", "start")
     until_next = F.sequence("start", F.coalesce(F.col("next_start") - bar_ms, "start"), F.lit(bar_ms))
     bars = with_next(traded, ["symbol"], "start").withColumn("bar_ms", F.explode(until_next))

@@ -75,6 +75,7 @@ class Table:
     def create(self) -> Self:
         """Create the table if it is absent, adopt the files already in its folder, and finish a stopped rewrite."""
         if not self.spark.catalog.tableExists(self.name):
+            files.make_folder(self.spark, self.path)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.schema)}) USING parquet "
                 f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.spec.partition}) LOCATION :path",

@@ -9,18 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fillgauge.concurrency import run_together
 from fillgauge.operators.band import find_baselines
-from fillgauge.operators.points import AMOUNTS, sound_ticks, tick_times, timed_ticks, trade_times
+from fillgauge.operators.points import trade_times
 from fillgauge.operators.spans import narrow_to_spans
 from fillgauge.periods import Period
 from fillgauge.plans.baselines import score_nearest_within
 from fillgauge.plans.markets import MARKET_SWAP_KEY, SCORED
-from fillgauge.plans.pair import first_per_timestamp, headline, on_sides, pair_ticks, score_trades, timed_swaps
+from fillgauge.plans.pair import first_per_timestamp, headline, on_sides, score_trades, timed_swaps
 from fillgauge.rules import CLASSIC, CORRECTED, WETH_USDC, Pair
 from fillgauge.schemas import INPUTS, SWAP_KEY, TICK_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sinks.table import Layout, Table, TableSpec
 from fillgauge.sinks.warehouse import STAGING, Warehouse
 from fillgauge.sources.swaps import TOKENS, market_swaps
+from fillgauge.sources.ticks import AMOUNTS, pair_ticks, sound_ticks, tick_times, timed_ticks
 from fillgauge.streaming.runner import start_stream
 
 _WINDOW = range(1 - CORRECTED.tolerance_ms, CORRECTED.tolerance_ms)

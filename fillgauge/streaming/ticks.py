@@ -11,12 +11,12 @@ from fillgauge.functions.time import MINUTE_MS, floor_to
 from fillgauge.jobs.decoding import admit_pages
 from fillgauge.operators.keyed import changed_rows, later_by
 from fillgauge.operators.narrowing import in_range_of
-from fillgauge.operators.points import AMOUNTS, sound_ticks
 from fillgauge.schemas import AMOUNT, INPUTS, TICK_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sinks.table import TableSpec
 from fillgauge.sinks.warehouse import TAPE_ORDER, Warehouse
 from fillgauge.sources.pages import COPY_ORDER, latest_copies, parse_pages
+from fillgauge.sources.ticks import AMOUNTS, sound_ticks
 from fillgauge.streaming.runner import start_stream
 from fillgauge.streaming.tallies import COUNTED_IDS, Tallies
 
