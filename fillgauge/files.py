@@ -27,6 +27,15 @@ def visible_entries(spark: SparkSession, folder: str) -> set[str]:
     return {name for entry in entries if not (name := entry.getPath().getName()).startswith((".", "_"))}
 
 
+def count_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under ``folder`` and their total size."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return 0, 0
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, or nothing if it does not exist."""
     file_system, location = locate(spark, path)

@@ -1,5 +1,7 @@
 """Load extracts all or nothing, as a database with a primary key on the order would."""
 
+from datetime import date
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from fillgauge.jobs.decoding import EXPORTED_SWAPS, decode_lines
 from fillgauge.periods import Period
 from fillgauge.schemas import SWAP_FIELDS, ddl
-from fillgauge.sinks.table import TableSpec
+from fillgauge.sinks.table import Table, TableSpec
 from fillgauge.sinks.warehouse import BAD_LINES, SWAP_ORDER, Warehouse
 from fillgauge.sources.exports import RUN_ORDER, dated_runs, lines_of_run_day
 from fillgauge.sources.tables import read_tables
@@ -41,25 +43,26 @@ def inspect_batches(runs: DataFrame, lines: DataFrame, good: DataFrame, bad: Dat
     return dated.fillna(0)
 
 
+def _count_stored_orders(table: Table, days: list[date], batch: DataFrame) -> int:
+    return table.read(days).join(batch.select("order_uid").distinct(), "order_uid").count()
+
+
 def load_strictly(warehouse: Warehouse, runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Apply ``runs`` in order and return the ``OUTCOME`` of each.
+    """Apply the whole history of ``runs`` in order, and return the ``OUTCOME`` of each.
 
-    A batch replaces its day only if it has no bad line, no order twice, and no order that is stored on another day.
-    That last check depends on the runs before, so the runs are walked one by one. Their rows stay on the executors.
+    A batch replaces its day only if it has no bad line, no order twice, and no order that an earlier run has left on
+    another day. That depends on the runs before, so they are walked one by one. Their rows stay on the executors.
     """
     table, exported = warehouse.table(ORDERS), warehouse.table(EXPORTED_SWAPS)
     good = decode_lines(warehouse, lines)
     exported.replace(good)
     schedule = inspect_batches(runs, lines, good, warehouse.table(BAD_LINES).read()).orderBy(*RUN_ORDER).collect()
-    day_rows = dict(table.read().groupBy("day").count().collect())
 
-    outcomes = []
+    outcomes, day_rows = [], {}
     for run in schedule:
         batch = exported.read([run.run_id]).where(Period.of_days(run.day).holds_time("block_time"))
-        stored_keys = 0
-        if run.batch_rows and any(rows for day, rows in day_rows.items() if day != run.day):
-            orders = batch.select("order_uid").distinct()
-            stored_keys = table.read_outside([run.day]).join(orders, "order_uid").count()
+        other_days = [day for day, rows in day_rows.items() if rows and day != run.day]
+        stored_keys = _count_stored_orders(table, other_days, batch) if run.batch_rows and other_days else 0
         if not run.lines:
             status = "missing"
         elif run.bad_lines or run.repeated_keys or stored_keys:

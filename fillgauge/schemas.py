@@ -10,6 +10,7 @@ AMOUNT = "decimal(38,18)"
 SWAP_KEY = ["tx_hash", "order_uid"]
 TICK_KEY = ["symbol", "tick_id"]
 
+# The fields of a swap, in the order of the upstream table and of its CSV extracts.
 SWAP_FIELDS = {
     "block_number": "bigint",
     "block_date": "date",
@@ -40,6 +41,7 @@ SWAP_FIELDS = {
     "fee_usd": AMOUNT,
 }
 
+# What the exchange reports about a trade, beside its number.
 TICK_VALUES = {
     "price": AMOUNT,
     "qty": AMOUNT,
@@ -98,6 +100,7 @@ RAW_TICKS = {"tick_id": "bigint", **TICK_VALUES}
 
 TICK_JSON = {TICK_JSON_NAMES[name]: kind for name, kind in RAW_TICKS.items()}
 
+# The staging table: a swap, the point that it was matched with, and the difference of their prices.
 PRICE_IMPROVEMENTS = {
     "trade_ts": "bigint",
     "buy_token": "string",

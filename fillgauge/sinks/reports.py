@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from fillgauge.sources.landed import CSV_DIALECT
 
 
-def publish_by_day(report: DataFrame, folder: str) -> DataFrame:
-    """Write ``report`` to ``<folder>/day=<day>``, replacing those days only, and read all published days back."""
-    writer = report.hint("rebalance", "day").write.partitionBy("day").mode("overwrite")
+def publish_csv(report: DataFrame, folder: str, by: str) -> DataFrame:
+    """Write ``report`` to ``<folder>/<by>=<value>``, replacing those folders only, and read all of them back."""
+    writer = report.hint("rebalance", by).write.partitionBy(by).mode("overwrite")
     writer.options(**CSV_DIALECT, partitionOverwriteMode="dynamic").csv(folder)
     return report.sparkSession.read.schema(report.schema).options(**CSV_DIALECT).csv(folder).select(*report.columns)

@@ -24,6 +24,9 @@ from fillgauge.scratch import OwnFolder
 # What Spark calls the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_MANY_FILES = 200
+_SMALL_FILE_BYTES = 4 * 2**20
+
 
 class Layout(Enum):
     """How the rows of a write are spread over tasks and files."""
@@ -166,9 +169,21 @@ class Table:
             if day not in cut:
                 self._empty(day)
 
+    def compact(self, partitions: Collection, from_files: int = _MANY_FILES) -> None:
+        """Rewrite those of ``partitions`` that frequent appends have left with many small files."""
+
+        def is_scattered(partition: object) -> bool:
+            count, size = files.count_and_bytes(self.spark, self._folder(partition))
+            return count >= from_files and size < count * _SMALL_FILE_BYTES
+
+        if scattered := list(filter(is_scattered, partitions)):
+            self._overwrite_with_journal(self.read(scattered).hint("rebalance", self.spec.partition), scattered)
+
+    def _folder(self, partition: object) -> str:
+        return f"{self.path}/{self.spec.partition}={_NULL_PARTITION if partition is None else partition}"
+
     def _files(self, partition: object) -> set[str]:
-        folder = f"{self.spec.partition}={_NULL_PARTITION if partition is None else partition}"
-        return files.visible_entries(self.spark, f"{self.path}/{folder}")
+        return files.visible_entries(self.spark, self._folder(partition))
 
     def _within(self, partitions: Collection) -> Column:
         column = F.col(self.spec.partition)

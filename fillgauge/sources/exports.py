@@ -16,6 +16,9 @@ _TEXT = {name: f"{name}_text" for name in SWAP_FIELDS}
 _RECORD = ddl(dict.fromkeys([*_TEXT.values(), "corrupt"], "string"))
 _CSV = {"escape": '"', "columnNameOfCorruptRecord": "corrupt"}
 
+# from_csv ends a record at this non-character, and would take the rest of the line for the start of the next one.
+_RECORD_END = "\uffff"
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Decode every line but the headers into the swap fields. Bad lines get a ``reason`` and keep their ``csv_line``.
@@ -23,11 +26,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is bad if it has the wrong number of fields, a field does not fit its type, or a key field is empty.
     """
     records = lines.where(~F.col("csv_line").startswith(_HEADER_START))
+    text = F.when(~F.col("csv_line").contains(_RECORD_END), F.col("csv_line"))
     # Passing through a generator keeps later filters from parsing the line once more.
-    split = records.select("*", F.inline(F.array(F.from_csv("csv_line", _RECORD, _CSV))))
+    split = records.select("*", F.inline(F.array(F.from_csv(text, _RECORD, _CSV))))
     typed = split.withColumns({name: parse_as(F.col(_TEXT[name]), kind) for name, kind in SWAP_FIELDS.items()})
 
-    reason = F.when(F.isnotnull("corrupt") | (F.col("csv_line") == ""), "wrong_field_count")
+    reason = F.when(text.isNull(), "unreadable_text").when(F.isnotnull("corrupt") | (text == ""), "wrong_field_count")
     for name, kind in SWAP_FIELDS.items():
         if kind != "string":
             reason = reason.when(F.isnull(name) & F.isnotnull(_TEXT[name]), f"unreadable_{name}")

@@ -53,8 +53,11 @@ def absorb_trading(warehouse: Warehouse, markets: DataFrame, batch: DataFrame) -
     run_together(warehouse.spark, partial(arrived_swaps.append, trades), partial(arrived_ticks.append, ticks))
 
     arrivals = trade_times(trades).union(tick_times(ticks, ["symbol"]))
-    reachable = arrived_swaps.read(_days_near(arrived_swaps, arrivals))
-    affected = materialize(narrow_to_spans(reachable, "trade_ts", arrivals, _WINDOW).distinct())
+    touched = _days_near(arrived_swaps, arrivals)
+    arrived_swaps.compact(touched)
+    arrived_ticks.compact(touched)
+
+    affected = materialize(narrow_to_spans(arrived_swaps.read(touched), "trade_ts", arrivals, _WINDOW).distinct())
     if days := _days_near(matches, trade_times(affected)):
         scored = score_nearest_within(affected, arrived_ticks.read(days), _WINDOW.stop)
         matches.upsert(scored, affected.select(*MARKET_SWAP_KEY), days)

@@ -51,6 +51,7 @@ class Tallies:
             .where(F.col("id_mask").bitwiseAND(F.zeroifnull("counted")) == 0)
         )
         table.append(new.groupBy(*word, self.slot).agg(*combined({**self.measures, "id_mask": F.bit_or})))
+        table.compact(days)
         return days
 
     def totals(self, warehouse: Warehouse, days: Sequence[date]) -> DataFrame:

@@ -5,14 +5,16 @@ from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fillgauge import crosscheck
+from fillgauge.concurrency import run_together
 from fillgauge.schemas import INPUTS
 
 
@@ -93,3 +95,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns, f"{result.columns} is not {columns}"
     assert_same_rows(result.collect(), rows)
+
+
+def assert_query_matches_sql(spark: SparkSession, query: Callable[..., DataFrame], sql: str, *data_dirs: str) -> None:
+    """``assert_matches_sql`` for several data folders, side by side."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        except Exception as error:
+            error.add_note(f"with the tables in {data_dir}")
+            raise
+
+    run_together(spark, *(partial(check, data_dir) for data_dir in data_dirs))

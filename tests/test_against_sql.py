@@ -4,17 +4,15 @@ import pytest
 
 from fillgauge import crosscheck
 from fillgauge.catalog import entry_points
-from tests.support import assert_matches_sql
+from tests.support import assert_query_matches_sql
 
 STATED = sorted(entry_points().keys() & crosscheck.statement_files().keys())
 UNSTATED = sorted(entry_points().keys() - set(STATED))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_the_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(entry_points()[name](spark, data_dir), crosscheck.statement(name), data_dir)
+def test_result_equals_the_statement(spark, name, sample_dir, odd_dir, empty_dir):
+    assert_query_matches_sql(spark, entry_points()[name], crosscheck.statement(name), sample_dir, odd_dir, empty_dir)
 
 
 @pytest.mark.parametrize("name", UNSTATED)

@@ -125,6 +125,7 @@ def test_a_resumed_backfill_of_single_days_equals_one_plan_for_all(spark, wareho
         decoding.swap_csv_load,
         replay.scheduled_run_replay,
         replay.replace_exported_days,
+        strict.strict_batch_load,
         upkeep.warehouse_setup,
         upkeep.tick_time_layout,
         upkeep.delete_time_window,

@@ -107,6 +107,12 @@ def test_bad_lines_are_told_apart_by_their_reason(spark):
     assert {row.csv_line: row.reason for row in bad.collect()} == reasons
 
 
+def test_a_damaged_line_does_not_spoil_the_next(spark):
+    lines = [line for damaged in ('1,"unclosed', "1\uffff2,", "1\n2,") for line in (damaged, swap("sound", 0))]
+    parsed = parse_lines(frame(spark, "swap_exports", extract(1, *lines)).coalesce(1))
+    assert [row.reason is None for row in parsed.collect()] == [False, True] * 3
+
+
 def land(folder, swap_lines: list[str], tick_lines: list[str]) -> tuple[str, str]:
     swaps, ticks = folder / "swaps", folder / "ticks" / "symbol=ETHUSDC"
     for place, lines in ((swaps, swap_lines), (ticks, tick_lines)):

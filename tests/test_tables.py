@@ -12,7 +12,7 @@ from fillgauge import scratch
 from fillgauge.functions.time import DAY_MS, HOUR_MS
 from fillgauge.periods import Period
 from fillgauge.sinks.database import Database, DatabaseTable
-from fillgauge.sinks.reports import publish_by_day
+from fillgauge.sinks.reports import publish_csv
 from fillgauge.sinks.table import Table, TableSpec
 from fillgauge.sinks.warehouse import RAW_SWAPS, Warehouse
 from tests.rows import DAY, MIDNIGHT_MS, frame, moment, swap
@@ -86,6 +86,14 @@ def test_a_rewrite_that_lost_its_day_in_a_stop_is_finished_on_the_next_use(spark
     assert names(warehouse.table(EVENTS).read()) == "late timeless tomorrow"
 
 
+def test_only_days_with_many_small_files_are_compacted(spark, table):
+    table.append(events(spark, second=1))
+    table.append(events(spark, third=2, other=DAY_MS))
+    table.compact([DAY, NEXT_DAY, NEXT_DAY + timedelta(days=1)], from_files=3)
+    assert [len(table.read([day]).inputFiles()) for day in (DAY, NEXT_DAY)] == [1, 2]
+    assert names(table.read([DAY])) == "early late second third"
+
+
 def test_a_table_is_seeded_only_once(spark, warehouse):
     table = warehouse.table(EVENTS)
     table.seed(events(spark, first=0))
@@ -123,9 +131,11 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark):
 
 
 def test_publishing_a_report_again_replaces_only_its_days(spark, tmp_path):
-    schema = "label string, day date, figure double"
-    publish_by_day(spark.createDataFrame([("old", DAY, 1.0), (' a,"b" ', NEXT_DAY, None)], schema), str(tmp_path))
-    published = publish_by_day(spark.createDataFrame([("new", DAY, 1 / 3)], schema), str(tmp_path))
+    def publish(*rows):
+        return publish_csv(spark.createDataFrame(rows, "label string, day date, figure double"), str(tmp_path), "day")
+
+    publish(("old", DAY, 1.0), (' a,"b" ', NEXT_DAY, None))
+    published = publish(("new", DAY, 1 / 3))
     assert_same_rows(published.collect(), [("new", DAY, 1 / 3), (' a,"b" ', NEXT_DAY, None)])
     assert next(tmp_path.glob(f"day={DAY}/*.csv")).read_text().startswith("label,figure\n")
 
