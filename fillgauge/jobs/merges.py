@@ -58,7 +58,8 @@ def restate_results(
     ``tape`` may or may not contain the repairs yet. Storing them afterwards is safest: a stop in between then leaves
     them to be found again.
     """
-    results, place = warehouse.table(MARKET_RESULTS), ["symbol", "day"]
+    results = warehouse.table(MARKET_RESULTS)
+    place = ["symbol", "day"]
     days_left_and_entered = F.explode(F.array(day_of_ms("old.time_ms"), day_of_ms("new.time_ms"))).alias("day")
     touched = materialize(repairs.select("symbol", days_left_and_entered).dropna().distinct())
     days = results.partitions_of(touched)

@@ -58,7 +58,8 @@ def load_strictly(warehouse: Warehouse, runs: DataFrame, lines: DataFrame) -> Da
     exported.replace(good)
     schedule = inspect_batches(runs, lines, good, warehouse.table(BAD_LINES).read()).orderBy(*RUN_ORDER).collect()
 
-    outcomes, day_rows = [], {}
+    outcomes = []
+    day_rows = {}
     for run in schedule:
         batch = exported.read([run.run_id]).where(Period.of_days(run.day).holds_time("block_time"))
         other_days = [day for day, rows in day_rows.items() if rows and day != run.day]

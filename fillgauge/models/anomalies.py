@@ -87,7 +87,8 @@ def standardise(described: DataFrame) -> DataFrame:
     per_market = materialize(described.groupBy("symbol").agg(*_quartiles("own")))
 
     def scaled(name: str) -> Column:
-        own, everywhere = F.col(f"{name}_own"), pooled[f"{name}_pooled"]["at"] or [0.0] * 3
+        own = F.col(f"{name}_own")
+        everywhere = pooled[f"{name}_pooled"]["at"] or [0.0] * 3
         trust = own["count"] / (own["count"] + _POOLING_SWAPS)
         low, middle, high = (trust * own["at"][index] + (1 - trust) * everywhere[index] for index in range(3))
         return F.zeroifnull(ratio(F.col(name) - middle, (high - low) / _NORMAL_QUARTILE_RANGE))

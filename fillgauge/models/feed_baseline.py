@@ -68,7 +68,8 @@ def learn_feeds(values: DataFrame, exchange: DataFrame) -> DataFrame:
 
 def learn_drift(exchange: DataFrame) -> float:
     """The variance that the exchange price gains per minute."""
-    in_order, price = _minutes_in_order(), F.log("exchange_price")
+    in_order = _minutes_in_order()
+    price = F.log("exchange_price")
     moves = exchange.select(
         (price - F.lag(price).over(in_order)).alias("move"),
         ((F.col("minute_ms") - F.lag("minute_ms").over(in_order)) / MINUTE_MS).alias("minutes"),
@@ -112,7 +113,8 @@ def estimate_prices(values: DataFrame, feeds: DataFrame, drift: float) -> DataFr
 
 def estimate_exchange(feed_prices: DataFrame, ticks: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the minutes before ``cutoff``, and set the estimates of later ones beside the true price, if any."""
-    values, exchange = materialize(feed_minutes(feed_prices)), materialize(exchange_minutes(ticks))
+    values = materialize(feed_minutes(feed_prices))
+    exchange = materialize(exchange_minutes(ticks))
     earlier = F.col("minute_ms") + MINUTE_MS <= first_ms_from(cutoff)
     known = exchange.where(earlier)
     estimates = estimate_prices(values, materialize(learn_feeds(values, known)), learn_drift(known))

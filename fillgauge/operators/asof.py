@@ -62,7 +62,8 @@ def look_up(
     group = list(keys)
     if same_day:
         group.append("day")
-        probes, events = probes.withColumn("day", day_of_ms(time)), events.withColumn("day", day_of_ms("ts"))
+        probes = probes.withColumn("day", day_of_ms(time))
+        events = events.withColumn("day", day_of_ms("ts"))
 
     cells = events.groupBy(*group, beat.cell_of("ts").alias("at")).agg(
         F.max(value).alias("greatest"), F.min(value).alias("least")
@@ -71,7 +72,8 @@ def look_up(
     if same_day and beat.bucket_width >= DAY_MS:
         bucket = group
     else:
-        timeline, bucket = _in_buckets(timeline, group, beat.bucket_width), [*group, "bucket"]
+        timeline = _in_buckets(timeline, group, beat.bucket_width)
+        bucket = [*group, "bucket"]
     is_probe = F.isnotnull("offset")
     before, after = _neighbours(Window.partitionBy(*bucket).orderBy("at", is_probe))
     answers = timeline.withColumns({"before": before, "after": after}).where(is_probe)

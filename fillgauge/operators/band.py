@@ -72,7 +72,8 @@ class Candidates:
     def choose(self, trades: DataFrame, pick: str, tolerance: int) -> DataFrame:
         """``baseline_ts``, the time of the ``nearest`` or ``farthest`` candidate; null without one."""
         if pick == "nearest":
-            options, chosen = self.around(trades), nearest_candidate_ts(tolerance)
+            options = self.around(trades)
+            chosen = nearest_candidate_ts(tolerance)
         else:
             options = self.runs(trades, tolerance)
             last_is_farther = distance_ms("trade_ts", "last_ts") > distance_ms("trade_ts", "first_ts")

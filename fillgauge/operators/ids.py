@@ -28,7 +28,8 @@ def _unpacked(words: DataFrame, mask: Column, column: str) -> DataFrame:
 
 def possibly_repeated_ids(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """All ids that occur more than once within their key, and the neighbours of those that occur more than twice."""
-    present, odd = F.bit_or(bit_of(column)), F.bit_xor(bit_of(column))
+    present = F.bit_or(bit_of(column))
+    odd = F.bit_xor(bit_of(column))
     even = present.bitwiseXOR(odd)
     at_most_twice = F.count("*") == F.bit_count(present) + F.bit_count(even)
     words = _by_word(rows, keys, column).agg(F.when(at_most_twice, even).otherwise(present).alias("mask"))
@@ -37,7 +38,8 @@ def possibly_repeated_ids(rows: DataFrame, keys: Sequence[str], column: str) ->
 
 def id_gaps(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The ids just ``below`` and ``above`` each range that a key lacks."""
-    words, mask = _by_word(rows, keys, column).agg(F.bit_or(bit_of(column)).alias("mask")), F.col("mask")
+    words = _by_word(rows, keys, column).agg(F.bit_or(bit_of(column)).alias("mask"))
+    mask = F.col("mask")
     opening = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
     closing = mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))
     run_ends = _unpacked(words, opening.bitwiseOR(closing), "below")

@@ -15,10 +15,9 @@ def sieve(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may equal a ``wanted`` row in its columns, and the rows that surely do not.
 
     ``wanted`` is folded into a blocked Bloom filter (Putze, Sanders and Singler 2007). That has a fixed largest size,
-    so it can be broadcast however many rows are wanted; more of them only let more others through. The columns must
-    have the same types on both sides.
+    so it can be broadcast however many rows are wanted; more of them only let more others through.
     """
-    digest = F.xxhash64(*wanted.columns)
+    digest = F.xxhash64(*(F.col(name).cast(kind) for name, kind in wanted.dtypes))
     word = F.pmod(digest, F.lit(FILTER_WORDS))
     bits = reduce(Column.bitwiseOR, (bit_of(F.shiftright(digest, places)) for places in (32, 40, 48)))
     bloom = F.broadcast(wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))

@@ -23,7 +23,8 @@ _SLOTS_PER_SPAN = 2
 
 def narrow_to_spans(events: DataFrame, event_time: str, times: DataFrame, span: range) -> DataFrame:
     """All ``events`` in the span of one of the ``times``, and some just outside. ``times`` has keys and ``ts``."""
-    width, ts = max(len(span) // _SLOTS_PER_SPAN, 1), F.col("ts")
+    width = max(len(span) // _SLOTS_PER_SPAN, 1)
+    ts = F.col("ts")
     reached = F.sequence(floor_to(ts + span[0], width), ts + span[-1], F.lit(width))
     slots = times.withColumn("slot", F.explode(reached)).drop("ts")
     return narrow_to(events.withColumn("slot", floor_to(event_time, width)), slots).drop("slot")
@@ -47,7 +48,8 @@ def span_aggregate(
     beat = Beat.of(rows, time, [span.start - 1, span.stop - 1])
     cells = events.groupBy(*keys, beat.cell_of("ts").alias("at")).agg(*combined(measures))
     so_far = Window.partitionBy("block", *keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head, tail = so_far.orderBy("at", "is_point"), so_far.orderBy(F.desc("at"), F.desc("is_point"))
+    head = so_far.orderBy("at", "is_point")
+    tail = so_far.orderBy(F.desc("at"), F.desc("is_point"))
     halves = {
         name: F.when(F.col("opens"), aggregate(name).over(tail)).otherwise(aggregate(name).over(head))
         for name, aggregate in measures.items()

@@ -83,7 +83,8 @@ def _neighbourhoods(prints: DataFrame, reach: int, limit: float) -> DataFrame:
 
 def find_spikes(ticks: DataFrame, reach: int = 10, limit_percent: int = 2) -> DataFrame:
     """The ticks priced more than ``limit_percent`` off the median of themselves and ``reach`` ticks on either side."""
-    prints, prices = priced_ticks(ticks).select(*_TICK), F.col("prices")
+    prints = priced_ticks(ticks).select(*_TICK)
+    prices = F.col("prices")
     middles = (
         _neighbourhoods(prints, reach, limit_percent / 100)
         .withColumn("prices", F.sort_array(prices))

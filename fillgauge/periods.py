@@ -63,7 +63,8 @@ class Period:
     @property
     def days(self) -> list[date]:
         """Every day that the period touches."""
-        first, last = self.start.date(), (self.end - timedelta.resolution).date()
+        first = self.start.date()
+        last = (self.end - timedelta.resolution).date()
         return [first + offset * _DAY for offset in range((last - first).days + 1)]
 
     def covers(self, other: Self) -> bool:

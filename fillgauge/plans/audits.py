@@ -23,7 +23,9 @@ def _broken_rules() -> dict[str, Column]:
         return ~condition.eqNullSafe(True)
 
     def atoms_differ(side: str, verb: str) -> Column:
-        atoms, units, decimals = f"atoms_{verb}", f"units_{verb}", f"{side}_decimals"
+        atoms = f"atoms_{verb}"
+        units = f"units_{verb}"
+        decimals = f"{side}_decimals"
         comparable = is_digits(atoms) & F.isnotnull(units) & F.isnotnull(decimals)
         return comparable & ~atoms_equal_units(atoms, units, decimals)
 

@@ -55,7 +55,8 @@ def score_taker_side(
 
 def score_nearest_within(trades: DataFrame, ticks: DataFrame, window_ms: int = CORRECTED.tolerance_ms) -> DataFrame:
     """Score ``market_swaps`` against the nearest point less than ``window_ms`` away, also across midnight."""
-    keys, ticks = ["symbol"], sound_ticks(ticks)
+    keys = ["symbol"]
+    ticks = sound_ticks(ticks)
     nearest = nearer_ts(F.col("before"), F.col("after"))
     near_enough = F.when(distance_ms("trade_ts", nearest) < window_ms, nearest).alias("baseline_ts")
     nearby = tick_times(ticks_in_spans(ticks, trades, range(1 - window_ms, window_ms)), keys)
@@ -68,7 +69,8 @@ def score_window_vwap(
     swaps: DataFrame, ticks: DataFrame, markets: DataFrame, window_ms: int = CORRECTED.tolerance_ms
 ) -> DataFrame:
     """Score against the volume-weighted price of all ticks less than ``window_ms`` before or after each swap."""
-    trades, window = market_swaps(swaps, markets), range(1 - window_ms, window_ms)
+    trades = market_swaps(swaps, markets)
+    window = range(1 - window_ms, window_ms)
     nearby = distinct_ticks(ticks_in_spans(sound_ticks(ticks), trades, window), "time_ms", *AMOUNTS)
     events = nearby.withColumns({"ts": F.col("time_ms"), "tick_count": F.lit(1)})
     measures = dict.fromkeys(["tick_count", *AMOUNTS], F.sum)

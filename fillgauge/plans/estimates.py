@@ -112,7 +112,9 @@ def bootstrap_intervals(
 
     def resample(market: pd.DataFrame) -> pd.DataFrame:
         market = market.sort_values("bundle")
-        gain, weight, swap_count = market["gain"].to_numpy(), market["weight"].to_numpy(), market["swaps"].sum()
+        gain = market["gain"].to_numpy()
+        weight = market["weight"].to_numpy()
+        swap_count = market["swaps"].sum()
         low = high = None
         if swap_count >= min_swaps:
             random = np.random.default_rng(0)
@@ -173,7 +175,8 @@ def clip_outliers(scored: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 def fit_size_impact(scored: DataFrame) -> DataFrame:
     """Per market, the least-squares line of improvement over the logarithm of size. Needs ``usd_value``."""
-    bps, size = F.col("improvement_bps"), F.log10("usd_value")
+    bps = F.col("improvement_bps")
+    size = F.log10("usd_value")
     slope = F.try_divide(F.covar_pop(bps, size), F.var_pop(size))
     unexplained = F.greatest(F.var_pop(bps) - slope * F.covar_pop(bps, size), F.lit(0.0))
     determined = (F.count("*") >= 3) & (F.min("usd_value") < F.max("usd_value"))

@@ -64,7 +64,8 @@ def score_feed_median(
     from_exchange = instants.join(last_traded, ["symbol", "trade_ts"]).select(
         "symbol", "trade_us", F.when(is_recent, F.col("baseline_price")).alias("price")
     )
-    offers, price = _feed_offers(instants, feed_prices, max_age).unionByName(from_exchange), F.col("price")
+    offers = _feed_offers(instants, feed_prices, max_age).unionByName(from_exchange)
+    price = F.col("price")
     # A group has one offer per source, so its exact median is cheap.
     consensus = offers.groupBy("symbol", "trade_us").agg(
         F.count(price).alias("sources"),

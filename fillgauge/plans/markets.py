@@ -66,7 +66,9 @@ def vary_tolerance(
     swaps: DataFrame, ticks: DataFrame, markets: DataFrame, tolerances_ms: Sequence[int] = TOLERANCES_MS
 ) -> DataFrame:
     """Match rate and improvement per market and tolerance. The points around a swap are looked up only once."""
-    trades, ticks, tolerance = market_swaps(swaps, markets), sound_ticks(ticks), F.col("tolerance_ms")
+    trades = market_swaps(swaps, markets)
+    ticks = sound_ticks(ticks)
+    tolerance = F.col("tolerance_ms")
     chosen = (
         Candidates(ticks, CORRECTED.last_point, ["symbol"])
         .around(trades)
@@ -114,8 +116,10 @@ def summarise_candidates(
 
     The candidates are the points inside the band, and the one whose interval runs into the band from before.
     """
-    trades, ticks = market_swaps(swaps, markets), sound_ticks(ticks)
-    candidates, band = Candidates(ticks, "never", ["symbol"]), range(1 - tolerance_ms, tolerance_ms)
+    trades = market_swaps(swaps, markets)
+    ticks = sound_ticks(ticks)
+    candidates = Candidates(ticks, "never", ["symbol"])
+    band = range(1 - tolerance_ms, tolerance_ms)
 
     entering_ts = F.when(F.col("first_ts") < F.col("trade_ts") + band.start, F.col("first_ts"))
     runs = candidates.runs(trades, tolerance_ms).withColumn("baseline_ts", entering_ts)

@@ -63,7 +63,8 @@ def score_pair(swaps: DataFrame, ticks: DataFrame, rules: Rules = CLASSIC, pair:
 
 def headline(rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> Column:
     """Aggregate over scored trades: the mean price improvement, weighted by the amount of the base token."""
-    improvement, weight = F.col("price_improvement"), pair_base_units(pair)
+    improvement = F.col("price_improvement")
+    weight = pair_base_units(pair)
     counted = weight if rules.denominator == "all" else F.when(improvement.isNotNull(), weight)
     mean = ratio(F.sum(improvement * as_double(weight)), F.sum(counted), rules.fail_on_zero)
     return mean.alias("weighted_price_improvement")

@@ -85,7 +85,8 @@ def explain_daily_change(scored: DataFrame) -> DataFrame:
     both = today.join(yesterday, ["symbol", "day"], "full").fillna(0, ["share", "previous_share"])
 
     now, before = F.col("share"), F.col("previous_share")
-    overall, previous_overall = F.sum(now * F.col("bps")), F.sum(before * F.col("previous_bps"))
+    overall = F.sum(now * F.col("bps"))
+    previous_overall = F.sum(before * F.col("previous_bps"))
     totals = {"overall_bps": overall.over(whole_day), "previous_overall_bps": previous_overall.over(whole_day)}
     usual_lead = F.coalesce("previous_bps", "bps") - F.col("previous_overall_bps")
     effects = {

@@ -205,7 +205,8 @@ class Table:
         return self._placed(rows).selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows, order = self._typed(rows), [self.spec.partition, *self.spec.order]
+        rows = self._typed(rows)
+        order = [self.spec.partition, *self.spec.order]
         match self.spec.layout:
             case Layout.COMPACT:
                 return rows.hint("rebalance", self.spec.partition)

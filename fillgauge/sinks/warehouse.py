@@ -64,7 +64,8 @@ class Warehouse:
     def _create_layer(self, layer: str) -> None:
         if layer in self._layers:
             return
-        database, folder = self.prefix + layer, self.folder(layer)
+        database = self.prefix + layer
+        folder = self.folder(layer)
         if not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", args={"folder": folder})
         elif (location := unquote(self.spark.catalog.getDatabase(database).locationUri)) != unquote(folder):

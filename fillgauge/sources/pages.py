@@ -79,7 +79,8 @@ def latest_copies_in(copies: DataFrame, period: Period) -> DataFrame:
     A newer copy may move a tick out of the period, so copies cannot be skipped by their times. They can by their ids:
     only those near an id that is seen in the period are shuffled. This reads ``copies`` twice.
     """
-    inside, blocked = period.holds_ms("time_ms"), copies.withColumn("id_block", id_block("tick_id"))
+    inside = period.holds_ms("time_ms")
+    blocked = copies.withColumn("id_block", id_block("tick_id"))
     rivals = narrow_to(blocked, blocked.where(inside).select("symbol", "id_block")).drop("id_block")
     return latest_copies(rivals).where(inside)
 
@@ -101,7 +102,8 @@ def pages_bearing_on(contents: DataFrame, period: Period) -> DataFrame:
 def index_pages(parsed: DataFrame, period: Period) -> DataFrame:
     """One row per page with its state, its first and last tick, and whether it is ``needed`` for ``period``."""
     size = F.array_size("ticks")
-    first, last = F.try_element_at("ticks", F.lit(1)), F.try_element_at("ticks", F.lit(-1))
+    first = F.try_element_at("ticks", F.lit(1))
+    last = F.try_element_at("ticks", F.lit(-1))
     overlaps = (first["time"] < period.end_ms) & (last["time"] >= period.start_ms)
     return parsed.select(
         "page_id",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import ratio
-from fillgauge.functions.time import epoch_ms
+from fillgauge.functions.time import day_of, epoch_ms
 from fillgauge.periods import Period
 from fillgauge.rules import WETH_USDC, Pair
 from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY
@@ -30,9 +30,15 @@ def sound_swaps(swaps: DataFrame) -> DataFrame:
 
 
 def extract_swaps(swaps: DataFrame, period: Period | None = None, pair: Pair = WETH_USDC) -> DataFrame:
-    """The distinct swaps of ``pair`` with all their fields, for ``period`` or for all time."""
+    """The distinct swaps of ``pair`` with all their fields, for ``period`` or for all time.
+
+    The extract of a day looks only in the months of its start and end, and misses swaps that are filed elsewhere. A
+    longer period misses the same ones, so that a backfill equals its daily runs.
+    """
     if period is not None:
-        swaps = swaps.where(period.holds_month("block_month") & period.holds_time("block_time"))
+        day = day_of("block_time")
+        filed_nearby = F.col("block_month").between(F.trunc(day, "month"), F.trunc(F.date_add(day, 1), "month"))
+        swaps = swaps.where(period.holds_month("block_month") & period.holds_time("block_time") & filed_nearby)
     return swaps.where(of_pair(pair)).select(*SWAP_FIELDS).distinct()
 
 

@@ -49,7 +49,8 @@ def _days_near(table: Table, times: DataFrame) -> list[date]:
 def absorb_trading(warehouse: Warehouse, markets: DataFrame, batch: DataFrame) -> None:
     """Store a batch of swaps and ticks, and match its swaps and the earlier ones that its ticks come close to."""
     arrived_swaps, arrived_ticks, matches = map(warehouse.table, (ARRIVED_SWAPS, ARRIVED_TICKS, MATCHES))
-    trades, ticks = market_swaps(batch.select("swap.*"), markets), timed_ticks(batch.select("tick.*"))
+    trades = market_swaps(batch.select("swap.*"), markets)
+    ticks = timed_ticks(batch.select("tick.*"))
     run_together(warehouse.spark, partial(arrived_swaps.append, trades), partial(arrived_ticks.append, ticks))
 
     arrivals = trade_times(trades).union(tick_times(ticks, ["symbol"]))
@@ -94,5 +95,6 @@ def track_daily_improvement(
 
     The state is the first swap of each block, so it grows with the calendar and not with the number of swaps.
     """
-    firsts, absorb = first_per_timestamp(timed_swaps(swaps, pair)), partial(absorb_first_swaps, warehouse, tape, pair)
+    firsts = first_per_timestamp(timed_swaps(swaps, pair))
+    absorb = partial(absorb_first_swaps, warehouse, tape, pair)
     return start_stream(warehouse, DAILY_FIGURES.name, firsts, absorb, every)

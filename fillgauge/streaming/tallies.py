@@ -40,7 +40,8 @@ class Tallies:
 
     def add(self, warehouse: Warehouse, events: DataFrame, event_id: str) -> list[date]:
         """Count the ``events`` that have not been counted yet, and return the days of all of them."""
-        table, word = warehouse.table(self.spec), [*self.source, "id_word"]
+        table = warehouse.table(self.spec)
+        word = [*self.source, "id_word"]
         days = table.partitions_of(events)
         counted = table.read(days).groupBy(*word).agg(F.bit_or("id_mask").alias("counted"))
         identified = events.withColumns({"id_word": word_of(event_id), "id_mask": bit_of(event_id)})

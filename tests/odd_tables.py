@@ -4,7 +4,7 @@ Times crowd around a few midnights and lie on a coarse grid, so that rows often
 """
 
 from collections.abc import Collection
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
@@ -78,6 +78,18 @@ def _swap(random: Random, number: int) -> dict:
     )
 
 
+def _mislabelled(random: Random, row: dict) -> dict:
+    mistakes = [
+        {"block_month": date(2024, 2, 1)},
+        {"block_month": date(2024, 3, 1)},
+        {"token_pair": "WETH-USDC"},
+        {"token_pair": row["token_pair"].lower()},
+        {"buy_token_address": row["buy_token_address"].upper()},
+        {"buy_token": row["sell_token"]},
+    ]
+    return row | random.choice(mistakes) if random.random() < 0.3 else row
+
+
 def _tick(random: Random, number: int) -> dict:
     listing = random.choice([_MARKETS[0], *_MARKETS[:-1], market("UNLISTED")])
     return tick(
@@ -123,7 +135,7 @@ def _exports(random: Random, swaps: list[dict]) -> list[dict]:
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    swaps = _spoiled(random, [_swap(random, number) for number in range(260)], SWAP_KEY)
+    swaps = _spoiled(random, [_mislabelled(random, _swap(random, number)) for number in range(260)], SWAP_KEY)
     ticks = [_tick(random, number) for number in range(1000)]
     quotes = [_quote(random, number) for number in range(700)]
     days = [DAY + timedelta(days=offset) for offset in (-1, 0, 0, 1, 1, 2)]

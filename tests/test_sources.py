@@ -13,6 +13,7 @@ from fillgauge.sinks.warehouse import STAGING
 from fillgauge.sources.exports import bad_lines, good_lines, parse_lines
 from fillgauge.sources.landed import read_swap_files
 from fillgauge.sources.pages import index_pages, latest_copies_in, page_ticks, parse_pages
+from fillgauge.sources.swaps import extract_swaps
 from tests.rows import DAY, MIDNIGHT_MS, csv_line, extract, frame, page, page_body, swap, tick
 from tests.support import assert_same_rows
 
@@ -76,6 +77,15 @@ def test_the_newest_copy_decides_which_day_a_tick_belongs_to(spark):
     assert_same_rows(ticks.select("tick_id", "time_ms").collect(), [(2, MIDNIGHT_MS + 6), (3, MIDNIGHT_MS + 5)])
 
 
+def test_the_extract_of_many_days_misses_the_same_misfiled_swaps_as_those_of_single_days(spark):
+    months = {"February": date(2024, 2, 1), "March": date(2024, 3, 1)}
+    days = {"28th": -DAY_MS, "29th": 0, "1st": DAY_MS}
+    swaps = [swap(f"{day} in {name}", ms, block_month=months[name]) for day, ms in days.items() for name in months]
+    found = extract_swaps(frame(spark, "swaps", swaps), Period.of_days(date(2024, 2, 28), date(2024, 3, 1)))
+    expected = {"28th in February", "29th in February", "29th in March", "1st in March"}
+    assert {row.order_uid for row in found.collect()} == expected
+
+
 def test_lines_survive_a_round_trip(spark):
     swaps = [
         swap("plain", 12_000, "0.000000000000000001", "99999999999999999999.5", fee_atoms=Decimal(10**37)),
