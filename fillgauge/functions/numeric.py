@@ -35,6 +35,12 @@ def amount_or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(amount, F.lit(0).cast(AMOUNT))
 
 
+def middle_values(values: ColumnOrName) -> tuple[Column, Column]:
+    """The two elements around the middle of a sorted array: the same one if their number is odd, null without any."""
+    size = F.array_size(values)
+    return F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1))
+
+
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """``value`` moved into the range from ``low`` to ``high``. Null stays null."""
     value = as_column(value)

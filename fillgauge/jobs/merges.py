@@ -50,37 +50,39 @@ def find_repairs(tape: DataFrame, copies: DataFrame) -> DataFrame:
     return materialize(changed_rows(tape.select(*columns), latest_copies(copies).select(*columns), TICK_KEY, patched))
 
 
+def moved_baselines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The swaps whose baseline differs between two scorings, with both versions of it."""
+    reported = {"baseline_ts": "baseline_ts", "baseline_price": "baseline_price", "improvement_bps": "bps"}
+    other_point = ~F.col("old.baseline_ts").eqNullSafe(F.col("new.baseline_ts"))
+    old_price, new_price = F.col("old.baseline_price"), F.col("new.baseline_price")
+    return (
+        side_by_side(old, new, [*MARKET_SWAP_KEY, "trade_ts"], list(reported))
+        .where(other_point | (F.abs(new_price - old_price) > PRICE_NOISE * old_price))
+        .withColumns({f"{side}_{to}": F.col(side)[name] for side in ("old", "new") for name, to in reported.items()})
+        .drop("old", "new")
+    )
+
+
 def restate_results(
     warehouse: Warehouse, swaps: DataFrame, markets: DataFrame, tape: DataFrame, repairs: DataFrame
 ) -> DataFrame:
-    """Score the symbols and days that ``repairs`` touch again, and return the swaps whose baseline changed.
+    """Score the symbols and days that ``repairs`` touch again, and return the ``moved_baselines``.
 
     ``tape`` may or may not contain the repairs yet. Storing them afterwards is safest: a stop in between then leaves
     them to be found again.
     """
     results = warehouse.table(MARKET_RESULTS)
-    place = ["symbol", "day"]
     days_left_and_entered = F.explode(F.array(day_of_ms("old.time_ms"), day_of_ms("new.time_ms"))).alias("day")
     touched = materialize(repairs.select("symbol", days_left_and_entered).dropna().distinct())
     days = results.partitions_of(touched)
 
     def within_touched(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn("day", day_of_ms(time)).join(touched, place, "left_semi")
+        return rows.withColumn("day", day_of_ms(time)).join(touched, touched.columns, "left_semi")
 
-    untouched_ticks = within_touched(tape, "time_ms").drop("day").join(repairs, TICK_KEY, "left_anti")
-    repaired = untouched_ticks.unionByName(repairs.select(*TICK_KEY, "new.*"))
-    trades = within_touched(market_swaps(swaps, markets), "trade_ts")
-    rescored = materialize(score_market_swaps(trades, repaired))
-
-    reported = {"baseline_ts": "baseline_ts", "baseline_price": "baseline_price", "improvement_bps": "bps"}
-    before = results.read(days).join(touched, place, "left_semi")
-    moved = F.abs(F.col("new.baseline_price") - F.col("old.baseline_price")) > PRICE_NOISE * F.col("old.baseline_price")
-    report = materialize(
-        side_by_side(before, rescored, [*MARKET_SWAP_KEY, "trade_ts"], list(reported))
-        .where(~F.col("old.baseline_ts").eqNullSafe(F.col("new.baseline_ts")) | moved)
-        .withColumns({f"{side}_{to}": F.col(side)[name] for side in ("old", "new") for name, to in reported.items()})
-        .drop("old", "new")
-    )
+    unchanged = within_touched(tape, "time_ms").drop("day").join(repairs, TICK_KEY, "left_anti")
+    repaired = unchanged.unionByName(repairs.select(*TICK_KEY, "new.*"))
+    rescored = materialize(score_market_swaps(within_touched(market_swaps(swaps, markets), "trade_ts"), repaired))
+    report = materialize(moved_baselines(within_touched(results.read(days), "trade_ts"), rescored))
     results.upsert(rescored, touched, days)
     return report
 
@@ -116,6 +118,6 @@ def restate_after_repair(spark: SparkSession, data_dir: str, warehouse: Warehous
     _, repairs = run_together(
         spark,
         lambda: warehouse.table(MARKET_RESULTS).seed(score_markets(swaps, ticks, markets)),
-        lambda: find_repairs(ticks.distinct(), decode_pages(warehouse, pages)),
+        lambda: find_repairs(ticks.dropDuplicates(TICK_KEY), decode_pages(warehouse, pages)),
     )
     return restate_results(warehouse, swaps, markets, ticks, repairs)

@@ -27,11 +27,6 @@ BUCKET_MS = 30 * MINUTE_MS
 BUCKET_KEY = ["bucket", "symbol"]
 
 
-def trade_times(trades: DataFrame) -> DataFrame:
-    """The distinct symbols and times ``ts`` of ``trades``."""
-    return trades.select("symbol", F.col("trade_ts").alias("ts")).distinct()
-
-
 def tick_totals() -> list[Column]:
     """Aggregates over distinct ticks: their number and the exact totals of their amounts."""
     return [F.count("*").alias("tick_count"), *(F.sum(name).alias(name) for name in AMOUNTS)]
@@ -82,7 +77,8 @@ def selected_points(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def ticks_in_spans(ticks: DataFrame, trades: DataFrame, span: range) -> DataFrame:
     """The ticks that lie in the ``span`` around a trade of their symbol, and some more."""
-    return narrow_to_spans(ticks, "time_ms", trade_times(trades), span)
+    times = trades.select("symbol", F.col("trade_ts").alias("ts")).distinct()
+    return narrow_to_spans(ticks, "time_ms", times, span)
 
 
 def with_baseline_price(

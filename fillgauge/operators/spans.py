@@ -18,7 +18,7 @@ from fillgauge.operators.beat import Beat
 from fillgauge.operators.narrowing import narrow_to
 from fillgauge.operators.skew import join_back
 
-_SLOTS_PER_SPAN = 2
+_SLOTS_PER_SPAN = 4
 
 
 def narrow_to_spans(events: DataFrame, event_time: str, times: DataFrame, span: range) -> DataFrame:

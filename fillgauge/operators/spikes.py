@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numeric import as_double
+from fillgauge.functions.numeric import as_double, middle_values
 from fillgauge.functions.pricing import change_bps
 from fillgauge.operators.ordered import sorted_distinct
 from fillgauge.schemas import AMOUNT, INPUTS, TICK_KEY, ddl
@@ -84,13 +84,8 @@ def _neighbourhoods(prints: DataFrame, reach: int, limit: float) -> DataFrame:
 def find_spikes(ticks: DataFrame, reach: int = 10, limit_percent: int = 2) -> DataFrame:
     """The ticks priced more than ``limit_percent`` off the median of themselves and ``reach`` ticks on either side."""
     prints = priced_ticks(ticks).select(*_TICK)
-    prices = F.col("prices")
-    middles = (
-        _neighbourhoods(prints, reach, limit_percent / 100)
-        .withColumn("prices", F.sort_array(prices))
-        .withColumn("low", prices[F.shiftright(F.size(prices) - 1, 1)])
-        .withColumn("high", prices[F.shiftright(F.size(prices), 1)])
-    )
+    suspects = _neighbourhoods(prints, reach, limit_percent / 100).withColumn("prices", F.sort_array("prices"))
+    middles = suspects.withColumns(dict(zip(("low", "high"), middle_values("prices"))))
 
     def too_far(kind: str) -> Column:
         price, low, high = (F.col(name).try_cast(kind) for name in ("price", "low", "high"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fillgauge.functions.aggregates import value_where
-from fillgauge.functions.numeric import as_double, clamp
+from fillgauge.functions.numeric import as_double, clamp, middle_values
 from fillgauge.functions.pricing import BASIS_POINTS, change_bps, improvement_bps
 from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, epoch_ms, floor_to
 from fillgauge.operators.asof import look_up, with_lagged_values
@@ -66,12 +66,13 @@ def score_feed_median(
     )
     offers = _feed_offers(instants, feed_prices, max_age).unionByName(from_exchange)
     price = F.col("price")
-    # A group has one offer per source, so its exact median is cheap.
+    # A group has only one offer per source.
+    low_middle, high_middle = middle_values(F.sort_array(F.collect_list(price)))
     consensus = offers.groupBy("symbol", "trade_us").agg(
         F.count(price).alias("sources"),
         F.min(price).alias("low_price"),
         F.max(price).alias("high_price"),
-        F.median(price).alias("baseline_price"),
+        ((low_middle + high_middle) / 2).alias("baseline_price"),
     )
     return join_back(trades, consensus, ["symbol", "trade_us"]).select(
         *MARKET_SWAP_KEY,

@@ -11,6 +11,7 @@ from fillgauge.functions.pricing import improvement_bps, price_improvement
 from fillgauge.functions.time import day_of_ms, distance_ms
 from fillgauge.operators.band import Candidates, match_prices, nearest_candidate_ts
 from fillgauge.operators.points import selected_points, ticks_in_spans, with_baseline_price
+from fillgauge.operators.skew import join_back
 from fillgauge.operators.spans import span_aggregate
 from fillgauge.rules import CORRECTED, Rules
 from fillgauge.schemas import AMOUNT, SWAP_KEY
@@ -136,7 +137,7 @@ def summarise_candidates(
         {"number": F.sum, "price": F.sum, "low": F.min, "high": F.max},
     )
     number = F.zeroifnull("number") + entering_price.isNotNull().cast("bigint")
-    return trades.join(summaries, ["symbol", "trade_ts"], "left").select(
+    return join_back(trades, summaries, ["symbol", "trade_ts"]).select(
         *MARKET_SWAP_KEY,
         "trade_ts",
         number.alias("candidates"),

@@ -84,13 +84,13 @@ class Table:
                 f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.spec.partition}) LOCATION :path",
                 args={"path": self.path},
             )
-        if self.was_written() and not self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+        if self.has_files() and not self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             self.spark.catalog.recoverPartitions(self.name)
         self._finish_rewrite()
         return self
 
-    def was_written(self) -> bool:
-        """Whether the table ever received a row. This lists one folder and reads no file."""
+    def has_files(self) -> bool:
+        """Whether anything is stored. This lists one folder and reads no file."""
         return bool(files.visible_entries(self.spark, self.path))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -122,7 +122,7 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the ``rows`` whose key is not stored yet."""
         rows = self._typed(rows)
-        if self.was_written():
+        if self.has_files():
             known = narrow_to(self.read().select(*key), rows.select(*key))
             rows = rows.join(known, list(key), "left_anti")
         self.append(rows)
@@ -233,10 +233,10 @@ class Table:
 
     def _empty(self, partition: object) -> None:
         value = "NULL" if partition is None else f"'{partition}'"
+        target = f"PARTITION ({self.spec.partition} = {value})"
         nulls = ", ".join(["NULL"] * len(self.spec.columns))
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({self.spec.partition} = {value}) SELECT {nulls} WHERE false"
-        )
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {target} SELECT {nulls} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {target}")
 
     def _overwrite_with_journal(self, rows: DataFrame, partitions: Collection) -> None:
         """Save ``rows`` beside the table first, so that ``create`` can finish the overwrite after a stop."""

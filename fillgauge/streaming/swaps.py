@@ -1,6 +1,6 @@
 """Streams that score swaps as they arrive."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,60 +8,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillgauge.concurrency import run_together
+from fillgauge.functions.time import epoch_ms
 from fillgauge.operators.band import find_baselines
-from fillgauge.operators.points import trade_times
-from fillgauge.operators.spans import narrow_to_spans
 from fillgauge.periods import Period
 from fillgauge.plans.baselines import score_nearest_within
 from fillgauge.plans.markets import MARKET_SWAP_KEY, SCORED
 from fillgauge.plans.pair import first_per_timestamp, headline, on_sides, score_trades, timed_swaps
 from fillgauge.rules import CLASSIC, CORRECTED, WETH_USDC, Pair
 from fillgauge.schemas import INPUTS, SWAP_KEY, TICK_KEY
-from fillgauge.scratch import materialize
 from fillgauge.sinks.table import Layout, Table, TableSpec
 from fillgauge.sinks.warehouse import STAGING, Warehouse
-from fillgauge.sources.swaps import TOKENS, market_swaps
-from fillgauge.sources.ticks import AMOUNTS, pair_ticks, sound_ticks, tick_times, timed_ticks
+from fillgauge.sources.swaps import TOKENS, market_swaps, sound_swaps
+from fillgauge.sources.ticks import AMOUNTS, pair_ticks, sound_ticks
 from fillgauge.streaming.runner import start_stream
 
-_WINDOW = range(1 - CORRECTED.tolerance_ms, CORRECTED.tolerance_ms)
-_SWAP = [*SWAP_KEY, "block_time", *TOKENS, "units_bought", "units_sold"]
+_WINDOW_MS = CORRECTED.tolerance_ms
+_SWAP = {name: INPUTS["swaps"][name] for name in (*SWAP_KEY, "block_time", *TOKENS, "units_bought", "units_sold")}
 _TICK = {name: INPUTS["ticks"][name] for name in (*TICK_KEY, "time_ms", *AMOUNTS)}
-_TRADE = {name: SCORED[name] for name in (*MARKET_SWAP_KEY, "trade_ts", "trade_price")}
-_BASELINE = {name: SCORED[name] for name in ("baseline_ts", "baseline_price", "improvement_bps")}
+_MATCH = [*MARKET_SWAP_KEY, "trade_ts", "trade_price", "baseline_ts", "baseline_price", "improvement_bps"]
 
-# What has arrived so far, copies included. Few of these rows are ever read in full, and those lose their copies then.
-ARRIVED_SWAPS = TableSpec("state", "arrived_swaps", {**_TRADE, "side": "string"}, time="trade_ts")
+# What has arrived so far. Matching counts copies once, so a batch that is stored twice after a stop does no harm.
+ARRIVED_SWAPS = TableSpec("state", "arrived_swaps", _SWAP, time="block_time", layout=Layout.AS_ARRIVED)
 ARRIVED_TICKS = TableSpec("state", "arrived_ticks", _TICK, time="time_ms", layout=Layout.AS_ARRIVED)
 
-MATCHES = TableSpec("live", "matches", {**_TRADE, **_BASELINE}, time="trade_ts")
+MATCHES = TableSpec("live", "matches", {name: SCORED[name] for name in _MATCH}, time="trade_ts")
 DAILY_FIGURES = TableSpec(
     "live", "daily_figures", {"staging_rows": "bigint", "matched": "bigint", "weighted_price_improvement": "double"}
 )
 
 
-def _days_near(table: Table, times: DataFrame) -> list[date]:
-    """The days that the windows around ``times`` reach."""
-    ends = F.explode(F.array(F.col("ts") + _WINDOW[0], F.col("ts") + _WINDOW[-1]))
-    return table.partitions_of(times.select(ends.alias(table.spec.time)))
+def _days_in_reach(matches: Table, batch: DataFrame) -> list[date]:
+    """The days whose matches a batch can change. A tick near midnight also reaches into the day beyond."""
+    ms = F.coalesce("tick.time_ms", epoch_ms("swap.block_time"))
+    return matches.partitions_of(batch.select(F.explode(F.array(ms - _WINDOW_MS, ms + _WINDOW_MS)).alias("trade_ts")))
+
+
+def _ticks_around(table: Table, days: list[date]) -> DataFrame:
+    """The stored ticks of ``days``, and those just beyond their ends."""
+    span = Period.of_days(min(days), max(days))
+    stored = table.read({day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)})
+    return stored.where(F.col("time_ms").between(span.start_ms - _WINDOW_MS, span.end_ms + _WINDOW_MS))
 
 
 def absorb_trading(warehouse: Warehouse, markets: DataFrame, batch: DataFrame) -> None:
-    """Store a batch of swaps and ticks, and match its swaps and the earlier ones that its ticks come close to."""
+    """Store a batch of swaps and ticks, and match the days that it touches again."""
     arrived_swaps, arrived_ticks, matches = map(warehouse.table, (ARRIVED_SWAPS, ARRIVED_TICKS, MATCHES))
-    trades = market_swaps(batch.select("swap.*"), markets)
-    ticks = timed_ticks(batch.select("tick.*"))
-    run_together(warehouse.spark, partial(arrived_swaps.append, trades), partial(arrived_ticks.append, ticks))
+    days = _days_in_reach(matches, batch)
+    if not days:
+        return
 
-    arrivals = trade_times(trades).union(tick_times(ticks, ["symbol"]))
-    touched = _days_near(arrived_swaps, arrivals)
-    arrived_swaps.compact(touched)
-    arrived_ticks.compact(touched)
+    def store(table: Table, kind: str) -> None:
+        table.append(batch.where(F.isnotnull(kind)).select(f"{kind}.*"))
+        table.compact(days)
 
-    affected = materialize(narrow_to_spans(arrived_swaps.read(touched), "trade_ts", arrivals, _WINDOW).distinct())
-    if days := _days_near(matches, trade_times(affected)):
-        scored = score_nearest_within(affected, arrived_ticks.read(days), _WINDOW.stop)
-        matches.upsert(scored, affected.select(*MARKET_SWAP_KEY), days)
+    run_together(warehouse.spark, partial(store, arrived_swaps, "swap"), partial(store, arrived_ticks, "tick"))
+    trades = market_swaps(arrived_swaps.read(days), markets)
+    matches.replace(score_nearest_within(trades, _ticks_around(arrived_ticks, days), _WINDOW_MS))
 
 
 def absorb_first_swaps(warehouse: Warehouse, tape: DataFrame, pair: Pair, firsts: DataFrame) -> None:
@@ -82,7 +84,7 @@ def match_streams(
     warehouse: Warehouse, swaps: DataFrame, ticks: DataFrame, markets: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep every streamed swap in ``live.matches``, scored against the nearest streamed point within ten seconds."""
-    swap_rows = swaps.select(F.struct(*_SWAP).alias("swap"))
+    swap_rows = sound_swaps(swaps).select(F.struct(*_SWAP).alias("swap"))
     tick_rows = sound_ticks(ticks).select(F.struct(*_TICK).alias("tick"))
     both = swap_rows.unionByName(tick_rows, allowMissingColumns=True)
     return start_stream(warehouse, MATCHES.name, both, partial(absorb_trading, warehouse, markets), every)

@@ -5,15 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fillgauge.catalog import entry_points
 from fillgauge.operators.asof import look_up
 from fillgauge.operators.band import Candidates, list_candidates
 from fillgauge.operators.ordered import sorted_distinct
 from fillgauge.operators.points import tick_times, vwap_intervals, vwap_points
 from fillgauge.periods import Period
-from fillgauge.plans import baselines, markets, reports, steps
+from fillgauge.plans import markets, reports, steps
 from fillgauge.sinks.warehouse import TAPE, TAPE_ORDER
-from fillgauge.sources.tables import read_table, read_trading
-from tests.rows import DAY, market, swap, tick, write_tables
+from fillgauge.sources.tables import read_table
+from tests.rows import DAY, market, quote, swap, tick, write_tables
 
 
 def final_plan(rows) -> str:
@@ -60,10 +61,23 @@ def test_only_the_chosen_points_are_priced(spark, odd_dir):
     assert re.search(r"BroadcastHashJoin .*filter_word.*LeftSemi", plan)
 
 
-@pytest.mark.parametrize("score", [markets.score_markets, baselines.score_window_vwap, baselines.score_twap])
-def test_a_block_with_most_of_the_swaps_is_split_between_tasks(spark, configure, many_partitions, tmp_path, score):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "price_improvements_corrected",
+        "market_improvements",
+        "band_candidate_spread",
+        "asof_baseline",
+        "window_vwap_baseline",
+        "twap_baseline",
+        "multi_feed_asof",
+        "known_price_at_swap",
+    ],
+)
+def test_a_block_with_most_of_the_swaps_is_split_between_tasks(spark, configure, many_partitions, tmp_path, name):
     crowd = [swap(f"{number:x}", 0 if number % 9 else 12_000 * number) for number in range(9_000)]
-    data_dir = write_tables(tmp_path, swaps=crowd, ticks=[tick(1, 0)], markets=[market()])
+    prices = {"ticks": [tick(1, 0), tick(2, 1)], "feed_prices": [quote(1, 0)]}
+    data_dir = write_tables(tmp_path, swaps=crowd, markets=[market()], **prices)
     configure(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -71,7 +85,7 @@ def test_a_block_with_most_of_the_swaps_is_split_between_tasks(spark, configure,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    assert "skew=true" in final_plan(score(*read_trading(spark, data_dir)))
+    assert "skew=true" in final_plan(entry_points()[name](spark, data_dir))
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):

@@ -154,7 +154,7 @@ def test_landed_files_are_staged(spark, warehouse, tmp_path):
 def test_an_unreadable_record_fails_the_job_before_it_writes(spark, warehouse, tmp_path, more_swaps, more_ticks):
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         stage_landed_files(spark, *land(tmp_path, LANDED_SWAPS + more_swaps, LANDED_TICKS + more_ticks), warehouse)
-    assert not warehouse.table(STAGING).was_written()
+    assert not warehouse.table(STAGING).has_files()
 
 
 @pytest.mark.parametrize(
