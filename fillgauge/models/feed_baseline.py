@@ -20,14 +20,19 @@ from fillgauge.sources.ticks import distinct_ticks, sound_ticks
 
 _CELL = ["symbol", "minute_ms"]
 
-# A price this far from the median of the surrounding minutes is a wild one, and is left out.
+# A price is wild if it differs from that of each surrounding minute by more than this, beyond what the price can drift
+# in between at so many standard deviations.
 _WILD = 0.015
-_SURROUNDING_MINUTES = 4
+_DRIFT_DEVIATIONS = 5
+_SURROUNDING = (-2, -1, 1, 2)
 
 # The variance assumed where nothing was learned, and the least that may be learned.
 _PRIOR_VARIANCE = 0.002**2
 _LEAST_VARIANCE = 0.00001**2
 
+# With this variance, a minute of only wild prices counts for nothing unless it is the only one.
+_WILD_VARIANCE = 1.0
+
 
 def _minutes_in_order() -> WindowSpec:
     """Cells are minutes, so this window grows with the calendar and not with the number of quotes."""
@@ -66,45 +71,51 @@ def learn_feeds(values: DataFrame, exchange: DataFrame) -> DataFrame:
     return tame.groupBy("feed").agg(F.percentile_approx("error", 0.5).alias("bias"), variance.alias("variance"))
 
 
+def _minutes_to(offset: int) -> Column:
+    """How far away the symbol's row at ``offset`` from the current one is."""
+    return F.abs(F.lead("minute_ms", offset).over(_minutes_in_order()) - F.col("minute_ms")) / MINUTE_MS
+
+
 def learn_drift(exchange: DataFrame) -> float:
     """The variance that the exchange price gains per minute."""
-    in_order = _minutes_in_order()
     price = F.log("exchange_price")
-    moves = exchange.select(
-        (price - F.lag(price).over(in_order)).alias("move"),
-        ((F.col("minute_ms") - F.lag("minute_ms").over(in_order)) / MINUTE_MS).alias("minutes"),
-    )
+    move = F.lead(price).over(_minutes_in_order()) - price
+    moves = exchange.select(move.alias("move"), _minutes_to(1).alias("minutes"))
     [drift] = moves.where(F.abs("move") < _WILD).agg(F.avg(F.col("move") ** 2 / F.col("minutes"))).first()
     return _PRIOR_VARIANCE if drift is None else max(drift, _LEAST_VARIANCE)
 
 
+def mark_tame(values: DataFrame, drift: float) -> DataFrame:
+    """``feed_minutes`` with ``is_tame``: whether the price could have got there from one of the minutes around."""
+    middles = values.groupBy(*_CELL).agg(F.percentile_approx("value", 0.5).alias("middle"))
+
+    def reach(offset: int) -> Column:
+        radius = _WILD + _DRIFT_DEVIATIONS * F.sqrt(drift * _minutes_to(offset))
+        return F.struct(F.lead("middle", offset).over(_minutes_in_order()).alias("centre"), radius.alias("radius"))
+
+    reaches = middles.select(*_CELL, F.array(*map(reach, _SURROUNDING)).alias("reaches"))
+    is_tame = F.exists("reaches", lambda other: F.abs(F.col("value") - other["centre"]) < other["radius"])
+    return values.join(reaches, _CELL).withColumn("is_tame", is_tame).drop("reaches")
+
+
 def estimate_prices(values: DataFrame, feeds: DataFrame, drift: float) -> DataFrame:
     """The plain ``feed_mean`` and the model's ``estimated_price`` for every symbol and minute with quotes."""
-    in_order = _minutes_in_order()
-    around = in_order.rowsBetween(-_SURROUNDING_MINUTES, _SURROUNDING_MINUTES)
-    typical = (
-        values.groupBy(*_CELL)
-        .agg(F.percentile_approx("value", 0.5).alias("middle"))
-        .select(*_CELL, F.sort_array(F.collect_list("middle").over(around)).alias("nearby"))
-        .select(*_CELL, F.col("nearby")[F.shiftright(F.size("nearby"), 1)].alias("typical"))
-    )
-    is_tame = F.abs(F.col("value") - F.col("typical")) < _WILD
-    precision = F.when(is_tame, 1 / F.coalesce("variance", F.lit(_PRIOR_VARIANCE)))
-    level = F.sum(precision * (F.col("value") - F.zeroifnull("bias"))) / F.sum(precision)
+    precision = F.when(F.col("is_tame"), 1 / F.coalesce("variance", F.lit(_PRIOR_VARIANCE)))
+    tame_level = F.sum(precision * (F.col("value") - F.zeroifnull("bias"))) / F.sum(precision)
     cells = (
-        values.join(feeds, "feed", "left")
-        .join(typical, _CELL)
+        mark_tame(values, drift)
+        .join(feeds, "feed", "left")
         .groupBy(*_CELL)
         .agg(
             ratio(F.sum("total"), F.sum("quotes")).alias("feed_mean"),
-            F.coalesce(level, F.max("typical")).alias("level"),
-            F.coalesce(1 / F.sum(precision), F.lit(_WILD**2)).alias("variance"),
+            F.coalesce(tame_level, F.avg("value")).alias("level"),
+            F.coalesce(1 / F.sum(precision), F.lit(_WILD_VARIANCE)).alias("variance"),
         )
     )
 
     def evidence(offset: int) -> tuple[Column, Column]:
-        minute, level, variance = (F.lead(name, offset).over(in_order) for name in ("minute_ms", "level", "variance"))
-        weight = 1 / (variance + drift * F.abs(minute - F.col("minute_ms")) / MINUTE_MS)
+        level, variance = (F.lead(name, offset).over(_minutes_in_order()) for name in ("level", "variance"))
+        weight = 1 / (variance + drift * _minutes_to(offset))
         return F.zeroifnull(weight), F.zeroifnull(weight * level)
 
     weights, weighted_levels = zip(*map(evidence, (-1, 0, 1)))

@@ -83,6 +83,14 @@ def test_estimated_prices_beat_the_plain_mean_of_the_feeds(spark, data_dir):
     assert errors.estimated_price < 0.8 * errors.feed_mean
 
 
+def test_a_large_move_over_hours_is_believed_but_a_wild_quote_is_not(spark):
+    prices = {0: 2000, 1: 20_000, 2: 2000, 300: 2100, 600: 2010, 900: 1950}
+    quotes = [quote(minute, minute * MINUTE_MS, price) for minute, price in prices.items()]
+    minutes = feed_baseline.estimate_exchange(*frames(spark, feed_prices=quotes, ticks=[]), moment(0))
+    estimates = [row.estimated_price for row in minutes.orderBy("minute_ms").collect()]
+    assert estimates == pytest.approx([2000, 2000, 2000, 2100, 2010, 1950], rel=0.001)
+
+
 def test_estimated_prices_need_no_later_tick(spark, odd_dir):
     quotes, ticks = read_tables(spark, odd_dir, "feed_prices", "ticks")
     with_all, without_later = (
