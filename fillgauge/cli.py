@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fillgauge.catalog import entry_points
 from fillgauge.jobs.publishing import publish_days
 from fillgauge.jobs.staging import stage_landed_files
+from fillgauge.jobs.upkeep import purge
+from fillgauge.periods import Period
 from fillgauge.plans.pair import headline
 from fillgauge.rules import WETH_USDC, Pair
 from fillgauge.session import build_session
@@ -70,6 +72,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish_days(_warehouse(spark, args), Database(args.url), args.day)
 
 
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    purge(_warehouse(spark, args), Period(args.start, args.end))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     start, followed, whole = STREAMS[args.name]
     streams = [stream_table(spark, f"{args.data}/{name}.parquet", name) for name in followed]
@@ -118,12 +124,16 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("--url", required=True, help="the JDBC URL of the database")
     publish.add_argument("--day", type=date.fromisoformat, action="append", help="a day to publish; by default all")
 
+    delete = add_command("purge", "Delete a stretch of time from the raw and staging tables.", _purge)
+    delete.add_argument("--start", **OPTIONS["start"])
+    delete.add_argument("--end", **OPTIONS["end"])
+
     stream = add_command("stream", "Keep live tables current while files land in the input tables.", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--data", required=True, help="the folder of the input tables, which must be folders too")
     stream.add_argument("--every", help="the time between batches, such as '1 minute'; else it ends when caught up")
 
-    for command in (stage, figure, publish, stream):
+    for command in (stage, figure, publish, delete, stream):
         _add_warehouse_options(command, required=True)
     return parser
 

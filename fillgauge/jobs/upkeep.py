@@ -31,6 +31,12 @@ def set_up(warehouse: Warehouse) -> list[Table]:
     return [warehouse.table(spec) for spec in (RAW_SWAPS, RAW_TICKS, STAGING)]
 
 
+def purge(warehouse: Warehouse, period: Period) -> None:
+    """Delete ``period`` from the raw and staging tables, results first, so that none outlives its input."""
+    for table in reversed(set_up(warehouse)):
+        table.delete_period(period)
+
+
 def import_swaps(warehouse: Warehouse, swaps: DataFrame, pair: Pair = WETH_USDC) -> None:
     """Append the pair's fills that the raw table lacks. Unlike a daily load, this keeps every fill of an order."""
     warehouse.table(RAW_SWAPS).append_new(conform(extract_swaps(swaps, pair=pair), RAW_SWAPS.columns), SWAP_KEY)

@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from fillgauge.functions.columns import ColumnOrName
 from fillgauge.functions.numeric import addable
-from fillgauge.operators.skew import divert_hot_keys
+from fillgauge.operators.skew import thin_floods
 from fillgauge.scratch import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -29,9 +29,8 @@ def without_adjacent_copies(rows: DataFrame, keys: Sequence[str], order: Sequenc
 
 def sorted_distinct(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each row once, range-partitioned and sorted, in a single shuffle. Rows that tie in ``order`` must be copies."""
-    thinned = divert_hot_keys(rows, order, hot=lambda copies: copies.distinct(), ordinary=lambda others: others)
     copy_number = F.row_number().over(Window.partitionBy(*order).orderBy(order[-1]))
-    numbered = thinned.repartitionByRange(*order).withColumn("copy_number", copy_number)
+    numbered = thin_floods(rows, order).repartitionByRange(*order).withColumn("copy_number", copy_number)
     return numbered.where(F.col("copy_number") == 1).drop("copy_number").sortWithinPartitions(*order)
 
 

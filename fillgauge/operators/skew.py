@@ -1,36 +1,58 @@
-"""Keep a key that holds a large part of all rows from ending up in one task."""
+"""Keep a key that holds a large part of all rows from ending up in one task.
+
+Combining rows before a shuffle is what makes a hot key harmless. But where keys hardly repeat it only costs time, and
+it rules out shuffling by anything but the key. So hot keys are looked for first, in a pass that shuffles only counts.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillgauge.functions.numeric import clamp
+
 Transform = Callable[[DataFrame], DataFrame]
 
-# A key is hot from this share of all rows on, but never below the first number of rows and always above the second.
-HOT_SHARE = 0.05
-HOT_ROWS = (10_000, 2_000_000)
+# A group is hot if it exceeds its even share by this fraction of all rows, kept between these numbers of rows.
+EXCESS_SHARE = 0.04
+EXCESS_ROWS = (10_000, 2_000_000)
 
-# Keys are counted in this many lanes, by their hash.
+_FEWEST_SHARES = 100
 _LANES = 4_096
 
 
+def _oversized(rows: DataFrame, group: Column, shares: int) -> list[int]:
+    """The values of ``group`` that hold far more than one of that many equal ``shares``. They are fewer than those."""
+    sizes = rows.groupBy(group.alias("group")).count()
+    total = F.sum("count")
+    limit = sizes.agg(total / shares + clamp(EXCESS_SHARE * total, *EXCESS_ROWS)).scalar()
+    return [row.group for row in sizes.where(F.col("count") > limit).collect()]
+
+
 def divert_hot_keys(rows: DataFrame, key: Sequence[str], hot: Transform, ordinary: Transform) -> DataFrame:
     """Apply ``hot`` to the rows of hot keys and ``ordinary`` to the others. Both must compute the same.
 
-    Combining rows before a shuffle is what makes a hot key harmless, but where keys hardly repeat it only costs time,
-    and it rules out shuffling by anything but the key. So hot keys are looked for first, as lanes that stand out from
-    the emptiest one. That reads just the key and collects one count per lane.
+    This is for keys that are few compared with the rows. A key is hot if it would overfill a shuffle partition.
     """
-    lane = F.pmod(F.xxhash64(*key), F.lit(_LANES))
-    sizes = dict(rows.groupBy(lane).count().collect())
-    emptiest = min(sizes.get(number, 0) for number in range(_LANES))
-    excess = min(max(HOT_SHARE * sum(sizes.values()), HOT_ROWS[0]), HOT_ROWS[1])
-    crowded = [number for number, size in sizes.items() if size > emptiest + excess]
+    digest = F.xxhash64(*key)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = _oversized(rows, digest, max(partitions, _FEWEST_SHARES))
     if not crowded:
         return ordinary(rows)
-    is_hot = lane.isin(crowded)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    return ordinary(rows.where(~digest.isin(crowded))).unionByName(hot(rows.where(digest.isin(crowded))))
+
+
+def thin_floods(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one copy of each row that is repeated very often. Other copies may stay.
+
+    Rows with the same ``key`` are copies. Such keys are too many to count, so they are hashed into lanes. Those fill
+    evenly, and a flood makes its lane stand out.
+    """
+    lane = F.pmod(F.xxhash64(*key), F.lit(_LANES))
+    flooded = _oversized(rows, lane, _LANES)
+    if not flooded:
+        return rows
+    return rows.where(~lane.isin(flooded)).unionByName(rows.where(lane.isin(flooded)).distinct())
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -33,7 +33,7 @@ def test_nothing_is_deleted_without_a_window(capsys):
     assert "--start, --end" in capsys.readouterr().err
 
 
-def test_a_day_of_another_pair_is_loaded_summed_up_and_published(spark, tmp_path, capsys, warehouse_options):
+def test_a_day_of_another_pair_is_loaded_published_and_purged(spark, tmp_path, capsys, prefix, warehouse_options):
     pages = [page(1, [tick(1, 0, 3), tick(2, 1)], symbol="KELPUSDC")]
     data = write_tables(tmp_path / "data", swaps=[swap("a", 0, 4, 11, buy="KELP")], tick_pages=pages)
     pair = ["--pair", "KELP,USDC,KELPUSDC"]
@@ -47,6 +47,10 @@ def test_a_day_of_another_pair_is_loaded_summed_up_and_published(spark, tmp_path
     main(["publish", "--url", url, "--day", "2024-02-29", *warehouse_options])
     assert [row.price_improvement for row in spark.read.jdbc(url, "price_improvements").collect()] == [0.25]
 
+    main(["purge", "--start", "2024-02-28", "--end", "2024-02-29T00:00:00.001", *warehouse_options])
+    tables = ("raw.swaps", "raw.ticks", "staging.price_improvements")
+    assert [spark.table(prefix + name).count() for name in tables] == [0, 1, 0]
+
 
 def test_a_result_is_written_as_parquet(spark, tmp_path):
     data = write_tables(tmp_path / "data", ticks=[tick(1, 0), tick(5, 0)])

@@ -36,7 +36,7 @@ def rows() -> list[tuple[str, int, Decimal]]:
 
 @pytest.fixture
 def small_keys_are_hot(monkeypatch):
-    monkeypatch.setattr(skew, "HOT_ROWS", (2, 30))
+    monkeypatch.setattr(skew, "EXCESS_ROWS", (2, 30))
 
 
 def test_with_position(spark, rows):
@@ -105,7 +105,7 @@ def test_a_sieve_loses_no_row_however_full_its_filter_is(spark, monkeypatch, wor
     assert sorted(possible + others) == list(range(10_000))
 
 
-def test_only_a_hot_key_is_diverted(spark):
+def test_only_a_hot_key_is_diverted_or_thinned(spark):
     keyed = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("k"))
     marked = skew.divert_hot_keys(
         keyed,
@@ -113,8 +113,8 @@ def test_only_a_hot_key_is_diverted(spark):
         hot=lambda part: part.withColumn("hot", F.lit(True)),
         ordinary=lambda part: part.withColumn("hot", F.lit(False)),
     )
-    sizes = dict(marked.groupBy("hot").count().collect())
-    assert 30_000 <= sizes[True] < 30_100 and sizes[True] + sizes[False] == 90_000
+    assert dict(marked.groupBy("hot").count().collect()) == {True: 30_000, False: 60_000}
+    assert skew.thin_floods(keyed, ["k"]).count() == 60_001
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")
