@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A page can take 170 KB, so the default of 4096 rows would need most of a gigabyte per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Streams and iterative jobs run the same plans again and again, and would outgrow the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

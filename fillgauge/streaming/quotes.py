@@ -44,9 +44,9 @@ FEED_SESSIONS = TableSpec("live", "feed_sessions", {**_STRETCH, "frozen": "boole
 QUOTE_SLOTS = TableSpec("state", "quote_slots", _STRETCH, time="first_at")
 QUOTE_TALLIES = Tallies(
     TableSpec("state", "quote_tallies", {**_STRETCH, "slot_ms": "bigint", **COUNTED_IDS}, time="slot_ms"),
-    source=_CHANNEL,
-    slot="slot_ms",
+    key=[*_CHANNEL, "slot_ms"],
     measures=_MEASURES,
+    id_column="quote_id",
 )
 
 
@@ -80,7 +80,7 @@ def absorb_latest(warehouse: Warehouse, latest: DataFrame) -> None:
 
 def absorb_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Count the new ones in a batch of sound quotes, and chain sessions again from the first that they could extend."""
-    days = QUOTE_TALLIES.add(warehouse, _as_stretches(quotes), "quote_id")
+    days = QUOTE_TALLIES.add(warehouse, _as_stretches(quotes))
     if not days:
         return
     slots, sessions = warehouse.table(QUOTE_SLOTS), warehouse.table(FEED_SESSIONS)

@@ -1,9 +1,9 @@
 """Totals that count every event of a stream exactly once, however late or often it arrives.
 
 Remembering each event would take a table as large as the stream. A *tally* instead sums up the new events of one batch
-whose ids share a word of 64, and keeps those ids as a bit mask. Sources number their events consecutively, so a busy
-stream shrinks by up to that factor. Ids and totals sit in the same row, so they agree after any stop, even one in the
-middle of an append.
+whose ids share a word of 64, and keeps those ids as a bit mask. Where the events of a key are numbered consecutively,
+as ticks are, a busy stream shrinks by up to that factor. Ids and totals sit in the same row, so they agree after any
+stop, even one in the middle of an append.
 """
 
 from collections.abc import Sequence
@@ -28,33 +28,34 @@ class Tallies:
 
     Attributes:
         spec: the table that the tallies are stored in.
-        source: the columns within which an event's id is unique.
-        slot: the column that divides each source's events further, by their time.
-        measures: what to compute for each source and slot.
+        key: the columns that events are summed up by. One of them is the time of that table.
+        measures: what to compute for each key.
+        id_column: the column that identifies an event, together with the key columns in ``id_scope``.
     """
 
     spec: TableSpec
-    source: Sequence[str]
-    slot: str
+    key: Sequence[str]
     measures: Measures
+    id_column: str
+    id_scope: Sequence[str] = ()
 
-    def add(self, warehouse: Warehouse, events: DataFrame, event_id: str) -> list[date]:
+    def add(self, warehouse: Warehouse, events: DataFrame) -> list[date]:
         """Count the ``events`` that have not been counted yet, and return the days of all of them."""
         table = warehouse.table(self.spec)
-        word = [*self.source, "id_word"]
+        word = [*self.id_scope, "id_word"]
         days = table.partitions_of(events)
         counted = table.read(days).groupBy(*word).agg(F.bit_or("id_mask").alias("counted"))
-        identified = events.withColumns({"id_word": word_of(event_id), "id_mask": bit_of(event_id)})
+        identified = events.withColumns({"id_word": word_of(self.id_column), "id_mask": bit_of(self.id_column)})
         new = (
             identified.select(*self.spec.columns)
             .distinct()
             .join(counted, word, "left")
             .where(F.col("id_mask").bitwiseAND(F.zeroifnull("counted")) == 0)
         )
-        table.append(new.groupBy(*word, self.slot).agg(*combined({**self.measures, "id_mask": F.bit_or})))
+        table.append(new.groupBy(*self.key, "id_word").agg(*combined({**self.measures, "id_mask": F.bit_or})))
         table.compact(days)
         return days
 
     def totals(self, warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
-        """The measures of each source and slot on ``days``."""
-        return warehouse.table(self.spec).read(days).groupBy(*self.source, self.slot).agg(*combined(self.measures))
+        """The measures of each key on ``days``."""
+        return warehouse.table(self.spec).read(days).groupBy(*self.key).agg(*combined(self.measures))

@@ -28,9 +28,10 @@ MINUTE_VWAP = TableSpec("live", "minute_vwap", {**_MINUTE, "vwap": "double", "la
 
 TICK_TALLIES = Tallies(
     TableSpec("state", "tick_tallies", {**_MINUTE, "last_ms": "bigint", **COUNTED_IDS}, time="minute_ms"),
-    source=["symbol"],
-    slot="minute_ms",
+    key=["symbol", "minute_ms"],
     measures={"tick_count": F.sum, "qty": F.sum, "quote_qty": F.sum, "last_ms": F.max},
+    id_column="tick_id",
+    id_scope=["symbol"],
 )
 
 
@@ -47,7 +48,7 @@ def absorb_minute_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
     events = ticks.withColumns(
         {"minute_ms": floor_to("time_ms", MINUTE_MS), "tick_count": F.lit(1), "last_ms": F.col("time_ms")}
     )
-    days = TICK_TALLIES.add(warehouse, events, "tick_id")
+    days = TICK_TALLIES.add(warehouse, events)
     minutes = TICK_TALLIES.totals(warehouse, days).withColumn("vwap", ratio("quote_qty", "qty"))
     warehouse.table(MINUTE_VWAP).replace(minutes)
 
