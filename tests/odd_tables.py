@@ -133,8 +133,7 @@ def _exports(random: Random, swaps: list[dict]) -> list[dict]:
     ]
 
 
-def odd_tables(seed: int) -> dict[str, list[dict]]:
-    random = Random(seed)
+def _random_tables(random: Random) -> dict[str, list[dict]]:
     swaps = _spoiled(random, [_mislabelled(random, _swap(random, number)) for number in range(260)], SWAP_KEY)
     ticks = [_tick(random, number) for number in range(1000)]
     quotes = [_quote(random, number) for number in range(700)]
@@ -152,3 +151,24 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             for token, decimals in {"WETH": 9, "USDC": 6, "KELP": None, "MOSS": 0}.items()
         ],
     }
+
+
+def _rows_on_edges() -> dict[str, list[dict]]:
+    """Coincidences that are too rare to leave to chance. The trades lie on a day of their own."""
+    opening = -3 * DAY_MS + HOUR_MS
+    last_run_of_day = DAY_MS + 12 * HOUR_MS
+    return {
+        "ticks": [tick(5_000, opening, 2001), tick(5_001, opening + HOUR_MS, 2002)],
+        "swaps": [
+            swap("as a silence begins", opening, sold=1991),
+            swap("as a silence ends", opening + HOUR_MS, sold=1992),
+            swap("whose band begins with the tape", opening + 9_999, sold=1993),
+            swap("filed under the next month", opening + 1, sold=1994, block_month=date(2024, 3, 1)),
+        ],
+        "tick_pages": [page(100, [tick(6_000, -1), tick(6_001, 0)], fetched_ms=last_run_of_day)],
+    }
+
+
+def odd_tables(seed: int) -> dict[str, list[dict]]:
+    on_edges = _rows_on_edges()
+    return {name: rows + on_edges.get(name, []) for name, rows in _random_tables(Random(seed)).items()}
