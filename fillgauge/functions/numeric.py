@@ -4,6 +4,8 @@ Spark cuts the product or quotient of two ``decimal(38,18)`` values to six place
 large prices. So amounts are summed exactly as decimals, and divided as doubles.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from fillgauge.functions.columns import ColumnOrName, as_column
 from fillgauge.schemas import AMOUNT
 
 # An amount with a digit to spare for the carry, without which + and - drop the last decimal place.
-ADDABLE = "decimal(37,18)"
+_WITH_SPARE_DIGIT = "decimal(37,18)"
 
 
 def as_double(value: ColumnOrName) -> Column:
@@ -27,8 +29,20 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName, fail_on_zero: bool = Fa
     return F.when(by_zero, F.raise_error("Division by a zero amount")).otherwise(quotient)
 
 
-def addable(amount: ColumnOrName) -> Column:
-    return as_column(amount).cast(ADDABLE)
+def _exactly(operation: Callable[[Column, Column], Column], one: ColumnOrName, other: ColumnOrName) -> Column:
+    one, other = as_column(one), as_column(other)
+    exact = operation(one.try_cast(_WITH_SPARE_DIGIT), other.try_cast(_WITH_SPARE_DIGIT))
+    return F.coalesce(exact, operation(one, other).try_cast(AMOUNT))
+
+
+def plus(amount: ColumnOrName, other: ColumnOrName) -> Column:
+    """The sum of two amounts, or null if it is too large for one. It is exact unless one of them reaches 1e19."""
+    return _exactly(F.try_add, amount, other)
+
+
+def minus(amount: ColumnOrName, other: ColumnOrName) -> Column:
+    """The counterpart of ``plus``."""
+    return _exactly(F.try_subtract, amount, other)
 
 
 def amount_or_zero(amount: ColumnOrName) -> Column:

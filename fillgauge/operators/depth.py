@@ -7,11 +7,10 @@ is filled. In the order of levels, it then meets the tick that gets there.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.functions.columns import ColumnOrName
-from fillgauge.functions.numeric import ADDABLE, addable, as_double, ratio
+from fillgauge.functions.numeric import as_double, minus, plus, ratio
 from fillgauge.functions.time import day_of_ms
 from fillgauge.operators.ordered import running_min, running_totals, without_adjacent_copies
 from fillgauge.operators.skew import divert_hot_keys
@@ -24,10 +23,6 @@ _DAY = ["day", "symbol"]
 _IN_TIME = ["time_ms", "tick_id", "trade_hash"]
 
 
-def _less(amount: ColumnOrName, other: ColumnOrName) -> Column:
-    return addable(amount) - addable(other)
-
-
 def _meet_last_ticks(events: DataFrame, is_hot: bool) -> DataFrame:
     """The trades among ``events``, each with its ``level`` and the ``last`` tick that it takes from."""
     events = events.distinct() if is_hot else without_adjacent_copies(events, _DAY, _IN_TIME, "tick_id")
@@ -35,7 +30,7 @@ def _meet_last_ticks(events: DataFrame, is_hot: bool) -> DataFrame:
     totals = {"qty_so_far": "qty", "quote_so_far": "quote_qty", "ticks_so_far": "ticks"}
     in_time = running_totals(events.withColumn("ticks", is_tick.cast("int")), _DAY, _IN_TIME, totals, sliced=is_hot)
 
-    filled_at = F.try_add(addable("qty_so_far"), F.col("trade.base_units").try_cast(ADDABLE))
+    filled_at = plus("qty_so_far", "trade.base_units")
     levels = in_time.select(
         *_DAY,
         "trade_hash",
@@ -66,8 +61,8 @@ def with_fill_cost(trades: DataFrame, ticks: DataFrame) -> DataFrame:
         hot=partial(_meet_last_ticks, is_hot=True),
         ordinary=partial(_meet_last_ticks, is_hot=False),
     )
-    from_whole_ticks = _less(_less("last.quote_so_far", "last.quote_qty"), "quote_so_far")
-    part_of_last = ratio(_less("level", _less("last.qty_so_far", "last.qty")), "last.qty")
+    from_whole_ticks = minus(minus("last.quote_so_far", "last.quote_qty"), "quote_so_far")
+    part_of_last = ratio(minus("level", minus("last.qty_so_far", "last.qty")), "last.qty")
     return fills.select(
         *trades.columns,
         (as_double(from_whole_ticks) + part_of_last * as_double("last.quote_qty")).alias("cost"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from fillgauge.functions.columns import ColumnOrName
-from fillgauge.functions.numeric import addable
+from fillgauge.functions.numeric import plus
 from fillgauge.operators.skew import thin_floods
 from fillgauge.scratch import materialize
 
@@ -81,17 +81,15 @@ def running_totals(
 
     ``totals`` maps new names to columns. Keys that are known to be small need not be ``sliced``.
     """
-    decimals = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
-
-    def term(value: Column, source: str) -> Column:
-        return addable(F.zeroifnull(value)) if source in decimals else F.zeroifnull(value)
-
     if not sliced:
         so_far = _so_far(keys, order)
         return rows.withColumns({name: F.zeroifnull(F.sum(source).over(so_far)) for name, source in totals.items()})
-    summed = _running_in_slices(rows, keys, order, totals, F.sum).withColumns(
-        {name: term(F.col(name), source) + term(F.col(f"{name}_earlier"), source) for name, source in totals.items()}
-    )
+
+    def total(name: str) -> Column:
+        here, earlier = F.zeroifnull(name), F.zeroifnull(f"{name}_earlier")
+        return plus(here, earlier) if isinstance(rows.schema[totals[name]].dataType, DecimalType) else here + earlier
+
+    summed = _running_in_slices(rows, keys, order, totals, F.sum).withColumns({name: total(name) for name in totals})
     return summed.drop(*(f"{name}_earlier" for name in totals))
 
 

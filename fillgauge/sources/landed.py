@@ -16,13 +16,16 @@ CSV_DIALECT = {
     "timeZone": "UTC",
 }
 
+# Spark's reader takes every empty field for null. With a null marker that text never is, a quoted one stays empty text.
+CSV_READING = {**CSV_DIALECT, "nullValue": "\uffff"}
+
 
 def read_swap_files(spark: SparkSession, folder: str, schema: Schema = INPUTS["swaps"]) -> DataFrame:
     """Check and load CSV files whose header lines name the columns of ``schema``.
 
     Spark only parses the fields and rows that a query needs, so all are read here once and kept in typed form.
     """
-    reader = spark.read.schema(ddl(schema)).options(**CSV_DIALECT, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.schema(ddl(schema)).options(**CSV_READING, mode="FAILFAST", enforceSchema=False)
     return materialize(reader.csv(folder))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.functions.columns import ColumnOrName
-from fillgauge.functions.time import day_of_ms, floor_to
+from fillgauge.functions.time import day_of_ms
 from fillgauge.operators.keyed import last_per_key
 from fillgauge.operators.narrowing import narrow_to
 from fillgauge.periods import Period
@@ -69,8 +69,8 @@ def latest_copies(copies: DataFrame) -> DataFrame:
 
 
 def id_block(tick_id: ColumnOrName) -> Column:
-    """Which run of ``PAGE_SIZE`` ids a tick is in. All its copies agree in this, even if they disagree in its time."""
-    return floor_to(tick_id, PAGE_SIZE)
+    """Which run of about a page of ids a tick is in. All its copies agree in this, even if not in its time."""
+    return F.shiftright(tick_id, PAGE_SIZE.bit_length())
 
 
 def latest_copies_in(copies: DataFrame, period: Period) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fillgauge import crosscheck
 from fillgauge.catalog import entry_points
+from fillgauge.functions.numeric import plus
 from fillgauge.operators import narrowing, skew
 from fillgauge.operators.components import connected_components
 from fillgauge.operators.constraints import KeyViolation, conform, key_violations, require_unique_key
@@ -147,6 +148,13 @@ def test_spikes_across_partitions_and_batches(spark, size):
     assert_same_rows(spikes.select("symbol", "tick_id", "median_price").collect(), expected)
 
 
+def test_sums_of_amounts_keep_their_last_place_and_survive_the_largest(spark):
+    pairs = [("1e18", "1e-18"), ("2e19", "0.5"), ("6e19", "6e19")]
+    amounts = spark.createDataFrame([tuple(map(amount, pair)) for pair in pairs], "a decimal(38,18), b decimal(38,18)")
+    sums = [row[0] for row in amounts.select(plus("a", "b")).collect()]
+    assert sums == [Decimal("1000000000000000000.000000000000000001"), Decimal("20000000000000000000.5"), None]
+
+
 def test_conform_rounds_halves_away_from_zero_and_nulls_what_does_not_fit(spark):
     values = ["0.5", "-2.5", "2.49", "1e19", None]
     rows = spark.createDataFrame([(amount(value), "unwanted") for value in values], "fee decimal(38,18), other string")

@@ -72,9 +72,9 @@ def test_a_page_that_ends_at_the_start_of_the_day_is_needed(spark):
 
 
 def test_the_newest_copy_decides_which_day_a_tick_belongs_to(spark):
-    pages = [page(1, [tick(1, 5), tick(2, -5), tick(3, 5)]), page(2, [tick(1, -5), tick(2, 5), tick(2, 6)])]
+    pages = [page(1, [tick(1, 5), tick(2, -5), tick(-(2**63), 5)]), page(2, [tick(1, -5), tick(2, 5), tick(2, 6)])]
     ticks = latest_copies_in(page_ticks(parse_pages(frame(spark, "tick_pages", pages))), Period.of_days(DAY))
-    assert_same_rows(ticks.select("tick_id", "time_ms").collect(), [(2, MIDNIGHT_MS + 6), (3, MIDNIGHT_MS + 5)])
+    assert {row.tick_id: row.time_ms - MIDNIGHT_MS for row in ticks.collect()} == {2: 6, -(2**63): 5}
 
 
 def test_the_extract_of_many_days_misses_the_same_misfiled_swaps_as_those_of_single_days(spark):

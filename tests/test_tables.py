@@ -135,8 +135,8 @@ def test_publishing_a_report_again_replaces_only_its_days(spark, tmp_path):
         return publish_csv(spark.createDataFrame(rows, "label string, day date, figure double"), str(tmp_path), "day")
 
     publish(("old", DAY, 1.0), (' a,"b" ', NEXT_DAY, None))
-    published = publish(("new", DAY, 1 / 3))
-    assert_same_rows(published.collect(), [("new", DAY, 1 / 3), (' a,"b" ', NEXT_DAY, None)])
+    published = publish(("", DAY, 1 / 3), (None, DAY, 0.0))
+    assert_same_rows(published.collect(), [("", DAY, 1 / 3), (None, DAY, 0.0), (' a,"b" ', NEXT_DAY, None)])
     assert next(tmp_path.glob(f"day={DAY}/*.csv")).read_text().startswith("label,figure\n")
 
 
