@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fillgauge.concurrency import run_together
 from fillgauge.functions.time import day_of_ms
 from fillgauge.jobs.decoding import decode_lines, decode_pages
+from fillgauge.jobs.staging import MARKET_RESULTS
 from fillgauge.operators.keyed import changed_rows, last_per_key, later_by, side_by_side
-from fillgauge.plans.markets import MARKET_SWAP_KEY, SCORED, score_market_swaps, score_markets
+from fillgauge.plans.markets import MARKET_SWAP_KEY, score_market_swaps, score_markets
 from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY, TICK_VALUES
 from fillgauge.scratch import materialize
 from fillgauge.sinks.table import Layout, TableSpec
@@ -20,7 +21,6 @@ from fillgauge.sources.tables import read_tables
 _ORIGIN = {"run_id": "bigint", "line_id": "bigint"}
 
 FILLS = TableSpec("raw", "fills", {**SWAP_FIELDS, **_ORIGIN}, "block_time", SWAP_ORDER, Layout.DISTINCT_RANGES)
-MARKET_RESULTS = TableSpec("staging", "market_improvements", SCORED, "trade_ts", ("symbol", "trade_ts"))
 
 # A baseline price counts as changed when it moves by more than this fraction.
 PRICE_NOISE = 1e-9

@@ -1,4 +1,4 @@
-"""Score the swaps of every listed market, and judge how trustworthy those matches are."""
+"""Score the swaps of every listed market, and measure how trustworthy those matches are."""
 
 from collections.abc import Sequence
 

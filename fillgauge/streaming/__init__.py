@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Rows arrive days late and more than once, and all of them must count. A watermark would drop them, and state without a
-watermark would grow for ever. So each micro-batch is merged into stored tables by steps that are safe to repeat, and
-only the results it touches are computed again. Arrival order, batch boundaries and restarts leave no trace.
+Rows arrive days late and more than once, and all of them must count. A watermark would drop them, and without one, Spark
+would have to keep every row as state for ever. So each micro-batch is merged into stored tables by steps that are safe
+to repeat, and only the days that it touches are computed again. Arrival order, batches and restarts leave no trace.
 """

@@ -121,6 +121,7 @@ def test_a_resumed_backfill_of_single_days_equals_one_plan_for_all(spark, wareho
     "job",
     [
         staging.price_improvements,
+        staging.market_day_load,
         daily.backfill_days,
         decoding.swap_csv_load,
         replay.scheduled_run_replay,
@@ -195,4 +196,4 @@ def test_restated_results_equal_a_full_computation_on_the_repaired_tape(spark, w
     merges.restate_after_repair(spark, odd_dir, warehouse)
     swaps, markets = read_tables(spark, odd_dir, "swaps", "markets")
     expected = score_markets(swaps, merges.tick_repair_merge(spark, odd_dir), markets)
-    assert_same_rows(warehouse.table(merges.MARKET_RESULTS).read().drop("day").collect(), expected.collect())
+    assert_same_rows(warehouse.table(staging.MARKET_RESULTS).read().drop("day").collect(), expected.collect())
