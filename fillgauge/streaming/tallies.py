@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.aggregates import Measures, combined
 from fillgauge.functions.bits import bit_of, word_of
+from fillgauge.operators.skew import thin_floods
 from fillgauge.sinks.table import TableSpec
 from fillgauge.sinks.warehouse import Warehouse
 
@@ -46,8 +47,10 @@ class Tallies:
         days = table.partitions_of(events)
         counted = table.read(days).groupBy(*word).agg(F.bit_or("id_mask").alias("counted"))
         identified = events.withColumns({"id_word": word_of(self.id_column), "id_mask": bit_of(self.id_column)})
+        # A word holds at most 64 events, so one shuffle by it serves all steps.
         new = (
-            identified.select(*self.spec.columns)
+            thin_floods(identified.select(*self.spec.columns), [*word, "id_mask"])
+            .repartition(*word)
             .distinct()
             .join(counted, word, "left")
             .where(F.col("id_mask").bitwiseAND(F.zeroifnull("counted")) == 0)
