@@ -24,7 +24,10 @@ class Landing:
         self._paths = (folder / f"{number}.parquet" for number in count())
 
     def deliver(self, *rows):
-        pq.write_table(arrow_table(self._name, rows), next(self._paths))
+        path = next(self._paths)
+        hidden = path.with_name(f".{path.name}")
+        pq.write_table(arrow_table(self._name, rows), hidden)
+        hidden.rename(path)
 
 
 @pytest.fixture
@@ -110,6 +113,20 @@ def test_the_board_takes_revisions_but_is_never_set_back(warehouse, landing):
     assert sorted(board) == [("east", 1), ("north", 5), ("south", 10)]
 
 
+def test_a_stream_with_an_interval_keeps_running(warehouse, landing):
+    feed = landing("feed_prices")
+    query = quotes.track_latest_prices(warehouse, feed.stream, every="1 second")
+    try:
+        for number in (1, 2):
+            feed.deliver(quote(number, number))
+            # The first wait may end with a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert stored(warehouse, quotes.LATEST_PRICES, "quote_id") == [(number,)]
+    finally:
+        query.stop()
+
+
 def test_a_late_quote_joins_two_sessions_across_midnight(warehouse, landing):
     feed = landing("feed_prices")
 

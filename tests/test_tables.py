@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from fillgauge import scratch
 from fillgauge.functions.time import DAY_MS, HOUR_MS
 from fillgauge.periods import Period
-from fillgauge.sinks.database import Database, DatabaseTable
+from fillgauge.sinks.database import URL_SETTING, Database, DatabaseTable
 from fillgauge.sinks.reports import publish_csv
 from fillgauge.sinks.table import Table, TableSpec
 from fillgauge.sinks.warehouse import RAW_SWAPS, Warehouse
@@ -130,6 +131,15 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark):
     assert kept.is_relative_to(urlparse(scratch.shared_folder(spark)).path)
 
 
+def test_a_cluster_gets_no_local_stand_in_for_its_shared_folder_or_its_database():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    unconfigured = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(unconfigured)
+    with pytest.raises(RuntimeError, match=URL_SETTING):
+        Database.of_session(unconfigured)
+
+
 def test_publishing_a_report_again_replaces_only_its_days(spark, tmp_path):
     def publish(*rows):
         return publish_csv(spark.createDataFrame(rows, "label string, day date, figure double"), str(tmp_path), "day")
