@@ -24,6 +24,8 @@ LEVEL_COUNTS = np.array([0.0, *((2 ** (level - 1) * (2**level - 1)) ** 0.5 for l
 
 _BITS_SET = 5
 _SEGMENT_BITS = 12
+# Enough that the many entries of one very frequent key cannot fill its segment.
+_FEWEST_SEGMENT_WORDS = 64
 _LEVEL_SEEDS = mix(np.arange(TOP_LEVEL + 1, dtype=np.uint64))
 
 
@@ -55,7 +57,7 @@ def read_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def build(counts: DataFrame, n_entries: int) -> np.ndarray:
     """The filter of each ``key`` and its ``count``, a row of words per segment. ``n_entries`` sums their levels."""
-    shape = 2**_SEGMENT_BITS, max(1, ceil(n_entries * BITS_PER_ENTRY / 64 / 2**_SEGMENT_BITS))
+    shape = 2**_SEGMENT_BITS, max(_FEWEST_SEGMENT_WORDS, ceil(n_entries * BITS_PER_ENTRY / 64 / 2**_SEGMENT_BITS))
     schema = "segment long, words binary"
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
