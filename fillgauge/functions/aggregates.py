@@ -31,3 +31,14 @@ def share(condition: Column) -> Column:
 def value_where(condition: Column, value: ColumnOrName) -> Column:
     """``value`` in the one row of a group where ``condition`` holds; null without such a row."""
     return F.max(F.when(condition, as_column(value)))
+
+
+def runner_up(value: str, spread: int) -> Column:
+    """The second largest distinct ``value`` among integers less than ``spread`` apart, in one pass and fixed memory.
+
+    Either it has a low bit clear that the largest has set, or the two differ in the first bit above the spread. So it
+    is the maximum of one of a few halves into which single bits divide the values.
+    """
+    bits = (spread - 1).bit_length()
+    halves = [*(F.getbit(value, F.lit(bit)) == 0 for bit in range(bits + 1)), F.getbit(value, F.lit(bits)) == 1]
+    return F.greatest(*(F.nullif(value_where(half, value), F.max(value)) for half in halves))

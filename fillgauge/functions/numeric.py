@@ -4,7 +4,8 @@ Spark cuts the product or quotient of two ``decimal(38,18)`` values to six place
 large prices. So amounts are summed exactly as decimals, and divided as doubles.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +13,6 @@ from pyspark.sql import functions as F
 from fillgauge.functions.columns import ColumnOrName, as_column
 from fillgauge.schemas import AMOUNT
 
-# An amount with a digit to spare for the carry, without which + and - drop the last decimal place.
-_WITH_SPARE_DIGIT = "decimal(37,18)"
-
 
 def as_double(value: ColumnOrName) -> Column:
     return as_column(value).cast("double")
@@ -29,20 +27,38 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName, fail_on_zero: bool = Fa
     return F.when(by_zero, F.raise_error("Division by a zero amount")).otherwise(quotient)
 
 
-def _exactly(operation: Callable[[Column, Column], Column], one: ColumnOrName, other: ColumnOrName) -> Column:
-    one, other = as_column(one), as_column(other)
-    exact = operation(one.try_cast(_WITH_SPARE_DIGIT), other.try_cast(_WITH_SPARE_DIGIT))
-    return F.coalesce(exact, operation(one, other).try_cast(AMOUNT))
+@dataclass(frozen=True)
+class WideAmount:
+    """An amount as a ``whole`` number plus a ``part``, for exact arithmetic beyond the 38 digits of one decimal."""
+
+    whole: Column
+    part: Column
+
+    @classmethod
+    def of(cls, amount: ColumnOrName) -> Self:
+        return cls(F.floor(amount), F.pmod(amount, F.lit(1)))
+
+    def __add__(self, other: Self) -> Self:
+        return WideAmount(self.whole + other.whole, self.part + other.part)
+
+    def __sub__(self, other: Self) -> Self:
+        return WideAmount(self.whole - other.whole, self.part - other.part)
 
+    def __mul__(self, factor: int) -> Self:
+        return WideAmount(self.whole * factor, self.part * factor)
 
-def plus(amount: ColumnOrName, other: ColumnOrName) -> Column:
-    """The sum of two amounts, or null if it is too large for one. It is exact unless one of them reaches 1e19."""
-    return _exactly(F.try_add, amount, other)
+    def carried(self) -> Self:
+        """The same amount with a part from 0 up to 1. In this form amounts sort like their two fields."""
+        carry = WideAmount.of(self.part)
+        return WideAmount(self.whole + carry.whole, carry.part)
 
+    def is_positive(self) -> Column:
+        return self.whole + F.ceil(self.part) > 0
 
-def minus(amount: ColumnOrName, other: ColumnOrName) -> Column:
-    """The counterpart of ``plus``."""
-    return _exactly(F.try_subtract, amount, other)
+    def as_double(self) -> Column:
+        """For an amount that is not negative, this is accurate however small it is."""
+        carried = self.carried()
+        return as_double(carried.whole) + as_double(carried.part)
 
 
 def amount_or_zero(amount: ColumnOrName) -> Column:

@@ -1,15 +1,20 @@
 """Time expressions. They count from the epoch, so the time zone of the session never matters."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fillgauge.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_MS = 1_000
+SECOND_MS = 1_000
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
+_DAY_NUMBERS = [(day - date(1970, 1, 1)).days for day in (date.min, date.max)]
+
 
 def epoch_ms(timestamp: ColumnOrName) -> Column:
     """Milliseconds since the epoch, without any fraction."""
@@ -22,7 +27,9 @@ def floor_to(value: ColumnOrName, width: int) -> Column:
 
 
 def day_of_ms(ms: ColumnOrName) -> Column:
-    return F.date_from_unix_date(F.floor(as_column(ms) / DAY_MS).cast("int"))
+    """The day of a time, or null outside the years 1 to 9999, as when a source counts in another unit by mistake."""
+    number = F.floor(as_column(ms) / DAY_MS)
+    return F.when(number.between(*_DAY_NUMBERS), F.date_from_unix_date(number.try_cast("int")))
 
 
 def day_of(timestamp: ColumnOrName) -> Column:

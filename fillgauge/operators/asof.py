@@ -1,7 +1,7 @@
 """As-of lookups: what happened last before a given time, and what happens next.
 
 The times asked about are *probes*. They are sorted together with the events and read once, so no pairs are formed. Each
-key is cut into time buckets, and both sides are first reduced to one row per instant, so a bucket is bounded however
+key is cut into buckets of a day, and both sides are first reduced to one row per cell, so a bucket is bounded however
 much data there is and however it crowds. Keys and times are never null.
 """
 
@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fillgauge.functions.aggregates import combined
-from fillgauge.functions.time import DAY_MS, HOUR_MS, day_of_ms, floor_to
-from fillgauge.operators.beat import BLOCK_MS, Beat
+from fillgauge.functions.aggregates import combined, runner_up
+from fillgauge.functions.time import DAY_MS, HOUR_MS, SECOND_MS, day_of_ms, floor_to
+from fillgauge.operators.cells import probes_of, with_cell
 from fillgauge.operators.skew import join_back
 
 
@@ -34,6 +34,16 @@ def _in_buckets(timeline: DataFrame, keys: Sequence[str], width: int) -> DataFra
     return timeline.unionByName(beyond, allowMissingColumns=True)
 
 
+def _extremes(value: str) -> list[Column]:
+    return [F.max(value).alias("greatest"), F.min(value).alias("least")]
+
+
+def _answers(timeline: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    is_probe = F.isnotnull("offset")
+    before, after = _neighbours(Window.partitionBy(*bucket).orderBy("at", is_probe))
+    return timeline.withColumns({"before": before, "after": after}).where(is_probe)
+
+
 def look_up(
     rows: DataFrame,
     events: DataFrame,
@@ -42,42 +52,47 @@ def look_up(
     offsets: Sequence[int] = (0,),
     *,
     value: str = "ts",
-    same_day: bool = False,
-    block_length: int = BLOCK_MS,
+    units_per_ms: int = 1,
 ) -> DataFrame:
     """One row per distinct key and ``time`` of ``rows`` and per ``offset``, which asks about that much later.
 
     ``before`` is the greatest ``value`` among the key's events up to and including that moment, and ``after`` the least
-    among the next ones. By default these are the times of the two events around it.
+    among the next ones. By default these are the times of the two events around it. Spark computes only the sides that
+    are used.
 
     Args:
         events: rows with the keys and an integer time ``ts``. Any number of them may share a time.
-        same_day: look only at the events on the day of ``time``.
-        block_length: the usual distance between the times of ``rows``, in their unit.
+        units_per_ms: how finely all times and offsets are counted.
     """
-    beat = Beat.of(rows, time, offsets, block_length)
-    offset = F.explode(F.lit(list(offsets)).cast("array<bigint>"))
-    probes = rows.select(*keys, time).distinct().withColumn("offset", offset)
-    probes = probes.withColumn("at", F.col(time) + F.col("offset"))
-    group = list(keys)
-    if same_day:
-        group.append("day")
-        probes = probes.withColumn("day", day_of_ms(time))
-        events = events.withColumn("day", day_of_ms("ts"))
-
-    cells = events.groupBy(*group, beat.cell_of("ts").alias("at")).agg(
-        F.max(value).alias("greatest"), F.min(value).alias("least")
-    )
-    timeline = cells.unionByName(probes, allowMissingColumns=True)
-    if same_day and beat.bucket_width >= DAY_MS:
-        bucket = group
-    else:
-        timeline = _in_buckets(timeline, group, beat.bucket_width)
-        bucket = [*group, "bucket"]
-    is_probe = F.isnotnull("offset")
-    before, after = _neighbours(Window.partitionBy(*bucket).orderBy("at", is_probe))
-    answers = timeline.withColumns({"before": before, "after": after}).where(is_probe)
-    return answers.select(*group, time, "offset", "before", "after")
+    probes = probes_of(rows, keys, time, offsets)
+    cells = with_cell(events, probes, keys, offsets, units_per_ms).groupBy(*keys, "at").agg(*_extremes(value))
+    timeline = _in_buckets(cells.unionByName(probes, allowMissingColumns=True), keys, DAY_MS * units_per_ms)
+    return _answers(timeline, [*keys, "bucket"]).select(*keys, time, "offset", "before", "after")
+
+
+def look_up_in_day(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    offsets: Sequence[int] = (0,),
+    *,
+    skip_close: bool = False,
+) -> DataFrame:
+    """Like ``look_up`` for the times of events in milliseconds, among those on the ``day`` of ``time``.
+
+    With ``skip_close``, the last instant of each key and day is never an answer, and is given as ``close_ts`` instead.
+    """
+    group, probes = [*keys, "day"], probes_of(rows, keys, time, offsets)
+    dated = with_cell(events, probes, keys, offsets).withColumn("day", day_of_ms("ts"))
+    cells = dated.groupBy(*group, "at").agg(*_extremes("ts"), runner_up("ts", SECOND_MS).alias("runner_up"))
+    timeline = cells.unionByName(probes.withColumn("day", day_of_ms(time)), allowMissingColumns=True)
+    if skip_close:
+        greatest, close = F.col("greatest"), F.col("close_ts")
+        remaining = F.when(greatest < close, greatest).when(greatest == close, F.col("runner_up"))
+        timeline = timeline.withColumn("close_ts", F.max(greatest).over(Window.partitionBy(*group)))
+        timeline = timeline.withColumns({"greatest": remaining, "least": F.nullif(F.col("least"), close)})
+    return _answers(timeline, group).drop("at", "greatest", "least", "runner_up")
 
 
 def with_lagged_values(

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.aggregates import value_where
 from fillgauge.functions.time import day_of_ms, distance_ms, floor_to
-from fillgauge.operators.asof import look_up
+from fillgauge.operators.asof import look_up_in_day
 from fillgauge.operators.points import with_baseline_price
 from fillgauge.rules import Rules
-from fillgauge.scratch import materialize
-from fillgauge.sources.ticks import tick_times, timed_ticks
+from fillgauge.sources.ticks import tick_times
 
 
 def _candidate_before(tolerance: Column | int) -> Column:
@@ -47,38 +46,34 @@ class Candidates:
 
     def __init__(self, ticks: DataFrame, last_point: str, keys: Sequence[str] = ()) -> None:
         self.keys = keys
-        self.ticks = timed_ticks(ticks).withColumn("day", day_of_ms("time_ms"))
-        self._day = [*keys, "day"]
-        self._closes = None
-        if last_point == "never":
-            self._closes = materialize(self.ticks.groupBy(*self._day).agg(F.max("time_ms").alias("close_ts")))
-            self.ticks = self.ticks.join(self._closes, self._day).where(F.col("time_ms") < F.col("close_ts"))
+        self._times = tick_times(ticks, keys)
+        self._skips_close = last_point == "never"
 
     def around(self, trades: DataFrame, offsets: Sequence[int] = (0,)) -> DataFrame:
         """The points ``before`` and ``after`` each trade, and ``before_until``, where the former's interval ends."""
-        answers = look_up(trades, tick_times(self.ticks, self.keys), self.keys, "trade_ts", offsets, same_day=True)
-        if self._closes is None:
-            return answers.withColumn("before_until", F.coalesce("after", "before"))
-        return answers.join(self._closes, self._day, "left").withColumn("before_until", F.coalesce("after", "close_ts"))
+        answers = look_up_in_day(trades, self._times, self.keys, "trade_ts", offsets, skip_close=self._skips_close)
+        return answers.withColumn("before_until", F.coalesce("after", "close_ts" if self._skips_close else "before"))
 
     def runs(self, trades: DataFrame, tolerance: int) -> DataFrame:
-        """``first_ts`` and ``last_ts``, the ends of each trade's run of candidates; null if it has none."""
-        opens = F.col("offset") == -tolerance
-        first = value_where(opens, F.coalesce(_candidate_before(tolerance), _candidate_after(tolerance)))
-        last = F.when(first.isNotNull(), F.max("before"))
-        ends = self.around(trades, [-tolerance, tolerance - 1])
-        return ends.groupBy(*self._day, "trade_ts").agg(first.alias("first_ts"), last.alias("last_ts")).drop("day")
+        """The times ``first_ts``, ``last_ts``, ``nearest`` and ``farthest`` of each trade's candidates, or nulls."""
+        either_side = F.coalesce(_candidate_before(tolerance), _candidate_after(tolerance))
+        first = value_where(F.col("offset") == -tolerance, either_side)
+        runs = self.around(trades, sorted({-tolerance, 0, tolerance - 1})).groupBy(*self.keys, "day", "trade_ts").agg(
+            first.alias("first_ts"),
+            F.when(first.isNotNull(), F.max("before")).alias("last_ts"),
+            value_where(F.col("offset") == 0, nearest_candidate_ts(tolerance)).alias("nearest"),
+            *([F.max("close_ts").alias("close_ts")] if self._skips_close else []),
+        )
+        last_is_farther = distance_ms("trade_ts", "last_ts") > distance_ms("trade_ts", "first_ts")
+        return runs.withColumn("farthest", F.when(last_is_farther, F.col("last_ts")).otherwise(F.col("first_ts")))
 
     def choose(self, trades: DataFrame, pick: str, tolerance: int) -> DataFrame:
         """``baseline_ts``, the time of the ``nearest`` or ``farthest`` candidate; null without one."""
         if pick == "nearest":
-            options = self.around(trades)
-            chosen = nearest_candidate_ts(tolerance)
+            options = self.around(trades).withColumn(pick, nearest_candidate_ts(tolerance))
         else:
             options = self.runs(trades, tolerance)
-            last_is_farther = distance_ms("trade_ts", "last_ts") > distance_ms("trade_ts", "first_ts")
-            chosen = F.when(last_is_farther, F.col("last_ts")).otherwise(F.col("first_ts"))
-        return options.select(*self.keys, "trade_ts", chosen.alias("baseline_ts"))
+        return options.select(*self.keys, "trade_ts", F.col(pick).alias("baseline_ts"))
 
 
 def find_baselines(trades: DataFrame, ticks: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Walking along the tape for each trade would pair it with every tick that it uses. Running totals turn all walks into two
 sorts. In time order, a trade learns how much had traded before it on its day, and so at which *level* of that total it
-is filled. In the order of levels, it then meets the tick that gets there.
+is filled. In the order of levels, it then meets the tick that gets there. The totals are wide amounts, so they are
+exact whatever the volume of the day.
 """
 
 from functools import partial
@@ -10,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numeric import as_double, minus, plus, ratio
+from fillgauge.functions.numeric import WideAmount, amount_or_zero, as_double, ratio
 from fillgauge.functions.time import day_of_ms
 from fillgauge.operators.ordered import running_min, running_totals, without_adjacent_copies
 from fillgauge.operators.skew import divert_hot_keys
@@ -23,20 +24,26 @@ _DAY = ["day", "symbol"]
 _IN_TIME = ["time_ms", "tick_id", "trade_hash"]
 
 
+def _so_far(amount: str) -> WideAmount:
+    return WideAmount(F.col(f"{amount}_whole"), F.col(f"{amount}_part"))
+
+
 def _meet_last_ticks(events: DataFrame, is_hot: bool) -> DataFrame:
     """The trades among ``events``, each with its ``level`` and the ``last`` tick that it takes from."""
     events = events.distinct() if is_hot else without_adjacent_copies(events, _DAY, _IN_TIME, "tick_id")
     is_tick = F.isnotnull("tick_id")
-    totals = {"qty_so_far": "qty", "quote_so_far": "quote_qty", "ticks_so_far": "ticks"}
-    in_time = running_totals(events.withColumn("ticks", is_tick.cast("int")), _DAY, _IN_TIME, totals, sliced=is_hot)
+    terms = {"ticks_so_far": is_tick.cast("int")}
+    for name, wide in zip(AMOUNTS, map(WideAmount.of, AMOUNTS)):
+        terms |= {f"{name}_whole": wide.whole, f"{name}_part": wide.part}
+    in_time = running_totals(events.withColumns(terms), _DAY, _IN_TIME, dict(zip(terms, terms)), sliced=is_hot)
 
-    filled_at = plus("qty_so_far", "trade.base_units")
+    level = (_so_far("qty") + WideAmount.of(amount_or_zero("trade.base_units"))).carried()
     levels = in_time.select(
         *_DAY,
         "trade_hash",
-        F.when(is_tick, F.col("qty_so_far")).otherwise(filled_at).alias("level"),
-        F.when(is_tick, F.struct("ticks_so_far", "qty_so_far", "quote_so_far", "time_ms", *AMOUNTS)).alias("last"),
-        F.when(~is_tick, F.struct("trade.*", "ticks_so_far", "quote_so_far")).alias("trade"),
+        F.struct(level.whole.alias("whole"), level.part.alias("part")).alias("level"),
+        F.when(is_tick, F.struct(*terms, "time_ms", *AMOUNTS)).alias("last"),
+        F.when(~is_tick, F.struct("trade.*", *terms)).alias("trade"),
     )
     met = running_min(levels, _DAY, [F.desc_nulls_first("level"), "trade_hash"], "last", sliced=is_hot)
     return met.where(F.isnotnull("trade")).select("trade.*", "level", "last")
@@ -61,11 +68,12 @@ def with_fill_cost(trades: DataFrame, ticks: DataFrame) -> DataFrame:
         hot=partial(_meet_last_ticks, is_hot=True),
         ordinary=partial(_meet_last_ticks, is_hot=False),
     )
-    from_whole_ticks = minus(minus("last.quote_so_far", "last.quote_qty"), "quote_so_far")
-    part_of_last = ratio(minus("level", minus("last.qty_so_far", "last.qty")), "last.qty")
+    from_whole_ticks = _so_far("last.quote_qty") - WideAmount.of("last.quote_qty") - _so_far("quote_qty")
+    before_last = _so_far("last.qty") - WideAmount.of("last.qty")
+    part_of_last = ratio((WideAmount(F.col("level.whole"), F.col("level.part")) - before_last).as_double(), "last.qty")
     return fills.select(
         *trades.columns,
-        (as_double(from_whole_ticks) + part_of_last * as_double("last.quote_qty")).alias("cost"),
+        (from_whole_ticks.as_double() + part_of_last * as_double("last.quote_qty")).alias("cost"),
         (F.col("last.ticks_so_far") - F.col("ticks_so_far")).alias("ticks_used"),
         (F.col("last.time_ms") - F.col("trade_ts")).alias("fill_ms"),
     )

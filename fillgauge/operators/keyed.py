@@ -37,11 +37,15 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], values: Seq
 
 
 def changed_rows(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], resolve: Callable[[Column, Column], Column]
+    stored: DataFrame,
+    updates: DataFrame,
+    key: Sequence[str],
+    resolve: Callable[[Column, Column], Column] = lambda old, new: new,
 ) -> DataFrame:
     """The keys that merging ``updates`` adds or changes, as ``side_by_side`` shows them. Both have one row per key.
 
-    ``resolve`` takes the stored values and the update of a key, as structs, and gives the values to keep.
+    ``resolve`` takes the stored values and the update of a key, as structs, and gives the values to keep. By default
+    the update wins.
     """
     old, new = F.col("old"), F.col("new")
     values = [name for name in updates.columns if name not in key]

@@ -11,20 +11,31 @@ from fillgauge.functions.bits import bit_of
 FILTER_WORDS = 2**21
 
 
-def sieve(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may equal a ``wanted`` row in its columns, and the rows that surely do not.
+def _bloom_filter(wanted: DataFrame) -> tuple[DataFrame, Column]:
+    """``wanted`` as a blocked Bloom filter (Putze, Sanders and Singler 2007), and the condition for joining it.
 
-    ``wanted`` is folded into a blocked Bloom filter (Putze, Sanders and Singler 2007). That has a fixed largest size,
-    so it can be broadcast however many rows are wanted; more of them only let more others through.
+    It has a fixed largest size, so it can be broadcast however many rows are wanted; more of them only let more others
+    through.
     """
     digest = F.xxhash64(*(F.col(name).cast(kind) for name, kind in wanted.dtypes))
     word = F.pmod(digest, F.lit(FILTER_WORDS))
     bits = reduce(Column.bitwiseOR, (bit_of(F.shiftright(digest, places)) for places in (32, 40, 48)))
     bloom = F.broadcast(wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
-    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
+    return bloom, (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a ``wanted`` row in its columns, and the rows that surely do not."""
+    bloom, passes = _bloom_filter(wanted)
     return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
+def mark_possible(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """All rows in one pass, with the boolean ``name`` that tells on which side of ``sieve`` they would come out."""
+    marked = rows.join(*_bloom_filter(wanted), "left").withColumn(name, F.isnotnull("filter_word"))
+    return marked.drop("filter_word", "filter_bits")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """All rows that equal a ``wanted`` row in its columns, and usually few others."""
     return sieve(rows, wanted)[0]

@@ -10,10 +10,8 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from fillgauge.functions.columns import ColumnOrName
-from fillgauge.functions.numeric import plus
 from fillgauge.operators.skew import thin_floods
 from fillgauge.scratch import materialize
 
@@ -54,24 +52,30 @@ def _so_far(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _running_in_slices(
+def _running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     columns: Mapping[str, str],
-    aggregate: Callable[[str], Column],
+    aggregate: Callable[[ColumnOrName], Column],
+    sliced: bool,
 ) -> DataFrame:
-    """Add each running aggregate in two parts: ``<name>`` within the slice, ``<name>_earlier`` for those before."""
-    sliced = sorted_slices(rows, [*keys, *order])
+    """Add the running ``aggregate`` of each column. A slice begins with an extra row that stands for those before."""
+
+    def accumulated(some_rows: DataFrame, so_far: WindowSpec) -> DataFrame:
+        return some_rows.withColumns({name: aggregate(source).over(so_far) for name, source in columns.items()})
+
+    unsliced = accumulated(rows, _so_far(keys, order))
+    if not sliced:
+        return unsliced
+    slices, sources = sorted_slices(rows, [*keys, *order]), set(columns.values())
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*(aggregate(source).alias(name) for name, source in columns.items()))
-        .select(*keys, "slice", *(aggregate(name).over(earlier).alias(f"{name}_earlier") for name in columns))
+    carried = slices.groupBy(*keys, "slice").agg(
+        F.lit(True).alias("is_carried"), *(aggregate(aggregate(name)).over(earlier).alias(name) for name in sources)
     )
-    so_far = _so_far([*keys, "slice"], order)
-    within = sliced.withColumns({name: aggregate(source).over(so_far) for name, source in columns.items()})
-    return within.join(carried, [*keys, "slice"]).drop("slice")
+    so_far = _so_far([*keys, "slice"], [F.isnull("is_carried"), *order])
+    running = accumulated(slices.unionByName(carried, allowMissingColumns=True), so_far)
+    return running.where(F.isnull("is_carried")).select(*(F.col(name).cast(kind) for name, kind in unsliced.dtypes))
 
 
 def running_totals(
@@ -81,23 +85,11 @@ def running_totals(
 
     ``totals`` maps new names to columns. Keys that are known to be small need not be ``sliced``.
     """
-    if not sliced:
-        so_far = _so_far(keys, order)
-        return rows.withColumns({name: F.zeroifnull(F.sum(source).over(so_far)) for name, source in totals.items()})
-
-    def total(name: str) -> Column:
-        here, earlier = F.zeroifnull(name), F.zeroifnull(f"{name}_earlier")
-        return plus(here, earlier) if isinstance(rows.schema[totals[name]].dataType, DecimalType) else here + earlier
-
-    summed = _running_in_slices(rows, keys, order, totals, F.sum).withColumns({name: total(name) for name in totals})
-    return summed.drop(*(f"{name}_earlier" for name in totals))
+    return _running(rows, keys, order, totals, F.sum, sliced).withColumns({name: F.zeroifnull(name) for name in totals})
 
 
 def running_min(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], column: str, sliced: bool = True
 ) -> DataFrame:
     """Replace ``column`` by its smallest value up to and including each row. Otherwise like ``running_totals``."""
-    if not sliced:
-        return rows.withColumn(column, F.min(column).over(_so_far(keys, order)))
-    parts = _running_in_slices(rows, keys, order, {column: column}, F.min)
-    return parts.withColumn(column, F.least(column, f"{column}_earlier")).drop(f"{column}_earlier")
+    return _running(rows, keys, order, {column: column}, F.min, sliced)

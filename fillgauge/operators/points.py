@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.functions.numeric import ratio
-from fillgauge.functions.time import MINUTE_MS, day_of_ms, floor_to
+from fillgauge.functions.time import DAY_MS, MINUTE_MS, floor_to
 from fillgauge.operators.asof import look_up
 from fillgauge.operators.narrowing import narrow_to
 from fillgauge.operators.ordered import without_adjacent_copies
 from fillgauge.operators.skew import Transform, divert_hot_keys
-from fillgauge.operators.spans import narrow_to_spans
+from fillgauge.operators.spans import narrow_to_spans, thin_steps
 from fillgauge.schemas import TICK_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.ticks import AMOUNTS, tick_times, timed_ticks
@@ -32,11 +32,18 @@ def tick_totals() -> list[Column]:
     return [F.count("*").alias("tick_count"), *(F.sum(name).alias(name) for name in AMOUNTS)]
 
 
-def per_bucket(ticks: DataFrame, columns: Sequence[str], summarise: Transform, width: int = BUCKET_MS) -> DataFrame:
+def per_bucket(
+    ticks: DataFrame,
+    columns: Sequence[str],
+    summarise: Transform,
+    width: int = BUCKET_MS,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Apply ``summarise`` to the distinct timed ticks, with their ``columns`` and the start of their time ``bucket``.
 
     ``summarise`` must begin with an aggregation, and have ``BUCKET_KEY`` in all its groups, windows and joins. Ordinary
-    buckets are then shuffled only once, and lose their copies in the sort. Hot ones are spread over all tasks.
+    buckets are then shuffled only once, and lose their copies in the sort. Hot ones are spread over all tasks. Finding
+    them takes a pass over the tape, unless ``sizes`` has each bucket's ``count``.
     """
     in_time = ["time_ms", "tick_id"]
     return divert_hot_keys(
@@ -44,6 +51,7 @@ def per_bucket(ticks: DataFrame, columns: Sequence[str], summarise: Transform, w
         BUCKET_KEY,
         hot=lambda bucketed: summarise(bucketed.distinct()),
         ordinary=lambda bucketed: summarise(without_adjacent_copies(bucketed, BUCKET_KEY, in_time, "tick_id")),
+        sizes=sizes,
     )
 
 
@@ -60,14 +68,24 @@ def vwap_points(ticks: DataFrame) -> DataFrame:
 def vwap_intervals(ticks: DataFrame) -> DataFrame:
     """The ``vwap_points`` with ``next_ts``, the time of the symbol's next point; null for the last one of a day."""
     buckets = timed_ticks(ticks).withColumn("bucket", floor_to("time_ms", BUCKET_MS)).groupBy(*BUCKET_KEY)
-    same_day = Window.partitionBy("symbol", day_of_ms("bucket")).orderBy("bucket")
-    following = buckets.agg(F.lead(F.min("time_ms")).over(same_day).alias("next_opening"))
+    sizes = materialize(buckets.agg(F.count("*").alias("count"), F.min("time_ms").alias("opening")))
+    same_day = Window.partitionBy("symbol", floor_to("bucket", DAY_MS)).orderBy("bucket")
+    following = sizes.select(*BUCKET_KEY, F.lead("opening").over(same_day).alias("next_opening"))
     next_ts = F.coalesce(F.lead("ts").over(Window.partitionBy(*BUCKET_KEY).orderBy("ts")), "next_opening")
 
     def intervals(distinct: DataFrame) -> DataFrame:
         return _points(distinct).join(following, BUCKET_KEY, "left").withColumn("next_ts", next_ts)
 
-    return per_bucket(ticks, AMOUNTS, intervals).drop("bucket", "next_opening")
+    return per_bucket(ticks, AMOUNTS, intervals, sizes=sizes).drop("bucket", "next_opening")
+
+
+def price_steps(ticks: DataFrame, trades: DataFrame, span: range) -> DataFrame:
+    """The ``vwap_points``, thinned as far as their time-weighted mean over the ``span`` of each trade allows."""
+
+    def steps(distinct: DataFrame) -> DataFrame:
+        return thin_steps(_points(distinct), trades, ["symbol"], "trade_ts", span, "price", BUCKET_KEY)
+
+    return per_bucket(ticks, AMOUNTS, steps)
 
 
 def selected_points(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,22 +21,25 @@ _FEWEST_SHARES = 100
 _LANES = 4_096
 
 
-def _oversized(rows: DataFrame, group: Column, shares: int) -> list[int]:
-    """The values of ``group`` that hold far more than one of that many equal ``shares``. They are fewer than those."""
-    sizes = rows.groupBy(group.alias("group")).count()
+def _oversized(sizes: DataFrame, group: Column, shares: int) -> list[int]:
+    """The values of ``group`` whose ``count`` far exceeds one of that many equal ``shares``; fewer than those."""
     total = F.sum("count")
     limit = sizes.agg(total / shares + clamp(EXCESS_SHARE * total, *EXCESS_ROWS)).scalar()
-    return [row.group for row in sizes.where(F.col("count") > limit).collect()]
+    return [row[0] for row in sizes.where(F.col("count") > limit).select(group).collect()]
 
 
-def divert_hot_keys(rows: DataFrame, key: Sequence[str], hot: Transform, ordinary: Transform) -> DataFrame:
+def divert_hot_keys(
+    rows: DataFrame, key: Sequence[str], hot: Transform, ordinary: Transform, sizes: DataFrame | None = None
+) -> DataFrame:
     """Apply ``hot`` to the rows of hot keys and ``ordinary`` to the others. Both must compute the same.
 
-    This is for keys that are few compared with the rows. A key is hot if it would overfill a shuffle partition.
+    This is for keys that are few compared with the rows. A key is hot if it would overfill a shuffle partition. A
+    caller that has the ``count`` of each key already passes it as ``sizes``.
     """
     digest = F.xxhash64(*key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = _oversized(rows, digest, max(partitions, _FEWEST_SHARES))
+    sizes = rows.groupBy(*key).count() if sizes is None else sizes
+    crowded = _oversized(sizes, digest, max(partitions, _FEWEST_SHARES))
     if not crowded:
         return ordinary(rows)
     return ordinary(rows.where(~digest.isin(crowded))).unionByName(hot(rows.where(digest.isin(crowded))))
@@ -49,7 +52,7 @@ def thin_floods(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     evenly, and a flood makes its lane stand out.
     """
     lane = F.pmod(F.xxhash64(*key), F.lit(_LANES))
-    flooded = _oversized(rows, lane, _LANES)
+    flooded = _oversized(rows.groupBy(lane.alias("lane")).count(), F.col("lane"), _LANES)
     if not flooded:
         return rows
     return rows.where(~lane.isin(flooded)).unionByName(rows.where(lane.isin(flooded)).distinct())

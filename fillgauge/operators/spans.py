@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fillgauge.functions.aggregates import Measures, combined
 from fillgauge.functions.numeric import ratio
 from fillgauge.functions.time import floor_to
-from fillgauge.operators.beat import Beat
+from fillgauge.operators.cells import probes_of, with_cell
 from fillgauge.operators.narrowing import narrow_to
 from fillgauge.operators.skew import join_back
 
@@ -41,12 +41,17 @@ def _in_blocks(points: DataFrame, edges: DataFrame, span: range) -> DataFrame:
     return events.withColumns({"block": floor_to("at", len(span)), "is_point": F.isnull("opens")})
 
 
+def _with_span_cell(events: DataFrame, rows: DataFrame, keys: Sequence[str], time: str, span: range) -> DataFrame:
+    """``events`` with the end ``at`` of a cell that lies wholly inside or outside each row's span."""
+    offsets = [span.start - 1, span.stop - 1]
+    return with_cell(events, probes_of(rows, keys, time, offsets), keys, offsets)
+
+
 def span_aggregate(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: range, measures: Measures
 ) -> DataFrame:
     """Every row with the ``measures`` of the ``events`` whose ``ts`` lies in its span. An empty span gives nulls."""
-    beat = Beat.of(rows, time, [span.start - 1, span.stop - 1])
-    cells = events.groupBy(*keys, beat.cell_of("ts").alias("at")).agg(*combined(measures))
+    cells = _with_span_cell(events, rows, keys, time, span).groupBy(*keys, "at").agg(*combined(measures))
     so_far = Window.partitionBy("block", *keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     head = so_far.orderBy("at", "is_point")
     tail = so_far.orderBy(F.desc("at"), F.desc("is_point"))
@@ -68,6 +73,24 @@ def _block_ends(events: DataFrame, keys: Sequence[str], span: range, value: str)
     return blocks.withColumn("at", F.explode(ends)).withColumn("is_point", F.lit(True))
 
 
+def thin_steps(
+    series: DataFrame, rows: DataFrame, keys: Sequence[str], time: str, span: range, value: str, parts: Sequence[str]
+) -> DataFrame:
+    """A series of at most two steps per cell that gives the same ``span_time_mean``.
+
+    The last step of a cell stays, and the others become one with their mean. ``parts`` are the columns that ``series``
+    is already partitioned by, keys included, so that this takes no shuffle.
+    """
+    held_ms = F.lead("ts").over(Window.partitionBy(*parts, "at").orderBy("ts")) - F.col("ts")
+    steps = _with_span_cell(series, rows, keys, time, span).withColumn("held_ms", held_ms)
+    mean = ratio(F.sum(F.col("held_ms") * F.col(value)), F.sum("held_ms"))
+    cells = steps.groupBy(*parts, "at").agg(
+        F.struct(F.min("ts").alias("ts"), mean.alias(value)).alias("earlier"),
+        F.struct(F.max("ts").alias("ts"), F.max_by(value, "ts").alias(value)).alias("last"),
+    )
+    return cells.select(*keys, F.inline(F.array("earlier", "last"))).where(F.isnotnull(value))
+
+
 def span_time_mean(
     rows: DataFrame, series: DataFrame, keys: Sequence[str], time: str, span: range, value: str
 ) -> DataFrame:
@@ -87,12 +110,12 @@ def span_time_mean(
     held_ms = F.when(in_force.isNotNull(), F.col("at") - since)
     steps = events.withColumns({"ms": held_ms, "area": held_ms * in_force})
 
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A tail is summed by itself. As the block's total less its head, it would lose digits to a wild value in the head.
+    head = Window.partitionBy("block", *keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tail = Window.partitionBy("block", *keys).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
 
     def half(name: str) -> Column:
-        head = F.zeroifnull(F.sum(name).over(so_far))
-        return F.when(F.col("opens"), F.sum(name).over(whole) - head).otherwise(head)
+        return F.zeroifnull(F.when(F.col("opens"), F.sum(name).over(tail)).otherwise(F.sum(name).over(head)))
 
     edges = steps.withColumns({"ms": half("ms"), "area": half("area")}).where(~F.col("is_point"))
     means = edges.groupBy(*keys, time).agg(

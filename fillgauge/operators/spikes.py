@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numeric import as_double, middle_values
+from fillgauge.functions.numeric import WideAmount, as_double, middle_values
 from fillgauge.functions.pricing import change_bps
 from fillgauge.operators.ordered import sorted_distinct
 from fillgauge.schemas import AMOUNT, INPUTS, TICK_KEY, ddl
@@ -87,11 +87,9 @@ def find_spikes(ticks: DataFrame, reach: int = 10, limit_percent: int = 2) -> Da
     suspects = _neighbourhoods(prints, reach, limit_percent / 100).withColumn("prices", F.sort_array("prices"))
     middles = suspects.withColumns(dict(zip(("low", "high"), middle_values("prices"))))
 
-    def too_far(kind: str) -> Column:
-        price, low, high = (F.col(name).try_cast(kind) for name in ("price", "low", "high"))
-        return F.abs(price + price - (low + high)) * 100 > (low + high) * limit_percent
-
-    # This decimal type leaves room for exact products. Only prices from 1e14 up fall back on doubles.
-    spikes = middles.where(F.coalesce(too_far("decimal(32,18)"), too_far("double")))
+    price, twice_the_median = WideAmount.of("price"), WideAmount.of("low") + WideAmount.of("high")
+    too_high = price * 200 - twice_the_median * (100 + limit_percent)
+    too_low = twice_the_median * (100 - limit_percent) - price * 200
+    spikes = middles.where(too_high.is_positive() | too_low.is_positive())
     median = (as_double("low") + as_double("high")) / 2
     return spikes.select(*_TICK, median.alias("median_price"), change_bps("price", median).alias("deviation_bps"))

@@ -13,7 +13,7 @@ from fillgauge.functions.time import HOUR_MS, MINUTE_MS, distance_ms, epoch_ms
 from fillgauge.operators.asof import look_up
 from fillgauge.operators.band import nearer_ts
 from fillgauge.operators.depth import with_fill_cost
-from fillgauge.operators.points import last_prices, ticks_in_spans, vwap_points, with_baseline_price
+from fillgauge.operators.points import last_prices, price_steps, ticks_in_spans, with_baseline_price
 from fillgauge.operators.spans import span_aggregate, span_time_mean
 from fillgauge.plans.markets import MARKET_SWAP_KEY
 from fillgauge.rules import CORRECTED, WETH_USDC
@@ -81,8 +81,9 @@ def score_window_vwap(
 def score_twap(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, window_ms: int = TWAP_MS) -> DataFrame:
     """Score against the time-weighted price of the ``window_ms`` before each swap."""
     trades = market_swaps(swaps, markets)
-    points = materialize(vwap_points(sound_ticks(ticks)).select("symbol", "ts", "price"))
-    means = span_time_mean(trades, points, ["symbol"], "trade_ts", range(-window_ms, 0), "price")
+    window = range(-window_ms, 0)
+    steps = materialize(price_steps(sound_ticks(ticks), trades, window))
+    means = span_time_mean(trades, steps, ["symbol"], "trade_ts", window, "price")
     return _scored(means.withColumnRenamed("time_mean", "baseline_price"), "covered_ms", "baseline_price")
 
 

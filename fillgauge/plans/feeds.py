@@ -5,7 +5,7 @@ Quotes and swaps are both timed in microseconds, and are compared at that precis
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgauge.functions.aggregates import value_where
@@ -13,7 +13,6 @@ from fillgauge.functions.numeric import as_double, clamp, middle_values
 from fillgauge.functions.pricing import BASIS_POINTS, change_bps, improvement_bps
 from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, epoch_ms, floor_to
 from fillgauge.operators.asof import look_up, with_lagged_values
-from fillgauge.operators.beat import BLOCK_MICROS
 from fillgauge.operators.keyed import last_per_key
 from fillgauge.operators.points import last_prices, vwap_points
 from fillgauge.operators.skew import join_back
@@ -45,7 +44,7 @@ def _feed_offers(instants: DataFrame, feed_prices: DataFrame, max_age: int) -> D
     asked = instants.withColumn("slot", floor_to("trade_us", max_age)).join(active, ["symbol", "slot"])
     events = quotes.withColumn("quote", F.struct("ts", "quote_id", "price"))
     answers = look_up(
-        materialize(asked), events, ["symbol", "feed"], "trade_us", value="quote", block_length=BLOCK_MICROS
+        materialize(asked), events, ["symbol", "feed"], "trade_us", value="quote", units_per_ms=MICROS_PER_MS
     )
     recent = answers.where(F.col("before.ts") >= F.col("trade_us") - max_age)
     return recent.select("symbol", "trade_us", as_double("before.price").alias("price"))
@@ -98,7 +97,7 @@ def compare_known_prices(swaps: DataFrame, markets: DataFrame, feed_prices: Data
     events = events.withColumns({"ts": F.unix_micros(usable_from), "quote": F.struct(*QUOTE_ORDER, "price")})
     trades = _trades_in_micros(swaps, markets)
     asked = trades.select("symbol", "trade_us").distinct().withColumn("view", views)
-    answers = look_up(asked, events, ["symbol", "view"], "trade_us", value="quote", block_length=BLOCK_MICROS)
+    answers = look_up(asked, events, ["symbol", "view"], "trade_us", value="quote", units_per_ms=MICROS_PER_MS)
     both = answers.groupBy("symbol", "trade_us").agg(
         value_where(is_known, "before").alias("known"), value_where(~is_known, "before").alias("final")
     )
@@ -129,32 +128,39 @@ def profile_lags(
     )
 
 
+def _feed_errors(cells: DataFrame, weights: Column) -> DataFrame:
+    """Each feed's mean distance from the consensus of its cells, under the map ``weights``; 1 where that has none."""
+
+    def total(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+    weighed = cells.withColumn("weights", weights)
+    shares = F.transform("offers.feed", lambda feed: F.coalesce(F.col("weights")[feed], F.lit(1.0)))
+    consensus = total(F.zip_with(shares, "offers.value", lambda share, value: share * value)) / total(shares)
+    offers = weighed.withColumn("consensus", consensus).select("consensus", F.inline("offers"))
+    miss = F.least(F.abs(F.col("value") - F.col("consensus")), F.lit(ERROR_CAP_BPS / BASIS_POINTS))
+    return offers.groupBy("feed").agg(F.count("*").alias("cells"), F.avg(miss).alias("error"))
+
+
 def weigh_feeds(feed_prices: DataFrame, iterations: int = 10, min_feeds: int = 3) -> DataFrame:
     """Weigh each feed by how closely it follows the consensus of all feeds, which in turn uses those weights.
 
     Feeds are compared by the logarithm of their last price in each symbol and minute that ``min_feeds`` of them cover.
+    Such a cell is stored as one row, so an iteration shuffles nothing but one subtotal per feed and task.
     """
     cell_key = ["symbol", "minute_ms"]
-    cell = Window.partitionBy(*cell_key)
     quotes = sound_quotes(feed_prices).drop("received_at")
     closes = last_per_key(
         quotes.withColumn("minute_ms", floor_to(epoch_ms("quoted_at"), MINUTE_MS)), [*cell_key, "feed"], QUOTE_ORDER
     )
-    contested = closes.withColumn("feeds", F.count("*").over(cell)).where(F.col("feeds") >= min_feeds)
-    values = materialize(contested.select(*cell_key, "feed", F.log("price").alias("value")))
+    offers = F.collect_list(F.struct("feed", F.log("price").alias("value"))).alias("offers")
+    cells = materialize(closes.groupBy(*cell_key).agg(offers).where(F.size("offers") >= min_feeds).select("offers"))
 
     # The consensus does not depend on the scale of the weights, so they are scaled only at the end.
-    value, weight = F.col("value"), F.col("weight")
-    miss = F.abs(value - F.sum(value * weight).over(cell) / F.sum(weight).over(cell))
-    weighted = values.withColumn("weight", F.lit(1.0))
+    weight, weights = 1 / (F.col("error") + _ERROR_FLOOR), F.create_map().cast("map<string,double>")
     for _ in range(iterations):
-        feeds = materialize(
-            weighted.select("feed", F.least(miss, F.lit(ERROR_CAP_BPS / BASIS_POINTS)).alias("miss"))
-            .groupBy("feed")
-            .agg(F.count("*").alias("cells"), F.avg("miss").alias("error"))
-            .withColumn("weight", 1 / (F.col("error") + _ERROR_FLOOR))
-        )
-        weighted = values.join(feeds, "feed")
+        feeds = materialize(_feed_errors(cells, weights))
+        weights = feeds.agg(F.map_from_entries(F.collect_list(F.struct("feed", weight)))).scalar()
     return feeds.select(
         "feed",
         "cells",

@@ -119,18 +119,18 @@ def summarise_candidates(
     """
     trades = market_swaps(swaps, markets)
     ticks = sound_ticks(ticks)
-    candidates = Candidates(ticks, "never", ["symbol"])
     band = range(1 - tolerance_ms, tolerance_ms)
 
     entering_ts = F.when(F.col("first_ts") < F.col("trade_ts") + band.start, F.col("first_ts"))
-    runs = candidates.runs(trades, tolerance_ms).withColumn("baseline_ts", entering_ts)
+    runs = Candidates(ticks, "never", ["symbol"]).runs(trades, tolerance_ms).withColumn("baseline_ts", entering_ts)
     runs = materialize(with_baseline_price(runs, ticks, ["symbol"]))
 
     price, entering_price = F.col("price"), F.col("baseline_price")
-    points = selected_points(ticks_in_spans(candidates.ticks, runs, band), ["symbol", "day"])
+    closes = runs.select("symbol", F.col("close_ts").alias("ts")).distinct()
+    points = selected_points(ticks_in_spans(ticks, runs, band), ["symbol"]).join(closes, closes.columns, "left_anti")
     summaries = span_aggregate(
-        runs.withColumn("day", day_of_ms("trade_ts")),
-        points.withColumns({"number": F.lit(1), "low": price, "high": price}),
+        runs,
+        points.withColumns({"day": day_of_ms("ts"), "number": F.lit(1), "low": price, "high": price}),
         ["symbol", "day"],
         "trade_ts",
         band,

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +56,8 @@ def score_trades(trades: DataFrame, baselines: DataFrame, rules: Rules, pair: Pa
 
 def score_pair(swaps: DataFrame, ticks: DataFrame, rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> DataFrame:
     """The pair's swaps with their key, baseline and price improvement. Days are independent; any number can go in."""
-    baselines = find_baselines(timed_swaps(swaps, pair), pair_ticks(ticks, pair), rules)
-    return score_trades(pair_trades(swaps, rules, pair), baselines, rules, pair)
+    trades = pair_trades(swaps, rules, pair)
+    return score_trades(trades, find_baselines(trades, pair_ticks(ticks, pair), rules), rules, pair)
 
 
 def headline(rules: Rules = CLASSIC, pair: Pair = WETH_USDC) -> Column:
@@ -91,21 +90,21 @@ def average_by_side(scored: DataFrame, pair: Pair = WETH_USDC) -> DataFrame:
 def compare_rules(swaps: DataFrame, ticks: DataFrame, pair: Pair = WETH_USDC) -> DataFrame:
     """The number of result rows and the headline figure under every combination of the rules.
 
-    Only two of the five rules affect the match, so four lookups serve all 32 combinations. The other three are applied
-    to subtotals.
+    Only two of the five rules affect the match, and one lookup gives both picks, so two lookups serve all 32
+    combinations. The other three rules are applied to subtotals.
     """
     ticks = pair_ticks(ticks, pair)
-    candidates = {last_point: Candidates(ticks, last_point) for last_point in CHOICES["last_point"]}
     by_grain = [
         pair_trades(swaps, replace(CORRECTED, grain=grain), pair).drop(*SWAP_KEY).withColumn("grain", F.lit(grain))
         for grain in CHOICES["grain"]
     ]
     trades = materialize(reduce(DataFrame.unionByName, by_grain))
     by_match = [
-        candidates[last_point]
-        .choose(trades, pick, CORRECTED.tolerance_ms)
-        .withColumns({"last_point": F.lit(last_point), "pick": F.lit(pick)})
-        for last_point, pick in product(candidates, CHOICES["pick"])
+        Candidates(ticks, last_point)
+        .runs(trades, CORRECTED.tolerance_ms)
+        .unpivot("trade_ts", CHOICES["pick"], "pick", "baseline_ts")
+        .withColumn("last_point", F.lit(last_point))
+        for last_point in CHOICES["last_point"]
     ]
     baselines = with_baseline_price(reduce(DataFrame.unionByName, by_match), ticks, keys=())
     scored = _priced(trades.join(baselines, "trade_ts"), CORRECTED, pair)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fillgauge.functions.numeric import amount_or_zero, ratio
 from fillgauge.functions.time import MICROS_PER_MS, MINUTE_MS, day_label, day_of_ms, floor_to
 from fillgauge.operators.asof import look_up
-from fillgauge.operators.beat import BLOCK_MICROS
 from fillgauge.operators.ids import id_gaps
 from fillgauge.operators.keyed import side_by_side
 from fillgauge.operators.narrowing import narrow_to
@@ -109,7 +108,7 @@ def count_swaps_in_silences(swaps: DataFrame, ticks: DataFrame, markets: DataFra
     onsets = silences.withColumns(
         {"ts": F.col("start_ms") * MICROS_PER_MS + 1, "silence": F.struct("start_ms", "end_ms")}
     )
-    latest = look_up(moments, onsets, ["symbol"], "swap_us", value="silence", block_length=BLOCK_MICROS)
+    latest = look_up(moments, onsets, ["symbol"], "swap_us", value="silence", units_per_ms=MICROS_PER_MS)
     affected = (
         latest.where(F.col("swap_us") < F.col("before.end_ms") * MICROS_PER_MS)
         .join(moments, ["symbol", "swap_us"])

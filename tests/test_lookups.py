@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fillgauge import CLASSIC
+from fillgauge.functions.aggregates import runner_up
 from fillgauge.functions.time import DAY_MS, HOUR_MS
-from fillgauge.operators.asof import look_up, with_lagged_values
+from fillgauge.operators.asof import look_up, look_up_in_day, with_lagged_values
 from fillgauge.operators.band import find_baselines, list_candidates
-from fillgauge.operators.beat import BLOCK_MS, Beat
+from fillgauge.operators.cells import probes_of, with_cell
 from fillgauge.operators.points import vwap_intervals
-from fillgauge.operators.spans import narrow_to_spans, span_aggregate, span_time_mean
+from fillgauge.operators.spans import narrow_to_spans, span_aggregate, span_time_mean, thin_steps
 from fillgauge.rules import CHOICES
 from tests.rows import MIDNIGHT_MS, frame, tick
 from tests.support import assert_same_rows
@@ -28,7 +29,7 @@ def scattered(seed: int, number: int, step: int, keys: str) -> list[tuple[str, i
     return [(random.choice(keys), random.choice(CENTRES) + step * random.randint(-reach, reach)) for _ in range(number)]
 
 
-@pytest.fixture(params=[BLOCK_MS, 100], ids=["on the beat", "irregular"])
+@pytest.fixture(params=[12_000, 100], ids=["on the beat", "irregular"])
 def times(request) -> list[tuple[str, int]]:
     return scattered(1, 250, request.param, keys="abc") + [("a", 150 * DAY_MS), ("b", -500 * DAY_MS)]
 
@@ -48,10 +49,26 @@ def as_frames(spark, times, events):
     return rows, spark.createDataFrame(events, "k string, ts long, v double")
 
 
-def test_the_beat_is_measured(spark):
-    steady = spark.range(-30, 30).select((F.col("id") * BLOCK_MS + 11_000).alias("t"))
-    assert Beat.of(steady, "t", [0, 3_000]) == Beat(BLOCK_MS, [2_000, 11_000])
-    assert Beat.of(spark.range(1_000), "id", [0]) == Beat()
+@pytest.mark.parametrize("units_per_ms", [1, 1_000])
+def test_a_time_between_seconds_costs_only_its_own_cell(spark, units_per_ms):
+    second, seconds, ticks_per_second = 1_000 * units_per_ms, 20_000, 20
+    tape = spark.range(1, seconds * second, second // ticks_per_second).toDF("ts")
+    on_the_beat = spark.range(0, seconds * second, 12 * second)
+    strays = spark.range(1_000).select(F.col("id") * second + F.col("id") % 999 + 1)
+
+    def cells(times) -> int:
+        return with_cell(tape, probes_of(times, [], "id", [0]), [], [0], units_per_ms).select("at").distinct().count()
+
+    assert cells(on_the_beat) == seconds
+    assert cells(on_the_beat.union(strays)) == seconds + 1_000 * (ticks_per_second - 1)
+
+
+def test_the_runner_up_is_the_second_largest_distinct_value(spark):
+    random = Random(0)
+    groups = [[start + random.randrange(1_000) for _ in range(1 + start % 4)] * 2 for start in range(-3_000, 3_000, 7)]
+    rows = spark.createDataFrame([(n, value) for n, group in enumerate(groups) for value in group], "n int, v long")
+    found = dict(rows.groupBy("n").agg(runner_up("v", 1_000)).collect())
+    assert found == {n: max(set(group) - {max(group)}, default=None) for n, group in enumerate(groups)}
 
 
 @pytest.mark.parametrize("same_day", [False, True])
@@ -63,7 +80,8 @@ def test_look_up(spark, times, events, same_day):
         before, after = [ts for ts in seen if ts <= time + offset], [ts for ts in seen if ts > time + offset]
         return key, time, offset, max(before, default=None), min(after, default=None)
 
-    answers = look_up(*as_frames(spark, times, events), ["k"], "t", offsets, same_day=same_day).drop("day")
+    look = look_up_in_day if same_day else look_up
+    answers = look(*as_frames(spark, times, events), ["k"], "t", offsets).drop("day")
     assert_same_rows(answers.collect(), [around(*asked, offset) for asked in set(times) for offset in offsets])
 
 
@@ -108,8 +126,22 @@ def test_span_time_mean(spark, times, series):
         held = [values[-1] for values in earlier if values]
         return key, time, step * len(held), sum(held) / len(held) if held else None
 
-    means = span_time_mean(*as_frames(spark, times, series), ["k"], "t", span, "v")
-    assert_same_rows(means.collect(), [mean(*asked) for asked in times])
+    rows, steps = as_frames(spark, times, series)
+    assert_same_rows(span_time_mean(rows, steps, ["k"], "t", span, "v").collect(), [mean(*asked) for asked in times])
+
+
+def test_thinned_steps_give_the_same_means(spark):
+    span, random = range(-3_000, 0), Random(0)
+    dense = [("a", ts, random.random()) for ts in range(-9_000, 9_000, 7)]
+    rows, steps = as_frames(spark, [("a", time) for time in (-8_000, 0, 1_234, 12_000)], dense)
+    thinned = thin_steps(steps, rows, ["k"], "t", span, "v", ["k"])
+    assert thinned.count() < len(dense) / 6
+    assert_same_rows(*(span_time_mean(rows, series, ["k"], "t", span, "v").collect() for series in (thinned, steps)))
+
+
+def test_a_wild_price_just_before_the_span_leaves_its_mean_alone(spark):
+    frames = as_frames(spark, [("a", 400_000)], [("a", 1_000, 2e21), ("a", 50_000, 2000.37)])
+    assert span_time_mean(*frames, ["k"], "t", range(-300_000, 0), "v").first().time_mean == pytest.approx(2000.37)
 
 
 def plain_candidates(trade: int, points: set[int], tolerance: int, last_point: str) -> list[int]:

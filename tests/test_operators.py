@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from fillgauge import crosscheck
 from fillgauge.catalog import entry_points
-from fillgauge.functions.numeric import plus
+from fillgauge.functions.numeric import WideAmount
 from fillgauge.operators import narrowing, skew
 from fillgauge.operators.components import connected_components
 from fillgauge.operators.constraints import KeyViolation, conform, key_violations, require_unique_key
+from fillgauge.operators.depth import with_fill_cost
 from fillgauge.operators.ids import id_gaps, possibly_repeated_ids
 from fillgauge.operators.medians import sliced_medians
 from fillgauge.operators.ordered import running_min, running_totals, sorted_distinct, sorted_slices, with_position
 from fillgauge.operators.spikes import find_spikes
 from fillgauge.operators.successors import with_next
-from tests.rows import amount, frame, tick
+from fillgauge.sources.swaps import market_swaps
+from tests.rows import amount, frame, frames, market, swap, tick
 from tests.support import assert_matches_sql, assert_same_rows, grouped
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -148,11 +150,29 @@ def test_spikes_across_partitions_and_batches(spark, size):
     assert_same_rows(spikes.select("symbol", "tick_id", "median_price").collect(), expected)
 
 
-def test_sums_of_amounts_keep_their_last_place_and_survive_the_largest(spark):
-    pairs = [("1e18", "1e-18"), ("2e19", "0.5"), ("6e19", "6e19")]
+def test_sums_of_amounts_keep_their_last_place_beyond_the_largest(spark):
+    pairs = [("1e18", "1e-18"), ("2e19", "0.5"), ("6e19", "60000000000000000000.000000000000000001"), ("-0.25", "0.5")]
     amounts = spark.createDataFrame([tuple(map(amount, pair)) for pair in pairs], "a decimal(38,18), b decimal(38,18)")
-    sums = [row[0] for row in amounts.select(plus("a", "b")).collect()]
-    assert sums == [Decimal("1000000000000000000.000000000000000001"), Decimal("20000000000000000000.5"), None]
+    total = (WideAmount.of("a") + WideAmount.of("b")).carried()
+    sums = amounts.select(total.whole, total.part).collect()
+    assert sums == [(10**18, Decimal("1e-18")), (2 * 10**19, 0.5), (12 * 10**19, Decimal("1e-18")), (0, 0.25)]
+
+
+@pytest.mark.parametrize("median", [100, 10**14, 9 * 10**19])
+def test_a_spike_is_judged_to_the_last_place_at_any_price(spark, median):
+    high, low = median * 102 // 100, median * 98 // 100
+    prices = {3: high, 6: low, 9: f"{high}.{1:018}", 12: f"{low - 1}.{'9' * 18}"}
+    ticks = [tick(n, n, qty=0) | {"price": amount(prices.get(n, median))} for n in range(20)]
+    assert sorted(row.tick_id for row in find_spikes(frame(spark, "ticks", ticks)).collect()) == [9, 12]
+
+
+@pytest.mark.parametrize("excess_rows", [skew.EXCESS_ROWS, (1, 1)], ids=["ordinary", "hot"])
+def test_the_cost_of_a_fill_does_not_depend_on_the_volume_before_it(spark, monkeypatch, excess_rows):
+    monkeypatch.setattr(skew, "EXCESS_ROWS", excess_rows)
+    flood = [tick(n, n, price=1, qty="9e19") for n in range(5)]
+    ticks = frame(spark, "ticks", [*flood, tick(10, 1_001, 2, "1e-18"), tick(11, 1_002, 5, "4e-18")])
+    trades = market_swaps(*frames(spark, swaps=[swap("a", 1_000, bought="3e-18")], markets=[market()]))
+    assert with_fill_cost(trades, ticks).first()[-3:] == (pytest.approx(12e-18, rel=1e-12, abs=0), 2, 2)
 
 
 def test_conform_rounds_halves_away_from_zero_and_nulls_what_does_not_fit(spark):
