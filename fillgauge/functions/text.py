@@ -12,25 +12,42 @@ from fillgauge.schemas import AMOUNT
 # How a value of each type is written. Spark's casts alone would also take padding, partial dates or "yes".
 _SPELLINGS = {
     "bigint": r"[+-]?[0-9]+",
-    "decimal": r"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,4})?",
+    "decimal": r"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?",
     "boolean": r"(?i)true|false",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
 _AMOUNT_PLACES = 18
+_DECIMAL_DIGITS = 38
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def spells(text: ColumnOrName, kind: str) -> Column:
+    """Whether ``text`` is written like a value of the Spark type ``kind``, in range or not."""
+    return matches_whole(text, _SPELLINGS[kind.partition("(")[0]])
+
+
+def _with_tame_exponent(number: Column) -> Column:
+    """The number with an exponent no larger than it takes to overflow or vanish. A cast would expand any exponent."""
+    lowered, reach = F.lower(number), F.length(number) + _DECIMAL_DIGITS
+    digits, exponent = F.substring_index(lowered, "e", 1), F.substring_index(lowered, "e", -1).try_cast("double")
+    tame = F.when(digits.rlike("[1-9]"), F.least(F.greatest(exponent, -reach), reach)).otherwise(0).cast("bigint")
+    return F.when(lowered.contains("e"), F.concat_ws("e", digits, tame)).otherwise(number)
+
+
 def parse_as(text: Column, kind: str) -> Column:
     """``text`` as a value of the Spark type ``kind``, or null if it does not spell one."""
     if kind == "string":
         return text
-    value = parse_time(text) if kind == "timestamp" else text.try_cast(kind)
-    return F.when(matches_whole(text, _SPELLINGS[kind.partition("(")[0]]), value)
+    if kind == "timestamp":
+        value = parse_time(text)
+    else:
+        value = (_with_tame_exponent(text) if kind.startswith("decimal") else text).try_cast(kind)
+    return F.when(spells(text, kind), value)
 
 
 def is_digits(text: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """The CSV extracts of swaps that load runs landed, one row per line, and the runs themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.functions.text import parse_as
@@ -18,6 +18,19 @@ _CSV = {"escape": '"', "columnNameOfCorruptRecord": "corrupt"}
 
 # from_csv ends a record at this non-character, and would take the rest of the line for the start of the next one.
 _RECORD_END = "\uffff"
+_ESCAPE = "\ufffe"
+
+
+def _escaped(line: str) -> Column:
+    line = F.replace(line, F.lit(_ESCAPE), F.lit(f"{_ESCAPE}0"))
+    return F.replace(line, F.lit(_RECORD_END), F.lit(f"{_ESCAPE}1"))
+
+
+def _typed(name: str, kind: str) -> Column:
+    if kind != "string":
+        return parse_as(F.col(_TEXT[name]), kind)
+    text = F.replace(_TEXT[name], F.lit(f"{_ESCAPE}1"), F.lit(_RECORD_END))
+    return F.replace(text, F.lit(f"{_ESCAPE}0"), F.lit(_ESCAPE))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -26,12 +39,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is bad if it has the wrong number of fields, a field does not fit its type, or a key field is empty.
     """
     records = lines.where(~F.col("csv_line").startswith(_HEADER_START))
-    text = F.when(~F.col("csv_line").contains(_RECORD_END), F.col("csv_line"))
     # Passing through a generator keeps later filters from parsing the line once more.
-    split = records.select("*", F.inline(F.array(F.from_csv(text, _RECORD, _CSV))))
-    typed = split.withColumns({name: parse_as(F.col(_TEXT[name]), kind) for name, kind in SWAP_FIELDS.items()})
+    split = records.select("*", F.inline(F.array(F.from_csv(_escaped("csv_line"), _RECORD, _CSV))))
+    typed = split.withColumns({name: _typed(name, kind) for name, kind in SWAP_FIELDS.items()})
 
-    reason = F.when(text.isNull(), "unreadable_text").when(F.isnotnull("corrupt") | (text == ""), "wrong_field_count")
+    reason = F.when(F.isnotnull("corrupt") | (F.col("csv_line") == ""), "wrong_field_count")
     for name, kind in SWAP_FIELDS.items():
         if kind != "string":
             reason = reason.when(F.isnull(name) & F.isnotnull(_TEXT[name]), f"unreadable_{name}")

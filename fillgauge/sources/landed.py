@@ -1,10 +1,13 @@
 """Swaps and ticks landed as text files. An unreadable record fails the read instead of vanishing."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.schemas import INPUTS, TICK_JSON, TICK_JSON_NAMES, Schema, ddl
+from fillgauge.schemas import INPUTS, TICK_JSON_NAMES, Schema, ddl
 from fillgauge.scratch import materialize
+from fillgauge.sources.pages import with_ticks
 
 # Quotes are doubled to escape them, spaces belong to the text, and times without a zone are UTC.
 CSV_DIALECT = {
@@ -17,7 +20,13 @@ CSV_DIALECT = {
 }
 
 # Spark's reader takes every empty field for null. With a null marker that text never is, a quoted one stays empty text.
-CSV_READING = {**CSV_DIALECT, "nullValue": "\uffff"}
+CSV_READING = {**CSV_DIALECT, "nullValue": uuid.uuid4().hex}
+
+
+def _require(condition: Column, needed: str) -> Column:
+    """A filter that passes all rows, but fails the job at one that breaks ``condition``."""
+    complaint = F.concat(F.lit(f"MALFORMED_RECORD: expected {needed} in "), "_metadata.file_path")
+    return F.assert_true(condition, complaint).isNull()
 
 
 def read_swap_files(spark: SparkSession, folder: str, schema: Schema = INPUTS["swaps"]) -> DataFrame:
@@ -26,11 +35,16 @@ def read_swap_files(spark: SparkSession, folder: str, schema: Schema = INPUTS["s
     Spark only parses the fields and rows that a query needs, so all are read here once and kept in typed form.
     """
     reader = spark.read.schema(ddl(schema)).options(**CSV_READING, mode="FAILFAST", enforceSchema=False)
-    return materialize(reader.csv(folder))
+    has_key = F.isnotnull("tx_hash") & F.isnotnull("order_uid")
+    return materialize(reader.csv(folder).where(_require(has_key, "a transaction and an order")))
 
 
 def read_tick_files(spark: SparkSession, folder: str, symbol: str) -> DataFrame:
     """Check and load the JSON files in the subfolder ``symbol=<symbol>``. A line holds a tick or an array of ticks."""
-    records = spark.read.schema(ddl({**TICK_JSON, "symbol": "string"})).json(folder, mode="FAILFAST")
+    line = F.col("value")
+    lines = spark.read.schema("value string, symbol string").text(folder)
+    as_array = F.when(line.rlike(r"^\s*\["), line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
+    parsed = with_ticks(lines.where((F.col("symbol") == symbol) & line.rlike(r"\S")), as_array)
+    checked = parsed.where(_require(F.forall("ticks", lambda tick: tick["id"].isNotNull()), "sound ticks with ids"))
     fields = (F.col(field).alias(name) for name, field in TICK_JSON_NAMES.items())
-    return materialize(records.where(F.col("symbol") == symbol).select("symbol", *fields))
+    return materialize(checked.select("symbol", "ticks")).select("symbol", F.inline("ticks")).select("symbol", *fields)

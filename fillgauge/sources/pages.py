@@ -1,14 +1,17 @@
 """Landed responses of the exchange's history service. The body of each page should be a JSON array of ticks."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.functions.columns import ColumnOrName
+from fillgauge.functions.text import spells
 from fillgauge.functions.time import day_of_ms
 from fillgauge.operators.keyed import last_per_key
 from fillgauge.operators.narrowing import narrow_to
 from fillgauge.periods import Period
-from fillgauge.schemas import TICK_JSON, TICK_JSON_NAMES, TICK_KEY, ddl
+from fillgauge.schemas import AMOUNT, TICK_JSON, TICK_JSON_NAMES, TICK_KEY, Schema, ddl
 
 # The most ticks that the history service returns for one request.
 PAGE_SIZE = 1_000
@@ -16,11 +19,44 @@ PAGE_SIZE = 1_000
 # Of the copies of a tick, the last in this order is the one to believe.
 COPY_ORDER = ["page_id", "position"]
 
-_ENVELOPE = f"arrays array<array<struct<{ddl(TICK_JSON)}>>>, whole boolean, corrupt string"
-_STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# On a bare array, from_json nulls unreadable fields, accepts a lone object and ignores trailing text. So the text is
+# parsed inside an envelope, followed by a seal that a text which breaks out of the envelope cannot guess.
+_SEAL = secrets.randbits(63)
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": f"corrupt_{_SEAL}",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+_AMOUNT_FIELDS = [field for field, kind in TICK_JSON.items() if kind == AMOUNT]
+# An escape, or a quoted amount with anything but digits and a point.
+_MAY_MISSPELL_AMOUNT = rf'''\\|"(?:{"|".join(_AMOUNT_FIELDS)})"\s*+:\s*+"[0-9.]*+[^"]'''
+
+
+def _parse_array(text: Column, fields: Schema) -> Column:
+    """The elements of ``text``, or null unless it is exactly one JSON array whose objects fit ``fields``."""
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',[{{"id":{_SEAL}}}]]}}'))
+    envelope = ddl({f"{_SEAL}": f"array<array<struct<{ddl(fields)}>>>", f"corrupt_{_SEAL}": "string"})
+
+    def unseal(parsed: Column) -> Column:
+        arrays = parsed[f"{_SEAL}"]
+        is_whole = parsed[f"corrupt_{_SEAL}"].isNull() & (F.get(F.get(arrays, 1), 0)["id"] == _SEAL)
+        return F.when(is_whole, F.get(arrays, 0))
+
+    return F.transform(F.array(F.from_json(sealed, envelope, _STRICT_JSON)), unseal)[0]
+
+
+def with_ticks(rows: DataFrame, text: Column) -> DataFrame:
+    """``rows`` with the array ``ticks`` that ``text`` holds, or null unless every known field fits its type."""
+
+    def misspells_amount(tick: Column) -> Column:
+        return ~F.least(*(spells(tick[field], AMOUNT) for field in _AMOUNT_FIELDS))
 
-# Spark reads the quoted amount "1,5" as 15 without complaint.
-_AMOUNT_WITH_COMMA = r'"(?:price|qty|quoteQty)"\s*+:\s*+"[^",]*+,'
+    # Spark reads the quoted amount "1,5" as 15, so doubtful texts are parsed once more, with their amounts as text.
+    as_written = _parse_array(text, {"id": "bigint", **dict.fromkeys(_AMOUNT_FIELDS, "string")})
+    is_misspelled = F.when(text.rlike(_MAY_MISSPELL_AMOUNT), F.exists(as_written, misspells_amount)).eqNullSafe(True)
+    # Passing through a generator keeps later filters from parsing the text again.
+    return rows.withColumn("ticks", F.explode(F.array(F.when(~is_misspelled, _parse_array(text, TICK_JSON)))))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -29,16 +65,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page is good only as a whole: every element needs an integer id and time, and every other known field must fit
     its type or be absent.
     """
-    # On a bare array, from_json nulls unreadable fields, accepts a lone object and ignores trailing text. Inside an
-    # object, it reports all three.
-    envelope = F.concat(F.lit('{"arrays":['), "body", F.lit('],"whole":true}'))
-    # Passing through a generator keeps later filters from parsing the body once more.
-    parsed = pages.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
-    parsed = parsed.withColumn("ticks", F.when(F.array_size("arrays") == 1, F.get("arrays", 0)))
-    unreadable = F.isnotnull("corrupt") | F.isnull("whole") | F.isnull("ticks")
+    parsed = with_ticks(pages, F.col("body"))
     reason = (
         F.when(F.isnull("body") | (F.col("body") == ""), "no_body")
-        .when(unreadable | F.col("body").rlike(_AMOUNT_WITH_COMMA), "unreadable")
+        .when(F.isnull("ticks"), "unreadable")
         .when(F.exists("ticks", lambda tick: tick["id"].isNull() | tick["time"].isNull()), "missing_id_or_time")
     )
     good = F.isnull("reason")

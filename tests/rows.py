@@ -18,6 +18,8 @@ from fillgauge.schemas import AMOUNT, INPUTS, SWAP_FIELDS, TICK_JSON_NAMES
 DAY = date(2024, 2, 29)
 MIDNIGHT = datetime(2024, 2, 29, tzinfo=UTC)
 MIDNIGHT_MS = int(MIDNIGHT.timestamp()) * 1000
+# That midnight in microseconds and in nanoseconds, and both ends of a 64-bit integer.
+FAR_OFF_TIMES = [MIDNIGHT_MS * 10**3, MIDNIGHT_MS * 10**6, 2**63 - 1, -(2**63)]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

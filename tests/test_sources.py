@@ -27,6 +27,8 @@ MALFORMED_BODIES = [
     '[{"id": 1, "time": 2}',
     '[{"id": 1, "time": 2}] trailing',
     '[{"id": 1, "time": 2}], "more": []',
+    '[{"id": 1, "time": 2}]], "x": [1',
+    '[{"id": 1, "time": 2}], [{"id": 1}]]}',
     '[{"id": 1, "time": 2},]',
     '[{"id": 1, "time": 2}, null]',
     '[{"id": 1, "time": 2}, 7]',
@@ -39,6 +41,8 @@ MALFORMED_BODIES = [
     '[{"id": 1, "time": 2, "qty": "n/a"}]',
     '[{"id": 1, "time": 2, "qty": ""}]',
     '[{"id": 1, "time": 2, "qty": "1,5"}]',
+    r'[{"id": 1, "time": 2, "qty": "1\u002c5"}]',
+    r'[{"id": 1, "time": 2, "\u0071ty": "1,5"}]',
     '[{"id": 1, "time": 2, "qty": "NaN"}]',
     '[{"id": 1, "time": 2, "qty": 1e30}]',
     '[{"id": 1, "time": 2, "qty": true}]',
@@ -56,7 +60,7 @@ def test_a_page_with_any_flaw_is_malformed_as_a_whole(spark):
 
 def test_amounts_keep_their_exact_value_whether_quoted_or_not(spark):
     body = """ [ {"id": 7, "price": 12345678901234567.123456789012345678, "qty": "1E-18", "time": 5},
-                 {"time": 6, "id": 8, "price": null, "isBestMatch": false, "other": {"id": []}} ]\n"""
+                 {"time": 6, "id": 8, "price": null, "isBestMatch": false, "other": {"id": [], "price": "1,5"}} ]\n"""
     decoded = page_ticks(parse_pages(frame(spark, "tick_pages", [page(1, body), page(2, "[]")])))
     assert decoded.select("position", "tick_id", "price", "qty", "is_best_match").collect() == [
         (1, 7, Decimal("12345678901234567.123456789012345678"), Decimal("1e-18"), None),
@@ -89,6 +93,7 @@ def test_the_extract_of_many_days_misses_the_same_misfiled_swaps_as_those_of_sin
 def test_lines_survive_a_round_trip(spark):
     swaps = [
         swap("plain", 12_000, "0.000000000000000001", "99999999999999999999.5", fee_atoms=Decimal(10**37)),
+        swap("non-characters", 0, trader="\uffff\ufffe1\ufffe0\ufffe\uffff"),
         swap("odd text", 0, trader=' "Zoë", \\ 東 ', order_type="#two\nlines", partial_fill=False),
     ]
     good = good_lines(parse_lines(frame(spark, "swap_exports", extract(1, *swaps))))
@@ -101,6 +106,13 @@ def test_other_spellings_of_a_value_are_understood(spark):
     assert (row.fee, row.usd_value, row.partial_fill, row.trader) == (Decimal("-2e-18"), 2000, True, None)
 
 
+def test_an_exponent_is_judged_by_its_value(spark):
+    values = {"1e+00001": 10, "0e99999999999": 0, "1e-99999999999": 0, f"0.{1:020000}e20000": 1, "1e99999999999": None}
+    lines = extract(1, *(swap(text[-12:], 0, fee=text) for text in values))
+    good = good_lines(parse_lines(frame(spark, "swap_exports", lines))).select("order_uid", "fee")
+    assert dict(good.collect()) == {text[-12:]: value for text, value in values.items() if value is not None}
+
+
 def test_bad_lines_are_told_apart_by_their_reason(spark):
     flaws = {
         "block_number": "1.0",
@@ -149,6 +161,9 @@ def test_landed_files_are_staged(spark, warehouse, tmp_path):
         (["1,2"], []),
         ([], ['{"id": 4, "time": 1, "price": "n/a"}']),
         ([], ['{"id": 4, "ti']),
+        ([], ['{"id": 4, "time": 1, "price": "1,5"}']),
+        ([], ['{"code": -1003, "msg": "Too many requests"}']),
+        ([csv_line(swap("b", 0, tx_hash=None)) + ","], []),
     ],
 )
 def test_an_unreadable_record_fails_the_job_before_it_writes(spark, warehouse, tmp_path, more_swaps, more_ticks):
