@@ -7,22 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from fillgauge.jobs.upkeep import import_swaps, import_ticks
 from fillgauge.periods import DEFAULT_LOGICAL_TIME, Period
 from fillgauge.plans.pair import score_pair
+from fillgauge.rules import WETH_USDC, Pair
 from fillgauge.schemas import SWAP_KEY
 from fillgauge.sinks.warehouse import RAW_SWAPS, RAW_TICKS, STAGING, Warehouse
 from fillgauge.sources.tables import read_table, read_tables
 
 
-def append_raw(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Add the WETH/USDC fills that the raw table lacks, without replacing any day, and return the table."""
+def append_raw(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pair: Pair = WETH_USDC
+) -> DataFrame:
+    """Add the pair's fills that the raw table lacks, without replacing any day, and return the table."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    import_swaps(warehouse, read_table(spark, data_dir, "swaps"))
+    import_swaps(warehouse, read_table(spark, data_dir, "swaps"), pair)
     return warehouse.table(RAW_SWAPS).read().drop("day")
 
 
-def insert_select(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def insert_select(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pair: Pair = WETH_USDC
+) -> DataFrame:
     """Add the results of the swap times that staging lacks, leaving its rows as they are, and return the table."""
     staging = (warehouse or Warehouse.scratch(spark)).table(STAGING)
-    scored = score_pair(*read_tables(spark, data_dir, "swaps", "ticks")).drop(*SWAP_KEY)
+    scored = score_pair(*read_tables(spark, data_dir, "swaps", "ticks"), pair=pair).drop(*SWAP_KEY)
     staging.insert(scored.join(staging.read(), "trade_ts", "left_anti"))
     return staging.read().select("day", *STAGING.columns)
 
@@ -32,8 +37,9 @@ def table_scan(
     data_dir: str,
     warehouse: Warehouse | None = None,
     logical_time: datetime = DEFAULT_LOGICAL_TIME,
+    pair: Pair = WETH_USDC,
 ) -> DataFrame:
-    """Import the ETHUSDC tape into the raw table and read a run's day from it, opening no other."""
+    """Import the pair's tape into the raw table and read a run's day from it, opening no other."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    import_ticks(warehouse, read_table(spark, data_dir, "ticks"))
+    import_ticks(warehouse, read_table(spark, data_dir, "ticks"), pair)
     return warehouse.table(RAW_TICKS).read_period(Period.day_before(logical_time)).drop("day")

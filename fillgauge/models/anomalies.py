@@ -43,6 +43,9 @@ UNUSUAL_FROM = 6.0
 # The distance between the quartiles of the standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
 
+# Where most swaps agree exactly, as under a flat fee, the others are measured in tenths of the feature's unit.
+_LEAST_SPREAD = 0.1
+
 # A market's own median and spread count as much as those of all markets once it has this many swaps.
 _POOLING_SWAPS = 20
 
@@ -60,13 +63,13 @@ def describe_swaps(swaps: DataFrame, ticks: DataFrame, markets: DataFrame, horiz
     )
     buys = F.col("side") == "buy"
     direction = F.when(buys, 1).otherwise(-1)
-    units_sold = F.when(buys, F.col("quote_units")).otherwise(F.col("base_units"))
+    fee_bps = BASIS_POINTS * ratio("fee", F.when(buys, F.col("quote_units")).otherwise(F.col("base_units")))
     return join_back(trades, prices, ["symbol", "trade_ts"]).select(
         *MARKET_SWAP_KEY,
         "trade_ts",
         improvement_bps().alias("improvement_bps"),
         F.log10("usd_value").alias("log_usd"),
-        F.log10(BASIS_POINTS * ratio("fee", units_sold)).alias("log_fee_bps"),
+        (F.signum(fee_bps) * F.log1p(F.abs(fee_bps))).alias("log_fee_bps"),
         (direction * change_bps("baseline_price", "earlier")).alias("move_before_bps"),
         (direction * change_bps("later", "baseline_price")).alias("move_after_bps"),
     )
@@ -91,7 +94,8 @@ def standardise(described: DataFrame) -> DataFrame:
         everywhere = pooled[f"{name}_pooled"]["at"] or [0.0] * 3
         trust = own["count"] / (own["count"] + _POOLING_SWAPS)
         low, middle, high = (trust * own["at"][index] + (1 - trust) * everywhere[index] for index in range(3))
-        return F.zeroifnull(ratio(F.col(name) - middle, (high - low) / _NORMAL_QUARTILE_RANGE))
+        spread = F.greatest((high - low) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
+        return F.zeroifnull((F.col(name) - middle) / spread)
 
     features = F.array(*map(scaled, REASONS))
     return described.join(per_market, "symbol").select(*described.columns, features.alias("scaled"))

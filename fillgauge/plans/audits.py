@@ -9,9 +9,10 @@ from fillgauge.functions.text import atoms_equal_units, is_digits, normal_symbol
 from fillgauge.functions.time import day_of, day_of_ms, month_of
 from fillgauge.operators.ids import possibly_repeated_ids
 from fillgauge.operators.narrowing import narrow_to
-from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY
+from fillgauge.schemas import SWAP_FIELDS, SWAP_KEY, TICK_KEY, TICK_VALUES
+from fillgauge.scratch import materialize
 from fillgauge.sources.exports import RUN_ORDER, good_lines, landed_runs, newest_runs, parse_lines
-from fillgauge.sources.pages import page_ticks, parse_pages
+from fillgauge.sources.pages import COPY_ORDER, page_ticks, parse_pages
 from fillgauge.sources.swaps import distinct_swaps
 from fillgauge.sources.tables import read_tables
 
@@ -133,25 +134,31 @@ def diff_extracts(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def find_late_ticks(pages: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per symbol and day, how many ticks first arrived after the day's last successful run; all, if it had none."""
-    arrivals = (
-        page_ticks(parse_pages(pages))
-        .groupBy(*TICK_KEY, day_of_ms("time_ms").alias("day"))
-        .agg(F.min("fetched_at").alias("arrived_at"))
-        .groupBy("symbol", "day", "arrived_at")
-        .count()
+    """Per symbol and day, how many ticks a reload would add, restate or remove; all, if no run of the day succeeded.
+
+    The copy of each tick that won when the day's last successful run read its pages is compared with the one that wins
+    now. ``complete_at`` is when the last of the present winners arrived.
+    """
+    copies = materialize(page_ticks(parse_pages(pages)))
+    stays = copies.select(*TICK_KEY, day_of_ms("time_ms").alias("day")).dropna().distinct()
+    copy = F.struct(*COPY_ORDER, "fetched_at", F.struct(*TICK_VALUES).alias("values"))
+    winners = (
+        stays.join(newest_runs(runs, lines), "day", "left")
+        .join(copies, TICK_KEY)
+        .groupBy(*TICK_KEY, "day", "run_id")
+        .agg(F.max(F.when(F.col("fetched_at") <= F.col("ran_at"), copy)).alias("then"), F.max(copy).alias("now"))
     )
-    late = F.when(F.col("arrived_at") <= F.col("ran_at"), 0).otherwise(F.col("count"))
-    return (
-        arrivals.join(newest_runs(runs, lines), "day", "left")
-        .groupBy("symbol", "day", "run_id")
-        .agg(
-            F.sum("count").alias("tick_count"),
-            F.sum(late).alias("late_ticks"),
-            F.max("arrived_at").alias("complete_at"),
-        )
-        .withColumn("reload", F.col("late_ticks") > 0)
+
+    def stored(winner: str) -> Column:
+        values = F.col(winner)["values"]
+        return F.when(day_of_ms(values["time_ms"]) == F.col("day"), values)
+
+    days = winners.groupBy("symbol", "day", "run_id").agg(
+        F.count(stored("now")).alias("tick_count"),
+        F.count_if(~stored("now").eqNullSafe(stored("then"))).alias("late_ticks"),
+        F.max("now.fetched_at").alias("complete_at"),
     )
+    return days.withColumn("reload", F.col("late_ticks") > 0)
 
 
 def swap_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:

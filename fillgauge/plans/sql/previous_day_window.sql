@@ -1,3 +1,3 @@
-SELECT page_id, fetched_at, epoch_ms(make_timestamp(epoch_us(fetched_at))::DATE - 1) AS start_ms,
+SELECT run_id, logical_time, epoch_ms(make_timestamp(epoch_us(logical_time))::DATE - 1) AS start_ms,
        start_ms + 86400000 AS end_ms
-FROM tick_pages
+FROM load_runs

@@ -17,7 +17,7 @@ from fillgauge.operators.constraints import conform
 from fillgauge.operators.points import vwap_intervals, vwap_points
 from fillgauge.periods import DEFAULT_LOGICAL_TIME, Period
 from fillgauge.plans.pair import pair_trades, score_pair
-from fillgauge.rules import CLASSIC, WETH_USDC
+from fillgauge.rules import CLASSIC, WETH_USDC, Pair
 from fillgauge.schemas import SWAP_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sources.pages import index_pages, latest_copies_in, page_ticks, parse_pages
@@ -29,8 +29,8 @@ from fillgauge.sources.ticks import pair_ticks
 _EVERY_SWAP = replace(CLASSIC, grain="swap", sides="both")
 
 
-def _pair_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_pages(read_table(spark, data_dir, "tick_pages").where(F.col("symbol") == WETH_USDC.symbol))
+def _pair_pages(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
+    return parse_pages(read_table(spark, data_dir, "tick_pages").where(F.col("symbol") == pair.symbol))
 
 
 def filter_month_partitions(
@@ -45,19 +45,21 @@ def filter_time_window(spark: SparkSession, data_dir: str, logical_time: datetim
     return read_table(spark, data_dir, "swaps").where(Period.day_before(logical_time).holds_time("block_time"))
 
 
-def filter_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upstream rows that count as WETH/USDC."""
-    return read_table(spark, data_dir, "swaps").where(of_pair())
+def filter_pair(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
+    """The upstream rows that count as the pair."""
+    return read_table(spark, data_dir, "swaps").where(of_pair(pair))
 
 
-def swap_extract(spark: SparkSession, data_dir: str, logical_time: datetime = DEFAULT_LOGICAL_TIME) -> DataFrame:
+def swap_extract(
+    spark: SparkSession, data_dir: str, logical_time: datetime = DEFAULT_LOGICAL_TIME, pair: Pair = WETH_USDC
+) -> DataFrame:
     """The fills that a run extracts, before its key check."""
-    return extract_swaps(read_table(spark, data_dir, "swaps"), Period.day_before(logical_time))
+    return extract_swaps(read_table(spark, data_dir, "swaps"), Period.day_before(logical_time), pair)
 
 
-def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_schema(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
     """The pair's fills in the types of the raw table, which shows what storing them loses."""
-    return conform(extract_swaps(read_table(spark, data_dir, "swaps")), schemas.RAW_SWAPS)
+    return conform(extract_swaps(read_table(spark, data_dir, "swaps"), pair=pair), schemas.RAW_SWAPS)
 
 
 def month_trunc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,26 +83,30 @@ def timestamp_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page, the window that a run at the time of its fetch was loading."""
-    start = time.midnight_ms(time.day_before("fetched_at"))
-    pages = read_table(spark, data_dir, "tick_pages")
-    return pages.select("page_id", "fetched_at", start.alias("start_ms"), (start + time.DAY_MS).alias("end_ms"))
+    """For each run, the window that it loads: the last whole day before its logical time, whenever it really ran."""
+    start = time.midnight_ms(time.day_before("logical_time"))
+    runs = read_table(spark, data_dir, "load_runs")
+    return runs.select("run_id", "logical_time", start.alias("start_ms"), (start + time.DAY_MS).alias("end_ms"))
 
 
-def filter_pages(spark: SparkSession, data_dir: str, logical_time: datetime = DEFAULT_LOGICAL_TIME) -> DataFrame:
-    """The ETHUSDC pages that overlap a run's day."""
-    index = index_pages(_pair_pages(spark, data_dir), Period.day_before(logical_time))
+def filter_pages(
+    spark: SparkSession, data_dir: str, logical_time: datetime = DEFAULT_LOGICAL_TIME, pair: Pair = WETH_USDC
+) -> DataFrame:
+    """The pair's pages that overlap a run's day."""
+    index = index_pages(_pair_pages(spark, data_dir, pair), Period.day_before(logical_time))
     return index.where("needed").drop("symbol", "status", "needed")
 
 
-def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks of all ETHUSDC pages together, with the copies that overlapping pages bring."""
-    return page_ticks(_pair_pages(spark, data_dir)).select(*schemas.RAW_TICKS)
+def union_pages(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
+    """The ticks of all the pair's pages together, with the copies that overlapping pages bring."""
+    return page_ticks(_pair_pages(spark, data_dir, pair)).select(*schemas.RAW_TICKS)
 
 
-def tick_ingest(spark: SparkSession, data_dir: str, logical_time: datetime = DEFAULT_LOGICAL_TIME) -> DataFrame:
+def tick_ingest(
+    spark: SparkSession, data_dir: str, logical_time: datetime = DEFAULT_LOGICAL_TIME, pair: Pair = WETH_USDC
+) -> DataFrame:
     """The ticks that a run takes from the pages, each with the page that supplied it."""
-    copies = materialize(page_ticks(_pair_pages(spark, data_dir)))
+    copies = materialize(page_ticks(_pair_pages(spark, data_dir, pair)))
     return latest_copies_in(copies, Period.day_before(logical_time)).select(*schemas.RAW_TICKS, "page_id")
 
 
@@ -109,61 +115,61 @@ def filter_epoch_window(spark: SparkSession, data_dir: str, logical_time: dateti
     return read_table(spark, data_dir, "ticks").where(Period.day_before(logical_time).holds_ms("time_ms"))
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_columns(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
     """The pair's swaps, cut down to what the transform uses."""
-    return pair_trades(read_table(spark, data_dir, "swaps"), _EVERY_SWAP)
+    return pair_trades(read_table(spark, data_dir, "swaps"), _EVERY_SWAP, pair)
 
 
-def execution_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pair's swaps with the USDC per WETH that they traded at."""
-    return project_columns(spark, data_dir).withColumn("trade_price", pricing.execution_price(WETH_USDC))
+def execution_price(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
+    """The pair's swaps with the quote tokens per base token that they traded at."""
+    return project_columns(spark, data_dir, pair).withColumn("trade_price", pricing.execution_price(pair))
 
 
-def vwap_per_ms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ETHUSDC points."""
-    return vwap_points(pair_ticks(read_table(spark, data_dir, "ticks"))).select("ts", "price")
+def vwap_per_ms(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
+    """The pair's points."""
+    return vwap_points(pair_ticks(read_table(spark, data_dir, "ticks"), pair)).select("ts", "price")
 
 
-def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ETHUSDC points with the time until which each holds."""
-    return vwap_intervals(pair_ticks(read_table(spark, data_dir, "ticks"))).select("ts", "price", "next_ts")
+def price_intervals(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
+    """The pair's points with the time until which each holds."""
+    return vwap_intervals(pair_ticks(read_table(spark, data_dir, "ticks"), pair)).select("ts", "price", "next_ts")
 
 
-def band_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_join(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
     """Every candidate of every swap time. Swaps of one time share their candidates, so they are listed once."""
-    times = project_columns(spark, data_dir).groupBy("trade_ts").agg(F.count("*").alias("swap_count"))
-    return band.list_candidates(times, price_intervals(spark, data_dir), CLASSIC.tolerance_ms)
+    times = project_columns(spark, data_dir, pair).groupBy("trade_ts").agg(F.count("*").alias("swap_count"))
+    return band.list_candidates(times, price_intervals(spark, data_dir, pair), CLASSIC.tolerance_ms)
 
 
-def time_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_distance(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
     """The candidates with their distance from the swap, which the tolerance does not limit."""
-    return band_join(spark, data_dir).withColumn("diff_ms", time.distance_ms("trade_ts", "ts"))
+    return band_join(spark, data_dir, pair).withColumn("diff_ms", time.distance_ms("trade_ts", "ts"))
 
 
-def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_candidates(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
     """The candidates of each time, farthest first. A time has at most one per millisecond of its band, and one more."""
     farthest_first = Window.partitionBy("trade_ts").orderBy(F.desc("diff_ms"), "ts")
-    return time_distance(spark, data_dir).withColumn("place", F.row_number().over(farthest_first))
+    return time_distance(spark, data_dir, pair).withColumn("place", F.row_number().over(farthest_first))
 
 
-def top1_per_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def top1_per_timestamp(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
     """The first-ranked candidate of each time. ``match_price`` finds the same one without listing the others."""
-    return rank_candidates(spark, data_dir).where(F.col("place") == 1).drop("place")
+    return rank_candidates(spark, data_dir, pair).where(F.col("place") == 1).drop("place")
 
 
-def match_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_price(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
     """The baseline that the classic rules give each of the pair's swaps."""
-    trades = project_columns(spark, data_dir).select(*SWAP_KEY, "trade_ts")
-    matched = band.match_prices(trades, pair_ticks(read_table(spark, data_dir, "ticks")), CLASSIC)
+    trades = project_columns(spark, data_dir, pair).select(*SWAP_KEY, "trade_ts")
+    matched = band.match_prices(trades, pair_ticks(read_table(spark, data_dir, "ticks"), pair), CLASSIC)
     return matched.select(*trades.columns, "baseline_ts", "baseline_price")
 
 
-def price_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_improvement(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
     """The improvement of all the pair's swaps over that baseline, including those that staging leaves out."""
-    scored = score_pair(*read_tables(spark, data_dir, "swaps", "ticks"), _EVERY_SWAP)
+    scored = score_pair(*read_tables(spark, data_dir, "swaps", "ticks"), _EVERY_SWAP, pair)
     return scored.select(*SWAP_KEY, *TOKENS, "trade_price", "baseline_price", "price_improvement")
 
 
-def filter_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_side(spark: SparkSession, data_dir: str, pair: Pair = WETH_USDC) -> DataFrame:
     """Which swap stands behind each staging row: the first of its timestamp, if that one buys WETH."""
-    return pair_trades(read_table(spark, data_dir, "swaps"), CLASSIC)
+    return pair_trades(read_table(spark, data_dir, "swaps"), CLASSIC, pair)

@@ -147,3 +147,11 @@ def test_planted_oddities_rank_first_and_for_the_right_reason(spark):
 def test_every_odd_swap_gets_a_finite_score(spark, odd_dir):
     scores = [row.score for row in anomalies.unusual_swap_detection(spark, odd_dir).collect()]
     assert len(scores) == market_improvements(spark, odd_dir).count() and all(map(math.isfinite, scores))
+
+
+def test_a_fee_stands_out_where_all_other_fees_are_equal(spark):
+    fees = {"dear": 500, "free": 0} | {f"usual {number}": 1 for number in range(98)}
+    swaps = [swap(order, 0, fee=amount(fee)) for order, fee in fees.items()]
+    described = anomalies.describe_swaps(*frames(spark, swaps=swaps, ticks=[tick(1, 0)], markets=[market()]))
+    flagged = anomalies.rank_unusual(described).where("unusual").select("rank", "order_uid", "reason")
+    assert sorted(flagged.collect()) == [(1, "dear", "fee"), (2, "free", "fee")]
