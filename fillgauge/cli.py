@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.catalog import entry_points
-from fillgauge.jobs.publishing import publish_days
-from fillgauge.jobs.staging import stage_landed_files
+from fillgauge.jobs.publishing import PUBLISHED, publish_days
+from fillgauge.jobs.staging import stage_from_raw, stage_landed_files
 from fillgauge.jobs.upkeep import purge
 from fillgauge.periods import Period
 from fillgauge.plans.pair import headline
 from fillgauge.rules import WETH_USDC, Pair
 from fillgauge.session import build_session
 from fillgauge.sinks.database import Database
-from fillgauge.sinks.warehouse import STAGING, Warehouse
+from fillgauge.sinks.warehouse import RAW_SWAPS, STAGING, Warehouse
 from fillgauge.sources.tables import read_tables, stream_table
 from fillgauge.streaming import quotes, swaps, ticks
 
@@ -30,6 +30,7 @@ OPTIONS = {
     "start": {"type": datetime.fromisoformat, "required": True},
     "end": {"type": datetime.fromisoformat, "required": True, "help": "this time is excluded"},
     "cutoff": {"type": datetime.fromisoformat, "required": True, "help": "learn before this time, and predict from it"},
+    "to_version": {"type": int, "default": len(RAW_SWAPS.revisions), "help": "by default, the newest"},
     "pair": {"type": Pair.parse, "default": WETH_USDC, "metavar": "BASE,QUOTE,SYMBOL"},
 }
 
@@ -61,7 +62,12 @@ def _run_entry_point(function: Callable[..., DataFrame], spark: SparkSession, ar
 
 
 def _stage_files(spark: SparkSession, args: Namespace) -> None:
-    stage_landed_files(spark, args.swaps, args.ticks, _warehouse(spark, args), args.pair)
+    period = Period.if_given(args.first_day, args.last_day)
+    stage_landed_files(spark, args.swaps, args.ticks, _warehouse(spark, args), args.pair, period)
+
+
+def _rebuild_staging(spark: SparkSession, args: Namespace) -> None:
+    stage_from_raw(_warehouse(spark, args), Period.of_days(args.first_day, args.last_day).days, args.pair)
 
 
 def _show_headline(spark: SparkSession, args: Namespace) -> None:
@@ -69,7 +75,8 @@ def _show_headline(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    publish_days(_warehouse(spark, args), Database(args.url), args.day)
+    for name in args.table or [STAGING.name]:
+        publish_days(_warehouse(spark, args), Database(args.url), args.day, name)
 
 
 def _purge(spark: SparkSession, args: Namespace) -> None:
@@ -89,12 +96,17 @@ def _add_warehouse_options(command: ArgumentParser, required: bool) -> None:
     command.add_argument("--prefix", default="", help="what the names of its layers begin with in Spark's catalog")
 
 
+def _add_options(command: ArgumentParser, *names: str, optional: bool = False) -> None:
+    for name in names:
+        command.add_argument("--" + name.replace("_", "-"), **OPTIONS[name] | ({"required": False} if optional else {}))
+
+
 def _add_entry_point_options(command: ArgumentParser, function: Callable[..., DataFrame]) -> None:
     command.add_argument("--data", required=True, help="the folder of the input tables")
     command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
-    for name in inspect.signature(function).parameters:
+    for name, parameter in inspect.signature(function).parameters.items():
         if name in OPTIONS:
-            command.add_argument("--" + name.replace("_", "-"), **OPTIONS[name])
+            _add_options(command, name, optional=parameter.default is None)
         elif name == "warehouse":
             _add_warehouse_options(command, required=False)
 
@@ -115,25 +127,28 @@ def build_parser() -> ArgumentParser:
     stage = add_command("stage_files", "Fill the staging table from landed CSV and JSON files.", _stage_files)
     stage.add_argument("--swaps", required=True, help="the folder of CSV files")
     stage.add_argument("--ticks", required=True, help="the folder of JSON files, with a subfolder per symbol")
-    stage.add_argument("--pair", **OPTIONS["pair"])
+    _add_options(stage, "first_day", "last_day", "pair", optional=True)
+
+    rebuild = add_command("rebuild_staging", "Score a range of days again from the raw tables.", _rebuild_staging)
+    _add_options(rebuild, "first_day", "last_day", "pair")
 
     figure = add_command("headline", "Show the weighted improvement of the staging table as it is.", _show_headline)
-    figure.add_argument("--pair", **OPTIONS["pair"])
+    _add_options(figure, "pair")
 
-    publish = add_command("publish", "Copy days of the staging table to a SQL database.", _publish)
+    publish = add_command("publish", "Copy days of warehouse tables to a SQL database.", _publish)
     publish.add_argument("--url", required=True, help="the JDBC URL of the database")
     publish.add_argument("--day", type=date.fromisoformat, action="append", help="a day to publish; by default all")
+    publish.add_argument("--table", choices=PUBLISHED, action="append", help="a table to publish; by default staging")
 
     delete = add_command("purge", "Delete a stretch of time from the raw and staging tables.", _purge)
-    delete.add_argument("--start", **OPTIONS["start"])
-    delete.add_argument("--end", **OPTIONS["end"])
+    _add_options(delete, "start", "end")
 
     stream = add_command("stream", "Keep live tables current while files land in the input tables.", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--data", required=True, help="the folder of the input tables, which must be folders too")
     stream.add_argument("--every", help="the time between batches, such as '1 minute'; else it ends when caught up")
 
-    for command in (stage, figure, publish, delete, stream):
+    for command in (stage, rebuild, figure, publish, delete, stream):
         _add_warehouse_options(command, required=True)
     return parser
 

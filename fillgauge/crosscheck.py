@@ -2,13 +2,15 @@
 
 Each ``sql/<name>.sql`` file beside the code holds one SELECT over the input tables. They are written for clarity, with
 inequality joins and whole-table windows, and share no logic with the Spark plans. A first line ``-- uses: a, b`` makes
-other statements available as common table expressions, and ``a as b`` there lets ``a`` stand in for ``b``.
+other statements available as common table expressions, and ``a as b`` there lets ``a`` stand in for ``b``. A name
+in braces is replaced by that whole statement, with stand-ins of its own.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"-- uses: (.+)")
+_NESTED = re.compile(r"\(\{([a-z_]+)\}\)")
 
 
 def statement_files(*more_folders: Path) -> dict[str, Path]:
@@ -29,7 +31,7 @@ def statement(name: str, *more_folders: Path) -> str:
         if uses := _USES.match(text):
             for used in uses.group(1).split(", "):
                 include(used)
-        parts[alias or source] = text
+        parts[alias or source] = _NESTED.sub(lambda nested: f"({statement(nested[1], *more_folders)})", text)
 
     include(name)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +27,20 @@ def visible_entries(spark: SparkSession, folder: str) -> set[str]:
     return {name for entry in entries if not (name := entry.getPath().getName()).startswith((".", "_"))}
 
 
+def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The first name in ``folder`` that matches a glob ``pattern``. The other names never leave the JVM."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return None
+    entries = file_system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return entries[0].getPath().getName() if len(entries) else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def count_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
     """The number of files under ``folder`` and their total size."""
     file_system, location = locate(spark, folder)

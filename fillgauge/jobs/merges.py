@@ -1,4 +1,4 @@
-"""Merge late and restated rows into stored tables, rewriting only the days that they touch."""
+"""Merge late and restated rows into stored tables, appending new ones and rewriting only what holds changed ones."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

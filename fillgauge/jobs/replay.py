@@ -9,8 +9,8 @@ from fillgauge.concurrency import run_together
 from fillgauge.functions.time import day_of_ms
 from fillgauge.jobs.daily import store
 from fillgauge.jobs.decoding import decode_lines, decode_pages_for
+from fillgauge.jobs.migrations import as_raw_swaps
 from fillgauge.jobs.staging import stage_from_raw
-from fillgauge.operators.constraints import conform
 from fillgauge.operators.keyed import first_per_key, last_per_key
 from fillgauge.periods import Period
 from fillgauge.plans.pair import headline
@@ -59,7 +59,7 @@ def replay_runs(
         lambda: decode_pages_for(warehouse, pair_pages, Period.of_days(min(days), max(days))),
     )
     swaps = first_per_key(lines_of_run_day(good.where(of_pair(pair)), due), ["day", "order_uid"], ["line_id"])
-    batch = [(RAW_SWAPS, conform(swaps, RAW_SWAPS.columns)), (RAW_TICKS, ticks_known_to_runs(copies, due))]
+    batch = [(RAW_SWAPS, as_raw_swaps(warehouse, swaps)), (RAW_TICKS, ticks_known_to_runs(copies, due))]
     store(warehouse, batch, days)
     stage_from_raw(warehouse, days, pair)
     applied.replace(due)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fillgauge.concurrency import run_together
 from fillgauge.functions.time import day_label, epoch_ms
-from fillgauge.operators.constraints import conform
+from fillgauge.jobs.migrations import as_raw_swaps, migrate
 from fillgauge.periods import Period
 from fillgauge.rules import WETH_USDC, Pair
 from fillgauge.schemas import INPUTS, SWAP_KEY
@@ -39,7 +39,7 @@ def purge(warehouse: Warehouse, period: Period) -> None:
 
 def import_swaps(warehouse: Warehouse, swaps: DataFrame, pair: Pair = WETH_USDC) -> None:
     """Append the pair's fills that the raw table lacks. Unlike a daily load, this keeps every fill of an order."""
-    warehouse.table(RAW_SWAPS).append_new(conform(extract_swaps(swaps, pair=pair), RAW_SWAPS.columns), SWAP_KEY)
+    warehouse.table(RAW_SWAPS).append_new(as_raw_swaps(warehouse, extract_swaps(swaps, pair=pair)), SWAP_KEY)
 
 
 def import_ticks(warehouse: Warehouse, ticks: DataFrame, pair: Pair = WETH_USDC) -> None:
@@ -71,6 +71,25 @@ def warehouse_setup(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return reduce(DataFrame.union, map(describe, set_up(warehouse)))
 
 
+def raw_schema_migration(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    to_version: int = len(RAW_SWAPS.revisions),
+    pair: Pair = WETH_USDC,
+) -> DataFrame:
+    """Upgrade the raw swaps to exact fees and numeric atoms, and return them with their ``schema_version``.
+
+    An empty table is first filled with the pair's history, which makes a dry run possible.
+    """
+    warehouse, swaps = warehouse or Warehouse.scratch(spark), read_table(spark, data_dir, "swaps")
+    if not warehouse.table(RAW_SWAPS).has_files():
+        import_swaps(warehouse, swaps, pair)
+    migrate(warehouse, swaps, to_version)
+    migrated = warehouse.table(RAW_SWAPS).read().drop("day")
+    return migrated.withColumn("schema_version", F.lit(warehouse.version(RAW_SWAPS)))
+
+
 def tick_time_layout(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the tape without copies, by day and in time order, and summarise each symbol and day of it."""
     tape = (warehouse or Warehouse.scratch(spark)).table(TAPE)

@@ -1,5 +1,6 @@
 """The stretch of time that a job works on."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Self
@@ -47,6 +48,17 @@ class Period:
         """The whole days from ``first`` to ``last``, both included."""
         return cls(datetime.combine(first, time.min), datetime.combine(last or first, time.min) + _DAY)
 
+    @classmethod
+    def if_given(cls, first: date | None, last: date | None) -> Self | None:
+        """Like ``of_days``, where either end stands for both, and neither for no period."""
+        return cls.of_days(first or last, last or first) if first or last else None
+
+    @classmethod
+    def of_ms(cls, start: int, end: int) -> Self:
+        """Between two times in epoch milliseconds, as far as the calendar reaches."""
+        earliest, latest = (_in_utc(limit) - _EPOCH for limit in (datetime.min, datetime.max))
+        return cls(*(_EPOCH + min(max(timedelta(milliseconds=ms), earliest), latest) for ms in (start, end)))
+
     @classmethod
     def day_before(cls, logical_time: datetime) -> Self:
         """The day that a run at ``logical_time`` loads: the last whole one."""
@@ -79,3 +91,8 @@ class Period:
     def holds_month(self, column: str) -> Column:
         """Prunes a table partitioned by month, which Spark cannot infer from a predicate on the time."""
         return F.col(column).between(self.start.date().replace(day=1), self.end.date().replace(day=1))
+
+
+def days_of(periods: Iterable[Period | None]) -> set[date | None]:
+    """Every day that one of the periods touches. ``None`` stands for the times that have no day."""
+    return {day for period in periods for day in (period.days if period else [None])}

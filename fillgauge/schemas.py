@@ -5,6 +5,7 @@ from collections.abc import Mapping
 Schema = Mapping[str, str]
 
 AMOUNT = "decimal(38,18)"
+ATOMS = "decimal(38,0)"
 
 # Input rows that agree in these columns are copies of each other.
 SWAP_KEY = ["tx_hash", "order_uid"]
@@ -37,7 +38,7 @@ SWAP_FIELDS = {
     "sell_price": AMOUNT,
     "sell_value_usd": AMOUNT,
     "fee": AMOUNT,
-    "fee_atoms": "decimal(38,0)",
+    "fee_atoms": ATOMS,
     "fee_usd": AMOUNT,
 }
 
@@ -86,7 +87,7 @@ INPUTS = {
     "tokens": {"token_address": "string", "token_symbol": "string", "token_decimals": "int"},
 }
 
-# The raw layer keeps fill proportions and fees as whole numbers.
+# The raw layer starts out keeping fill proportions and fees as whole numbers.
 RAW_SWAPS = {
     **SWAP_FIELDS,
     "block_number": "int",
@@ -96,6 +97,10 @@ RAW_SWAPS = {
     "fee_usd": "bigint",
 }
 
+# The types that versions 1 and 2 of the raw swaps change.
+EXACT_SWAP_TYPES = {name: kind for name, kind in SWAP_FIELDS.items() if kind != RAW_SWAPS[name]}
+NUMERIC_ATOMS = {"atoms_sold": ATOMS, "atoms_bought": ATOMS}
+
 RAW_TICKS = {"tick_id": "bigint", **TICK_VALUES}
 
 TICK_JSON = {TICK_JSON_NAMES[name]: kind for name, kind in RAW_TICKS.items()}

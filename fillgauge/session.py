@@ -1,6 +1,9 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +32,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+class Override:
+    """A setting that holds while any thread is inside ``applied``, and that the last one to leave puts back."""
+
+    def __init__(self, name: str, value: str) -> None:
+        self._name, self._value = name, value
+        self._lock, self._inside, self._before = Lock(), Counter(), {}
+
+    @contextmanager
+    def applied(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._before.setdefault(spark, spark.conf.get(self._name))
+            spark.conf.set(self._name, self._value)
+            self._inside[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._inside -= Counter([spark])
+                if spark not in self._inside:
+                    spark.conf.set(self._name, self._before.pop(spark))

@@ -1,5 +1,6 @@
 """A table in a SQL database, reached through JDBC, whose rows are replaced period by period."""
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -7,17 +8,24 @@ from dataclasses import dataclass, field
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.operators.constraints import conform
 from fillgauge.periods import Period
 from fillgauge.schemas import Schema
 
 URL_SETTING = "spark.fillgauge.database.url"
 
-# Standard SQL types for the Spark types that can be published.
-_SQL_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "string": "VARCHAR(32000)"}
+# Standard SQL types for the Spark types that can be published, beside text and decimals.
+_SQL_TYPES = {
+    "boolean": "BOOLEAN",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP",
+}
+_DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
 
 # The class of SQLSTATE codes that includes "no such table".
 _UNKNOWN_OBJECT = "42"
@@ -25,11 +33,15 @@ _UNKNOWN_OBJECT = "42"
 
 @dataclass(frozen=True)
 class Database:
-    """How to connect. ``properties`` go to JDBC as they are, and at most ``connections`` are opened at a time."""
+    """How to connect. ``properties`` go to JDBC as they are, and at most ``connections`` are opened at a time.
+
+    Text columns hold ``text_length`` UTF-16 units, and are bounded so that they can be keys.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_length: int = 32_000
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
@@ -45,50 +57,90 @@ class Database:
         url = spark.conf.get(URL_SETTING, None)
         return cls(url) if url else cls.embedded(spark)
 
+    def sql_type(self, kind: str) -> str:
+        """The column type for a Spark type. A decimal keeps all its places, even where it must lose leading digits."""
+        if decimal := _DECIMAL.fullmatch(kind):
+            most_digits = 31 if self.url.startswith("jdbc:derby:") else 38
+            return f"DECIMAL({min(int(decimal[1]), most_digits)},{decimal[2]})"
+        return f"VARCHAR({self.text_length})" if kind == "string" else _SQL_TYPES[kind]
 
-class DatabaseTable:
-    """A table with the columns of ``schema``, keyed by the epoch-millisecond column ``time``."""
+    def unchanged(self, name: str, kind: str) -> Column:
+        """The column as it will be stored. A value that its ``sql_type`` would change fails the job."""
+        value = F.col(name)
+        stored = value.try_cast(self.sql_type(kind) if _DECIMAL.fullmatch(kind) else kind)
+        if kind == "string":
+            stored = F.when(F.length(F.encode(stored, "UTF-16BE")) <= 2 * self.text_length, stored)
+        complaint = F.raise_error(f"A value of {name} does not fit into {self.sql_type(kind)}.")
+        return F.when(stored.cast(kind).eqNullSafe(value), stored).otherwise(complaint).alias(name)
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: Schema, time: str) -> None:
-        self.spark = spark
-        self.database = database
-        self.name = name
-        self.schema = schema
-        self.time = time
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table with the columns of ``schema`` and the primary ``key``. ``time`` is a timestamp or epoch milliseconds."""
+
+    spark: SparkSession
+    database: Database
+    name: str
+    schema: Schema
+    time: str
+    key: Sequence[str]
+
+    def creating(self) -> list[str]:
+        """The statements that create the table and make its time searchable."""
+        columns = ", ".join(f'"{name}" {self.database.sql_type(kind)}' for name, kind in self.schema.items())
+        table = f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({_quoted(self.key)}))"
+        index = f'CREATE INDEX {self.name}_by_time ON {self.name} ("{self.time}")'
+        return [table] if self.key[0] == self.time else [table, index]
+
+    def replacing(self, periods: Sequence[Period] | None, loaded: str) -> list[str]:
+        """The statements that put the rows of the table ``loaded`` in place of ``periods``, or of all rows.
+
+        A task that is run again after its commit loads its rows twice, which is why they move with ``DISTINCT``.
+        """
+        conditions = [""] if periods is None else [f" WHERE {self._during(period)}" for period in periods]
+        values = ", ".join(f'CAST("{name}" AS {self.database.sql_type(kind)})' for name, kind in self.schema.items())
+        insert = f"INSERT INTO {self.name} ({_quoted(self.schema)}) SELECT DISTINCT {values} FROM {loaded}"
+        return [*(f"DELETE FROM {self.name}{condition}" for condition in conditions), insert]
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        columns = ", ".join(f'"{name}" {_SQL_TYPES[kind]}' for name, kind in self.schema.items())
         if not self._exists():
-            self._execute(f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("{self.time}"))')
+            self._execute(*self.creating())
 
-    def replace(self, rows: DataFrame, periods: Sequence[Period]) -> None:
-        """Delete the stored rows of ``periods`` and add ``rows``, as one transaction.
+    def replace(self, rows: DataFrame, periods: Sequence[Period] | None = None) -> None:
+        """Delete the stored rows of ``periods``, by default all, and add ``rows``, as one transaction.
 
-        Executors load a table of this call's own, so readers never see half a day. A task that is run again after its
-        commit loads its rows twice, which is why they are moved over with ``DISTINCT``.
+        Executors load a table of this call's own, so readers never see half a day.
         """
         loaded = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(f'"{name}"' for name in self.schema)
-        values = ", ".join(f'CAST("{name}" AS {_SQL_TYPES[kind]})' for name, kind in self.schema.items())
-        deletes = [
-            f'DELETE FROM {self.name} WHERE "{self.time}" >= {period.start_ms} AND "{self.time}" < {period.end_ms}'
-            for period in periods
-        ]
-        typed = conform(rows, self.schema)
+        typed = rows.select(*(self.database.unchanged(name, kind) for name, kind in self.schema.items()))
         self._append(typed.limit(0), loaded)
         try:
-            self._append(typed.repartition(self.database.connections, self.time), loaded)
-            self._execute(*deletes, f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {values} FROM {loaded}")
+            self._append(typed.repartition(self.database.connections, *self.key), loaded)
+            self._execute(*self.replacing(periods, loaded))
         finally:
             self._execute(f"DROP TABLE {loaded}")
 
     def read(self) -> DataFrame:
-        """The stored rows, fetched in parallel by ranges of time."""
+        """The stored rows in the types of the schema, fetched in parallel by ranges of time."""
         extremes = f'(SELECT MIN("{self.time}") AS low, MAX("{self.time}") AS high FROM {self.name}) extremes'
-        low, high = self._reader(extremes).load().select(F.zeroifnull("low"), F.zeroifnull("high")).first()
-        ranges = {"partitionColumn": self.time, "lowerBound": low, "upperBound": high + 1}
-        return self._reader(self.name).options(**ranges, numPartitions=self.database.connections).load()
+        low, high = self._reader(extremes).load().selectExpr("string(low)", "string(high)").first()
+        reader = self._reader(self.name)
+        if low != high:
+            reader.options(partitionColumn=self.time, lowerBound=low, upperBound=high)
+            reader.options(numPartitions=self.database.connections)
+        return reader.load().select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
+
+    def _during(self, period: Period) -> str:
+        start, end = period.start_ms, period.end_ms
+        if self.schema[self.time] == "timestamp":
+            # JDBC stores times on the JVM's wall clock, so the bounds have to be spelled by the JVM too.
+            start, end = (f"'{self.spark._jvm.java.sql.Timestamp(ms).toString()}'" for ms in (start, end))
+        return f'"{self.time}" >= {start} AND "{self.time}" < {end}'
 
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.database.properties, url=self.database.url, dbtable=table)

@@ -7,6 +7,6 @@ from fillgauge.sources.landed import CSV_DIALECT, CSV_READING
 
 def publish_csv(report: DataFrame, folder: str, by: str) -> DataFrame:
     """Write ``report`` to ``<folder>/<by>=<value>``, replacing those folders only, and read all of them back."""
-    writer = report.hint("rebalance", by).write.partitionBy(by).mode("overwrite")
+    writer = report.hint("rebalance").write.partitionBy(by).mode("overwrite")
     writer.options(**CSV_DIALECT, partitionOverwriteMode="dynamic").csv(folder)
     return report.sparkSession.read.schema(report.schema).options(**CSV_READING).csv(folder).select(*report.columns)

@@ -5,8 +5,9 @@ rows in place.
 """
 
 import json
+from collections import ChainMap
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from typing import Self
 
@@ -14,20 +15,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgauge import files
-from fillgauge.functions.time import day_of, day_of_ms
+from fillgauge.functions.time import DAY_MS, HOUR_MS, day_of, day_of_ms
 from fillgauge.operators.narrowing import narrow_to, sieve
 from fillgauge.operators.ordered import sorted_distinct
-from fillgauge.periods import Period
+from fillgauge.periods import Period, days_of
 from fillgauge.schemas import Schema, ddl
 from fillgauge.scratch import OwnFolder
+from fillgauge.session import Override
 
 # What Spark calls the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Parquet keeps no statistics for Spark's default encoding of timestamps, and this is not a writer option.
+_TIMES_WITH_STATISTICS = Override("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+# The values that name one folder of files: a partition, followed by a shard if the table has shards.
+Folder = tuple
+
+BY_SYMBOL = "pmod(xxhash64(symbol), 16)"
+
 _MANY_FILES = 200
 _SMALL_FILE_BYTES = 4 * 2**20
 
 
+def by_hour(ms: str) -> str:
+    return f"pmod({ms}, {DAY_MS}) div {HOUR_MS}"
+
+
 class Layout(Enum):
     """How the rows of a write are spread over tasks and files."""
 
@@ -50,6 +64,9 @@ class TableSpec:
         time: the timestamp or epoch-millisecond column that ``day`` follows from. Without one, written rows must bring
             the partition column themselves.
         order: the sort order within a file, by which readers can skip parts of it.
+        shard: a SQL expression, such as ``BY_SYMBOL``, whose small whole numbers split each partition. Changing a row
+            then rewrites only its shard.
+        revisions: for each later version of the table, the columns whose types it changes.
     """
 
     layer: str
@@ -60,6 +77,11 @@ class TableSpec:
     layout: Layout = Layout.COMPACT
     partition: str = "day"
     partition_type: str = "date"
+    shard: str | None = None
+    revisions: Sequence[Schema] = ()
+
+    def at_version(self, version: int) -> Self:
+        return replace(self, columns=dict(ChainMap(*reversed(self.revisions[:version]), self.columns)))
 
 
 class Table:
@@ -71,6 +93,8 @@ class Table:
         self.name = name
         self.path = path
         self.schema = {**spec.columns, spec.partition: spec.partition_type}
+        self._levels = [spec.partition, "shard"] if spec.shard else [spec.partition]
+        self._stored_schema = {**self.schema, "shard": "int"} if spec.shard else self.schema
         self._journal = f"{path}_journal"
         self._pending_note = f"{self._journal}/pending_rewrite.json"
         self._seeded_note = f"{self._journal}/seeded.txt"
@@ -80,8 +104,8 @@ class Table:
         if not self.spark.catalog.tableExists(self.name):
             files.make_folder(self.spark, self.path)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.schema)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.spec.partition}) LOCATION :path",
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self._stored_schema)}) USING parquet "
+                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({','.join(self._levels)}) LOCATION :path",
                 args={"path": self.path},
             )
         if self.has_files() and not self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
@@ -91,21 +115,26 @@ class Table:
 
     def has_files(self) -> bool:
         """Whether anything is stored. This lists one folder and reads no file."""
-        return bool(files.visible_entries(self.spark, self.path))
+        return files.first_match(self.spark, self.path, f"{self.spec.partition}=*") is not None
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        return rows if partitions is None else rows.where(self._within(partitions))
+        return self._stored(partitions).drop("shard")
 
     def read_outside(self, partitions: Collection) -> DataFrame:
         """The rows that would stay if ``partitions`` were replaced."""
         return self.read().where(~self._within(partitions).eqNullSafe(True))
 
-    def read_period(self, period: Period) -> DataFrame:
-        """The rows whose time is in ``period``. Only the days that it touches are opened."""
-        return self.read(period.days).where(self._during(period))
+    def read_period(self, *periods: Period | None) -> DataFrame:
+        """The rows whose time is in one of the ``periods``. Other days are not opened, other row groups not read.
+
+        ``None`` stands for the rows that have no day.
+        """
+        conditions = [self._during(period) if period else self._within([None]) for period in periods] or [F.lit(False)]
+        # Pairing off keeps the expression shallow, however many periods there are.
+        while len(conditions) > 1:
+            conditions = [*conditions[2:], conditions[0] | conditions[1]]
+        return self.read(days_of(periods)).where(conditions[0])
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` belong in. One value per partition is collected."""
@@ -135,55 +164,86 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and empty those of ``partitions`` that receive none."""
-        self._overwrite(self._laid_out(rows), partitions)
-
-    def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
-        """Like ``replace``, for ``rows`` that cannot be computed again from half-replaced ``partitions``."""
-        self._overwrite_with_journal(self._laid_out(rows), partitions)
+        if self.spec.shard and self.has_files():
+            partitions = {*partitions, *self.partitions_of(rows)}
+        self._overwrite(self._laid_out(rows), self._folders_in(partitions))
 
     def upsert(self, rows: DataFrame, keys: DataFrame, partitions: Collection) -> None:
-        """Remove the stored rows that have one of ``keys``, and add ``rows``. Both lie within ``partitions``.
+        """Remove the rows of ``partitions`` that have one of ``keys``, and add ``rows``, all or nothing.
 
-        Stored rows that surely stay are copied without a shuffle. ``keys`` is read twice, so it should be cheap.
+        Only the folders that lose or gain a row are rewritten, and their other rows are copied without a shuffle.
+        ``rows`` and ``keys`` are read more than once, so they should be cheap.
         """
-        if not any(map(self._files, partitions)):
-            self.replace(rows)
-            return
-        doubtful, untouched = sieve(self.read(partitions), keys)
-        moved = doubtful.join(keys, keys.columns, "left_anti").unionByName(self._typed(rows))
-        self._overwrite_with_journal(untouched.unionByName(moved.hint("rebalance", self.spec.partition)), partitions)
+        rows = self._typed(rows)
+        leaving = narrow_to(self._stored(partitions), keys).join(keys, keys.columns, "left_semi")
+        if folders := list(map(tuple, leaving.unionByName(rows).select(*self._levels).distinct().collect())):
+            doubtful, untouched = sieve(self._stored_in(folders), keys)
+            moved = doubtful.join(keys, keys.columns, "left_anti").unionByName(rows)
+            self._overwrite_with_journal(untouched.unionByName(moved.hint("rebalance", *self._levels)), folders)
 
     def apply(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Store the materialized result of ``changed_rows``, rewriting only the partitions that rows leave or enter."""
-        old, new = (changes.where(F.isnotnull(side)).select(*key, f"{side}.*") for side in ("old", "new"))
-        if partitions := self.partitions_of(old.unionByName(new)):
-            self.upsert(new, new.select(*key), partitions)
+        """Store the materialized result of ``changed_rows``. New keys are appended; only changed rows cost a rewrite.
+
+        After a stop in between, comparing again finds the changes that are still to be made.
+        """
+        is_update = F.isnotnull("old")
+        either = F.coalesce("old", "new").alias("values")
+        placed = self._placed(changes.select(*key, is_update.alias("is_update"), either).select("*", "values.*"))
+        touched = placed.select(self.spec.partition, "is_update").distinct().collect()
+        if updated := [partition for partition, is_updated in touched if is_updated]:
+            updates = changes.where(is_update).select(*key, "new.*")
+            self.upsert(updates, updates.select(*key), updated)
+        if extended := [partition for partition, is_updated in touched if not is_updated]:
+            additions = self._typed(changes.where(~is_update).select(*key, "new.*"))
+            self._write(additions.hint("rebalance", *self._levels), overwrite=False)
+            self.compact(extended)
 
     def delete_period(self, period: Period) -> None:
         """Delete the rows whose time is in ``period``. Whole days are emptied unread; at most two are rewritten."""
-        days = [day for day in period.days if self._files(day)]
-        cut = [day for day in days if not period.covers(Period.of_days(day))]
+        folders = [folder for folder in self._folders_in(period.days) if self._some_file(folder)]
+        cut = [folder for folder in folders if not period.covers(Period.of_days(folder[0]))]
         if cut:
-            self._overwrite_with_journal(self.read(cut).where(~self._during(period)), cut)
-        for day in days:
-            if day not in cut:
-                self._empty(day)
+            self._overwrite_with_journal(self._stored_in(cut).where(~self._during(period)), cut)
+        for folder in folders:
+            if folder not in cut:
+                self._empty(folder)
 
     def compact(self, partitions: Collection, from_files: int = _MANY_FILES) -> None:
         """Rewrite those of ``partitions`` that frequent appends have left with many small files."""
 
         def is_scattered(partition: object) -> bool:
-            count, size = files.count_and_bytes(self.spark, self._folder(partition))
+            count, size = files.count_and_bytes(self.spark, self._path_of((partition,)))
             return count >= from_files and size < count * _SMALL_FILE_BYTES
 
         if scattered := list(filter(is_scattered, partitions)):
-            self._overwrite_with_journal(self.read(scattered).hint("rebalance", self.spec.partition), scattered)
+            rows = self._stored(scattered).hint("rebalance", *self._levels)
+            self._overwrite_with_journal(rows, self._folders_in(scattered))
+
+    def _stored(self, partitions: Collection | None) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        rows = self.spark.table(self.name)
+        return rows if partitions is None else rows.where(self._within(partitions))
+
+    def _stored_in(self, folders: Collection[Folder]) -> DataFrame:
+        labels = ["/".join(str(value) for value in folder if value is not None) for folder in folders]
+        return self._stored({folder[0] for folder in folders}).where(F.concat_ws("/", *self._levels).isin(labels))
+
+    def _path_of(self, folder: Folder) -> str:
+        names = (f"{level}={_NULL_PARTITION if value is None else value}" for level, value in zip(self._levels, folder))
+        return "/".join([self.path, *names])
 
-    def _folder(self, partition: object) -> str:
-        return f"{self.path}/{self.spec.partition}={_NULL_PARTITION if partition is None else partition}"
+    def _folders_in(self, partitions: Collection) -> list[Folder]:
+        if not self.spec.shard:
+            return [(partition,) for partition in partitions]
+        return [
+            (partition, int(name.removeprefix("shard=")))
+            for partition in partitions
+            for name in files.visible_entries(self.spark, self._path_of((partition,)))
+        ]
 
-    def _files(self, partition: object) -> set[str]:
-        return files.visible_entries(self.spark, self._folder(partition))
+    def _some_file(self, folder: Folder) -> str | None:
+        name = files.first_match(self.spark, self._path_of(folder), "[!._]*")
+        return name and f"{self._path_of(folder)}/{name}"
 
     def _within(self, partitions: Collection) -> Column:
         column = F.col(self.spec.partition)
@@ -202,14 +262,15 @@ class Table:
         return rows.withColumn(self.spec.partition, (day_of_ms if self._counts_ms() else day_of)(self.spec.time))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return self._placed(rows).selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()))
+        typed = self._placed(rows).selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()))
+        return typed.selectExpr("*", f"zeroifnull(int({self.spec.shard})) shard") if self.spec.shard else typed
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = self._typed(rows)
-        order = [self.spec.partition, *self.spec.order]
+        order = [*self._levels, *self.spec.order]
         match self.spec.layout:
             case Layout.COMPACT:
-                return rows.hint("rebalance", self.spec.partition)
+                return rows.hint("rebalance", *self._levels)
             case Layout.RANGES:
                 return rows.repartitionByRange(*order)
             case Layout.DISTINCT_RANGES:
@@ -218,36 +279,35 @@ class Table:
                 return rows
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        # Parquet keeps no statistics for Spark's default encoding of timestamps, and this is not a writer option.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        in_order = rows.select(*self.schema).sortWithinPartitions(self.spec.partition, *self.spec.order)
-        in_order.write.insertInto(self.name, overwrite)
+        in_order = rows.select(*self._stored_schema).sortWithinPartitions(*self._levels, *self.spec.order)
+        with _TIMES_WITH_STATISTICS.applied(rows.sparkSession):
+            in_order.write.insertInto(self.name, overwrite)
 
-    def _overwrite(self, rows: DataFrame, partitions: Collection) -> None:
-        old_files = {partition: self._files(partition) for partition in partitions}
+    def _overwrite(self, rows: DataFrame, folders: Collection[Folder]) -> None:
+        old_files = list(map(self._some_file, folders))
         self._write(rows, overwrite=True)
-        # Every write names its files anew, so a partition that still has its old ones received no rows.
-        for partition, names in old_files.items():
-            if names and names == self._files(partition):
-                self._empty(partition)
-
-    def _empty(self, partition: object) -> None:
-        value = "NULL" if partition is None else f"'{partition}'"
-        target = f"PARTITION ({self.spec.partition} = {value})"
+        # Every write names its files anew, so a folder that still has an old one received no rows.
+        for folder, old_file in zip(folders, old_files):
+            if old_file and files.exists(self.spark, old_file):
+                self._empty(folder)
+
+    def _empty(self, folder: Folder) -> None:
+        values = ("NULL" if value is None else f"'{value}'" for value in folder)
+        target = f"PARTITION ({', '.join(map(' = '.join, zip(self._levels, values)))})"
         nulls = ", ".join(["NULL"] * len(self.spec.columns))
         self.spark.sql(f"INSERT OVERWRITE {self.name} {target} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {target}")
 
-    def _overwrite_with_journal(self, rows: DataFrame, partitions: Collection) -> None:
+    def _overwrite_with_journal(self, rows: DataFrame, folders: Collection[Folder]) -> None:
         """Save ``rows`` beside the table first, so that ``create`` can finish the overwrite after a stop."""
         saved = OwnFolder(self.spark, self._journal, "rows")
         rows.write.mode("append").parquet(saved.path)
-        files.write_text(self.spark, self._pending_note, json.dumps([saved.path, list(partitions)], default=str))
+        files.write_text(self.spark, self._pending_note, json.dumps([saved.path, list(folders)], default=str))
         self._finish_rewrite()
         saved.remove()
 
     def _finish_rewrite(self) -> None:
         if note := files.read_text(self.spark, self._pending_note):
-            folder, partitions = json.loads(note)
-            self._overwrite(self.spark.read.schema(ddl(self.schema)).parquet(folder), partitions)
+            saved, folders = json.loads(note)
+            self._overwrite(self.spark.read.schema(ddl(self._stored_schema)).parquet(saved), folders)
             files.write_text(self.spark, self._pending_note, "")

@@ -4,22 +4,30 @@ import uuid
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge import files, schemas
 from fillgauge.scratch import new_folder
-from fillgauge.sinks.table import Layout, Table, TableSpec
+from fillgauge.sinks.table import BY_SYMBOL, Layout, Table, TableSpec
 
 SWAP_ORDER = ("block_time", "order_uid", "tx_hash")
 TAPE_ORDER = ("time_ms", "symbol", "tick_id")
 
 # One pair's swaps and ticks, and the result of matching them.
-RAW_SWAPS = TableSpec("raw", "swaps", schemas.RAW_SWAPS, "block_time", SWAP_ORDER, Layout.RANGES)
+RAW_SWAPS = TableSpec(
+    "raw",
+    "swaps",
+    schemas.RAW_SWAPS,
+    "block_time",
+    SWAP_ORDER,
+    Layout.RANGES,
+    revisions=(schemas.EXACT_SWAP_TYPES, schemas.NUMERIC_ATOMS),
+)
 RAW_TICKS = TableSpec("raw", "ticks", schemas.RAW_TICKS, "time_ms", ("time_ms", "tick_id"), Layout.RANGES)
 STAGING = TableSpec("staging", "price_improvements", schemas.PRICE_IMPROVEMENTS, "trade_ts", ("trade_ts",))
 
 # The ticks of all symbols.
-TAPE = TableSpec("raw", "tape", schemas.INPUTS["ticks"], "time_ms", TAPE_ORDER, Layout.DISTINCT_RANGES)
+TAPE = TableSpec("raw", "tape", schemas.INPUTS["ticks"], "time_ms", TAPE_ORDER, Layout.DISTINCT_RANGES, shard=BY_SYMBOL)
 
 # Input that could not be loaded, with the reason.
 REJECTED_FILLS = TableSpec("quarantine", "fills", {**schemas.SWAP_FIELDS, "reason": "string"}, time="block_time")
@@ -53,14 +61,34 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def table(self, spec: TableSpec) -> Table:
-        """The table that ``spec`` defines. It is created, with its layer, if it is absent."""
-        self._create_layer(spec.layer)
-        name = f"{self.prefix}{spec.layer}.{spec.name}"
-        return Table(self.spark, spec, name, self.folder(spec.layer, spec.name)).create()
+        """The table that ``spec`` defines, in its current version. It is created, with its layer, if it is absent."""
+        return self._open(spec, self.version(spec), spec.name)
+
+    def version(self, spec: TableSpec) -> int:
+        """How many of the table's revisions are recorded as applied."""
+        return sum(files.exists(self.spark, self._record_of(spec, n + 1)) for n in range(len(spec.revisions)))
+
+    def upgrade(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Store ``rows`` as the table's next version, in a folder of its own, and then give that the table's name."""
+        old, version = self.table(spec), self.version(spec) + 1
+        new = self._open(spec, version, f"{spec.name}_v{version}")
+        new.replace(rows, new.partitions_of(new.read()) if new.has_files() else ())
+        for table in (new, old):
+            self.spark.sql(f"DROP TABLE {table.name}")
+        files.write_text(self.spark, self._record_of(spec, version), schemas.ddl(spec.revisions[version - 1]))
+        self.table(spec)
 
     def folder(self, *names: str) -> str:
         return "/".join([self.root, *names])
 
+    def _record_of(self, spec: TableSpec, version: int) -> str:
+        return self.folder("control", "schema_versions", f"{spec.layer}.{spec.name}.{version}")
+
+    def _open(self, spec: TableSpec, version: int, name: str) -> Table:
+        self._create_layer(spec.layer)
+        folder = self.folder(spec.layer, f"{spec.name}_v{version}" if version else spec.name)
+        return Table(self.spark, spec.at_version(version), f"{self.prefix}{spec.layer}.{name}", folder).create()
+
     def _create_layer(self, layer: str) -> None:
         if layer in self._layers:
             return

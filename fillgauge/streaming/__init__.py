@@ -2,5 +2,6 @@
 
 Rows arrive days late and more than once, and all of them must count. A watermark would drop them, and without one,
 Spark would have to keep every row as state for ever. So each micro-batch is merged into stored tables by steps that are
-safe to repeat, and only the days that it touches are computed again. Order, batches and restarts leave no trace.
+safe to repeat, and only the results that it can change are computed again. Order, batches and restarts leave no
+trace.
 """

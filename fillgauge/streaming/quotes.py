@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fillgauge.functions.aggregates import combined
 from fillgauge.functions.time import day_of, epoch_ms, floor_to
 from fillgauge.operators.keyed import changed_rows, last_per_key, later_by
-from fillgauge.periods import Period
+from fillgauge.periods import days_of
 from fillgauge.schemas import AMOUNT, INPUTS
 from fillgauge.scratch import materialize
 from fillgauge.sinks.table import TableSpec
@@ -38,12 +38,18 @@ _STRETCH = {
 _MEASURES = {"first_at": F.min, "last_at": F.max, "quote_count": F.sum, "low_price": F.min, "high_price": F.max}
 
 LATEST_PRICES = TableSpec("live", "latest_prices", INPUTS["feed_prices"], time="quoted_at")
-FEED_SESSIONS = TableSpec("live", "feed_sessions", {**_STRETCH, "frozen": "boolean"}, time="first_at")
+
+# A session lies in the day on which it ends, where new quotes can reach it. It keeps its count day by day, so that a
+# batch can state some days anew, which is safe to repeat, without reading the others.
+_SESSION = {**_STRETCH, "frozen": "boolean", "daily_counts": "array<struct<day:date,quote_count:bigint>>"}
+FEED_SESSIONS = TableSpec("live", "feed_sessions", _SESSION, time="last_at")
 
 # Quotes are summed up in slots as long as the gap, so that no session can end inside one.
-QUOTE_SLOTS = TableSpec("state", "quote_slots", _STRETCH, time="first_at")
+_SLOT = {**_STRETCH, "slot_ms": "bigint"}
+QUOTE_SLOTS = TableSpec("state", "quote_slots", _SLOT, time="slot_ms")
 QUOTE_TALLIES = Tallies(
-    TableSpec("state", "quote_tallies", {**_STRETCH, "slot_ms": "bigint", **COUNTED_IDS}, time="slot_ms"),
+    TableSpec("state", "quote_tallies", {**_SLOT, **COUNTED_IDS}, "slot_ms", ["slot_ms"]),
+    totals=QUOTE_SLOTS,
     key=[*_CHANNEL, "slot_ms"],
     measures=_MEASURES,
     id_column="quote_id",
@@ -62,14 +68,17 @@ def _as_stretches(quotes: DataFrame) -> DataFrame:
     )
 
 
-def sessions_of(slots: DataFrame) -> DataFrame:
-    """Slots chained into sessions. A feed has a fixed number of slots per symbol and day, however fast it quotes."""
+def sessions_of(stretches: DataFrame) -> DataFrame:
+    """Chain stretches, which may overlap, into sessions. The ``quote_count`` of each belongs to its ``day``."""
     in_time = Window.partitionBy(*_CHANNEL).orderBy("first_at")
-    starts = F.col("first_at") > F.lag("last_at").over(in_time) + SESSION_GAP
-    numbered = slots.withColumn("starts", starts).withColumn("session", F.count_if("starts").over(in_time))
-    sessions = numbered.groupBy(*_CHANNEL, "session").agg(*combined(_MEASURES))
+    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = stretches.withColumn("starts", F.col("first_at") > reached + SESSION_GAP)
+    numbered = marked.withColumn("session", F.count_if("starts").over(in_time))
+    by_day = numbered.groupBy(*_CHANNEL, "session", "day").agg(*combined(_MEASURES))
+    daily_counts = F.sort_array(F.collect_list(F.struct("day", "quote_count"))).alias("daily_counts")
+    sessions = by_day.groupBy(*_CHANNEL, "session").agg(*combined(_MEASURES), daily_counts)
     frozen = (F.col("quote_count") >= FROZEN_FROM_QUOTES) & (F.col("low_price") == F.col("high_price"))
-    return sessions.select(*_STRETCH, frozen.alias("frozen"))
+    return sessions.withColumn("frozen", frozen).select(*_SESSION)
 
 
 def absorb_latest(warehouse: Warehouse, latest: DataFrame) -> None:
@@ -79,18 +88,26 @@ def absorb_latest(warehouse: Warehouse, latest: DataFrame) -> None:
 
 
 def absorb_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:
-    """Count the new ones in a batch of sound quotes, and chain sessions again from the first that they could extend."""
-    days = QUOTE_TALLIES.add(warehouse, _as_stretches(quotes))
+    """Count the new ones in a batch of sound quotes, and merge their days' slots with the sessions next to those.
+
+    Only the feeds and symbols of the batch take part. Each has a fixed number of slots per day, however fast it quotes.
+    """
+    days = days_of(QUOTE_TALLIES.add(warehouse, _as_stretches(quotes)))
     if not days:
         return
-    slots, sessions = warehouse.table(QUOTE_SLOTS), warehouse.table(FEED_SESSIONS)
-    slots.replace(QUOTE_TALLIES.totals(warehouse, days))
-
-    extendable = F.col("last_at") >= F.lit(Period.of_days(min(days)).start - SESSION_GAP)
-    reopened = {*days, *sessions.partitions_of(sessions.read().where(extendable))}
-    # The day before shows which sessions only continue into the first reopened day, and do not start on it.
-    chained = sessions_of(slots.read().where(F.col("day") >= min(reopened) - timedelta(days=1)))
-    sessions.rewrite(chained.where(day_of("first_at") >= min(reopened)), reopened)
+    table, channel_day = warehouse.table(FEED_SESSIONS), [*_CHANNEL, "day"]
+    touched = quotes.select(*_CHANNEL, day_of("quoted_at").alias("day"), F.lit(True).alias("is_restated")).distinct()
+    slots = warehouse.table(QUOTE_SLOTS).read(days).join(touched, channel_day, "left_semi")
+
+    stored = table.read().where(F.col("day") >= F.date_sub(F.lit(min(days)), 1)).drop("day")
+    reach = F.sequence(day_of(F.col("first_at") - SESSION_GAP), day_of(F.col("last_at") + SESSION_GAP))
+    touched_days = touched.groupBy(*_CHANNEL).agg(F.collect_list("day").alias("days"))
+    nearby = materialize(stored.join(touched_days, _CHANNEL).where(F.arrays_overlap(reach, "days")))
+    kept = nearby.drop("quote_count").select("*", F.inline("daily_counts")).join(touched, channel_day, "left")
+    kept = kept.withColumn("quote_count", F.when(F.col("is_restated"), 0).otherwise(F.col("quote_count")))
+
+    merged = sessions_of(slots.select(*_STRETCH, "day").union(kept.select(*_STRETCH, "day")))
+    table.upsert(materialize(merged), nearby.select(*_CHANNEL, "first_at"), table.partitions_of(nearby))
 
 
 def track_latest_prices(warehouse: Warehouse, feed_prices: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,14 +1,32 @@
-"""How all streams are started."""
+"""What all streams share."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fillgauge.functions.columns import ColumnOrName, as_column
+from fillgauge.functions.time import HOUR_MS, day_of_ms
+from fillgauge.periods import Period
 from fillgauge.scratch import materialize, scope
 from fillgauge.sinks.warehouse import Warehouse
 
 
+def hours_near(rows: DataFrame, ms: ColumnOrName, reach_ms: int = 0) -> list[Period | None]:
+    """The whole hours within ``reach_ms`` of the rows' times, joined where they adjoin, for ``Table.read_period``.
+
+    One number per hour is collected. Times that have no day give ``None``.
+    """
+    ms = F.when(day_of_ms(ms).isNotNull(), as_column(ms))
+    reached = F.sequence(F.floor((ms - reach_ms) / HOUR_MS), F.floor((ms + reach_ms) / HOUR_MS))
+    hours = {hour for (hour,) in rows.select(F.explode_outer(reached)).distinct().collect()}
+    dated = sorted(hours - {None})
+    starts = [hour * HOUR_MS for hour in dated if hour - 1 not in hours]
+    ends = [(hour + 1) * HOUR_MS for hour in dated if hour + 1 not in hours]
+    return [*map(Period.of_ms, starts, ends), *(hours & {None})]
+
+
 def start_stream(
     warehouse: Warehouse, name: str, rows: DataFrame, absorb: Callable[[DataFrame], None], every: str | None
 ) -> StreamingQuery:

@@ -1,6 +1,5 @@
 """Streams that score swaps as they arrive."""
 
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,19 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillgauge.concurrency import run_together
-from fillgauge.functions.time import epoch_ms
+from fillgauge.functions.time import day_of_ms, epoch_ms, floor_to
 from fillgauge.operators.band import find_baselines
-from fillgauge.periods import Period
+from fillgauge.operators.keyed import changed_rows
+from fillgauge.operators.narrowing import narrow_to
+from fillgauge.operators.points import ticks_in_spans
+from fillgauge.periods import Period, days_of
 from fillgauge.plans.baselines import score_nearest_within
 from fillgauge.plans.markets import MARKET_SWAP_KEY, SCORED
 from fillgauge.plans.pair import first_per_timestamp, headline, on_sides, score_trades, timed_swaps
 from fillgauge.rules import CLASSIC, CORRECTED, WETH_USDC, Pair
 from fillgauge.schemas import INPUTS, SWAP_KEY, TICK_KEY
-from fillgauge.sinks.table import Layout, Table, TableSpec
+from fillgauge.scratch import materialize
+from fillgauge.sinks.table import Layout, Table, TableSpec, by_hour
 from fillgauge.sinks.warehouse import STAGING, Warehouse
 from fillgauge.sources.swaps import TOKENS, market_swaps, sound_swaps
 from fillgauge.sources.ticks import AMOUNTS, pair_ticks, sound_ticks
-from fillgauge.streaming.runner import start_stream
+from fillgauge.streaming.runner import hours_near, start_stream
 
 _WINDOW_MS = CORRECTED.tolerance_ms
 _SWAP = {name: INPUTS["swaps"][name] for name in (*SWAP_KEY, "block_time", *TOKENS, "units_bought", "units_sold")}
@@ -28,42 +31,48 @@ _TICK = {name: INPUTS["ticks"][name] for name in (*TICK_KEY, "time_ms", *AMOUNTS
 _MATCH = [*MARKET_SWAP_KEY, "trade_ts", "trade_price", "baseline_ts", "baseline_price", "improvement_bps"]
 
 # What has arrived so far. Matching counts copies once, so a batch that is stored twice after a stop does no harm.
-ARRIVED_SWAPS = TableSpec("state", "arrived_swaps", _SWAP, time="block_time", layout=Layout.AS_ARRIVED)
-ARRIVED_TICKS = TableSpec("state", "arrived_ticks", _TICK, time="time_ms", layout=Layout.AS_ARRIVED)
+ARRIVED_SWAPS = TableSpec("state", "arrived_swaps", _SWAP, "block_time", ["block_time"], Layout.AS_ARRIVED)
+ARRIVED_TICKS = TableSpec("state", "arrived_ticks", _TICK, "time_ms", ["time_ms"], Layout.AS_ARRIVED)
 
-MATCHES = TableSpec("live", "matches", {name: SCORED[name] for name in _MATCH}, time="trade_ts")
+MATCHES = TableSpec("live", "matches", {name: SCORED[name] for name in _MATCH}, "trade_ts", shard=by_hour("trade_ts"))
 DAILY_FIGURES = TableSpec(
     "live", "daily_figures", {"staging_rows": "bigint", "matched": "bigint", "weighted_price_improvement": "double"}
 )
 
 
-def _days_in_reach(matches: Table, batch: DataFrame) -> list[date]:
-    """The days whose matches a batch can change. A tick near midnight also reaches into the day beyond."""
-    ms = F.coalesce("tick.time_ms", epoch_ms("swap.block_time"))
-    return matches.partitions_of(batch.select(F.explode(F.array(ms - _WINDOW_MS, ms + _WINDOW_MS)).alias("trade_ts")))
+def trading(swaps: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The sound rows of both inputs in one table, each as a struct ``swap`` or ``tick``."""
+    swap_rows = sound_swaps(swaps).select(F.struct(*_SWAP).alias("swap"))
+    return swap_rows.unionByName(sound_ticks(ticks).select(F.struct(*_TICK).alias("tick")), allowMissingColumns=True)
 
 
-def _ticks_around(table: Table, days: list[date]) -> DataFrame:
-    """The stored ticks of ``days``, and those just beyond their ends."""
-    span = Period.of_days(min(days), max(days))
-    stored = table.read({day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)})
-    return stored.where(F.col("time_ms").between(span.start_ms - _WINDOW_MS, span.end_ms + _WINDOW_MS))
+def _affected_trades(swaps: DataFrame, new_swaps: DataFrame, new_ticks: DataFrame, markets: DataFrame) -> DataFrame:
+    """The ``market_swaps`` that are new or lie near a new tick of their symbol, and a few more."""
+    slot, time = floor_to("trade_ts", _WINDOW_MS).alias("slot"), F.col("time_ms")
+    reached = F.sequence(floor_to(time - _WINDOW_MS, _WINDOW_MS), time + _WINDOW_MS, F.lit(_WINDOW_MS))
+    near_ticks = new_ticks.where(day_of_ms(time).isNotNull()).select("symbol", F.explode(reached))
+    slots = market_swaps(new_swaps, markets).select("symbol", slot).union(near_ticks)
+    return narrow_to(market_swaps(swaps, markets).select("*", slot), slots).drop("slot")
 
 
 def absorb_trading(warehouse: Warehouse, markets: DataFrame, batch: DataFrame) -> None:
-    """Store a batch of swaps and ticks, and match the days that it touches again."""
-    arrived_swaps, arrived_ticks, matches = map(warehouse.table, (ARRIVED_SWAPS, ARRIVED_TICKS, MATCHES))
-    days = _days_in_reach(matches, batch)
-    if not days:
+    """Store a batch of ``trading``, and score the swaps that it can affect."""
+    hours = hours_near(batch, F.coalesce("tick.time_ms", epoch_ms("swap.block_time")), _WINDOW_MS)
+    if not hours:
         return
+    arrived_swaps, arrived_ticks, matches = map(warehouse.table, (ARRIVED_SWAPS, ARRIVED_TICKS, MATCHES))
+    new_swaps, new_ticks = (batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("swap", "tick"))
 
-    def store(table: Table, kind: str) -> None:
-        table.append(batch.where(F.isnotnull(kind)).select(f"{kind}.*"))
-        table.compact(days)
+    def store(table: Table, rows: DataFrame) -> None:
+        table.append(rows)
+        table.compact(days_of(hours))
 
-    run_together(warehouse.spark, partial(store, arrived_swaps, "swap"), partial(store, arrived_ticks, "tick"))
-    trades = market_swaps(arrived_swaps.read(days), markets)
-    matches.replace(score_nearest_within(trades, _ticks_around(arrived_ticks, days), _WINDOW_MS))
+    run_together(warehouse.spark, partial(store, arrived_swaps, new_swaps), partial(store, arrived_ticks, new_ticks))
+    trades = materialize(_affected_trades(arrived_swaps.read_period(*hours), new_swaps, new_ticks, markets))
+    ticks = arrived_ticks.read_period(*hours_near(trades, "trade_ts", _WINDOW_MS))
+    nearby = materialize(ticks_in_spans(ticks, trades, range(-_WINDOW_MS, _WINDOW_MS)))
+    scored = materialize(score_nearest_within(trades, nearby, _WINDOW_MS).select(*_MATCH))
+    matches.apply(materialize(changed_rows(matches.read_period(*hours), scored, MARKET_SWAP_KEY)), MARKET_SWAP_KEY)
 
 
 def absorb_first_swaps(warehouse: Warehouse, tape: DataFrame, pair: Pair, firsts: DataFrame) -> None:
@@ -75,7 +84,7 @@ def absorb_first_swaps(warehouse: Warehouse, tape: DataFrame, pair: Pair, firsts
     buys = on_sides(firsts, CLASSIC, pair)
     ticks = pair_ticks(tape, pair).where(Period.of_days(min(days), max(days)).holds_ms("time_ms"))
     scored = score_trades(buys, find_baselines(buys, ticks, CLASSIC), CLASSIC, pair)
-    staging.upsert(scored, firsts.select("trade_ts"), days)
+    staging.upsert(materialize(scored), firsts.select("trade_ts"), days)
     figures = F.count("*").alias("staging_rows"), F.count("baseline_ts").alias("matched"), headline(CLASSIC, pair)
     warehouse.table(DAILY_FIGURES).replace(staging.read(days).groupBy("day").agg(*figures), days)
 
@@ -84,10 +93,8 @@ def match_streams(
     warehouse: Warehouse, swaps: DataFrame, ticks: DataFrame, markets: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep every streamed swap in ``live.matches``, scored against the nearest streamed point within ten seconds."""
-    swap_rows = sound_swaps(swaps).select(F.struct(*_SWAP).alias("swap"))
-    tick_rows = sound_ticks(ticks).select(F.struct(*_TICK).alias("tick"))
-    both = swap_rows.unionByName(tick_rows, allowMissingColumns=True)
-    return start_stream(warehouse, MATCHES.name, both, partial(absorb_trading, warehouse, markets), every)
+    absorb = partial(absorb_trading, warehouse, markets)
+    return start_stream(warehouse, MATCHES.name, trading(swaps, ticks), absorb, every)
 
 
 def track_daily_improvement(

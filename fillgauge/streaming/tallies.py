@@ -8,16 +8,20 @@ stop, even one in the middle of an append.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.functions.aggregates import Measures, combined
 from fillgauge.functions.bits import bit_of, word_of
-from fillgauge.operators.skew import thin_floods
+from fillgauge.operators.keyed import changed_rows
+from fillgauge.operators.narrowing import narrow_to
+from fillgauge.operators.skew import Transform, thin_floods
+from fillgauge.periods import Period, days_of
+from fillgauge.scratch import materialize
 from fillgauge.sinks.table import TableSpec
 from fillgauge.sinks.warehouse import Warehouse
+from fillgauge.streaming.runner import hours_near
 
 # The columns that a table of tallies has beside its key and its measures.
 COUNTED_IDS = {"id_word": "bigint", "id_mask": "bigint"}
@@ -29,24 +33,41 @@ class Tallies:
 
     Attributes:
         spec: the table that the tallies are stored in.
-        key: the columns that events are summed up by. One of them is the time of that table.
+        totals: the table that holds the measures of each key.
+        key: the columns that events are summed up by. One of them is the time of both tables.
         measures: what to compute for each key.
         id_column: the column that identifies an event, together with the key columns in ``id_scope``.
+        finish: adds the columns of the totals that follow from the measures.
     """
 
     spec: TableSpec
+    totals: TableSpec
     key: Sequence[str]
     measures: Measures
     id_column: str
     id_scope: Sequence[str] = ()
+    finish: Transform = lambda totals: totals
 
-    def add(self, warehouse: Warehouse, events: DataFrame) -> list[date]:
-        """Count the ``events`` that have not been counted yet, and return the days of all of them."""
-        table = warehouse.table(self.spec)
+    def add(self, warehouse: Warehouse, events: DataFrame) -> list[Period | None]:
+        """Count the ``events`` that have not been counted yet, bring the totals up to date, and return their hours.
+
+        Only the stored rows of those hours are read, and only those of the events' words and keys are shuffled.
+        """
+        hours = hours_near(events, self.spec.time)
+        if hours:
+            tallies, totals = warehouse.table(self.spec), warehouse.table(self.totals)
+            tallies.append(self._uncounted(events, tallies.read_period(*hours)))
+            tallies.compact(days_of(hours))
+            touched = narrow_to(tallies.read_period(*hours), events.select(*self.key))
+            summed = touched.groupBy(*self.key).agg(*combined(self.measures)).transform(self.finish)
+            changes = changed_rows(totals.read_period(*hours), summed, self.key)
+            totals.apply(materialize(changes), self.key)
+        return hours
+
+    def _uncounted(self, events: DataFrame, stored: DataFrame) -> DataFrame:
         word = [*self.id_scope, "id_word"]
-        days = table.partitions_of(events)
-        counted = table.read(days).groupBy(*word).agg(F.bit_or("id_mask").alias("counted"))
         identified = events.withColumns({"id_word": word_of(self.id_column), "id_mask": bit_of(self.id_column)})
+        counted = narrow_to(stored, identified.select(*word)).groupBy(*word).agg(F.bit_or("id_mask").alias("counted"))
         # A word holds at most 64 events, so one shuffle by it serves all steps.
         new = (
             thin_floods(identified.select(*self.spec.columns), [*word, "id_mask"])
@@ -55,10 +76,4 @@ class Tallies:
             .join(counted, word, "left")
             .where(F.col("id_mask").bitwiseAND(F.zeroifnull("counted")) == 0)
         )
-        table.append(new.groupBy(*self.key, "id_word").agg(*combined({**self.measures, "id_mask": F.bit_or})))
-        table.compact(days)
-        return days
-
-    def totals(self, warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
-        """The measures of each key on ``days``."""
-        return warehouse.table(self.spec).read(days).groupBy(*self.key).agg(*combined(self.measures))
+        return new.groupBy(*self.key, "id_word").agg(*combined({**self.measures, "id_mask": F.bit_or}))

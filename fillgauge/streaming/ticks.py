@@ -1,5 +1,6 @@
 """Streams of the exchange's trades."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,15 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillgauge.functions.numeric import ratio
-from fillgauge.functions.time import MINUTE_MS, floor_to
+from fillgauge.functions.time import MINUTE_MS, day_of_ms, floor_to
 from fillgauge.jobs.decoding import admit_pages
 from fillgauge.operators.keyed import changed_rows, later_by
-from fillgauge.operators.narrowing import in_range_of
 from fillgauge.schemas import AMOUNT, INPUTS, TICK_KEY
 from fillgauge.scratch import materialize
-from fillgauge.sinks.table import TableSpec
+from fillgauge.sinks.table import BY_SYMBOL, TableSpec
 from fillgauge.sinks.warehouse import TAPE_ORDER, Warehouse
-from fillgauge.sources.pages import COPY_ORDER, latest_copies, parse_pages
+from fillgauge.sources.pages import COPY_ORDER, id_block, latest_copies, parse_pages
 from fillgauge.sources.ticks import AMOUNTS, sound_ticks
 from fillgauge.streaming.runner import start_stream
 from fillgauge.streaming.tallies import COUNTED_IDS, Tallies
@@ -23,34 +23,55 @@ from fillgauge.streaming.tallies import COUNTED_IDS, Tallies
 _PAGED_TICK = {**INPUTS["ticks"], "page_id": "bigint", "position": "int"}
 _MINUTE = {"symbol": "string", "minute_ms": "bigint", "tick_count": "bigint", "qty": AMOUNT, "quote_qty": AMOUNT}
 
-PAGED_TICKS = TableSpec("live", "paged_ticks", _PAGED_TICK, time="time_ms", order=TAPE_ORDER)
+PAGED_TICKS = TableSpec("live", "paged_ticks", _PAGED_TICK, time="time_ms", order=TAPE_ORDER, shard=BY_SYMBOL)
 MINUTE_VWAP = TableSpec("live", "minute_vwap", {**_MINUTE, "vwap": "double", "last_ms": "bigint"}, time="minute_ms")
 
+# A later page may move a tick to any other day, so its stored copy is found by its id.
+ID_BLOCK_DAYS = TableSpec(
+    "state",
+    "id_block_days",
+    {"symbol": "string", "id_block": "bigint", "day": "date"},
+    partition="id_range",
+    partition_type="bigint",
+)
+_BLOCKS_PER_RANGE_BITS = 20
+
 TICK_TALLIES = Tallies(
-    TableSpec("state", "tick_tallies", {**_MINUTE, "last_ms": "bigint", **COUNTED_IDS}, time="minute_ms"),
+    TableSpec("state", "tick_tallies", {**_MINUTE, "last_ms": "bigint", **COUNTED_IDS}, "minute_ms", ["minute_ms"]),
+    totals=MINUTE_VWAP,
     key=["symbol", "minute_ms"],
     measures={"tick_count": F.sum, "qty": F.sum, "quote_qty": F.sum, "last_ms": F.max},
     id_column="tick_id",
     id_scope=["symbol"],
+    finish=lambda minutes: minutes.withColumn("vwap", ratio("quote_qty", "qty")),
 )
 
 
+def _days_of_rivals(warehouse: Warehouse, copies: DataFrame) -> list[date | None]:
+    """Record on which days ``copies`` put each block of ids, and return all days that ever held one of these blocks."""
+    index = warehouse.table(ID_BLOCK_DAYS)
+    block = id_block("tick_id")
+    ranges = F.shiftright(block, _BLOCKS_PER_RANGE_BITS)
+    entries = materialize(copies.select("symbol", block, day_of_ms("time_ms"), ranges).toDF(*index.schema).distinct())
+    touched = index.partitions_of(entries)
+    index.append(entries.join(index.read(touched), entries.columns, "left_anti"))
+    index.compact(touched)
+    holding = index.read(touched).join(entries, ["symbol", "id_block"], "left_semi")
+    return [row.day for row in holding.select("day").distinct().collect()]
+
+
 def absorb_pages(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Merge a batch of parsed pages into the stored ticks. A tick keeps its page, so no older copy can replace it."""
     table = warehouse.table(PAGED_TICKS)
     copies = admit_pages(warehouse, parsed).select(*PAGED_TICKS.columns)
-    rivals = table.read().where(in_range_of(copies, "tick_id"))
+    rivals = table.read(_days_of_rivals(warehouse, copies))
     table.apply(materialize(changed_rows(rivals, latest_copies(copies), TICK_KEY, later_by(COPY_ORDER))), TICK_KEY)
 
 
 def absorb_minute_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
-    """Count the new ones in a batch of sound ticks, and publish the minutes of the days that the batch touches."""
-    events = ticks.withColumns(
-        {"minute_ms": floor_to("time_ms", MINUTE_MS), "tick_count": F.lit(1), "last_ms": F.col("time_ms")}
-    )
-    days = TICK_TALLIES.add(warehouse, events)
-    minutes = TICK_TALLIES.totals(warehouse, days).withColumn("vwap", ratio("quote_qty", "qty"))
-    warehouse.table(MINUTE_VWAP).replace(minutes)
+    """Count the new ones in a batch of sound ticks, and publish the minutes that they change."""
+    minute = {"minute_ms": floor_to("time_ms", MINUTE_MS), "tick_count": F.lit(1), "last_ms": F.col("time_ms")}
+    TICK_TALLIES.add(warehouse, ticks.withColumns(minute))
 
 
 def ingest_pages(warehouse: Warehouse, tick_pages: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -33,11 +33,14 @@ def test_nothing_is_deleted_without_a_window(capsys):
     assert "--start, --end" in capsys.readouterr().err
 
 
-def test_a_day_of_another_pair_is_loaded_published_and_purged(spark, tmp_path, capsys, prefix, warehouse_options):
+def test_another_pair_is_loaded_rebuilt_published_and_purged(spark, tmp_path, capsys, prefix, warehouse_options):
     pages = [page(1, [tick(1, 0, 3), tick(2, 1)], symbol="KELPUSDC")]
     data = write_tables(tmp_path / "data", swaps=[swap("a", 0, 4, 11, buy="KELP")], tick_pages=pages)
     pair = ["--pair", "KELP,USDC,KELPUSDC"]
     main(["daily_run", "--data", data, "--logical-time", "2024-03-01T09:00", *pair, *warehouse_options])
+    main(["price_improvements", "--data", data, "--first-day", "2024-02-29", *warehouse_options])
+    assert spark.table(f"{prefix}staging.price_improvements").isEmpty()
+    main(["rebuild_staging", "--first-day", "2024-02-28", "--last-day", "2024-02-29", *pair, *warehouse_options])
     capsys.readouterr()
 
     main(["headline", *pair, *warehouse_options])

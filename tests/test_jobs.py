@@ -23,7 +23,7 @@ from fillgauge.sinks.warehouse import (
     Warehouse,
 )
 from fillgauge.sources.tables import read_table, read_tables
-from tests.rows import DAY, extract, frame, frames, moment, page, run, swap, tick, write_tables
+from tests.rows import DAY, FAR_OFF_TIMES, extract, frame, frames, moment, page, run, swap, tick, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, stated_rows, stopping_at
 
 NEXT_DAY = DAY + timedelta(days=1)
@@ -197,3 +197,45 @@ def test_restated_results_equal_a_full_computation_on_the_repaired_tape(spark, w
     swaps, markets = read_tables(spark, odd_dir, "swaps", "markets")
     expected = score_markets(swaps, merges.tick_repair_merge(spark, odd_dir), markets)
     assert_same_rows(warehouse.table(staging.MARKET_RESULTS).read().drop("day").collect(), expected.collect())
+
+
+def test_ticks_with_far_off_times_stop_no_load(spark, warehouse, tmp_path, after_one_run):
+    strays = page(3, [tick(10 + number, 0, time_ms=ms) for number, ms in enumerate(FAR_OFF_TIMES)])
+    with_strays = write_tables(tmp_path, swaps=SWAPS, tick_pages=[*PAGES, strays])
+    load_day(spark, warehouse, with_strays)
+    daily.backfill_days(spark, with_strays, warehouse, DAY, DAY)
+    assert contents(warehouse) == after_one_run
+
+
+@pytest.mark.parametrize(
+    "stray", [swap("x", 0, sell="DAI"), swap("x", 36_000), swap("x", 12_000)], ids=["other pair", "buy", "same time"]
+)
+def test_a_stray_late_swap_leaves_a_staged_day_untouched(spark, warehouse, stray):
+    staging.stage_directly(warehouse, *frames(spark, swaps=SWAPS[:1], ticks=[tick(1, 0, 2003), tick(2, 30_000)]))
+    first_files = warehouse.table(STAGING).read().inputFiles()
+    staged = staging.stage_directly(warehouse, *frames(spark, swaps=[swap("b", DAY_MS), stray], ticks=[]))
+    assert warehouse.table(STAGING).read([DAY]).inputFiles() == first_files and staged.count() == 2
+
+
+def test_staged_days_are_replaced_when_they_are_covered_or_named(spark, warehouse):
+    def stage(swaps, period=None):
+        staged = staging.stage_directly(warehouse, *frames(spark, swaps=swaps, ticks=[]), period=period)
+        return sorted(row.units_sold for row in staged.collect())
+
+    assert stage([swap("a", 0, sold=1), swap("b", 1, sold=2), swap("c", DAY_MS, sold=3)]) == [1, 2, 3]
+    assert stage([swap("a", 0, sold=4), swap("b", 1, sold=5)]) == [3, 4, 5]
+    assert stage([swap("a", 0, sold=6), swap("c", DAY_MS, sold=7)], Period.of_days(DAY)) == [3, 6]
+    assert stage([], Period.of_days(NEXT_DAY)) == [6]
+
+
+def test_a_repair_appends_new_ticks_and_rewrites_only_the_shard_of_a_changed_one(spark, warehouse):
+    tape, symbols = warehouse.table(TAPE), ["ETHUSDC", "BTCUSDC", "KELPUSDC"]
+    tape.seed(frame(spark, "ticks", [tick(day, day * DAY_MS, symbol=name) for name in symbols for day in (0, 1)]))
+    before = set(tape.read().inputFiles())
+    pages = frame(spark, "tick_pages", [page(1, [tick(0, 0, 2500)]), page(2, [tick(5, 5)], "BTCUSDC")])
+    tape.apply(merges.find_repairs(tape.read(), decoding.decode_pages(warehouse, pages)), ["symbol", "tick_id"])
+    assert len(before) == 6 and len(before - set(tape.read().inputFiles())) == 1
+    assert sorted(row.price for row in tape.read([DAY]).collect()) == [2000, 2000, 2000, 2500]
+
+    tape.replace(frame(spark, "ticks", [tick(9, 0)]))
+    assert [tape.read([day]).count() for day in (DAY, NEXT_DAY)] == [1, 3]

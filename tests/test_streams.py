@@ -1,16 +1,33 @@
 """Streams must end with the same tables whatever the order of arrival, the batches and the restarts."""
 
 from itertools import count
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from fillgauge.functions.time import DAY_MS, MINUTE_MS
+from fillgauge.concurrency import run_together
+from fillgauge.functions.time import DAY_MS, HOUR_MS, MINUTE_MS
 from fillgauge.sinks.table import Table
 from fillgauge.sinks.warehouse import MALFORMED_PAGES, STAGING
+from fillgauge.sources.pages import parse_pages
 from fillgauge.sources.tables import stream_table
 from fillgauge.streaming import quotes, swaps, ticks
-from tests.rows import DAY, MIDNIGHT_MS, arrow_table, frame, market, moment, page, quote, swap, tick
+from tests.rows import (
+    DAY,
+    FAR_OFF_TIMES,
+    MIDNIGHT_MS,
+    arrow_table,
+    frame,
+    frames,
+    market,
+    moment,
+    page,
+    quote,
+    swap,
+    tick,
+)
 from tests.support import assert_same_rows, stopping_at
 
 
@@ -58,7 +75,7 @@ def test_minutes_count_late_and_repeated_ticks_once_across_a_stop(warehouse, lan
     tape.deliver(first, first, second, tick(9, 0, qty=0), tick(10, 0, time_ms=None))
     ticks.track_minute_vwap(warehouse, tape.stream).awaitTermination()
     tape.deliver(first, late, second)
-    with stopping_at(Table, "replace"):
+    with stopping_at(Table, "apply"):
         ticks.track_minute_vwap(warehouse, tape.stream).awaitTermination()
     ticks.track_minute_vwap(warehouse, tape.stream).awaitTermination()
     minutes = stored(warehouse, ticks.MINUTE_VWAP, "tick_count", "qty", "vwap", "last_ms")
@@ -78,7 +95,7 @@ def test_late_ticks_correct_stored_matches_also_across_midnight(spark, warehouse
 
     trades.deliver(swap("b", 60_000), swap("d", 132_000))
     tape.deliver(tick(4, -5_000, 40), tick(2, 61_000, 20), tick(5, 61_000, 30))
-    with stopping_at(Table, "replace"):
+    with stopping_at(Table, "upsert"):
         catch_up()
     assert catch_up() == [("a", 40), ("b", 25), ("c", None), ("d", 30)]
 
@@ -138,6 +155,40 @@ def test_a_late_quote_joins_two_sessions_across_midnight(warehouse, landing):
     feed.deliver(quote(1, -100_000), quote(2, 500_000), quote(3, 800_000.001))
     assert_sessions((-100_000, 1, False), (500_000, 1, False), (800_000.001, 1, False))
     feed.deliver(quote(4, 200_000), quote(2, 500_000))
-    with stopping_at(Table, "rewrite"):
+    with stopping_at(Table, "_overwrite"):
         assert_sessions()
     assert_sessions((-100_000, 3, True), (800_000.001, 1, False))
+
+
+def test_ticks_with_far_off_times_are_stored_and_can_be_corrected(spark, warehouse):
+    strays = [tick(number, 0, time_ms=ms) for number, ms in enumerate(FAR_OFF_TIMES)]
+    for arrival in (page(1, strays), page(2, [tick(0, 0)])):
+        ticks.absorb_pages(warehouse, parse_pages(frame(spark, "tick_pages", [arrival])))
+    expected = enumerate([MIDNIGHT_MS, *FAR_OFF_TIMES[1:]])
+    assert_same_rows(stored(warehouse, ticks.PAGED_TICKS, "tick_id", "time_ms"), expected)
+
+
+def test_one_new_row_neither_reads_nor_rewrites_the_days_before(spark, warehouse):
+    def absorb(times: range, quoted: range) -> None:
+        tape = [tick(ms // 1_000, ms) for ms in times]
+        trades, prints = frames(spark, swaps=[swap(str(ms), ms) for ms in times], ticks=tape)
+        pages, feed = frames(spark, tick_pages=[page(times[-1], tape)], feed_prices=map(quote, quoted, quoted))
+        run_together(
+            spark,
+            lambda: ticks.absorb_pages(warehouse, parse_pages(pages)),
+            lambda: ticks.absorb_minute_ticks(warehouse, prints),
+            lambda: quotes.absorb_quotes(warehouse, feed),
+            lambda: swaps.absorb_trading(warehouse, frame(spark, "markets", [market()]), swaps.trading(trades, prints)),
+        )
+
+    absorb(range(HOUR_MS - 7 * DAY_MS, DAY_MS, DAY_MS), range(-7 * DAY_MS, HOUR_MS + 1, 5 * MINUTE_MS))
+    all_files = Path(urlparse(warehouse.root).path).glob("*/*/day=*/**/*.parquet")
+    earlier_files = [file for file in all_files if f"day={DAY}" not in file.parts]
+    for file in earlier_files:
+        file.write_text("Spoiled on purpose, so that reading this file fails.")
+
+    absorb(*[range(HOUR_MS + 1_000, HOUR_MS + 1_001)] * 2)
+    assert len(earlier_files) >= 7 * 8 and all(file.exists() for file in earlier_files)
+    live = (ticks.PAGED_TICKS, ticks.MINUTE_VWAP, swaps.MATCHES, quotes.FEED_SESSIONS)
+    paged, [minute], matches, [session] = (warehouse.table(spec).read([DAY]).collect() for spec in live)
+    assert (len(paged), minute.tick_count, len(matches), session.quote_count) == (2, 2, 2, 7 * 288 + 14)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fillgauge import scratch
 from fillgauge.functions.time import DAY_MS, HOUR_MS
 from fillgauge.periods import Period
+from fillgauge.schemas import AMOUNT
 from fillgauge.sinks.database import URL_SETTING, Database, DatabaseTable
 from fillgauge.sinks.reports import publish_csv
 from fillgauge.sinks.table import Table, TableSpec
@@ -152,7 +153,7 @@ def test_publishing_a_report_again_replaces_only_its_days(spark, tmp_path):
 
 @pytest.fixture
 def database_table(spark) -> DatabaseTable:
-    target = DatabaseTable(spark, Database.embedded(spark), "events", EVENTS.columns, time="ms")
+    target = DatabaseTable(spark, Database.embedded(spark), "events", EVENTS.columns, time="ms", key=["ms"])
     target.create()
     target.replace(events(spark, **{" it's é ": 0, "tomorrow": DAY_MS}), [Period.of_days(DAY, NEXT_DAY)])
     return target
@@ -168,3 +169,39 @@ def test_a_rejected_publication_leaves_the_database_as_it_was(spark, database_ta
     with pytest.raises(Exception, match="duplicate key"):
         database_table.replace(events(spark, one=DAY_MS, other=DAY_MS), [Period.of_days(NEXT_DAY)])
     assert names(database_table.read()) == " it's é  tomorrow"
+
+
+def test_a_full_publication_removes_the_days_that_are_gone(spark, database_table):
+    database_table.replace(events(spark, new=DAY_MS + 1))
+    assert names(database_table.read()) == "new"
+
+
+def test_the_statements_give_types_a_key_and_a_time_index(spark):
+    schema = {"id": "string", "ms": "bigint", "paid": AMOUNT, "day": "date", "seen": "timestamp", "whole": "boolean"}
+    target = DatabaseTable(spark, Database("jdbc:postgresql://db.example/results"), "fills", schema, "ms", ["id"])
+    assert target.creating() == [
+        'CREATE TABLE fills ("id" VARCHAR(32000), "ms" BIGINT, "paid" DECIMAL(38,18), "day" DATE, "seen" TIMESTAMP, '
+        '"whole" BOOLEAN, PRIMARY KEY ("id"))',
+        'CREATE INDEX fills_by_time ON fills ("ms")',
+    ]
+    assert target.replacing(None, "loaded")[0] == "DELETE FROM fills"
+    assert target.replacing([Period.of_ms(5, 7)], "loaded")[0] == 'DELETE FROM fills WHERE "ms" >= 5 AND "ms" < 7'
+
+
+@pytest.mark.parametrize(
+    ("kind", "fitting", "too_large"), [("string", "ab🙂", "abc🙂"), (AMOUNT, f"{10**13 - 1}.{1:018}", f"{10**13}")]
+)
+def test_a_value_that_the_database_would_cut_fails_the_job(spark, kind, fitting, too_large):
+    def stored(text):
+        checked = Database("jdbc:derby:unused", text_length=4).unchanged("value", kind)
+        return str(spark.range(1).select(F.lit(text).cast(kind).alias("value")).select(checked).first().value)
+
+    assert stored(fitting) == fitting
+    with pytest.raises(Exception, match="does not fit"):
+        stored(too_large)
+
+
+def test_a_write_leaves_the_settings_of_the_session_as_they_were(spark, configure, table):
+    configure({"spark.sql.parquet.outputTimestampType": "INT96"})
+    table.append(events(spark, new=0))
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
