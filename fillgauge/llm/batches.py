@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fillgauge.functions.columns import ColumnOrName
+from fillgauge.functions.columns import ColumnOrName, as_column
 
 CHUNK_BYTES = 2**20
 
@@ -32,7 +32,7 @@ def per_text(
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
 
     # Otherwise Spark would push a filter on the result below the projection, and so compute it twice.
-    return on_chunks.asNondeterministic()(text)
+    return on_chunks.asNondeterministic()(as_column(text).cast("string"))
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

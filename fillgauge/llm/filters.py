@@ -53,9 +53,10 @@ def without_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resembla
     verdicts = minhash.near_duplicates(docs, resemblance)
     by_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     doubtful = materialize(by_id.where(~F.col("kept") | (F.col("rows") > 1)))
-    suspects, others = sieve(docs, doubtful.select("doc_id"))
+    suspects, others = sieve(_beside(docs, doc_id=F.col("doc_id")), doubtful.select("doc_id"))
     firsts = suspects.join(doubtful.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
-    return others.unionByName(firsts.dropDuplicates(["doc_id", "text"]))
+    once_each = firsts.groupBy("doc_id", F.xxhash64("document.text")).agg(F.first("document").alias("document"))
+    return others.select("document").union(once_each.select("document")).select("document.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:

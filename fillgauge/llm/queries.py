@@ -123,3 +123,17 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2,048 tokens."""
     return packing_plan(read(spark, data_dir, "documents"), tokenizer_file)
+
+
+QUERIES = (
+    embedding_duplicates,
+    licence_notices,
+    main_texts,
+    text_duplicates,
+    benchmark_leaks,
+    archived_pages,
+    document_languages,
+    toxicity_grades,
+    text_probabilities,
+    packed_sequences,
+)

@@ -15,8 +15,8 @@ from tests.support import assert_same_rows
 
 SYLLABLES = {"north": "ka ri sto ven ul tha".split(), "south": "mé lo çu pa ñi zo".split()}
 # Names that the operators use themselves, in their results or on the way there.
-CLASHING = """a b block bucket component count digest document grade group ids kept key labels length n_words offset
-    original payload piece prediction row score signature size verdict""".split()
+CLASHING = """a b block bucket component count digest document filter_word grade group ids kept key labels length
+    n_words offset original payload piece prediction row score signature size verdict""".split()
 
 
 def prose(seed: int, n_words: int, lang: str = "north") -> str:

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from fillgauge.llm import filters, language, queries
+from fillgauge.llm.__main__ import main
 from tests.llm.corpus import documents, edited, prose
 from tests.support import assert_same_rows
 
@@ -66,3 +67,14 @@ def test_only_wanted_languages_stay(spark, data_dir):
 
 def test_the_whole_run_packs_exactly_the_clean_documents(spark, data_dir):
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()) == list(CLEAN)
+
+
+def test_the_last_stage_places_every_odd_row(spark, data_dir):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, INPUT), data_dir).where("piece = 0").collect()
+    assert_same_rows([row[:1] for row in pieces], [row[:1] for row in INPUT])
+    assert [row.length for row in pieces if row.doc_id in (200, 201)] == [1, 1]
+
+
+def test_the_command_line_writes_the_result_of_an_operator(spark, data_dir, tmp_path):
+    main(["licence_notices", "--data", data_dir, "--output", str(tmp_path / "notices")])
+    assert pq.read_table(tmp_path / "notices").num_rows == pq.read_table(f"{data_dir}/documents.parquet").num_rows
