@@ -41,8 +41,8 @@ def read_swap_files(spark: SparkSession, folder: str, schema: Schema = INPUTS["s
 
 def read_tick_files(spark: SparkSession, folder: str, symbol: str) -> DataFrame:
     """Check and load the JSON files in the subfolder ``symbol=<symbol>``. A line holds a tick or an array of ticks."""
-    line = F.col("value")
-    lines = spark.read.schema("value string, symbol string").text(folder)
+    lines, line = spark.read.text(folder), F.col("value")
+    lines = lines.withColumn("symbol", (F.col("symbol") if "symbol" in lines.columns else F.lit(None)).cast("string"))
     as_array = F.when(line.rlike(r"^\s*\["), line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
     parsed = with_ticks(lines.where((F.col("symbol") == symbol) & line.rlike(r"\S")), as_array)
     checked = parsed.where(_require(F.forall("ticks", lambda tick: tick["id"].isNotNull()), "sound ticks with ids"))

@@ -101,4 +101,4 @@ def test_the_extract_pushes_its_filters_into_the_scan(spark, configure, odd_dir)
 def test_reading_a_period_opens_only_its_days(warehouse, ticks):
     tape = warehouse.table(TAPE)
     tape.replace(ticks)
-    assert {uri.split("/")[-2] for uri in tape.read_period(Period.of_days(DAY)).inputFiles()} == {f"day={DAY}"}
+    assert {uri.split("/")[-3] for uri in tape.read_period(Period.of_days(DAY)).inputFiles()} == {f"day={DAY}"}
