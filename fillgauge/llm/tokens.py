@@ -1,5 +1,8 @@
 """Token ids of documents, by a ``tokenizers`` vocabulary."""
 
+import os
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,22 +23,32 @@ _CHUNK_BYTES = 2**22
 _ENCODED_AT_ONCE = 2_048
 
 
+def _among(members: bytes) -> np.ndarray:
+    """For each byte, whether it is one of the ``members``."""
+    return np.isin(np.arange(256), list(members))
+
+
+_IS_LETTER = _among(string.ascii_letters.encode())
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives whole texts, but asks it only once about each word that it remembers.
 
-    A byte-level tokenizer starts a token at every space that is followed by something else than white space, so texts
-    can be cut there. Any other kind of tokenizer gets the texts uncut.
+    A byte-level tokenizer starts a token at every space that is followed by something else than white space, and at
+    punctuation that follows a letter, so texts can be cut there. Any other kind of tokenizer gets the texts uncut.
     """
 
-    def __init__(self, definition: str, remembered_bytes: int = 2**23) -> None:
+    def __init__(self, definition: str, remembered_bytes: int = 3 * 2**23) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        spans_words = tokenizer.normalizer is not None or any(token.rstrip or " " in token.content for token in added)
-        self._starts_word = np.full(256, is_byte_level and not spans_words)
-        self._starts_word[[*_MAY_BE_SPACE, *(token.content.encode()[0] for token in added)]] = False
+        looks_around = any(token.rstrip or token.single_word or " " in token.content for token in added)
+        can_cut = is_byte_level and tokenizer.normalizer is None and not looks_around
+        spellings = [token.content.encode() for token in added]
+        self._starts_word = can_cut & ~_among(_MAY_BE_SPACE + bytes(spelling[0] for spelling in spellings))
+        self._ends_word = can_cut & _among(string.punctuation.encode()) & ~_among(b"".join(spellings))
         self._remembered_bytes = remembered_bytes
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
@@ -43,7 +56,9 @@ class Encoder:
         """The ids of all texts end to end, and their number for each text. Null counts as empty."""
         data, bounds = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(data[1:])] = (data[:-1] == SPACE) & self._starts_word[data[1:]]
+        spaces, marks = np.flatnonzero(data[:-1] == SPACE), np.flatnonzero(self._ends_word[data])
+        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut[marks] = _IS_LETTER[data[marks - 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, np.diff(cuts)).dictionary_encode()
@@ -65,7 +80,8 @@ class Encoder:
         return ids.take(place)
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
@@ -79,6 +95,8 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int, text: str =
 
     def encode(texts: pa.Array) -> pa.Array:
         if "encoder" not in shared.value:
+            # A task has one core, on which the tokenizer's own threads would only contend.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
         ids, sizes = shared.value["encoder"].encode(texts)
         return as_binaries(np.insert(ids, bounds_of(sizes)[1:], end_id).astype("<u4", copy=False), sizes + 1)
