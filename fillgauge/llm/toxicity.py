@@ -18,6 +18,8 @@ from fillgauge.scratch import materialize
 
 # The value of the G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# In a large sample even a slight excess is significant, so a word must also multiply the odds of toxicity by this much.
+_TELLING_ODDS = 2
 _COUNTS = "n_words long, terms array<long>, counts array<long>"
 _PREDICTION = "severity double, grade int, p_toxic double, toxic boolean"
 
@@ -79,7 +81,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _telling_words(examples: DataFrame, max_terms: int) -> pd.Index:
-    """The words that toxic texts have significantly more often than clean ones, by a G-test on their presence."""
+    """The words that toxic texts have far more often than clean ones, by a G-test on their presence."""
 
     def distinct_words(texts: pa.Array) -> pa.Array:
         words, _ = plain_words_of(texts).counted()
@@ -96,7 +98,7 @@ def _telling_words(examples: DataFrame, max_terms: int) -> pd.Index:
 
     toxic, clean = F.col("toxic"), F.col("clean")
     g = surprise(toxic, (toxic + clean) * share) + surprise(clean, (toxic + clean) * (1 - share))
-    telling = counts.where((toxic > (toxic + clean) * share) & (g >= _SIGNIFICANT))
+    telling = counts.where((toxic * (1 - share) > _TELLING_ODDS * clean * share) & (g >= _SIGNIFICANT))
     return pd.Index([row.word for row in telling.orderBy(g.desc(), "word").limit(max_terms).collect()], dtype=np.int64)
 
 
