@@ -209,15 +209,18 @@ class Table:
                 self._empty(folder)
 
     def compact(self, partitions: Collection, from_files: int = _MANY_FILES) -> None:
-        """Rewrite those of ``partitions`` that frequent appends have left with many small files."""
+        """Rewrite the folders of ``partitions`` that frequent appends have left with many small files."""
 
-        def is_scattered(partition: object) -> bool:
-            count, size = files.count_and_bytes(self.spark, self._path_of((partition,)))
+        def measure(folder: Folder) -> tuple[int, int]:
+            return files.count_and_bytes(self.spark, self._path_of(folder))
+
+        def is_scattered(folder: Folder) -> bool:
+            count, size = measure(folder)
             return count >= from_files and size < count * _SMALL_FILE_BYTES
 
-        if scattered := list(filter(is_scattered, partitions)):
-            rows = self._stored(scattered).hint("rebalance", *self._levels)
-            self._overwrite_with_journal(rows, self._folders_in(scattered))
+        crowded = [partition for partition in partitions if measure((partition,))[0] >= from_files]
+        if scattered := list(filter(is_scattered, self._folders_in(crowded))):
+            self._overwrite_with_journal(self._stored_in(scattered).hint("rebalance", *self._levels), scattered)
 
     def _stored(self, partitions: Collection | None) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
