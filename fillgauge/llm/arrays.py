@@ -1,4 +1,4 @@
-"""NumPy helpers for many short sequences that lie end to end in one array, delimited by ``bounds``."""
+"""NumPy helpers, mostly for many short sequences that lie end to end in one array, delimited by ``bounds``."""
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fillgauge.llm.ordinal import sigmoid
+from fillgauge.llm.arrays import sigmoid
 
 _BINS = 32
 _RIDGE = 1.0

@@ -14,6 +14,7 @@ from fillgauge.llm.batches import per_text
 from fillgauge.llm.extraction import boosting
 from fillgauge.llm.extraction.dom import Forest
 from fillgauge.llm.extraction.features import feature_matrix
+from fillgauge.llm.sampling import draw
 
 
 def decode(parents: list[int], log_odds: np.ndarray) -> list[bool]:
@@ -68,8 +69,7 @@ def train(examples: DataFrame, max_pages: int = 2_000) -> Extractor:
     The trees are fitted in one process, on the nodes of at most ``max_pages`` pages that are drawn by a hash. Without
     any example, nothing is ever extracted.
     """
-    lot = F.xxhash64("html", "text")
-    drawn = examples.select("html", "text").dropna().orderBy(lot).limit(max_pages)
+    drawn = draw(examples.select("html", "text").dropna(), max_pages, "html", "text")
     label = F.arrow_udf(_labelled_nodes, "features array<float>, labels array<tinyint>")
     nodes = drawn.select(label("html", "text").alias("nodes")).select("nodes.*").toArrow()
     labels = pc.list_flatten(nodes["labels"]).to_numpy()

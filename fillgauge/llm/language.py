@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 # No UTF-8 text has this byte, so it can stand for the positions before a text.
 _BEFORE_TEXT = 0xFF
 _BYTES_AT_ONCE = 2**21
+# A little less, so that the text which overshoots a chunk seldom starts another stretch.
+_CHUNK_BYTES = _BYTES_AT_ONCE * 7 // 8
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
@@ -108,7 +110,7 @@ class LanguageIdentifier:
         A tie goes to the first language by name. A text that is null or has no letter is ``UNDETERMINED``, with score 0
         and no code length. So is every text if no language was learned.
         """
-        return per_text(text, self._predict, _PREDICTION, _BYTES_AT_ONCE * 7 // 8)
+        return per_text(text, self._predict, _PREDICTION, _CHUNK_BYTES)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)

@@ -197,7 +197,7 @@ def _link_distinct(distinct: DataFrame, docs: DataFrame, resemblance: Resemblanc
     sampled = _sampled_pairs(members, resemblance.threshold, block_rows)
     labels = components(_confirmed(sampled, texts, resemblance))
     remaining = _remaining_pairs(members, labels, resemblance.threshold, block_rows)
-    return components(_confirmed(remaining, texts, resemblance).union(labels))
+    return components(_confirmed(remaining, texts, resemblance).unionByName(labels.toDF("a", "b")))
 
 
 def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_rows: int = 512) -> DataFrame:

@@ -4,9 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
+from fillgauge.llm.arrays import sigmoid
 
 
 @dataclass(frozen=True)

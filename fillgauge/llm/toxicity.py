@@ -13,6 +13,7 @@ from fillgauge.llm import ordinal
 from fillgauge.llm.arrays import as_lists, as_struct, owners
 from fillgauge.llm.batches import per_text
 from fillgauge.llm.ordinal import OrdinalModel, SparseRows
+from fillgauge.llm.sampling import draw
 from fillgauge.llm.words import Terms, plain_words_of
 from fillgauge.scratch import materialize
 
@@ -75,7 +76,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``text`` and ``grade`` of labelled documents, drawn by a hash of their id. Copies count once."""
     graded = labels.select("doc_id", F.col("grade").cast("int")).where(F.col("grade") >= 0)
     present = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs, "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    drawn = draw(materialize(present), max_examples, "doc_id")
     examples = docs.where(F.col("text") != "").join(F.broadcast(drawn), "doc_id")
     return materialize(examples.groupBy("text").agg(F.max("grade").alias("grade")))
 

@@ -7,9 +7,11 @@ from random import Random
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fillgauge.llm.batches import chunks, runs
 from fillgauge.llm.graph import components
+from fillgauge.llm.sampling import draw
 from fillgauge.llm.words import plain_words_of, words_of
 
 texts = st.lists(st.none() | st.text("aAé\0 \n\x1c", max_size=40), max_size=6)
@@ -62,3 +64,9 @@ def test_chains_and_hubs_that_span_many_tasks_are_connected(spark):
     links = spark.createDataFrame([*pairwise(chain), *pairwise(shuffled), *hub, (7, 7)], "a long, b long")
     expected = dict.fromkeys(chain, -150) | dict.fromkeys(shuffled, 1_000) | dict.fromkeys([*range(500, 600), 900], 500)
     assert dict(components(links, links_per_task=60).collect()) == expected | {7: 7}
+
+
+def test_a_sample_has_the_lowest_hashes_and_all_of_a_small_table(spark):
+    many = spark.range(100_000)
+    assert draw(many, 30, "id").collect() == many.orderBy(F.xxhash64("id")).take(30)
+    assert draw(spark.range(20), 30, "id").count() == 20
