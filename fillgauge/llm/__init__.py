@@ -4,9 +4,9 @@ Each module holds one operator on DataFrames, and ``queries`` applies them to a
 subpackage depends on it.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the code of this subpackage with them, so only the submitting machine needs to have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import fillgauge
+
+# Tasks carry the code that they use with them, so only the submitting machine needs to have the package installed.
+cloudpickle.register_pickle_by_value(fillgauge)

@@ -1,7 +1,11 @@
 """The insults in here are nonsense words, made up for the tests."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from fillgauge.llm import ordinal, queries, toxicity
 from fillgauge.llm.ordinal import SparseRows
@@ -43,6 +47,11 @@ def test_unseen_texts_get_their_grades(spark, model):
         assert row.toxic == (row.p_toxic > 0.5) == (row.doc_id > 0)
 
 
+def test_a_model_reaches_a_worker_that_lacks_the_package(model):
+    load = "import pickle, sys; sys.modules['fillgauge'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(model), check=True)
+
+
 def test_odd_documents(spark, model):
     rows = [(1, None), (2, ""), (3, "?!"), (None, "snorf"), *[(4, "kari")] * 2, (5, prose(1, 300_000) + " snorf" * 99)]
     found = toxicity.grade(documents(spark, rows), model).collect()
