@@ -46,7 +46,7 @@ def _best_question(bins: np.ndarray, leaf: np.ndarray, slope: np.ndarray, curvat
 
 
 def fit(
-    examples: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 6, rate: float = 0.3, draws: int = 4_000
+    examples: np.ndarray, labels: np.ndarray, n_trees: int = 100, depth: int = 6, rate: float = 0.3, draws: int = 4_000
 ) -> list[Tree]:
     """Minimise the logistic loss. A tree's questions are chosen on ``draws`` examples, drawn by their error."""
     cuts = np.array([np.quantile(row, np.arange(_BINS - 1) / (_BINS - 1), method="lower") for row in examples])

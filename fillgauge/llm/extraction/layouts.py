@@ -98,13 +98,14 @@ class Layout:
             return self._box(author + paragraphs, "comments", tag) if boxed else paragraphs
 
         signed, boxed, tag = self._chance(0.7), self._chance(0.85), self._random.choice(["div", "div", "article"])
-        thread = self._heading() + "".join(comment() for _ in range(self._count(7)))
-        return self._box(thread, "comments", "section", inside or not boxed)
+        comments = [comment() for _ in range(self._count(7))]
+        thread = f"<ol><li>{'<li>'.join(comments)}</ol>" if self._chance(0.2) else "".join(comments)
+        return self._box(self._heading() + thread, "comments", "section", inside or not boxed)
 
     def _kept(self, tag: str, most: int, fewest: int = 1) -> str:
         text = marked_up = self._words(most, fewest)
-        if len(text) > 60 and self._chance(0.2):
-            link = self._words(5)
+        if len(text) > 25 and self._chance(0.2):
+            link = self._words(8)
             text, marked_up = f"{text} {link}", f'{text} <a href="/">{link}</a>'
         self.main.append(text)
         return f"<br>{marked_up}<br>" if tag == "br" else f"<{tag}>{marked_up}</{tag}>"
@@ -145,15 +146,16 @@ class Layout:
         middle = self._article() if self._chance(0.96) else ""
         middle += self._some(self._comments, self._related, self._advert, self._form)
         middle = self._box(middle, "content", "main") if self._chance(0.4) else middle
-        middle = "".join(self._random.sample([middle, self._some(self._sidebar)], 2))
+        columns = self._random.sample([middle, self._some(self._sidebar, self._menu)], 2)
+        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.1) else "".join(columns)
         if self._chance(0.3):
             middle = f'<div class="{"with-sidebar" if "<h1>" in middle and self._chance(0.3) else "x"}">{middle}</div>'
         page = top + middle + (self._footer() if self._chance(0.8) else "") + self._some(self._notice)
-        wrappers = ["{}", "<div>{}</div>", "<form>{}</form>" if "<h1>" in middle else "{}"]
+        wrappers = ["{}", "<div>" * self._count(4) + "{}", "<form>{}</form>" if "<h1>" in middle else "{}"]
         return self._random.choices(wrappers, [14, 5, 1])[0].format(page)
 
 
-def practice_pages(spark: SparkSession, count: int = 1_200, seed: int = 0) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 1_600, seed: int = 0) -> DataFrame:
     """``count`` made-up pages (``html``) with their main ``text``. The same seed gives the same pages."""
 
     @F.arrow_udf("html string, text string")

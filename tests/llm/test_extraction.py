@@ -30,6 +30,12 @@ SITES = {
         <p>{FIRST}<h2>Part two</h2><p>{SECOND}<p>{THIRD}<div class="share-buttons"><a href="/s">Share</a></div></div>
         <div class="commentList"><div><b>Kim</b><p>{ASIDE}</p></div></div>
         <div class="sidebar"><p>{ASIDE}</p></div></div><div class="site-footer">Imprint and privacy</div>""",
+    "table": f"""<table><tr><td><a href="/">Home</a><br><a href="/a">World</a><br><a href="/b">Sport</a></td>
+        <td><h1>Title</h1><p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p><p>{THIRD}</p></td></tr></table>
+        <div id="footer">The Daily</div>""",
+    "comments inside": f"""<article><h1>Title</h1><div class="entry"><p>{FIRST}</p><h2>Part two</h2><pre>{SECOND}</pre>
+        <aside>{ASIDE}</aside><ul><li>{THIRD}</li></ul></div>
+        <ol class="comments">{f"<li><p>{ASIDE}</p></li>" * 12}</ol></article>""",
     "no cues": f"""<div class="c1"><ul>{LINKS}</ul></div><div class="c2"><div class="c3"><h1>Title</h1><p>{FIRST}</p>
         <h2>Part two</h2><p>{SECOND}</p><p>{THIRD}</p></div><div class="c4"><h3>More</h3><ul>{LINKS}</ul></div></div>
         <div class="c5">The Daily, 2020. <a href="/terms">Terms</a></div>""",
