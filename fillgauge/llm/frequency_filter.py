@@ -2,15 +2,19 @@
 
 A count with ``level`` binary digits enters the filter as the entries ``(key, 1)`` to ``(key, level)``, and is read by
 probing them in turn until one is missing. A level is never read too low, and each step too high is about a hundred
-times less likely than the one before. All bits of an entry lie in one word, and all entries of a key in the segment
-that its leading bits name, so tasks that hold sorted keys build separate parts of the filter.
+times less likely than the one before. All bits of an entry lie in one word, and all entries of a key in the part and
+segment that its leading bits name, so tasks that hold sorted keys build separate pieces of the filter.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import groupby
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +27,8 @@ TOP_LEVEL = 63
 LEVEL_COUNTS = np.array([0.0, *((2 ** (level - 1) * (2**level - 1)) ** 0.5 for level in range(1, TOP_LEVEL + 1))])
 
 _BITS_SET = 5
-_SEGMENT_BITS = 12
+_PART_BITS, _SEGMENT_BITS = 5, 7
+_SEGMENTS = 2**_SEGMENT_BITS
 # Enough that the many entries of one very frequent key cannot fill its segment.
 _FEWEST_SEGMENT_WORDS = 64
 _LEVEL_SEEDS = mix(np.arange(TOP_LEVEL + 1, dtype=np.uint64))
@@ -33,54 +38,81 @@ def level_of(count: str) -> Column:
     return F.length(F.bin(count))
 
 
+def _segment(keys: np.ndarray) -> np.ndarray:
+    return keys >> (64 - _PART_BITS - _SEGMENT_BITS)
+
+
 def _entries(keys: np.ndarray, level: int, segment_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each key's entry of this level, its word of the filter and its bits in that word."""
+    """For each key's entry of this level, its word within the key's part of the filter, and its bits in that word."""
     lot = mix(keys ^ _LEVEL_SEEDS[level])
-    word = (keys >> (64 - _SEGMENT_BITS)) * segment_words + (((lot >> 32) * segment_words) >> 32)
+    word = (_segment(keys) & (_SEGMENTS - 1)) * segment_words + (((lot >> 32) * segment_words) >> 32)
     bits = np.zeros(len(keys), np.uint64)
     for draw in range(_BITS_SET):
         bits |= 1 << ((lot >> (6 * draw)) & 63)
     return word.view(np.int64), bits
 
 
-def read_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key in the filter ``words``; 0 if it is absent."""
-    keys, levels, present = keys.view(np.uint64), np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for level in range(1, TOP_LEVEL + 1):
-        word, bits = _entries(keys[present], level, words.shape[1])
-        present = present[words.ravel()[word] & bits == bits]
-        if not len(present):
-            break
-        levels[present] = level
-    return levels
+@dataclass(frozen=True)
+class FrequencyFilter:
+    """The broadcast ``parts`` that hold any key, by number. Each has a row of words for each of its segments."""
 
+    parts: Mapping[int, Broadcast]
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key; 0 if it is absent."""
+        keys, levels = keys.view(np.uint64), np.zeros(len(keys), np.int64)
+        part_of_key = (keys >> (64 - _PART_BITS)).astype(np.uint8)
+        for number, part in self.parts.items():
+            words, present, level = part.value, np.flatnonzero(part_of_key == number), 0
+            while len(present) and (level := level + 1) <= TOP_LEVEL:
+                word, bits = _entries(keys[present], level, words.shape[1])
+                present = present[words.ravel()[word] & bits == bits]
+                levels[present] = level
+        return levels
+
+
+def _segment_row(segment: int, words: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"segment": [segment], "words": as_binaries(words, np.array([len(words)]))})
 
-def build(counts: DataFrame, n_entries: int) -> np.ndarray:
-    """The filter of each ``key`` and its ``count``, a row of words per segment. ``n_entries`` sums their levels."""
-    shape = 2**_SEGMENT_BITS, max(_FEWEST_SEGMENT_WORDS, ceil(n_entries * BITS_PER_ENTRY / 64 / 2**_SEGMENT_BITS))
-    schema = "segment long, words binary"
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, touched = np.zeros(shape, np.uint64), np.zeros(shape[0], bool)
-        for batch in batches:
-            keys, levels = batch["key"].to_numpy().view(np.uint64), batch["level"].to_numpy()
-            touched[keys >> (64 - _SEGMENT_BITS)] = True
-            for level in range(1, levels.max(initial=0) + 1):
-                np.bitwise_or.at(words.ravel(), *_entries(keys[levels >= level], level, shape[1]))
-        for segment in np.flatnonzero(touched):
-            yield as_row(segment, words[segment])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in runs(batches, ["segment"]):
-            versions = [np.frombuffer(part, np.uint64) for part in parts["words"].to_pylist()]
-            yield as_row(parts["segment"][0].as_py(), np.bitwise_or.reduce(versions))
-
-    def as_row(segment: int, words: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"segment": [segment], "words": as_binaries(words, np.array([len(words)]))})
-
-    parts = counts.select("key", level_of("count").alias("level")).mapInArrow(fill, schema)
-    segments = parts.repartition("segment").sortWithinPartitions("segment").mapInArrow(merge, schema)
-    whole = np.zeros(shape, np.uint64)
-    for row in segments.toLocalIterator(prefetchPartitions=True):
-        whole[row.segment] = np.frombuffer(row.words, np.uint64)
-    return whole
+def _fill_segments(batches: Iterator[pa.RecordBatch], segment_words: int) -> Iterator[pa.RecordBatch]:
+    """The words of each segment that a task has keys for."""
+    parts, touched = defaultdict(lambda: np.zeros((_SEGMENTS, segment_words), np.uint64)), set()
+    for batch in batches:
+        keys, levels = batch["key"].to_numpy().view(np.uint64), batch["level"].to_numpy()
+        segments = np.unique(_segment(keys)).tolist()
+        touched.update(segments)
+        for number in {segment // _SEGMENTS for segment in segments}:
+            for level in range(1, levels.max() + 1):
+                entering = keys[(keys >> (64 - _PART_BITS) == number) & (levels >= level)]
+                np.bitwise_or.at(parts[number].ravel(), *_entries(entering, level, segment_words))
+    return (_segment_row(segment, parts[segment // _SEGMENTS][segment % _SEGMENTS]) for segment in touched)
+
+
+def _merge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for versions in runs(batches, ["segment"]):
+        words = np.bitwise_or.reduce([np.frombuffer(version, np.uint64) for version in versions["words"].to_pylist()])
+        yield _segment_row(versions["segment"][0].as_py(), words)
+
+
+def build(counts: DataFrame, n_entries: int) -> FrequencyFilter:
+    """The filter of each ``key`` and its ``count``, where ``n_entries`` is the sum of their levels.
+
+    It is fetched and broadcast part by part, so the submitting process never holds all of it.
+    """
+    segment_words = max(_FEWEST_SEGMENT_WORDS, ceil(n_entries * BITS_PER_ENTRY / 64 / _SEGMENTS / 2**_PART_BITS))
+    schema = "segment long, words binary"
+    segments = (
+        counts.select("key", level_of("count").alias("level"))
+        .mapInArrow(lambda batches: _fill_segments(batches, segment_words), schema)
+        .repartition(F.shiftright("segment", _SEGMENT_BITS))
+        .sortWithinPartitions("segment")
+        .mapInArrow(_merge_segments, schema)
+    )
+    parts = {}
+    for number, rows in groupby(segments.toLocalIterator(), lambda row: row.segment // _SEGMENTS):
+        words = np.zeros((_SEGMENTS, segment_words), np.uint64)
+        for row in rows:
+            words[row.segment % _SEGMENTS] = np.frombuffer(row.words, np.uint64)
+        parts[number] = counts.sparkSession.sparkContext.broadcast(words)
+    return FrequencyFilter(parts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fillgauge.llm import frequency_filter
 from fillgauge.llm.arrays import GOLDEN, as_lists, as_struct, find, mix, ranges, sums
 from fillgauge.llm.batches import chunks, per_text
-from fillgauge.llm.frequency_filter import BITS_PER_ENTRY, LEVEL_COUNTS, TOP_LEVEL, level_of
+from fillgauge.llm.frequency_filter import BITS_PER_ENTRY, LEVEL_COUNTS, TOP_LEVEL, FrequencyFilter, level_of
 from fillgauge.llm.words import words_of
 from fillgauge.scratch import materialize
 
@@ -112,7 +112,7 @@ class Lookups:
     """What travels to the tasks: the filter from the count ``filter_floor`` up, exact unigrams from ``exact_floor``."""
 
     smoothing: Smoothing
-    filter_words: Broadcast
+    frequencies: FrequencyFilter
     filter_floor: int
     exact_unigrams: Broadcast
     exact_floor: int
@@ -137,7 +137,7 @@ class Lookups:
 
     def _by_filter(self, keys: np.ndarray, bounds: np.ndarray) -> dict:
         which, distinct = pd.factorize(keys.ravel())
-        levels = frequency_filter.read_levels(self.filter_words.value, distinct) * (distinct != _NO_KEY)
+        levels = self.frequencies.levels(distinct) * (distinct != _NO_KEY)
         counts = LEVEL_COUNTS.clip(max=self.smoothing.n_tokens)[levels][which].reshape(keys.shape)
         unsure = ((counts == 0) & (keys != _NO_KEY)).any(axis=0) & (self.filter_floor > 1)
         sizes = np.full(unsure.sum(), len(keys))
@@ -187,12 +187,11 @@ def train(
     filter_level = _lowest_level(n_entries, 8 * max_filter_bytes / BITS_PER_ENTRY)
     filter_floor, exact_floor = 2 ** (filter_level - 1), 2 ** (_lowest_level(n_unigrams, max_exact_unigrams) - 1)
     exact = counts.where(_is_unigram() & (F.col("count") >= exact_floor)).toArrow().sort_by("key")
-    words = frequency_filter.build(counts.where(F.col("count") >= filter_floor), int(n_entries[filter_level:].sum()))
+    frequent = frequency_filter.build(counts.where(F.col("count") >= filter_floor), int(n_entries[filter_level:].sum()))
 
-    broadcast = docs.sparkSession.sparkContext.broadcast
     smoothing = Smoothing(order, int(n_tokens.sum()), int(n_unigrams.sum()), prior_weight)
-    unigrams = broadcast((exact["key"].to_numpy(), exact["count"].to_numpy()))
-    return NgramModel(counts, Lookups(smoothing, broadcast(words), filter_floor, unigrams, exact_floor))
+    unigrams = docs.sparkSession.sparkContext.broadcast((exact["key"].to_numpy(), exact["count"].to_numpy()))
+    return NgramModel(counts, Lookups(smoothing, frequent, filter_floor, unigrams, exact_floor))
 
 
 def _score_rare_words(partly_scored: DataFrame, model: NgramModel) -> DataFrame:

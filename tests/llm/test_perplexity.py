@@ -50,7 +50,7 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high(spark):
     keys, counts = random.integers(-(2**63), 2**63, size=200_000), random.zipf(1.5, size=100_000)
     levels = np.array([count.bit_length() for count in counts.tolist()] + [0] * 100_000)
     stored = spark.createDataFrame(pa.table({"key": keys[:100_000], "count": counts})).coalesce(2)
-    excess = frequency_filter.read_levels(frequency_filter.build(stored, int(levels.sum())), keys) - levels
+    excess = frequency_filter.build(stored, int(levels.sum())).levels(keys) - levels
     assert excess.min() == 0 and (excess > 0).mean() < 0.02 and (excess > 1).mean() < 0.001
 
 
