@@ -11,14 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fillgauge.functions.columns import ColumnOrName, as_column
+from fillgauge.llm.arrays import bounds_of
 
 CHUNK_BYTES = 2**20
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts. Each exceeds ``chunk_bytes`` by one text at most."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // chunk_bytes)) + 1
     return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 

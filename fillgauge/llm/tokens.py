@@ -50,7 +50,7 @@ class Encoder:
         self._starts_word = can_cut & ~_among(_MAY_BE_SPACE + bytes(spelling[0] for spelling in spellings))
         self._ends_word = can_cut & _among(string.punctuation.encode()) & ~_among(b"".join(spellings))
         self._remembered_bytes = remembered_bytes
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
+        self._memory = pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their number for each text. Null counts as empty."""
@@ -67,17 +67,16 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each of these distinct words."""
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        place = np.full(len(words), -1)
-        place[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        portions = (new[start : start + _ENCODED_AT_ONCE] for start in range(0, len(new), _ENCODED_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *map(self._ask, portions)])
+        wanted_at = pc.index_in(self._memory["word"], words)
+        known_at, known_ids = wanted_at.drop_null().to_numpy(), self._memory["ids"].filter(wanted_at.is_valid())
+        new_at = np.delete(np.arange(len(words)), known_at)
+        new = words.take(new_at)
+        portions = (new[start : start + _ENCODED_AT_ONCE] for start in range(0, len(new) + 1, _ENCODED_AT_ONCE))
+        new_ids = pa.concat_arrays(list(map(self._ask, portions)))
         # Frequent words turn up early, so the first to be seen are the ones to keep.
-        if self._words.nbytes < self._remembered_bytes:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(place)
+        if len(new) and self._memory["word"].nbytes < self._remembered_bytes:
+            self._memory = pa.concat_tables([self._memory, pa.table({"word": new, "ids": new_ids})])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.concatenate([known_at, new_at]).argsort())
 
     def _ask(self, words: pa.Array) -> pa.Array:
         texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()

@@ -48,9 +48,9 @@ def test_plain_words_ignore_case_and_punctuation_in_any_script():
 
 
 def test_chunks_keep_all_texts_in_order():
-    texts = pa.array(["a" * 7, None, "", "b" * 50, "c", "d" * 9])
+    texts = pa.array(["a" * 7, None, "", "b" * 50, "c", "d" * 9, "e"])
     parts = list(chunks(texts, 10))
-    assert len(parts) == 3 and pa.concat_arrays(parts) == texts
+    assert list(map(len, parts)) == [4, 2, 1] and pa.concat_arrays(parts) == texts
 
 
 def test_a_run_is_joined_across_batches():
