@@ -3,18 +3,42 @@
 Every stage takes what the one before it kept. ``fillgauge.llm.filters`` says what becomes of odd rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.llm import filters, language, queries, toxicity
 from fillgauge.scratch import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def with_small_batches(stage: Stage) -> Stage:
+    """Have Spark send texts to Python ``BATCH_SIZE`` at a time, unless the session has a size of its own.
+
+    Each task holds several copies of a batch outside the heap, which at the default size is too much for a small
+    executor. A stage's result is computed only after it has returned, so the setting stays. It changes no result.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_SIZE))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@with_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, as learned from the labelled ones in ``sf_dir``. Null, empty and repeated rows stay."""
     model = toxicity.train(queries.read(spark, sf_dir, "documents"), queries.toxic_flags(spark, sf_dir))
     return filters.without_toxic(docs, model)
 
 
+@with_small_batches
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is not clearly in a language of the documents in ``sf_dir``, such as null, empty and letterless text.
 
@@ -23,6 +47,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return filters.in_known_language(docs, language.train(queries.read(spark, sf_dir, "documents")))
 
 
+@with_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the documents that share 80% of their five-word shingles, and one of repeated rows.
 
@@ -31,11 +56,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return filters.without_near_duplicates(docs)
 
 
+@with_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark in ``sf_dir``. Null, empty and repeated clean rows stay."""
     return filters.without_leaks(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
+@with_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row in sequences of 2,048 tokens. A null or empty text is just the end mark."""
     return queries.packing_plan(docs)
