@@ -1,18 +1,19 @@
 """Each report on five swaps whose figures are worked out by hand. The exchange price is 100 throughout."""
 
 import csv
+import math
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from fillgauge.functions.time import DAY_MS, HOUR_MS
+from fillgauge.functions.time import DAY_MS, HOUR_MS, MINUTE_MS
 from fillgauge.jobs.publishing import REPORTED_FIELDS, REPORTS, report_bundle
 from fillgauge.plans import audits, reports
 from fillgauge.plans.markets import market_improvements
 from fillgauge.scratch import materialize
-from tests.rows import DAY, amount, extract, frames, market, moment, page, run, swap, tick, write_tables
+from tests.rows import DAY, amount, extract, frame, frames, market, moment, page, run, swap, tick, write_tables
 from tests.support import assert_same_rows, grouped
 
 NEXT_DAY = DAY + timedelta(days=1)
@@ -106,6 +107,17 @@ def test_the_files_of_a_bundle_hold_the_worked_figures(spark, warehouse, data_di
         assert_same_rows(read, expected)
 
 
+def test_an_hour_of_volatility_beside_its_swaps(spark, scored):
+    ticks = frame(spark, "ticks", [tick(1, 0, 7), tick(2, 1, 100), tick(3, MINUTE_MS, 200), tick(4, 500_000, 100)])
+    hours = reports.relate_to_volatility(scored, ticks).drop("symbol", "hour_ms")
+    assert_same_rows(hours.collect(), [(3, 10_000 * math.sqrt(2) * math.log(2), 2, 150.0, 150.0)])
+
+
+def test_the_share_of_the_swaps_in_each_hour(spark, data_dir):
+    shares = reports.venue_volume_share(spark, data_dir).select("swap_count", "tick_count", "swap_share")
+    assert_same_rows(shares.collect(), [(2, 1, 4 / 5), (1, 1, 2 / 3), (1, 1, 6 / 7), (1, 0, 1.0)])
+
+
 def test_the_effects_of_all_markets_add_up_to_the_change_of_each_day(spark, sample_dir):
     days = grouped(reports.improvement_attribution(spark, sample_dir).collect(), lambda row: row.day)
     assert len(days) > 5
