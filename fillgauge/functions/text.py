@@ -36,7 +36,7 @@ def _with_tame_exponent(number: Column) -> Column:
     lowered, reach = F.lower(number), F.length(number) + _DECIMAL_DIGITS
     digits, exponent = F.substring_index(lowered, "e", 1), F.substring_index(lowered, "e", -1).try_cast("double")
     tame = F.when(digits.rlike("[1-9]"), F.least(F.greatest(exponent, -reach), reach)).otherwise(0).cast("bigint")
-    return F.when(lowered.contains("e"), F.concat_ws("e", digits, tame)).otherwise(number)
+    return F.when(number.contains("e") | number.contains("E"), F.concat_ws("e", digits, tame)).otherwise(number)
 
 
 def parse_as(text: Column, kind: str) -> Column:
