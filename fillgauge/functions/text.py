@@ -19,7 +19,10 @@ _SPELLINGS = {
 }
 
 _AMOUNT_PLACES = 18
-_DECIMAL_DIGITS = 38
+
+# Zero with any exponent, and exponents from 100,000 up after too few digits to make up for them.
+_VANISHES = r"\A(?:[+-]?[0.]++[eE]|[^eE]{1,99900}+[eE]-0*+[0-9]{6})"
+_OVERFLOWS = r"\A[^eE]{1,99900}+[eE]\+?0*+[0-9]{6}"
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
@@ -32,11 +35,8 @@ def spells(text: ColumnOrName, kind: str) -> Column:
 
 
 def _with_tame_exponent(number: Column) -> Column:
-    """The number with an exponent no larger than it takes to overflow or vanish. A cast would expand any exponent."""
-    lowered, reach = F.lower(number), F.length(number) + _DECIMAL_DIGITS
-    digits, exponent = F.substring_index(lowered, "e", 1), F.substring_index(lowered, "e", -1).try_cast("double")
-    tame = F.when(digits.rlike("[1-9]"), F.least(F.greatest(exponent, -reach), reach)).otherwise(0).cast("bigint")
-    return F.when(number.contains("e") | number.contains("E"), F.concat_ws("e", digits, tame)).otherwise(number)
+    """Settle the numbers that surely vanish or overflow, because a cast would expand any exponent."""
+    return F.when(number.rlike(_VANISHES), "0").when(~number.rlike(_OVERFLOWS), number)
 
 
 def parse_as(text: Column, kind: str) -> Column:
