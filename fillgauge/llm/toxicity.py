@@ -1,4 +1,4 @@
-"""The severity of toxic language, by ordinal regression on the words of a text. Grade 0 is clean."""
+"""The severity of toxic language, by ordinal regression on the words and stems of a text. Grade 0 is clean."""
 
 from dataclasses import dataclass
 
@@ -14,7 +14,7 @@ from fillgauge.llm.arrays import as_lists, as_struct, owners
 from fillgauge.llm.batches import per_text
 from fillgauge.llm.ordinal import OrdinalModel, SparseRows
 from fillgauge.llm.sampling import draw
-from fillgauge.llm.words import Terms, plain_words_of
+from fillgauge.llm.words import Terms, words_and_stems_of
 from fillgauge.scratch import materialize
 
 # The value of the G statistic that chance exceeds once in a thousand times.
@@ -26,17 +26,17 @@ _PREDICTION = "severity double, grade int, p_toxic double, toxic boolean"
 
 
 def _count_terms(texts: pa.Array, vocabulary: pd.Index) -> pa.StructArray:
-    """For each text, its length and how often it has which word of the vocabulary."""
-    words = plain_words_of(texts)
+    """For each text, its length and how often it has which word or stem of the vocabulary."""
+    words = words_and_stems_of(texts)
     term = vocabulary.get_indexer(words.hashes.view(np.int64))
     hits = np.flatnonzero(term >= 0)
     found, counts = Terms(term[hits], np.searchsorted(hits, words.bounds)).counted()
     terms = as_lists(found.hashes, found.sizes)
-    return as_struct(n_words=words.sizes, terms=terms, counts=as_lists(counts, found.sizes))
+    return as_struct(n_words=words.sizes // 2, terms=terms, counts=as_lists(counts, found.sizes))
 
 
 def _features(counted: pa.StructArray, n_terms: int) -> SparseRows:
-    """The logarithm of each word's count, and in a last column that of the length, so that density can matter."""
+    """The logarithm of each term's count, and in a last column that of the length, so that density can matter."""
     n_words, terms, counts = counted.flatten()
     return SparseRows(
         np.concatenate([owners(pc.list_value_length(terms).to_numpy()), np.arange(len(counted))]),
@@ -82,10 +82,10 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _telling_words(examples: DataFrame, max_terms: int) -> pd.Index:
-    """The words that toxic texts have far more often than clean ones, by a G-test on their presence."""
+    """The words and stems that toxic texts have far more often than clean ones, by a G-test on their presence."""
 
     def distinct_words(texts: pa.Array) -> pa.Array:
-        words, _ = plain_words_of(texts).counted()
+        words, _ = words_and_stems_of(texts).counted()
         return as_lists(words.hashes.view(np.int64), words.sizes)
 
     def surprise(seen: Column, expected: Column) -> Column:
@@ -116,8 +116,9 @@ def train(
     """Learn from the ``grade`` that ``labels`` gives some ``doc_id`` of ``docs``.
 
     The model is fitted in one process on at most ``max_examples`` texts, each reduced to its counts of at most
-    ``max_terms`` words. Labels that only flag texts with 0 or 1 hold no severity, so the flagged ones are then split
-    into ``flag_grades`` grades by how much toxic language they hold.
+    ``max_terms`` words and stems. Stems carry what was learned over to forms of a word that no example has. Labels that
+    only flag texts with 0 or 1 hold no severity, so the flagged ones are then split into ``flag_grades`` grades by how
+    much toxic language they hold.
 
     Labels with a null id, a null or negative grade, or no text are ignored. Of several labels for one text the highest
     counts. Without any label, every text is predicted to be clean.

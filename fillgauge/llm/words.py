@@ -82,16 +82,33 @@ class Terms:
         return Terms(hashes[firsts[:-1]], np.searchsorted(firsts, self.bounds)), np.diff(firsts)
 
 
-def words_of(texts: pa.Array, folding: bytes = AT_WHITE_SPACE) -> Terms:
-    """The words of each text with A-Z lowered. Null has none."""
+def _spans(texts: pa.Array, folding: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The folded bytes of all texts, the start and size of each word in them, and the bounds of each text's words."""
     data, bounds = utf8(texts)
     spaced = np.frombuffer(np.insert(data, bounds, SPACE).tobytes().translate(folding), np.uint8)
     in_word = spaced != SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    return Terms(_hash_spans(spaced, starts, ends - starts), np.searchsorted(starts, bounds + np.arange(len(bounds))))
+    return spaced, starts, ends - starts, np.searchsorted(starts, bounds + np.arange(len(bounds)))
+
+
+def _plain(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
+
+
+def words_of(texts: pa.Array, folding: bytes = AT_WHITE_SPACE) -> Terms:
+    """The words of each text with A-Z lowered. Null has none."""
+    data, starts, sizes, bounds = _spans(texts, folding)
+    return Terms(_hash_spans(data, starts, sizes), bounds)
 
 
 def plain_words_of(texts: pa.Array) -> Terms:
     """The words of each text without regard to punctuation, or to case in any script."""
-    return words_of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), AT_PUNCTUATION)
+    return words_of(_plain(texts), AT_PUNCTUATION)
+
+
+def words_and_stems_of(texts: pa.Array, stem_bytes: int = 5) -> Terms:
+    """Two terms for each plain word: itself, and its first bytes, which its inflected forms share in many languages."""
+    data, starts, sizes, bounds = _spans(_plain(texts), AT_PUNCTUATION)
+    words, stems = _hash_spans(data, starts, sizes), ~_hash_spans(data, starts, sizes.clip(max=stem_bytes))
+    return Terms(np.column_stack([words, stems]).ravel(), 2 * bounds)

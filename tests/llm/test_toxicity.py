@@ -47,6 +47,13 @@ def test_unseen_texts_get_their_grades(spark, model):
         assert row.toxic == (row.p_toxic > 0.5) == (row.doc_id > 0)
 
 
+def test_forms_of_an_insult_that_no_example_has_are_toxic_too(spark):
+    rows = [(n, f"{prose(n, 40)} {'grumpus' if n % 5 == 0 else 'meadow'}{n}") for n in range(200)]
+    model = toxicity.train(documents(spark, rows), labels(spark, [(n, int(n % 5 == 0)) for n in range(200)]))
+    unseen = [(n, f"{prose(5_000, 40)} {word}") for n, word in enumerate(["Grumpusses", "meadows", "grum"])]
+    assert [row.toxic for row in toxicity.grade(documents(spark, unseen), model).collect()] == [True, False, False]
+
+
 def test_a_model_reaches_a_worker_that_lacks_the_package(model):
     load = "import pickle, sys; sys.modules['fillgauge'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(model), check=True)
