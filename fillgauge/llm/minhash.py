@@ -3,6 +3,7 @@
 Documents that agree in a band of their signatures share a *bucket*. Only the connected groups are wanted, so the pairs
 of a bucket are not listed. A first round confirms two partners of each document, drawn by lot, which connects nearly
 all of even a huge group. A second round examines every pair that still lies in two groups (Sutton et al. 2018).
+Texts that merely share a template crowd buckets without forming a group, so their own shingles rule them out before it.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,6 +29,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 _SIGNATURE = "n_shingles long, digest binary, buckets array<long>, parities binary"
 _PARITY_BITS_PER_SHINGLE = 2
+_ROUNDING_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,7 @@ def _may_resemble(tile: pa.RecordBatch, rows: np.ndarray, threshold: float) -> n
         for row in np.flatnonzero(lengths[rows] >= length):
             bits = np.bitwise_count(folded ^ folded[long_enough.searchsorted(rows[row])]).sum(axis=1, dtype=np.int64)
             differing[row, long_enough] = np.maximum(differing[row, long_enough], bits)
-    return differing <= (sizes[rows, None] + sizes) * ((1 - threshold) / (1 + threshold) + 1e-12)
+    return differing <= (sizes[rows, None] + sizes) * ((1 - threshold) / (1 + threshold) + _ROUNDING_SLACK)
 
 
 def _one_partner_each(tile: pa.RecordBatch, threshold: float) -> Pairs:
@@ -162,19 +164,51 @@ def _sampled_pairs(members: DataFrame, threshold: float, block_rows: int) -> Dat
     return proposed.groupBy("a").agg(drawn.alias("drawn")).select("a", F.explode("drawn").alias("b"))
 
 
-def _remaining_pairs(members: DataFrame, labels: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """All possible pairs between components. The blocks of a bucket's largest component never meet each other."""
-    members = with_component(members, "doc_id", labels)
+def _divided(members: DataFrame) -> DataFrame:
+    """The buckets that hold several components, with the ``largest`` and the number of ``others`` outside it."""
     shares = members.groupBy("bucket", "size", "component").count().where(F.col("count") < F.col("size"))
-    divided = materialize(shares.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("largest")))
+    largest, others = F.max(F.struct("count", "component")), F.sum("count") - F.max("count")
+    buckets = shares.groupBy("bucket").agg(largest.alias("largest"), others.alias("others"))
+    return materialize(buckets.where(F.col("others") > 0))
+
+
+def _loners(crowd: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members in ``crowd`` that cannot resemble another, because too many of their shingles are theirs alone.
+
+    This takes one count of shingles, in which those of a template are combined before the shuffle.
+    """
+
+    def distinct_shingles(some: pa.Array) -> pa.Array:
+        sets, _ = words_of(some).shingles(resemblance.width).counted()
+        return as_lists(sets.hashes.view(np.int64), sets.sizes)
+
+    texts = texts.join(crowd.select("doc_id").distinct(), "doc_id")
+    sets = texts.select("doc_id", per_text("text", distinct_shingles, "array<long>").alias("shingles"))
+    listed = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = listed.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+    own = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("own"))
+    with_one_text = texts.groupBy("doc_id").count().where(F.col("count") == 1)
+    judged = crowd.join(own.join(with_one_text, "doc_id", "left_semi"), "doc_id")
+    return judged.where(1 - F.col("own") / F.col("n_shingles") < resemblance.threshold - _ROUNDING_SLACK)
+
+
+def _remaining_pairs(members: DataFrame, texts: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:
+    """All possible pairs between the members' components. The blocks of a bucket's largest never meet each other."""
+    divided = _divided(members)
+    crowded = divided.where(F.col("others") > block_rows)
+    if not crowded.isEmpty():
+        crowd = materialize(members.join(crowded, "bucket", "left_semi").select("bucket", "doc_id", "n_shingles"))
+        members = members.join(divided, "bucket", "left_semi")
+        members = materialize(members.join(_loners(crowd, texts, resemblance), ["bucket", "doc_id"], "left_anti"))
+        divided = _divided(members)
 
     in_largest, lot = F.col("component") == F.col("largest.component"), F.xxhash64("doc_id")
     large_blocks = F.ceil(F.col("largest.count") / block_rows)
-    other_blocks = F.ceil((F.col("size") - F.col("largest.count")) / block_rows)
+    other_blocks = F.ceil(F.col("others") / block_rows)
     block = F.when(in_largest, other_blocks + F.pmod(lot, large_blocks)).otherwise(F.pmod(lot, other_blocks))
     partners = first_blocks(F.when(in_largest, other_blocks).otherwise(other_blocks + large_blocks))
-    tiles = into_tiles(members.join(divided, "bucket"), block, partners).drop("largest")
-    return _propose(tiles, _pairs_across_components, threshold)
+    tiles = into_tiles(members.join(divided, "bucket"), block, partners).drop("largest", "others")
+    return _propose(tiles, _pairs_across_components, resemblance.threshold)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -196,7 +230,7 @@ def _link_distinct(distinct: DataFrame, docs: DataFrame, resemblance: Resemblanc
 
     sampled = _sampled_pairs(members, resemblance.threshold, block_rows)
     labels = components(_confirmed(sampled, texts, resemblance))
-    remaining = _remaining_pairs(members, labels, resemblance.threshold, block_rows)
+    remaining = _remaining_pairs(with_component(members, "doc_id", labels), texts, resemblance, block_rows)
     return components(_confirmed(remaining, texts, resemblance).unionByName(labels.toDF("a", "b")))
 
 

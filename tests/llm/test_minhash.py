@@ -56,6 +56,23 @@ def test_pairs_grow_only_with_the_size_of_a_group_of_near_copies(spark, monkeypa
     assert {row.component_id for row in found.collect()} == {0} and sum(counts) <= 2 * 600
 
 
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    propose, tiled, template = minhash._propose, [], prose(0, 164)
+
+    def counting(tiles, *rest):
+        tiled.append(tiles.where("size > 20").select("doc_id").distinct().count())
+        return propose(tiles, *rest)
+
+    monkeypatch.setattr(minhash, "_sampled_pairs", lambda *_: spark.createDataFrame([], "a long, b long"))
+    monkeypatch.setattr(minhash, "_propose", counting)
+    # The bare template has 160 shingles, so a text with 40 words of its own is exactly at the threshold.
+    own_words = [0, 40, *[41] * 300]
+    rows = [(n, " ".join([template, *(f"own{n}x{k}" for k in range(count))])) for n, count in enumerate(own_words)]
+    found = near_duplicates(documents(spark, rows), block_rows=8).collect()
+    assert_same_rows(found, brute_force(rows, 80))
+    assert [row.doc_id for row in found if not row.kept] == [1] and tiled == [2]
+
+
 def test_odd_documents(spark):
     words = [f"w{n}" for n in range(100_000)]
     rows_and_results = [
