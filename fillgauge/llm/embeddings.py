@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.llm.graph import components, local_roots, with_component
@@ -15,9 +16,14 @@ from fillgauge.operators.skew import join_back
 from fillgauge.scratch import materialize
 
 _LARGEST_CODE = 127
-# Far more than the rounding of the few double-precision operations in the bound.
+# More than the rounding of the few operations in a bound, in double and in single precision.
 _ROUNDING_SLACK = 1e-9
-_CELLS_AT_ONCE = 2**18
+_SINGLE_PRECISION_SLACK = 1e-6
+# Products of this many vectors a side stay in the processor's cache.
+_ROWS_AT_ONCE = 512
+_CELLS_AT_ONCE = _ROWS_AT_ONCE**2
+# This many blocks make enough tiles to share a group's work. Beyond that, blocks grow before more are added.
+_ENOUGH_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -35,16 +41,34 @@ class Quantised:
         codes = np.rint(units / scale[:, None]).astype(np.int8)
         return cls(codes, scale, np.linalg.norm(units - codes * scale[:, None], axis=1))
 
+    def __getitem__(self, rows: np.ndarray) -> "Quantised":
+        return Quantised(self.codes[rows], self.scale[rows], self.error[rows])
+
+    def _products(self, other: "Quantised") -> np.ndarray:
+        """The products of the codes, by BLAS in a float type that holds every partial sum exactly."""
+        exact = np.float32 if self.codes.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
+        return self.codes.astype(exact) @ other.codes.astype(exact).T
+
     def highest_cosines(self, other: "Quantised") -> np.ndarray:
         """A matrix of values that the true cosines cannot exceed.
 
         With x = x' + e and y = y' + f, x.y = x'.y' + e.y + x'.f, and by Cauchy-Schwarz the last two terms are at most
-        |e| + (1 + |e|)|f|. The codes are multiplied by BLAS, in a float type that holds every partial sum exactly.
+        |e| + (1 + |e|)|f|.
         """
-        exact = np.float32 if self.codes.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
-        products = self.codes.astype(exact) @ other.codes.astype(exact).T
         margins = np.outer(1 + self.error, 1 + other.error) - (1 - _ROUNDING_SLACK)
-        return products * np.outer(self.scale, other.scale) + margins
+        return self._products(other) * np.outer(self.scale, other.scale) + margins
+
+    def may_reach(self, other: "Quantised", threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns where ``highest_cosines`` reaches ``threshold``.
+
+        Most rows have no such column. One bound for the whole row shows that, at a fraction of the cost.
+        """
+        products = self._products(other)
+        products *= other.scale.astype(products.dtype)
+        margin = (1 + self.error) * (1 + other.error.max()) - (1 - _SINGLE_PRECISION_SLACK)
+        hopeful = np.flatnonzero(products.max(axis=1) * self.scale + margin >= threshold)
+        row, column = np.nonzero(self[hopeful].highest_cosines(other) >= threshold)
+        return hopeful[row], column
 
 
 def _cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -53,10 +77,18 @@ def _cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def _links(vectors: np.ndarray, low: np.ndarray, high: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
     """The linked pairs of positions in ``low`` and ``high``, each once, in portions of bounded size."""
-    columns, with_itself = Quantised.of(vectors[high]), np.array_equal(low, high)
-    for rows in np.array_split(low, 1 + len(low) * len(high) // _CELLS_AT_ONCE):
-        row, column = np.nonzero(Quantised.of(vectors[rows]).highest_cosines(columns) >= threshold)
-        possible = np.stack([rows[row], high[column]])
+
+    def parts(side: np.ndarray) -> list[tuple[np.ndarray, Quantised]]:
+        starts = range(0, len(side), _ROWS_AT_ONCE)
+        return [(part, Quantised.of(vectors[part])) for part in (side[at : at + _ROWS_AT_ONCE] for at in starts)]
+
+    with_itself = np.array_equal(low, high)
+    meetings = combinations_with_replacement(parts(low), 2) if with_itself else product(parts(low), parts(high))
+    for (rows, first), (columns, second) in meetings:
+        row, column = first.may_reach(second, threshold)
+        if not len(row):
+            continue
+        possible = np.stack([rows[row], columns[column]])
         if with_itself:
             possible = possible[:, possible[0] < possible[1]]
         for pairs in np.array_split(possible, 1 + possible.size * vectors.shape[1] // _CELLS_AT_ONCE, axis=1):
@@ -80,15 +112,26 @@ def _summarise_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": ids, "b": ids[root], "n_links": n_links}).filter(n_links > 0)
 
 
+def block_count(n_vectors: Column, dimensions: Column, block_rows: int, block_values: int) -> Column:
+    """How many blocks a group is cut into, and so how often each of its vectors is shuffled."""
+    small_blocks, large_blocks = F.ceil(n_vectors / block_rows), F.ceil(n_vectors * dimensions / block_values)
+    return F.least(small_blocks, F.greatest(large_blocks, F.lit(_ENOUGH_BLOCKS)))
+
+
 def near_duplicates(
-    vectors: DataFrame, threshold: float = 0.98, within: Sequence[str] = (), block_rows: int = 2_048
+    vectors: DataFrame,
+    threshold: float = 0.98,
+    within: Sequence[str] = (),
+    block_rows: int = 2_048,
+    block_values: int = 2**21,
 ) -> DataFrame:
     """Link the ``embedding`` arrays whose cosine in double precision reaches ``threshold``. No link is missed.
 
     Returns for every row ``vec_id``, ``n_links`` (the other rows that it is linked with), ``component_id`` (the
     smallest id that links lead to) and ``kept`` (whether that is its own). Only vectors of one length that agree in the
     columns ``within`` are compared. Exact copies are compared once. The rest of a group takes time in the square of its
-    size, spread over tiles of twice ``block_rows`` vectors, so a large table needs a cluster label in ``within``.
+    size, so a large table needs a cluster label in ``within``. The work is spread over tiles of two blocks. A block has
+    about ``block_rows`` vectors, and in a large group grows up to ``block_values`` components.
 
     A row links with nothing and is kept if its id or a value of ``within`` is null, or if its vector is null, empty,
     zero, or has a null or non-finite component. Repeated rows are copies of each other and get the same result. Other
@@ -100,7 +143,8 @@ def near_duplicates(
     comparable = F.forall(embedding, lambda x: F.abs(x) < float("inf")) & F.exists(embedding, lambda x: x != 0)
     for name in ("vec_id", *within):
         comparable &= F.col(name).isNotNull()
-    group = F.struct(F.size(embedding), *(F.col(name).alias(f"key_{n}") for n, name in enumerate(within)))
+    keys = (F.col(name).alias(f"key_{n}") for n, name in enumerate(within))
+    group = F.struct(F.size(embedding).alias("dimensions"), *keys)
     digest = F.when(comparable, F.array(*(F.xxhash64(F.lit(seed), group, embedding) for seed in range(2))))
     rows = vectors.select(F.col("vec_id").cast("long"), embedding, group.alias("group"), digest.alias("digest"))
 
@@ -113,7 +157,8 @@ def near_duplicates(
             *(F.first(name).alias(name) for name in ("group", "embedding")),
         )
     )
-    sizes = distinct.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    blocks = block_count(F.col("count"), F.col("group.dimensions"), block_rows, block_values)
+    sizes = distinct.groupBy("group").count().select("group", blocks.alias("blocks"))
     sized = join_back(distinct.drop("digest"), sizes, ["group"])
     tiles = into_tiles(sized, F.pmod(F.xxhash64("vec_id"), "blocks"), first_blocks(F.col("blocks")))
     summaries = materialize(

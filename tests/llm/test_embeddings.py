@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fillgauge.llm import queries
+from fillgauge.llm import embeddings, queries
 from fillgauge.llm.embeddings import Quantised, near_duplicates
 from tests.llm.corpus import assert_agrees_with_statement, smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows
@@ -25,6 +26,28 @@ def test_the_bound_is_never_below_the_cosine_and_never_far_above(dimensions):
     assert quantised.codes.dtype == np.int8 and slack.min() >= 0 and slack[:100, :100].max() < 0.04
 
 
+@pytest.mark.parametrize("threshold", [-1, -0.2, 0.5, 0.98, 1])
+@pytest.mark.parametrize("dimensions", [1, 3, 64, 2_000])
+def test_the_bound_for_whole_rows_loses_no_possible_pair(dimensions, threshold):
+    matrix = np.random.default_rng(2).standard_cauchy((150, dimensions))
+    first, second = Quantised.of(matrix[:100]), Quantised.of(matrix[80:])
+    assert np.array_equal(first.may_reach(second, threshold), np.nonzero(first.highest_cosines(second) >= threshold))
+
+
+@pytest.mark.parametrize(("low", "high"), [((0, 1_500),) * 2, ((0, 700), (700, 1_500)), ((0, 0), (0, 9))])
+def test_a_large_tile_gives_each_link_once(low, high):
+    matrix, low, high = np.random.default_rng(3).normal(size=(1_500, 4)), np.arange(*low), np.arange(*high)
+    found = [tuple(pair) for pairs in embeddings._links(matrix, low, high, 0.98) for pair in pairs.T]
+    linked = zip(*np.nonzero(np.triu(cosines(matrix) >= 0.98, 1)))
+    assert sorted(found) == [(a, b) for a, b in linked if a in low and b in high]
+
+
+def test_blocks_grow_to_their_largest_size_before_vectors_are_shuffled_more_often(spark):
+    groups = spark.createDataFrame([(1, 64), (5_000, 64), (200_000, 64), (2**20, 64), (2**20, 4_096)], "n long, d int")
+    counts = groups.select(embeddings.block_count(F.col("n"), F.col("d"), 2_048, 2**21)).collect()
+    assert [count for (count,) in counts] == [1, 3, 8, 32, 512]
+
+
 def test_links_around_the_threshold_equal_brute_force_across_tiles(spark, many_partitions):
     random = np.random.default_rng(1)
     matrix = random.normal(size=(4, 8))[random.integers(4, size=240)] + random.normal(scale=0.25, size=(240, 8))
