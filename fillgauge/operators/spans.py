@@ -16,7 +16,7 @@ from fillgauge.functions.numeric import ratio
 from fillgauge.functions.time import floor_to
 from fillgauge.operators.cells import probes_of, with_cell
 from fillgauge.operators.narrowing import narrow_to
-from fillgauge.operators.skew import join_back
+from fillgauge.operators.skew import in_small_tasks, join_back
 
 _SLOTS_PER_SPAN = 4
 
@@ -96,12 +96,13 @@ def span_time_mean(
 ) -> DataFrame:
     """Every row with the ``time_mean`` of a step function over its span, and the ``covered_ms`` that had a value.
 
-    ``series`` has one row per key and ``ts``, and is read twice. Each ``value`` holds until the next one, so only the
-    time before the first has none.
+    ``series`` has one row per key and ``ts``, and is read three times. Each ``value`` holds until the next one, so only
+    the time before the first has none.
     """
     points = series.select(*keys, F.col("ts").alias("at"), value)
     events = _in_blocks(points, _span_edges(rows, keys, time, span), span)
-    events = events.unionByName(_block_ends(events, keys, span, value), allowMissingColumns=True)
+    framed = events.unionByName(_block_ends(events, keys, span, value), allowMissingColumns=True)
+    events = in_small_tasks(framed, ["block", *keys], events.count())
 
     in_order = Window.partitionBy("block", *keys).orderBy("at", "is_point")
     in_force = F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

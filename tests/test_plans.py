@@ -9,9 +9,11 @@ from fillgauge.catalog import entry_points
 from fillgauge.operators.asof import look_up
 from fillgauge.operators.band import Candidates, list_candidates
 from fillgauge.operators.ordered import sorted_distinct
-from fillgauge.operators.points import tick_times, vwap_intervals, vwap_points
+from fillgauge.operators.points import price_steps, tick_times, vwap_intervals, vwap_points
+from fillgauge.operators.spans import span_time_mean
 from fillgauge.periods import Period
 from fillgauge.plans import markets, reports, steps
+from fillgauge.scratch import materialize
 from fillgauge.sinks.warehouse import TAPE, TAPE_ORDER
 from fillgauge.sources.tables import read_table
 from tests.rows import DAY, market, quote, swap, tick, write_tables
@@ -41,6 +43,19 @@ def test_points_take_one_shuffle(ticks):
     assert shuffles(final_plan(vwap_points(ticks))) == 1
 
 
+def test_time_weighted_prices_of_a_long_tape_are_worked_out_in_small_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    tape = spark.range(600_000).selectExpr("'A' symbol", "id tick_id", "id * 1000 time_ms", "1 qty", "2 quote_qty")
+    trades, span = spark.createDataFrame([("A", 400_000)], "symbol string, trade_ts long"), range(-300_000, 0)
+    series = materialize(price_steps(materialize(tape), trades, span).withColumn("task", F.spark_partition_id()))
+    assert max(count for _, count in series.groupBy("task").count().collect()) <= 250_000
+
+    means = span_time_mean(trades, series, ["symbol"], "trade_ts", span, "price")
+    [tasks] = re.findall(r"Exchange hashpartitioning\(block\S+ symbol\S+ (\d+)\)", final_plan(means))
+    assert int(tasks) >= 3
+    assert means.collect() == [("A", 400_000, 300_000, 2.0)]
+
+
 def test_sorting_the_tape_and_dropping_its_copies_take_one_shuffle(ticks):
     assert shuffles(final_plan(sorted_distinct(ticks, TAPE_ORDER))) == 1
 
