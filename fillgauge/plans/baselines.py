@@ -53,15 +53,25 @@ def score_taker_side(
     return _scored(matched, "baseline_ts", "baseline_price")
 
 
-def score_nearest_within(trades: DataFrame, ticks: DataFrame, window_ms: int = CORRECTED.tolerance_ms) -> DataFrame:
-    """Score ``market_swaps`` against the nearest point less than ``window_ms`` away, also across midnight."""
+def nearest_baselines(trades: DataFrame, ticks: DataFrame, window_ms: int = CORRECTED.tolerance_ms) -> DataFrame:
+    """Each distinct symbol and ``trade_ts`` with the nearest point less than ``window_ms`` away, or with nulls."""
     keys = ["symbol"]
     ticks = sound_ticks(ticks)
+    nearby = ticks_in_spans(ticks, trades, range(-window_ms, window_ms))
     nearest = nearer_ts(F.col("before"), F.col("after"))
     near_enough = F.when(distance_ms("trade_ts", nearest) < window_ms, nearest).alias("baseline_ts")
-    chosen = look_up(trades, tick_times(ticks, keys), keys, "trade_ts").select(*keys, "trade_ts", near_enough)
-    matched = trades.join(with_baseline_price(chosen, ticks, keys), [*keys, "trade_ts"], "left")
-    return _scored(matched, "baseline_ts", "baseline_price")
+    chosen = look_up(trades, tick_times(nearby, keys), keys, "trade_ts").select(*keys, "trade_ts", near_enough)
+    return with_baseline_price(chosen, ticks, keys)
+
+
+def score_against(trades: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Score those ``market_swaps`` whose symbol and time are among the ``nearest_baselines``."""
+    return _scored(trades.join(baselines, ["symbol", "trade_ts"]), "baseline_ts", "baseline_price")
+
+
+def score_nearest_within(trades: DataFrame, ticks: DataFrame, window_ms: int = CORRECTED.tolerance_ms) -> DataFrame:
+    """Score ``market_swaps`` against the nearest point less than ``window_ms`` away, also across midnight."""
+    return score_against(trades, nearest_baselines(trades, ticks, window_ms))
 
 
 def score_window_vwap(

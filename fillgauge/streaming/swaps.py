@@ -10,10 +10,9 @@ from fillgauge.concurrency import run_together
 from fillgauge.functions.time import day_of_ms, epoch_ms, floor_to
 from fillgauge.operators.band import find_baselines
 from fillgauge.operators.keyed import changed_rows
-from fillgauge.operators.narrowing import narrow_to
-from fillgauge.operators.points import ticks_in_spans
+from fillgauge.operators.narrowing import narrow_to, sieve
 from fillgauge.periods import Period, days_of
-from fillgauge.plans.baselines import score_nearest_within
+from fillgauge.plans.baselines import nearest_baselines, score_against
 from fillgauge.plans.markets import MARKET_SWAP_KEY, SCORED
 from fillgauge.plans.pair import first_per_timestamp, headline, on_sides, score_trades, timed_swaps
 from fillgauge.rules import CLASSIC, CORRECTED, WETH_USDC, Pair
@@ -21,7 +20,7 @@ from fillgauge.schemas import INPUTS, SWAP_KEY, TICK_KEY
 from fillgauge.scratch import materialize
 from fillgauge.sinks.table import Layout, Table, TableSpec, by_hour
 from fillgauge.sinks.warehouse import STAGING, Warehouse
-from fillgauge.sources.swaps import TOKENS, market_swaps, sound_swaps
+from fillgauge.sources.swaps import TOKENS, market_swaps, sound_swaps, with_market
 from fillgauge.sources.ticks import AMOUNTS, pair_ticks, sound_ticks
 from fillgauge.streaming.runner import hours_near, start_stream
 
@@ -30,6 +29,9 @@ _SWAP = {name: INPUTS["swaps"][name] for name in (*SWAP_KEY, "block_time", *TOKE
 _TICK = {name: INPUTS["ticks"][name] for name in (*TICK_KEY, "time_ms", *AMOUNTS)}
 _MATCH = [*MARKET_SWAP_KEY, "trade_ts", "trade_price", "baseline_ts", "baseline_price", "improvement_bps"]
 
+# All swaps of a *moment* have the same baseline.
+_MOMENT = ["symbol", "trade_ts"]
+
 # What has arrived so far. Matching counts copies once, so a batch that is stored twice after a stop does no harm.
 ARRIVED_SWAPS = TableSpec("state", "arrived_swaps", _SWAP, "block_time", ["block_time"], Layout.AS_ARRIVED)
 ARRIVED_TICKS = TableSpec("state", "arrived_ticks", _TICK, "time_ms", ["time_ms"], Layout.AS_ARRIVED)
@@ -46,17 +48,36 @@ def trading(swaps: DataFrame, ticks: DataFrame) -> DataFrame:
     return swap_rows.unionByName(sound_ticks(ticks).select(F.struct(*_TICK).alias("tick")), allowMissingColumns=True)
 
 
-def _affected_trades(swaps: DataFrame, new_swaps: DataFrame, new_ticks: DataFrame, markets: DataFrame) -> DataFrame:
-    """The ``market_swaps`` that are new or lie near a new tick of their symbol, and a few more."""
-    slot, time = floor_to("trade_ts", _WINDOW_MS).alias("slot"), F.col("time_ms")
+def _affected_moments(swaps: DataFrame, new_swaps: DataFrame, new_ticks: DataFrame, markets: DataFrame) -> DataFrame:
+    """The moments that have a new swap or lie near a new tick of their symbol, and a few more.
+
+    ``swaps`` include the new ones. ``is_old`` tells whether a moment has others too.
+    """
+
+    def moments(rows: DataFrame, weight: int) -> DataFrame:
+        timed = with_market(rows, markets).select("symbol", epoch_ms("block_time").alias("trade_ts"))
+        return timed.withColumns({"slot": floor_to("trade_ts", _WINDOW_MS), "weight": F.lit(weight)})
+
+    new, time = moments(new_swaps, -1), F.col("time_ms")
     reached = F.sequence(floor_to(time - _WINDOW_MS, _WINDOW_MS), time + _WINDOW_MS, F.lit(_WINDOW_MS))
     near_ticks = new_ticks.where(day_of_ms(time).isNotNull()).select("symbol", F.explode(reached))
-    slots = market_swaps(new_swaps, markets).select("symbol", slot).union(near_ticks)
-    return narrow_to(market_swaps(swaps, markets).select("*", slot), slots).drop("slot")
+    affected = narrow_to(moments(swaps, 1), new.select("symbol", "slot").union(near_ticks))
+    return affected.union(new).groupBy(*_MOMENT).agg((F.sum("weight") > 0).alias("is_old"))
+
+
+def _corrections(stored: DataFrame, moments: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The ``baselines`` of old ``moments`` that differ from those of the ``stored`` matches."""
+    before = stored.select(*baselines.columns).distinct()
+    now = baselines.join(moments.where("is_old"), _MOMENT, "left_semi")
+    return changed_rows(before, now, _MOMENT).select(*_MOMENT, "new.*")
 
 
 def absorb_trading(warehouse: Warehouse, markets: DataFrame, batch: DataFrame) -> None:
-    """Store a batch of ``trading``, and score the swaps that it can affect."""
+    """Store a batch of ``trading``, and score the swaps that it can affect.
+
+    Keys are most of a swap's bytes. So baselines are found and compared per moment, and a swap is shuffled only when it
+    is new or its baseline has changed.
+    """
     hours = hours_near(batch, F.coalesce("tick.time_ms", epoch_ms("swap.block_time")), _WINDOW_MS)
     if not hours:
         return
@@ -68,11 +89,26 @@ def absorb_trading(warehouse: Warehouse, markets: DataFrame, batch: DataFrame) -
         table.compact(days_of(hours))
 
     run_together(warehouse.spark, partial(store, arrived_swaps, new_swaps), partial(store, arrived_ticks, new_ticks))
-    trades = materialize(_affected_trades(arrived_swaps.read_period(*hours), new_swaps, new_ticks, markets))
-    ticks = arrived_ticks.read_period(*hours_near(trades, "trade_ts", _WINDOW_MS))
-    nearby = materialize(ticks_in_spans(ticks, trades, range(-_WINDOW_MS, _WINDOW_MS)))
-    scored = materialize(score_nearest_within(trades, nearby, _WINDOW_MS).select(*_MATCH))
-    matches.apply(materialize(changed_rows(matches.read_period(*hours), scored, MARKET_SWAP_KEY)), MARKET_SWAP_KEY)
+    swaps, stored = arrived_swaps.read_period(*hours), matches.read_period(*hours)
+    moments = materialize(_affected_moments(swaps, new_swaps, new_ticks, markets))
+    ticks = arrived_ticks.read_period(*hours_near(moments, "trade_ts", _WINDOW_MS))
+    baselines = materialize(nearest_baselines(moments, ticks, _WINDOW_MS))
+    corrections, repeated = run_together(
+        warehouse.spark,
+        partial(materialize, _corrections(stored, moments, baselines)),
+        partial(materialize, narrow_to(stored.select(*MARKET_SWAP_KEY), new_swaps.select(*SWAP_KEY))),
+    )
+
+    # A corrected moment is replaced as a whole, its new swaps included.
+    if days := matches.partitions_of(corrections):
+        corrected = corrections.select(*_MOMENT)
+        rescored = score_against(narrow_to(market_swaps(swaps, markets), corrected), corrections)
+        matches.upsert(materialize(rescored), corrected, days)
+
+    doubtful, unseen = sieve(market_swaps(new_swaps, markets), repeated)
+    added = unseen.unionByName(doubtful.join(repeated, MARKET_SWAP_KEY, "left_anti"))
+    matches.append(score_against(added, baselines.join(corrections, _MOMENT, "left_anti")))
+    matches.compact(days_of(hours))
 
 
 def absorb_first_swaps(warehouse: Warehouse, tape: DataFrame, pair: Pair, firsts: DataFrame) -> None:

@@ -9,9 +9,12 @@ import pytest
 
 from fillgauge.concurrency import run_together
 from fillgauge.functions.time import DAY_MS, HOUR_MS, MINUTE_MS
+from fillgauge.plans.baselines import score_nearest_within
+from fillgauge.scratch import materialize
 from fillgauge.sinks.table import Table
 from fillgauge.sinks.warehouse import MALFORMED_PAGES, STAGING
 from fillgauge.sources.pages import parse_pages
+from fillgauge.sources.swaps import market_swaps
 from fillgauge.sources.tables import stream_table
 from fillgauge.streaming import quotes, swaps, ticks
 from tests.rows import (
@@ -100,6 +103,34 @@ def test_late_ticks_correct_stored_matches_also_across_midnight(spark, warehouse
     assert catch_up() == [("a", 40), ("b", 25), ("c", None), ("d", 30)]
 
 
+def test_late_ticks_copy_only_the_swaps_whose_baseline_they_change(spark, warehouse, monkeypatch):
+    markets, copied = frame(spark, "markets", [market()]), set()
+
+    def absorb(trades: list, tape: list) -> None:
+        swaps.absorb_trading(warehouse, markets, materialize(swaps.trading(*frames(spark, swaps=trades, ticks=tape))))
+
+    def record_copies(rows):
+        rows = materialize(rows)
+        if "order_uid" in rows.columns:
+            copied.update(row.order_uid for row in rows.collect())
+        return rows
+
+    trades = [swap("settled", 0), swap("corrected", 60_000), swap("repeated", 120_000)]
+    tape = [tick(1, 1_000, 10), tick(2, 65_000, 20), tick(3, 121_000, 30)]
+    late_trades = [swap("beside", 60_000), swap("repeated", 120_000), swap("added", 120_000), swap("added", 120_000)]
+    late_tape = [tick(4, 2_000, 40), tick(5, 61_000, 50)]
+    absorb(trades, tape)
+    monkeypatch.setattr(swaps, "materialize", record_copies)
+    absorb(late_trades, late_tape)
+    assert "corrected" in copied and "settled" not in copied
+
+    all_trades, all_ticks = frames(spark, swaps=trades + late_trades, ticks=tape + late_tape)
+    expected = score_nearest_within(market_swaps(all_trades, markets), all_ticks)
+    matches = stored(warehouse, swaps.MATCHES, *expected.columns)
+    assert_same_rows(matches, expected.collect())
+    assert sorted(row.baseline_price for row in matches) == [10, 30, 30, 50, 50]
+
+
 def test_a_late_swap_can_displace_or_remove_a_staging_row(spark, warehouse, landing):
     trades, tape = landing("swaps"), frame(spark, "ticks", [tick(1, 0, 2010), tick(2, 99_000)])
 
